@@ -1,7 +1,8 @@
-"""Independent statements, in DuckDB's SQL, of what the jobs return.
+"""Independent statements, in DuckDB's SQL, of what the jobs return. The tests compare jobs with them.
 
-Each ``.sql`` file lies beside the job it describes and is named for what it computes. It may read
-the input tables and the results of other such files by name. The tests compare jobs with them.
+Each ``.sql`` file lies beside the job it describes and is named for what it computes. It may read the
+input tables and, by name, the results of other files. A file that reads the table ``argument`` is a
+rule for any table, and is applied as ``FROM rule(table)``.
 """
 
 import re
@@ -12,9 +13,14 @@ from pathlib import Path
 
 @cache
 def statements() -> dict[str, str]:
-    """The text of every statement, by name."""
-    files = sorted(Path(__file__).parent.rglob("*.sql"))
-    return {file.stem: file.read_text(encoding="utf-8").strip() for file in files}
+    """The text of every file, by name, with the rules that it applies written out."""
+    files = {file.stem: file.read_text(encoding="utf-8").strip() for file in Path(__file__).parent.rglob("*.sql")}
+
+    def written_out(call: re.Match) -> str:
+        rule, table = call.groups()
+        return f"FROM (\n{files[rule].replace('FROM argument', f'FROM {table}')}\n)" if rule in files else call[0]
+
+    return {name: re.sub(r"FROM (\w+)\((\w+)\)", written_out, text) for name, text in files.items()}
 
 
 def expected_sql(name: str) -> str:
