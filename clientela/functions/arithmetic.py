@@ -31,3 +31,13 @@ def quotient_up(dividend: Column, divisor: Column | int) -> Column:
 def log_amount(value: Column | str) -> Column:
     """ln(1 + value), with negative values taken as 0. Null stays null."""
     return F.when(F.isnotnull(value), F.log1p(F.greatest(value, F.lit(0))))
+
+
+def array_sum(values: Column) -> Column:
+    """The sum of an array of numbers, as a double."""
+    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
+
+
+def logistic(log_odds: Column) -> Column:
+    """The probability that goes with some log odds."""
+    return 1 / (1 + F.exp(-log_odds))

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clientela.functions.arithmetic import quotient, quotient_up
+from clientela.operators.joins import join_lookup
 
 # Values are cut into blocks that each span 1/64 of a natural logarithm, about 1.6 percent.
 # That needs no look at the data and gives fewer than 100,000 blocks for all doubles together.
@@ -29,8 +30,7 @@ def running_totals(
     ``ties``; the second sums the whole group. Each block of values is summed by a task of its own,
     starting from one extra row that carries in the sum of the blocks before it.
     """
-    block = F.floor(F.signum("_along") * F.log1p(F.abs(F.col("_along").cast("double"))) * BLOCKS_PER_LOG_UNIT)
-    rows = df.withColumn("_along", along).withColumns({"_block": block, "_is_row": F.lit(True)})
+    rows = df.withColumns({"_along": along, "_block": _block_of(along), "_is_row": F.lit(True)})
 
     group = Window.partitionBy(*keys)
     earlier_blocks = group.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
@@ -75,14 +75,24 @@ def order_statistics(
 ) -> DataFrame:
     """Per group, its size ``n_rows`` and the exact values at some positions of its ascending order.
 
-    Each position is counted from 1 and given as a function of the group's size.
+    Each position is counted from 1 and given as a function of the group's size. A first scan counts
+    the rows per block of values, so that the second shuffles only the blocks that hold a position.
     """
-    before, size = F.col("n_before"), F.col("n_total")
-    picked = (
-        F.max(F.when(position(size).between(before + 1, before + F.col("n")), F.col(value))).alias(name)
-        for name, position in positions.items()
+    rows = df.select(*keys, value, _block_of(F.col(value)).alias("_block"))
+    count, group = F.col("count"), Window.partitionBy(*keys)
+    size, before_block = F.sum(count).over(group), F.sum(count).over(group.orderBy("_block")) - count
+    wanted_blocks = (
+        rows.groupBy(*keys, "_block")
+        .count()
+        .withColumns({"n_rows": size} | {name: position(size) - before_block for name, position in positions.items()})
+        .where(F.exists(F.array(*positions), lambda place: place.between(1, count)))
+        .drop("count")
     )
-    return cumulative_counts(df, keys, value).groupBy(*keys).agg(F.max(size).alias("n_rows"), *picked)
+
+    values = join_lookup(rows, wanted_blocks, [*keys, "_block"]).groupBy(*wanted_blocks.columns, value).count()
+    before_value = F.sum(count).over(Window.partitionBy(*keys, "_block").orderBy(value)) - count
+    picked = {name: F.when((F.col(name) - before_value).between(1, count), F.col(value)) for name in positions}
+    return values.withColumns(picked).groupBy(*keys).agg(*(F.max(name).alias(name) for name in ("n_rows", *positions)))
 
 
 def medians(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
@@ -167,3 +177,8 @@ def range_totals(values: DataFrame, ranges: DataFrame, key: str, amounts: Sequen
         .groupBy(*ranges.columns)
         .agg(*(F.sum(F.col(f"{name}_before") * F.col("_weight")).alias(name) for name in amounts))
     )
+
+
+def _block_of(value: Column) -> Column:
+    number = value.cast("double")
+    return F.floor(F.signum(number) * F.log1p(F.abs(number)) * BLOCKS_PER_LOG_UNIT)

@@ -2,11 +2,10 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import combinations
 from statistics import median_low
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clientela.functions.names import quoted
@@ -28,54 +27,59 @@ class LeastSquaresFit:
     r_squared: float | None
 
 
-def pair_moments(df: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Per pair of the finite columns, in the given order, their means and centred sums of products."""
+def shifted_moments(df: DataFrame, names: Sequence[str]) -> DataFrame:
+    """One row: ``n_rows``, the columns' ``pivots``, and the ``sums`` and matrix of ``products`` of what exceeds them.
+
+    The columns must be finite. Each line of the matrix is a group of its own, because Spark generates
+    no code for an aggregation with hundreds of sums.
+    """
     first_rows = df.select(*names).head(PIVOT_ROWS) or [[0] * len(names)]
     pivots = [float(median_low(values)) for values in zip(*first_rows)]
-    places = range(len(names))
-    pairs = list(combinations(places, 2))
-    shifted = df.selectExpr(*(f"double({quoted(names[i])}) - double('{pivots[i]!r}') AS x{i}" for i in places))
-    sums = shifted.selectExpr(
-        "count(*) AS n_rows",
-        f"array({', '.join(f'sum(x{i})' for i in places)}) AS sums",
-        f"array({', '.join(f'sum(x{i} * x{i})' for i in places)}) AS squares",
-        f"array({', '.join(f'sum(x{i} * x{j})' for i, j in pairs)}) AS products",
-    )
-
-    n_rows, total = F.col("n_rows"), F.col("sums")
-    a, b = (F.lit(list(side))[F.col("pair")] for side in zip(*pairs))
-    described = [
-        column
-        for side, place in (("a", a), ("b", b))
-        for column in (
-            F.lit(list(names))[place].alias(f"field_{side}"),
-            (F.lit(pivots)[place] + F.try_divide(total[place], n_rows)).alias(f"mean_{side}"),
-            (F.col("squares")[place] - F.try_divide(total[place] * total[place], n_rows)).alias(f"scatter_{side}"),
+    shifted = df.select(*((F.col(name).cast("double") - pivot).alias(name) for name, pivot in zip(names, pivots)))
+    value = F.col("_value")
+    lines = (
+        shifted.select("*", F.posexplode(F.array(*names)).alias("_place", "_value"))
+        .groupBy("_place")
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.sum(value).alias("sums"),
+            F.array(*(F.sum(value * F.col(name)) for name in names)).alias("products"),
         )
-    ]
-    joint = F.col("product") - F.try_divide(total[a] * total[b], n_rows)
-    per_pair = sums.select("n_rows", "sums", "squares", F.posexplode("products").alias("pair", "product"))
-    return per_pair.select("n_rows", *described, joint.alias("scatter_ab"))
+    )
+    matrix = F.array_sort(F.collect_list(F.struct("_place", "sums", "products"))).alias("lines")
+    return lines.agg(F.zeroifnull(F.max("n_rows")).alias("n_rows"), matrix).select(
+        "n_rows", F.lit(pivots).alias("pivots"), "lines.sums", "lines.products"
+    )
 
 
 def correlations(df: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Pearson's correlation for each pair of the finite columns; null where either is constant."""
-    correlation = F.try_divide("scatter_ab", F.sqrt("scatter_a") * F.sqrt("scatter_b"))
-    return pair_moments(df, names).select("field_a", "field_b", "n_rows", correlation.alias("correlation"))
+    """Pearson's correlation for each pair of the finite columns, in the given order; null where either is constant."""
+
+    def scatter(first: Column, second: Column) -> Column:
+        product = F.get(F.get("products", first), second)
+        return product - F.try_divide(F.get("sums", first) * F.get("sums", second), "n_rows")
+
+    a, b, each_name = F.col("a"), F.col("b"), F.posexplode(F.lit(list(names)))
+    correlation = F.try_divide(scatter(a, b), F.sqrt(scatter(a, a)) * F.sqrt(scatter(b, b)))
+    return (
+        shifted_moments(df, names)
+        .select("*", each_name.alias("a", "field_a"))
+        .select("*", each_name.alias("b", "field_b"))
+        .where(a < b)
+        .select("field_a", "field_b", "n_rows", correlation.alias("correlation"))
+    )
 
 
 def least_squares(df: DataFrame, target: str, predictors: Sequence[str]) -> LeastSquaresFit:
-    """Ordinary least squares with an intercept, solved from one row of moments per pair of columns."""
-    names = [*predictors, target]
-    means, scatter = np.zeros(len(names)), np.zeros((len(names), len(names)))
-    pairs = pair_moments(df, names).fillna(0).collect()
-    for pair in pairs:
-        a, b = names.index(pair.field_a), names.index(pair.field_b)
-        means[[a, b]] = pair.mean_a, pair.mean_b
-        scatter[np.ix_([a, b], [a, b])] = [[pair.scatter_a, pair.scatter_ab], [pair.scatter_ab, pair.scatter_b]]
-
-    n_rows, terms = pairs[0].n_rows, ["intercept", *predictors]
+    """Ordinary least squares with an intercept, solved from the moments of the finite columns."""
+    n_rows, pivots, sums, products = shifted_moments(df, [*predictors, target]).first()
+    terms = ["intercept", *predictors]
     no_fit = LeastSquaresFit(n_rows, dict.fromkeys(terms), None)
+    if n_rows < len(terms):
+        return no_fit
+
+    means = np.array(pivots) + np.array(sums) / n_rows
+    scatter = np.array(products) - np.outer(sums, sums) / n_rows
     if (np.diag(scatter) <= 0).any():
         return no_fit
     spread = np.sqrt(np.diag(scatter))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from clientela.functions.arithmetic import quotient_up
+from clientela.functions.binding import computed_once
 from clientela.functions.missing import is_floating
 from clientela.functions.names import quoted
 from clientela.operators.duplicates import repeated_keys
@@ -35,14 +36,14 @@ def one_column_apart(
     members = _family_members(checkpoint(_distinct_profiles(_candidates(df, id_column, profile, profile))), profile)
     tiles = quotient_up(F.count("*"), profiles_per_tile).alias("_tiles")
     families = members.groupBy(*_FAMILY).agg(tiles, F.count("*").alias("_size")).where("_size > 1").drop("_size")
-    tiled = join_lookup(members, families, _FAMILY).withColumn("_tile", F.pmod(F.xxhash64("_value"), "_tiles"))
+    tiled = checkpoint(join_lookup(members, families, _FAMILY))
 
     def side(own: str, other: str) -> DataFrame:
         copies = tiled.select(
             *_FAMILY,
             F.col("_id").alias(f"_id_{own}"),
             F.col("_value").alias(f"_value_{own}"),
-            F.col("_tile").alias(f"_tile_{own}"),
+            F.pmod(F.xxhash64("_value"), "_tiles").alias(f"_tile_{own}"),
             F.explode(F.sequence(F.lit(0), F.col("_tiles") - 1)).alias(f"_tile_{other}"),
         )
         # A fixed width, since adaptive execution would size tasks by their input and not by their pairs.
@@ -110,13 +111,10 @@ def _distinct_profiles(candidates: DataFrame) -> DataFrame:
 
 
 def _family_members(profiles: DataFrame, profile: Sequence[str]) -> DataFrame:
-    place, width = F.col("_left_out"), len(profile)
-    other_half = F.sequence(1 - F.col("_half"), F.lit(width - 1), F.lit(2))
-    before = F.call_function("substring_index", F.col("_profile"), F.lit(","), place)
-    after = F.call_function("substring_index", F.col("_profile"), F.lit(","), place + 1 - width)
-    return profiles.withColumn("_left_out", F.explode(other_half)).select(
-        place,
-        F.concat_ws(",", before, after).alias("_rest"),
-        F.split_part("_profile", F.lit(","), place + 1).alias("_value"),
-        "_id",
+    cells, place, width = F.col("_cells"), F.col("_left_out"), len(profile)
+    rest = F.concat_ws(",", F.slice(cells, 1, place), F.slice(cells, place + 2, width))
+    return (
+        profiles.withColumn("_cells", computed_once(F.split("_profile", ",")))
+        .withColumn("_left_out", F.explode(F.sequence(1 - F.col("_half"), F.lit(width - 1), F.lit(2))))
+        .select(place, rest.alias("_rest"), cells[place].alias("_value"), "_id")
     )

@@ -6,6 +6,7 @@ cells that are near enough to hold a better match. A cell that draws many querie
 tasks as it needs, so neither a crowd of equal points nor a remote corner overloads one task.
 """
 
+import math
 import sys
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -13,7 +14,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast, cloudpickle
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,9 +26,16 @@ from clientela.operators.sampling import sample_matrix
 from clientela.workspace import checkpoint, shuffle_width
 
 POINTS_PER_TASK = 200_000
+
+# Several cells per task even out the luck of hashing cells to tasks.
+CELLS_PER_TASK = 8
+
+# The borders of the cells come from a sample of the targets.
 SAMPLE_PER_CELL = 64
 MAX_SAMPLE = 2_000_000
 
+Batches = Iterator[pa.RecordBatch]
+
 # The task functions travel with the job, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(kdtree)
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -41,22 +49,21 @@ def nearest_neighbours(
     Both inputs have a distinct bigint ``id`` and the double ``axes``, and should be stored. The match
     is never more than ``slack`` times as far as the nearest target; more slack means less searching.
     """
-    spark, tasks = queries.sparkSession, _Tasks(tuple(axes), slack, points_per_task)
+    tasks = _Tasks(tuple(axes), slack, points_per_task)
     queries = queries.select("id", *axes)
     targets = checkpoint(targets.groupBy(*axes).agg(F.min("id").alias("id")).select("id", *axes))
     n_targets = targets.count()
     if not n_targets:
         return queries.limit(0).select("id", F.col("id").alias("target_id"), F.lit(0.0).alias("distance"))
 
-    if n_targets <= points_per_task and n_targets * 8 * (len(axes) + 2) <= broadcast_limit(targets):
+    if n_targets * 8 * (len(axes) + 2) <= broadcast_limit(targets):
         table = targets.toArrow().sort_by("id")
-        index = spark.sparkContext.broadcast((KdTree(tasks.coordinates(table)), table["id"].to_numpy()))
-        matches = queries.mapInArrow(partial(tasks.match_broadcast, index), tasks.match_schema)
-        return matches.select("id", "target_id", "distance")
+        match = partial(tasks.match_all, KdTree(tasks.coordinates(table)), table["id"].to_numpy())
+        return queries.mapInArrow(match, tasks.match_schema).select("id", "target_id", "distance")
 
-    n_cells = max(-(-n_targets // points_per_task), shuffle_width(spark))
+    n_cells = max(math.ceil(n_targets / points_per_task), CELLS_PER_TASK * shuffle_width(queries.sparkSession))
     sample = sample_matrix(targets, "id", axes, min(n_cells * SAMPLE_PER_CELL, MAX_SAMPLE), n_targets)
-    cells = spark.sparkContext.broadcast(KdTree(sample, -(-len(sample) // n_cells), covers_space=True))
+    cells = KdTree(sample, math.ceil(len(sample) / n_cells), covers_space=True)
     located_targets = checkpoint(targets.mapInArrow(partial(tasks.locate, cells), tasks.located_schema))
     at_home = queries.mapInArrow(partial(tasks.locate, cells), tasks.located_schema)
     first = checkpoint(_match_by_cell(at_home, located_targets, tasks))
@@ -99,20 +106,20 @@ class _Tasks:
     def coordinates(self, points: pa.Table) -> np.ndarray:
         return np.column_stack([points[axis].to_numpy() for axis in self.axes])
 
-    def locate(self, cells: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def locate(self, cells: KdTree, batches: Batches) -> Batches:
         for points in self._gathered(batches):
-            yield from self._extended(points, cell=self._home_cells(cells.value, points)).to_batches()
+            yield from self._extended(points, cell=self._home_cells(cells, points)).to_batches()
 
-    def other_cells_in_reach(self, cells: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def other_cells_in_reach(self, cells: KdTree, batches: Batches) -> Batches:
         for matches in self._gathered(batches):
-            home, reach = self._home_cells(cells.value, matches), matches["distance"].to_numpy() / self.slack
-            for cell, asking in cells.value.within_reach(self.coordinates(matches), reach):
+            home, reach = self._home_cells(cells, matches), matches["distance"].to_numpy() / self.slack
+            for cell, asking in cells.within_reach(self.coordinates(matches), reach):
                 visitors = asking[home[asking] != cell]
                 yield from self._extended(matches.take(visitors), cell=np.full(len(visitors), cell)).to_batches()
 
-    def match_broadcast(self, index: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def match_all(self, tree: KdTree, target_ids: np.ndarray, batches: Batches) -> Batches:
         for queries in self._gathered(batches):
-            yield from self._matched(queries, *index.value).to_batches()
+            yield from self._matched(queries, tree, target_ids).to_batches()
 
     def match_cell(self, queries: pa.Table, targets: pa.Table) -> pa.Table:
         if not len(targets) or not len(queries):
@@ -133,7 +140,7 @@ class _Tasks:
     def _extended(self, points: pa.Table, **columns: np.ndarray | pa.Array) -> pa.Table:
         return pa.table({name: points[name] for name in ("id", *self.axes)} | columns)
 
-    def _gathered(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    def _gathered(self, batches: Batches) -> Iterator[pa.Table]:
         """Join small Arrow batches, since a walk through the tree is shared by all points of a batch."""
         waiting, n_waiting = [], 0
         for batch in batches:

@@ -1,62 +1,72 @@
 """Linear models that MLlib fits and that then score rows as a plain column expression."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
+from pyspark.ml import Predictor
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clientela.functions.names import quoted
+from clientela.functions.arithmetic import logistic
+from clientela.functions.binding import computed_once
 from clientela.workspace import checkpoint
 
 # A light ridge penalty keeps the fit unique when features are collinear or classes are separable.
-RIDGE = 1e-4
+RIDGE = 1e-3
 
-# Weights are kept to this many decimals, so the order in which tasks add up does not show in scores.
-WEIGHT_DECIMALS = 6
+# Means and weights keep this many decimals, so that the order in which tasks add up does not show in scores.
+DECIMALS = 6
 
 
 @dataclass(frozen=True)
 class LinearModel:
-    """A weighted sum of the features' deviations from their training means."""
-
-    at_means: float
-    weights: dict[str, float]
-    means: dict[str, float]
-
-    def margin(self) -> Column:
-        """The sum for a row. A missing feature counts as its mean, so the result is never null."""
-        terms = (
-            f"double('{weight!r}') * coalesce({quoted(name)} - double('{self.means[name]!r}'), 0)"
-            for name, weight in self.weights.items()
-        )
-        return F.expr(" + ".join([f"double('{self.at_means!r}')", *terms]))
-
-
-def fit_linear(training: DataFrame, label: Column, features: Sequence[str]) -> Column:
-    """A least-squares prediction of ``label``; 0 if there is nothing to learn from."""
-    return _fit(training, label, features, "gaussian")
-
-
-def fit_logistic(training: DataFrame, label: Column, features: Sequence[str]) -> Column:
-    """The probability of the boolean ``label`` by logistic regression; 0 if there is nothing to learn from."""
-    return _fit(training, label, features, "binomial")
-
-
-def _fit(training: DataFrame, label: Column, features: Sequence[str], family: str) -> Column:
-    examples = checkpoint(training.select(label.cast("double").alias("label"), *features))
-    described = examples.selectExpr(
-        *(f"struct(avg({name}) AS mean, min({name}) < max({name}) AS varies) AS {name}" for name in map(quoted, examples.columns))
-    ).first()
-    means = {name: round(described[name].mean, WEIGHT_DECIMALS) for name in features if described[name].varies}
-    if not means or not described.label.varies:
-        return F.lit(described.label.mean or 0.0)
-
-    deviations = F.expr(f"array({', '.join(f'coalesce({quoted(name)} - {mean!r}D, 0)' for name, mean in means.items())})")
-    learner = GeneralizedLinearRegression(family=family, regParam=RIDGE, tol=1e-3)
-    fitted = learner.fit(examples.select("label", array_to_vector(deviations).alias("features")))
-    weights = dict(zip(means, fitted.coefficients.toArray().round(WEIGHT_DECIMALS).tolist()))
-    margin = LinearModel(round(fitted.intercept, WEIGHT_DECIMALS), weights, means).margin()
-    return 1 / (1 + F.exp(-margin)) if family == "binomial" else margin
+    """A weighted sum of how far the features lie from their training means, passed through ``link``."""
+
+    features: Sequence[Column]
+    means: Sequence[float]
+    weights: Sequence[float]
+    intercept: float
+    link: Callable[[Column], Column] | None = None
+
+    def predict(self, df: DataFrame, name: str) -> DataFrame:
+        """Add the prediction. A missing feature counts as its mean, so it is never null."""
+        terms = (f"{deviation} * {weight!r}D" for deviation, weight in zip(_deviations(self.means), self.weights))
+        margin = F.expr(" + ".join(terms)) + self.intercept
+        described = df.withColumn("_features", computed_once(F.array(*self.features)))
+        return described.withColumn(name, self.link(margin) if self.link else margin).drop("_features")
+
+
+def fit_linear(training: DataFrame, label: Column, features: Sequence[Column]) -> LinearModel:
+    """A least-squares model of ``label``. Without training rows it predicts 0."""
+    return _fit(LinearRegression(solver="normal", regParam=RIDGE), training, label, features)
+
+
+def fit_logistic(training: DataFrame, label: Column, features: Sequence[Column]) -> LinearModel:
+    """A model of the probability of the boolean ``label``. Without training rows it predicts 0."""
+    return _fit(LogisticRegression(regParam=RIDGE, tol=1e-4), training, label, features, logistic)
+
+
+def _fit(
+    learner: Predictor,
+    training: DataFrame,
+    label: Column,
+    features: Sequence[Column],
+    link: Callable[[Column], Column] | None = None,
+) -> LinearModel:
+    examples = checkpoint(training.select(label.cast("double").alias("label"), F.array(*features).alias("_features")))
+    averages = (f"coalesce(round(avg(_features[{place}]), {DECIMALS}), 0)" for place in range(len(features)))
+    least, greatest, *means = examples.selectExpr("min(label)", "max(label)", *averages).first()
+    if least == greatest:
+        return LinearModel(features, means, [0.0] * len(features), least or 0.0)
+
+    vector = array_to_vector(F.expr(f"array({', '.join(_deviations(means))})"))
+    fitted = learner.fit(examples.select("label", vector.alias("features")))
+    weights = fitted.coefficients.toArray().round(DECIMALS).tolist()
+    return LinearModel(features, means, weights, round(fitted.intercept, DECIMALS), link)
+
+
+def _deviations(means: Sequence[float]) -> list[str]:
+    return [f"coalesce(get(_features, {place}) - ({mean!r}D), 0)" for place, mean in enumerate(means)]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from clientela.functions.missing import is_finite, is_missing
 from clientela.operators.columns import nan_as_null
 from clientela.operators.cumulative import medians, quartiles
-from clientela.operators.joins import join_lookup
+from clientela.operators.joins import Lookup, join_lookup
 
 
 def blank_invalid(df: DataFrame, is_valid: Mapping[str, Column]) -> DataFrame:
@@ -24,10 +24,17 @@ def median_fills(df: DataFrame, name: str, segment: Sequence[str]) -> DataFrame:
     A segment without any finite value falls back on the median of all rows. ``basis`` says which
     was used and ``n_donors`` from how many values.
     """
-    donors = df.where(is_finite(name))
-    overall = medians(donors, [], name).select(F.struct("median", "n_rows")).scalar()
-    gaps = join_lookup(df.where(is_missing(df, name)), medians(donors, segment, name), segment, "left")
-    return gaps.withColumn("_overall", overall).select(
+    is_overall = F.col("_is_overall")
+    donors = (
+        df.where(is_finite(name))
+        .withColumn("_is_overall", F.explode(F.lit([False, True])))
+        .withColumns({key: F.when(~is_overall, F.col(key)) for key in segment})
+    )
+    known = Lookup.of(medians(donors, ["_is_overall", *segment], name))
+    overall = known.table.where(is_overall).select(F.struct("median", "n_rows")).scalar()
+    gaps = df.where(is_missing(df, name)).withColumn("_is_overall", F.lit(False))
+    filled = known.join(gaps, ["_is_overall", *segment], "left").withColumn("_overall", overall)
+    return filled.select(
         *df.columns,
         F.coalesce("median", "_overall.median").alias(f"{name}_filled"),
         F.when(F.isnull("median"), "overall").otherwise("segment").alias("basis"),

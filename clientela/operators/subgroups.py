@@ -26,7 +26,7 @@ def notable_segments(
     A single value is compared with all rows. A pair is compared with each of its two values alone and
     must go beyond both, so it is listed only for what it adds. ``score`` is that departure in standard
     deviations times the root of the segment's share, which favours segments large enough to act on.
-    Each choice of attributes appears once per direction. Null attribute values describe nothing.
+    Each choice of attributes appears once, by its best values. Null attribute values describe nothing.
     """
     segments = checkpoint(_segment_sums(df, attributes, outcomes))
     mean = F.col("sum") / F.col(COUNT)
@@ -56,7 +56,7 @@ def notable_segments(
         F.array(F.substring_index("first", _IS, 1), F.substring_index("second", _IS, 1)).alias("attributes"),
     )
     best_first = [F.desc("score"), "segment"]
-    varied = top_per_group(scored, ["outcome", "direction", "attributes"], best_first, 1).drop("place", "attributes")
+    varied = top_per_group(scored, ["outcome", "attributes"], best_first, 1).drop("place", "attributes")
     return top_per_group(varied, ["outcome"], best_first, per_outcome).select("outcome", "place", *varied.columns[1:])
 
 
@@ -70,7 +70,7 @@ def _segment_sums(df: DataFrame, attributes: Mapping[str, Column], outcomes: Map
         value = outcome.cast("double")
         moments |= {f"sum_{number}": value, f"squares_{number}": value * value}
     values = (value.alias(f"value_{number}") for number, value in enumerate(attributes.values()))
-    cells = df.groupBy(*values).agg(*(F.sum(value).alias(name) for name, value in moments.items()))
+    cells = checkpoint(df.groupBy(*values).agg(*(F.sum(value).alias(name) for name, value in moments.items())))
 
     described = (F.concat(F.lit(name + _IS), F.col(f"value_{number}").cast("string")) for number, name in enumerate(attributes))
     conditions, n_conditions = F.col("conditions"), F.size("conditions")

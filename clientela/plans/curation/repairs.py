@@ -10,14 +10,14 @@ from clientela.operators.categories import collapse_rare, translate_with_table
 from clientela.operators.repair import blank_invalid, median_fills
 from clientela.plans.curation.customers import complete_typed_customers
 from clientela.sources.tables import read_customers, read_table
-from clientela.vocabulary import AGE_BANDS, INCOME_BANDS, OTHER, REGISTRATION_YEARS
+from clientela.vocabulary import BIRTH_YEARS, INCOME_BANDS, OTHER, REGISTRATION_YEARS
 
 
 def plausible_values() -> dict[str, Column]:
     """Per raw column, the test that a real value passes. The ranges are those of the standard bands."""
     counts = ("kidhome", "teenhome", "recency", *schema.AMOUNTS, *schema.ACTIVITY)
     return {
-        "year_birth": F.col("year_birth").between(AGE_BANDS[0].lower, AGE_BANDS[-1].upper - 1),
+        "year_birth": F.col("year_birth").between(BIRTH_YEARS[0], BIRTH_YEARS[-1]),
         "income": is_finite("income") & (F.col("income") > INCOME_BANDS[0].lower),
         "dt_customer": in_years(F.col("dt_customer"), REGISTRATION_YEARS),
         **{name: F.expr(f"trim({name}) != ''") for name in schema.CATEGORIES},

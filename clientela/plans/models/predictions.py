@@ -9,14 +9,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clientela.functions.arithmetic import log_amount
-from clientela.functions.categories import translated
 from clientela.functions.missing import is_finite
 from clientela.operators.columns import nan_as_null
 from clientela.operators.regression import fit_linear, fit_logistic
 from clientela.plans.curation.customers import complete_customers
 from clientela.schema import ACTIVITY, AMOUNTS, OFFERS
 from clientela.sources.tables import read_customers
-from clientela.vocabulary import AGE_BANDS, COMMON_STATUSES, EDUCATION, INCOME_BANDS, MARITAL_STATUS
+from clientela.vocabulary import BIRTH_YEARS, INCOME_BANDS, TRANSLATIONS
 
 HELD_OUT_FROM = date(2014, 1, 1)
 
@@ -24,32 +23,29 @@ HELD_OUT_FROM = date(2014, 1, 1)
 CREDIBLE_INCOME = (INCOME_BANDS[0].lower, 500_000)
 
 
-def customer_features() -> dict[str, Column]:
+def customer_features() -> list[Column]:
     """Numbers that describe a raw customer row apart from id, income and response. They may be null."""
-    education, status = translated(F.col("education"), EDUCATION), translated(F.col("marital_status"), MARITAL_STATUS)
+    counts = (*AMOUNTS, *ACTIVITY, "kidhome", "teenhome", "recency")
+    categories = [F.col(name).isin(*forms) for name, words in TRANSLATIONS.items() for forms in words.items()]
+    flags = [F.col(name) == 1 for name in (*OFFERS, "complain")]
+    known_spend = sum(F.greatest(name, F.lit(0.0)) for name in AMOUNTS)
     birth_year = F.col("year_birth")
-    known_spend = F.expr(" + ".join(f"greatest(bigint({name}), 0)" for name in AMOUNTS))
-    flags = {
-        **{f"has_{name}": F.expr(f"{name} = 1") for name in (*OFFERS, "complain")},
-        **{f"education_{number}": education == level for number, level in enumerate(EDUCATION.values())},
-        **{f"status_{number}": status == name for number, name in enumerate(COMMON_STATUSES)},
-    }
-    return {
-        **{f"log_{name}": log_amount(name) for name in (*AMOUNTS, *ACTIVITY, "kidhome", "teenhome", "recency")},
-        **{name: flag.cast("double") for name, flag in flags.items()},
-        "log_spend": F.when(F.isnotnull(F.coalesce(*AMOUNTS)), F.log1p(known_spend)),
-        "years_idle": F.when(F.isnotnull("recency"), F.least(F.greatest("recency", F.lit(0)), F.lit(365)) / 365),
-        "birth_decade": F.when(birth_year.between(AGE_BANDS[0].lower, AGE_BANDS[-1].upper - 1), birth_year / 10),
-    }
+    return [
+        *map(log_amount, counts),
+        *(holds.cast("double") for holds in categories + flags),
+        F.when(F.isnotnull(F.coalesce(*AMOUNTS)), F.log1p(known_spend)),
+        F.when(F.col("recency") >= 0, F.least("recency", F.lit(365)) / 365),
+        F.when(birth_year.between(BIRTH_YEARS[0], BIRTH_YEARS[-1]), birth_year / 10),
+    ]
 
 
 def response_propensity(spark: SparkSession, data_dir: str, held_out_from: date = HELD_OUT_FROM) -> DataFrame:
     """Every complete row's probability of responding to a campaign, by logistic regression."""
-    features = customer_features() | {"log_income": F.when(_has_credible_income(), F.log("income"))}
+    features = [*customer_features(), F.when(_has_credible_income(), F.log("income"))]
     outcome = {"responded": F.col("response") == 1, "held_out": F.col("dt_customer") >= held_out_from}
-    customers = complete_customers(spark, data_dir).withColumns(features | outcome)
-    score = fit_logistic(customers.where("NOT held_out"), F.col("responded"), list(features))
-    return customers.select("id", *outcome, score.alias("score"))
+    customers = complete_customers(spark, data_dir).withColumns(outcome)
+    model = fit_logistic(customers.where("NOT held_out"), F.col("responded"), features)
+    return model.predict(customers, "score").select("id", *outcome, "score")
 
 
 def predict_missing_income(spark: SparkSession, data_dir: str, held_out_from: date = HELD_OUT_FROM) -> DataFrame:
@@ -63,12 +59,12 @@ def predict_missing_income(spark: SparkSession, data_dir: str, held_out_from: da
         .when(F.col("dt_customer") >= held_out_from, "test")
         .otherwise("train")
     )
-    features = customer_features()
-    customers = nan_as_null(read_customers(spark, data_dir)).withColumns(features | {"row_use": row_use})
+    customers = nan_as_null(read_customers(spark, data_dir)).withColumn("row_use", row_use)
     training = customers.where((F.col("row_use") == "train") & _has_credible_income())
-    least, most = (F.lit(float(bound)) for bound in CREDIBLE_INCOME)
-    predicted = F.least(F.greatest(F.exp(fit_linear(training, F.log("income"), list(features))), least), most)
-    return customers.select("id", "row_use", "income", predicted.alias("predicted_income"))
+    model = fit_linear(training, F.log("income"), customer_features())
+    least, most = map(F.lit, CREDIBLE_INCOME)
+    predicted = F.least(F.greatest(F.exp("log_income"), least), most).alias("predicted_income")
+    return model.predict(customers, "log_income").select("id", "row_use", "income", predicted)
 
 
 def _has_credible_income() -> Column:

@@ -51,17 +51,19 @@ def load_files(spark: SparkSession, folder: str, schema: StructType) -> CsvLoad:
 
 def load_scanned(scanned: DataFrame, schema: StructType) -> CsvLoad:
     """Parse the result of :func:`scan_files`, or one micro-batch of it."""
-    text, record = F.col("line_text"), F.col("record")
-    parsed = scanned.select(
-        "*", F.monotonically_increasing_id().alias("position"), computed_once(parse_record(text, schema)).alias("record")
+    text, line_no, bad_fields = F.col("line_text"), F.col("line_no"), F.col("bad_fields")
+    parsed = (
+        scanned.withColumn("position", F.monotonically_increasing_id())
+        .withColumn("record", computed_once(parse_record(text, schema)))
+        .select(*scanned.columns, "position", "record.bad_fields", "record.values.*")
+        .withColumn("line_text", F.when(bad_fields == "", None).otherwise(text))
     )
-    is_sound = F.col("record.bad_fields") == ""
-    lines = _number_lines(stage(parsed.withColumn("line_text", F.when(is_sound, None).otherwise(text))))
+    lines = _number_lines(stage(parsed))
     is_expected_header = split_fields(text).eqNullSafe(F.lit(schema.names))
     return CsvLoad(
-        accepted=lines.where((F.col("line_no") > 1) & record.isNotNull()).select("file_name", "record.values.*"),
-        rejected=lines.where(_IS_DATA_LINE).where(F.isnull("record.bad_fields")).select(*LINES.names),
-        wrong_headers=lines.where((F.col("line_no") == 1) & ~is_expected_header).select(*LINES.names),
+        accepted=lines.where((line_no > 1) & bad_fields.isNotNull()).select("file_name", *schema.names),
+        rejected=lines.where(_IS_DATA_LINE).where(bad_fields.isNull()).select(*LINES.names),
+        wrong_headers=lines.where((line_no == 1) & ~is_expected_header).select(*LINES.names),
     )
 
 

@@ -20,9 +20,15 @@ def read_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_file_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive of CSV exports: ``file_name``, ``line_no`` and ``line_text``."""
-    return read_table(spark, data_dir, "campaign_file_lines")
+    return _over_all_cores(read_table(spark, data_dir, "campaign_file_lines"))
 
 
 def read_collection_dump(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dump of the raw document collection: ``doc_key`` and ``doc_json``."""
-    return read_table(spark, data_dir, "raw_collection")
+    return _over_all_cores(read_table(spark, data_dir, "raw_collection"))
+
+
+def _over_all_cores(text: DataFrame) -> DataFrame:
+    """Spread a table of a few splits, since parsing its text costs far more than reading it. Larger ones stay put."""
+    cores = text.sparkSession.sparkContext.defaultParallelism
+    return text.repartition(cores) if text.rdd.getNumPartitions() <= cores else text

@@ -31,6 +31,7 @@ AGE_BANDS = (
     Band("Entre 40 e 60 anos", 1961, 1981),
     Band("Entre 20 e 40 anos", 1981, 1997),
 )
+BIRTH_YEARS = range(AGE_BANDS[0].lower, AGE_BANDS[-1].upper)
 
 # Yearly income bands, and the label of every income outside them, 1000 or less included.
 INCOME_BANDS = (
