@@ -1,35 +1,58 @@
-"""Comparing Spark's results with DuckDB's, and looking at plans."""
+"""Comparing Spark's results with DuckDB's or with plain Python values, and looking at plans."""
 
 import math
-from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from clientela.crosscheck import expected_sql
 from tests.builders import TABLE_SCHEMAS
 
+RELATIVE_TOLERANCE = 1e-9
+ABSOLUTE_TOLERANCE = 1e-12
 
-def expected_table(data_dir: str, name: str) -> pa.Table:
-    """The named cross-check's result over a data folder."""
-    with duckdb.connect() as database:
+
+def query_tables(data_dir: str, sql: str) -> pa.Table:
+    """DuckDB's answer to a query over the tables of a data folder."""
+    with duckdb.connect(config={"threads": 2}) as database:
         for table in TABLE_SCHEMAS:
             path = Path(data_dir, f"{table}.parquet")
             database.execute(f"CREATE TABLE {table} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
-        return database.sql(expected_sql(name)).to_arrow_table()
+        return database.sql(sql).to_arrow_table()
+
+
+def expected_table(data_dir: str, name: str) -> pa.Table:
+    """The named cross-check's result over a data folder."""
+    return query_tables(data_dir, expected_sql(name))
 
 
 def assert_matches_sql(actual: DataFrame, data_dir: str, name: str) -> None:
+    assert_same_table(actual.toArrow(), expected_table(data_dir, name))
+
+
+def assert_same_table(found: pa.Table, expected: pa.Table) -> None:
     """The same columns, types and rows, each as often, in any order."""
-    found, expected = actual.toArrow(), expected_table(data_dir, name)
-    assert list(zip(found.column_names, found.schema.types)) == list(zip(expected.column_names, expected.schema.types))
-    assert_same_rows(*(zip(*table.to_pydict().values()) for table in (found, expected)))
+    assert [(field.name, field.type) for field in found.schema] == [(field.name, field.type) for field in expected.schema]
+    assert found.num_rows == expected.num_rows
+
+    exact_first = sorted(found.schema, key=lambda field: field.type == pa.float64())
+    found, expected = (table.sort_by([(field.name, "ascending") for field in exact_first]) for table in (found, expected))
+    for field in exact_first:
+        ours, theirs = found[field.name], expected[field.name]
+        if pa.types.is_floating(field.type):
+            assert ours.is_null().equals(theirs.is_null()), f"{field.name} is null in other rows"
+            np.testing.assert_allclose(ours, theirs, RELATIVE_TOLERANCE, ABSOLUTE_TOLERANCE, err_msg=field.name)
+        elif not ours.equals(theirs):
+            place = next(place for place, (one, other) in enumerate(zip(ours, theirs)) if one != other)
+            assert found.slice(place, 1).to_pylist() == expected.slice(place, 1).to_pylist()
 
 
 def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None:
+    """The same tuples, each as often, in any order."""
     actual, expected = sorted(map(tuple, actual), key=_sort_key), sorted(map(tuple, expected), key=_sort_key)
     for found, wanted in zip(actual, expected):
         is_same = found == wanted or all(_is_close(*values) for values in zip(found, wanted, strict=True))
@@ -37,25 +60,15 @@ def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None
     assert len(actual) == len(expected), f"found {len(actual)} rows, expected {len(expected)}"
 
 
+def column_values(df: DataFrame, name: str) -> list:
+    """One column's values, in the order of the rows."""
+    return [row[name] for row in df.collect()]
+
+
 def final_plan(df: DataFrame) -> str:
     """Run the query and return the physical plan that Spark ended up with."""
     df.collect()
-    return df._jdf.queryExecution().executedPlan().toString()
-
-
-@contextmanager
-def settings(spark: SparkSession, changed: Mapping[str, str]) -> Iterator[None]:
-    before = {name: spark.conf.get(name, None) for name in changed}
-    for name, value in changed.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+    return df._jdf.queryExecution().executedPlan().toString().partition("\n+- == Initial Plan ==")[0]
 
 
 def _sort_key(row: tuple) -> tuple:
@@ -65,5 +78,6 @@ def _sort_key(row: tuple) -> tuple:
 
 def _is_close(found, wanted) -> bool:
     if isinstance(found, float) and isinstance(wanted, float):
-        return math.isclose(found, wanted, rel_tol=1e-9, abs_tol=1e-12) or (math.isnan(found) and math.isnan(wanted))
+        both_nan = math.isnan(found) and math.isnan(wanted)
+        return both_nan or math.isclose(found, wanted, rel_tol=RELATIVE_TOLERANCE, abs_tol=ABSOLUTE_TOLERANCE)
     return found == wanted

@@ -3,21 +3,28 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
-from clientela.operators.joins import BROADCAST_LIMIT_SETTING
-from clientela.session import build_session
 from tests import awkward_data
 from tests.builders import write_tables
-from tests.comparison import settings
+from tests.sessions import AS_IF_LARGE, local_session, session_with
+
+pytest.register_assert_rewrite("tests.comparison")
 
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    session = build_session(
-        "local[*]",
-        {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g", "spark.ui.showConsoleProgress": "false"},
-    )
-    session.sparkContext.setLogLevel("ERROR")
-    return session
+    return local_session()
+
+
+@pytest.fixture(scope="session")
+def as_if_large(spark) -> SparkSession:
+    """A session in which nothing is small enough to broadcast."""
+    return session_with(spark, AS_IF_LARGE)
+
+
+@pytest.fixture(params=["spark", "as_if_large"])
+def any_size(request) -> SparkSession:
+    """Runs a test twice: the way small inputs are handled, and the way large ones are."""
+    return request.getfixturevalue(request.param)
 
 
 @pytest.fixture(scope="session")
@@ -35,15 +42,3 @@ def awkward_dir(tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
-
-
-@pytest.fixture
-def as_if_large(spark):
-    """Make small inputs take the ways meant for large ones: nothing is broadcast and no tasks are merged."""
-    changed = {
-        BROADCAST_LIMIT_SETTING: "0",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    with settings(spark, changed):
-        yield
