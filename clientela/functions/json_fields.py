@@ -1,68 +1,108 @@
-"""Strict reading of the top-level fields of a JSON document, keeping each value's JSON type.
+"""Strict reading of the top-level fields of a JSON document.
 
-Read as a map of text, the number 5 and the string "5" look alike. So every string is first marked
-with a leading space, by putting one after each quote that is not escaped: behind a closing quote
-it is mere white space. The first character of a parsed value then tells its type.
+Spark's JSON reader is lenient in two ways that would hide faults in a collection:
+
+* Asked for text, it takes any value, so the number 5 and the string "5" look alike. Every string is
+  therefore *marked* with a leading space, by putting one after each quote that is not escaped. Behind a
+  closing quote that is mere white space, and the first character of a parsed text now tells its type.
+* It ignores whatever follows the first value. The document is therefore read as the first element of an
+  array, and the second element, which has the only unmarked key, must come right after it.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DateType, FractionalType, IntegralType, StringType
+from pyspark.sql.types import (
+    ArrayType,
+    DataType,
+    DateType,
+    IntegerType,
+    MapType,
+    NumericType,
+    StringType,
+    StructField,
+    StructType,
+)
 
 from clientela.functions.binding import let
 from clientela.functions.dates import iso_date
 
+_MARK = " "
+_END = "end"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_TEXT_BY_NAME = MapType(StringType(), StringType())
+
+# An ordinary string or number that is the whole value of a field. Group 1 is the string's quote.
+_ORDINARY_VALUE = r'":(?<=\w":) ?+(?:(")[\w :.-]*+"|-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+)(?=[,}])'
+
+
+def is_json_object(document: Column) -> Column:
+    """Whether the text is exactly one valid JSON object. Its values are checked, but not converted."""
+    framed = F.concat(F.lit("["), _marked(document), F.lit(f',{{"{_END}":0}}]'))
+    elements = F.from_json(framed, ArrayType(StructType([StructField(_END, IntegerType())])), _STRICT)
+    return document.rlike(r"^\s*+\{") & F.get(elements, 1)[_END].isNotNull()
+
+
+def declared_fields(document: Column, schema: StructType) -> Column:
+    """The fields of a valid document that ``schema`` names, in a form that :func:`field_value` reads."""
+    marked_fields = [
+        StructField(_MARK + field.name, field.dataType if isinstance(field.dataType, NumericType) else StringType())
+        for field in schema
+    ]
+    return F.from_json(_marked(document), StructType(marked_fields), _STRICT)
+
+
+def field_value(fields: Column, name: str, data_type: DataType) -> Column:
+    """One of the :func:`declared_fields`; null if it is absent, has another JSON type or does not fit.
+
+    A date is a string that starts yyyy-MM-dd, bare or wrapped as ``{"$date": ...}``.
+    """
+    value = fields[_MARK + name]
+    match data_type:
+        case NumericType():
+            return value
+        case StringType():
+            return F.when(value.startswith(_MARK), _unmarked(value))
+        case DateType():
+            text = F.when(value.startswith("{"), F.from_json(value, _TEXT_BY_NAME)[_MARK + "$date"]).otherwise(value)
+            return let(F.regexp_extract(text, f"^{_MARK}(.{{10}})", 1), iso_date)
+    raise TypeError(f"a JSON value cannot be read as {data_type.simpleString()}")
+
+
+def field_types(document: Column) -> Column:
+    """An array of the ``field_name`` and ``json_type`` of each distinct top-level field of a valid document."""
+
+    def describe(fields: Column) -> Column:
+        return F.transform(
+            F.array_distinct(F.map_keys(fields)),
+            lambda name: F.struct(_unmarked(name).alias("field_name"), _json_type(fields[name]).alias("json_type")),
+        )
 
+    return let(F.from_json(_marked(document), _TEXT_BY_NAME, _STRICT), describe)
 
-def top_level_fields(document: Column) -> Column:
-    """A map from marked field name to marked value, or null unless the text is exactly one JSON object.
 
-    Spark ignores whatever follows the first value, so the document is read as the first element of
-    an array whose second, with an unmarked key, must come right after it.
+def document_shape(document: Column) -> Column:
+    """The text with ordinary numbers as 0 and ordinary strings as "0", which most documents then share.
+
+    Field names and JSON types stay as they are, and so does whether the text is valid.
     """
-    marked = F.replace(F.replace(document, F.lit('"'), F.lit('" ')), F.lit('\\" '), F.lit('\\"'))
-    elements = F.from_json(F.concat(F.lit("["), marked, F.lit(',{"end":0}]')), "array<map<string,string>>", _STRICT)
-    return let(elements, lambda read: F.when(F.get(read, 1)["end"].isNotNull(), F.get(read, 0)))
+    return F.regexp_replace(document, _ORDINARY_VALUE, r'":$1\0$1')
 
 
-def field_value(fields: Column, name: str) -> Column:
-    """The marked value of the field of exactly this name; null if it is absent or null."""
-    return fields[f" {name}"]
+def _marked(document: Column) -> Column:
+    every_quote = F.replace(document, F.lit('"'), F.lit('"' + _MARK))
+    return F.replace(every_quote, F.lit('\\"' + _MARK), F.lit('\\"'))
 
 
-def unmarked(text: Column) -> Column:
-    """A field name or string value as the document has it."""
-    return F.substr(text, F.lit(2))
+def _unmarked(text: Column) -> Column:
+    return F.substr(text, F.lit(len(_MARK) + 1))
 
 
-def json_type(value: Column) -> Column:
-    """The JSON type of a marked value."""
+def _json_type(value: Column) -> Column:
     return (
         F.when(value.isNull(), "null")
-        .when(value.startswith(" "), "string")
+        .when(value.startswith(_MARK), "string")
         .when(value.startswith("{"), "object")
         .when(value.startswith("["), "array")
         .when(value.isin("true", "false"), "boolean")
         .otherwise("number")
     )
-
-
-def parse_value(value: Column, data_type: DataType) -> Column:
-    """A marked value in the given type; null if it has another JSON type or does not fit.
-
-    A date is a string that starts yyyy-MM-dd, bare or wrapped as ``{"$date": ...}``.
-    """
-    is_string = value.startswith(" ")
-    match data_type:
-        case StringType():
-            return F.when(is_string, unmarked(value))
-        case DateType():
-            text = F.when(value.startswith("{"), field_value(F.from_json(value, "map<string,string>"), "$date"))
-            return let(F.regexp_extract(text.otherwise(value), "^ (.{10})", 1), iso_date)
-        case IntegralType():
-            return F.when(~is_string, value.try_cast(data_type.simpleString()))
-        case FractionalType():
-            # A number beyond the range of a double comes back as "Infinity", in quotes.
-            return F.when(~is_string, F.btrim(value, F.lit('"')).try_cast(data_type.simpleString()))
-    raise TypeError(f"a JSON value cannot be read as {data_type.simpleString()}")

@@ -1,85 +1,94 @@
 """The in-task part of the neighbour search: a k-d tree that handles a whole batch of points per call."""
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections import deque
 
 import numpy as np
 
-LEAF_SIZE = 192
-
-
-@dataclass(frozen=True)
-class _Node:
-    low: np.ndarray
-    high: np.ndarray
-    leaf: int | None = None
-    axis: int = 0
-    children: tuple["_Node", ...] = ()
+LEAF_SIZE = 256
 
 
 class KdTree:
-    """Points halved again and again at the median of their widest axis. ``leaves`` lists their indexes."""
-
-    def __init__(self, points: np.ndarray, leaf_size: int = LEAF_SIZE, covers_space: bool = False):
-        """With ``covers_space`` a leaf stands for its whole region, and not only for the points in it."""
-        self.points = points
-        self.leaves: list[np.ndarray] = []
-
-        def grow(members: np.ndarray, low: np.ndarray, high: np.ndarray) -> _Node:
-            inside = points[members]
-            least, greatest = inside.min(axis=0), inside.max(axis=0)
-            box = (low, high) if covers_space else (least, greatest)
-            if len(members) <= leaf_size:
-                self.leaves.append(members)
-                return _Node(*box, leaf=len(self.leaves) - 1)
-            axis, middle = int((greatest - least).argmax()), len(members) // 2
-            members = members[inside[:, axis].argpartition(middle)]
-            lower_high, upper_low = high.copy(), low.copy()
-            lower_high[axis] = upper_low[axis] = points[members[middle], axis]
-            halves = grow(members[:middle], low, lower_high), grow(members[middle:], upper_low, high)
-            return _Node(*box, axis=axis, children=halves)
+    """Space cut into numbered cells that each hold between one and ``cell_size`` distinct ``points``.
 
+    A region is cut at the mean of its most varied axis. Unlike the median, the mean divides the points
+    even when most of them share a value.
+    """
+
+    def __init__(self, points: np.ndarray, cell_size: int):
         everywhere = np.full(points.shape[1], np.inf)
-        self._root = grow(np.arange(len(points)), -everywhere, everywhere)
-
-    def homes(self, queries: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        """Each leaf with the indexes of the queries that fall in its region."""
-        pending = [(self._root, np.arange(len(queries)))]
-        while pending:
-            node, asking = pending.pop()
-            if not len(asking):
-                continue
-            if node.leaf is None:
-                lower, upper = node.children
-                is_upper = queries[asking, node.axis] >= upper.low[node.axis]
-                pending += [(lower, asking[~is_upper]), (upper, asking[is_upper])]
-            else:
-                yield node.leaf, asking
-
-    def within_reach(self, queries: np.ndarray, reach: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        """Each leaf with the queries nearer to its box than their ``reach``, which may shrink meanwhile."""
-        pending = [(self._root, np.arange(len(queries)))]
-        while pending:
-            node, asking = pending.pop()
-            located = queries[asking]
-            gaps = located - located.clip(node.low, node.high)
-            asking = asking[np.einsum("ij,ij->i", gaps, gaps) < reach[asking] ** 2]
-            if not len(asking):
-                continue
-            if node.leaf is None:
-                pending += [(child, asking) for child in node.children]
-            else:
-                yield node.leaf, asking
+        nodes, regions = [], deque([(points, -everywhere, everywhere)])
+        while regions:
+            inside, low, high = regions.popleft()
+            axis = inside.var(axis=0).argmax()
+            cut = inside[:, axis].mean()
+            is_upper = inside[:, axis] >= cut
+            is_cell = len(inside) <= cell_size or is_upper.all() or not is_upper.any()
+            nodes.append((0 if is_cell else len(nodes) + len(regions) + 1, axis, low[axis], cut, high[axis]))
+            if not is_cell:
+                on_axis = np.arange(len(low)) == axis
+                regions.append((inside[~is_upper], low, np.where(on_axis, cut, high)))
+                regions.append((inside[is_upper], np.where(on_axis, cut, low), high))
+        self._lower_half, self._axis, self._low, self._cut, self._high = map(np.array, zip(*nodes))
+
+    def homes(self, points: np.ndarray) -> np.ndarray:
+        """The cell that each point lies in."""
+        every_point, node = np.arange(len(points)), np.zeros(len(points), dtype=np.int64)
+        while (lower_half := self._lower_half[node]).any():
+            is_upper = points[every_point, self._axis[node]] >= self._cut[node]
+            node = np.where(lower_half, lower_half + is_upper, node)
+        return node
+
+    def others_in_reach(self, points: np.ndarray, reach: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs of a point's index and a cell, other than its own, that is nearer to it than its ``reach``."""
+        asking, node, room = np.arange(len(points)), np.zeros(len(points), dtype=np.int64), reach**2
+        visitors, cells = [], []
+        while len(asking):
+            is_cell = self._lower_half[node] == 0
+            visitors.append(asking[is_cell])
+            cells.append(node[is_cell])
+            asking, node, room = asking[~is_cell], node[~is_cell], room[~is_cell]
+
+            # ``room`` is the squared reach less the squared distance to the node's region.
+            value, cut, lower_half = points[asking, self._axis[node]], self._cut[node], self._lower_half[node]
+            room_beyond = room + (value - value.clip(self._low[node], self._high[node])) ** 2 - (value - cut) ** 2
+            crosses = room_beyond > 0
+            asking = np.concatenate([asking, asking[crosses]])
+            node = np.concatenate([lower_half + (value >= cut), (lower_half + (value < cut))[crosses]])
+            room = np.concatenate([room, room_beyond[crosses]])
+        visitors, cells = np.concatenate(visitors), np.concatenate(cells)
+        is_other = cells != self.homes(points)[visitors]
+        return visitors[is_other], cells[is_other]
+
+
+class TargetIndex:
+    """Distinct points that fit in one task, arranged for finding near ones."""
+
+    def __init__(self, targets: np.ndarray):
+        self._targets = targets
+        self._tree = KdTree(targets, LEAF_SIZE)
+        self._members = _by_cell(np.arange(len(targets)), self._tree.homes(targets))
 
     def nearest(self, queries: np.ndarray, slack: float) -> tuple[np.ndarray, np.ndarray]:
-        """Per query, the index of and distance to a point at most ``slack`` times as far as the nearest."""
-        found, reach = np.zeros(len(queries), dtype=np.int64), np.full(len(queries), np.inf)
-        for visits in (self.homes(queries), self.within_reach(queries, reach)):
-            for leaf, asking in visits:
-                members, located = self.leaves[leaf], queries[asking]
-                inside = self.points[members]
-                best = ((inside**2).sum(axis=1) - 2 * located @ inside.T).argmin(axis=1)
-                new_reach = np.linalg.norm(located - inside[best], axis=1) / slack
-                better = new_reach < reach[asking]
-                found[asking[better]], reach[asking[better]] = members[best[better]], new_reach[better]
-        return found, np.linalg.norm(queries - self.points[found], axis=1)
+        """Per query, the index of and distance to a target at most ``slack`` times as far as the nearest."""
+        found, distance = np.zeros(len(queries), dtype=np.int64), np.full(len(queries), np.inf)
+
+        def compare(visitors: np.ndarray, cells: np.ndarray) -> None:
+            for cell, asking in _by_cell(visitors, cells).items():
+                members, located = self._members[cell], queries[asking]
+                inside = self._targets[members]
+                closeness = located @ inside.T
+                closeness -= (inside**2).sum(axis=1) / 2
+                best = closeness.argmax(axis=1)
+                gap = np.linalg.norm(located - inside[best], axis=1)
+                better = gap < distance[asking]
+                found[asking[better]], distance[asking[better]] = members[best[better]], gap[better]
+
+        compare(np.arange(len(queries)), self._tree.homes(queries))
+        compare(*self._tree.others_in_reach(queries, distance / slack))
+        return found, distance
+
+
+def _by_cell(indexes: np.ndarray, cells: np.ndarray) -> dict[int, np.ndarray]:
+    order = cells.argsort(kind="stable")
+    distinct, starts = np.unique(cells[order], return_index=True)
+    return dict(zip(distinct.tolist(), np.split(indexes[order], starts[1:])))

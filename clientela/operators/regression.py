@@ -1,72 +1,123 @@
-"""Linear models that MLlib fits and that then score rows as a plain column expression."""
+"""Linear and logistic regression in a few scans, with scoring as a plain column expression.
 
-from collections.abc import Callable, Sequence
+MLlib's solvers cache the training rows as dense vectors, many times the size of the stored table, and go
+over them dozens of times. With a few dozen features Newton's method does better: every task adds up one
+small matrix, nothing is cached, and a linear model takes one step and a logistic one about five.
+"""
+
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 
-from pyspark.ml import Predictor
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clientela.functions.arithmetic import logistic
+from clientela.functions.arithmetic import array_sum, logistic
 from clientela.functions.binding import computed_once
-from clientela.workspace import checkpoint
 
-# A light ridge penalty keeps the fit unique when features are collinear or classes are separable.
-RIDGE = 1e-3
+MAX_STEPS = 30
+
+# A step that gains less log likelihood per row than this is the last.
+TOLERANCE = 1e-4
+
+# A light ridge penalty per row keeps the fit unique when features are collinear or classes are separable.
+RIDGE = 1e-6
 
 # Means and weights keep this many decimals, so that the order in which tasks add up does not show in scores.
 DECIMALS = 6
 
+Statistic = Callable[[np.ndarray, np.ndarray], np.ndarray]
+
 
 @dataclass(frozen=True)
 class LinearModel:
-    """A weighted sum of how far the features lie from their training means, passed through ``link``."""
+    """A weighted sum of how far the named features lie from their training means."""
 
-    features: Sequence[Column]
-    means: Sequence[float]
-    weights: Sequence[float]
+    features: Mapping[str, Column]
+    means: Mapping[str, float]
+    weights: Mapping[str, float]
     intercept: float
-    link: Callable[[Column], Column] | None = None
+    is_logistic: bool
 
     def predict(self, df: DataFrame, name: str) -> DataFrame:
         """Add the prediction. A missing feature counts as its mean, so it is never null."""
-        terms = (f"{deviation} * {weight!r}D" for deviation, weight in zip(_deviations(self.means), self.weights))
-        margin = F.expr(" + ".join(terms)) + self.intercept
-        described = df.withColumn("_features", computed_once(F.array(*self.features)))
-        return described.withColumn(name, self.link(margin) if self.link else margin).drop("_features")
+        means, weights = (F.lit([values[feature] for feature in self.features]) for values in (self.means, self.weights))
+        terms = F.transform("_features", lambda value, place: F.zeroifnull((value - means[place]) * weights[place]))
+        margin = array_sum(terms) + self.intercept
+        prediction = logistic(margin) if self.is_logistic else margin
+        return _with_features(df, self.features).withColumn(name, prediction).drop("_features")
+
+
+def fit_linear(training: DataFrame, label: Column, features: Mapping[str, Column]) -> LinearModel:
+    """A least-squares model of the finite ``label``. Without training rows it predicts 0."""
+    return _fit(training, label, features, is_logistic=False)
+
+
+def fit_logistic(training: DataFrame, label: Column, features: Mapping[str, Column]) -> LinearModel:
+    """A model of the probability of the boolean ``label``. Without training rows it predicts one half."""
+    return _fit(training, label, features, is_logistic=True)
+
+
+def _fit(training: DataFrame, label: Column, features: Mapping[str, Column], is_logistic: bool) -> LinearModel:
+    examples = _with_features(training, features).select("_features", label.cast("double").alias("_label"))
+    means = _feature_means(examples, len(features))
+    weights = np.zeros(len(features) + 1)
+    for _ in range(MAX_STEPS if is_logistic else 1):
+        n_rows, gradient, curvature = _derivatives(examples, means, weights, is_logistic)
+        if not n_rows:
+            break
+        # The intercept is all but free. A small table is penalized as much as one of 1 / RIDGE rows.
+        penalty = np.array([RIDGE] + [max(RIDGE * n_rows, 1.0)] * len(features))
+        gradient = gradient - penalty * weights
+        step = np.linalg.solve(curvature + np.diag(penalty), gradient)
+        weights = weights + step
+        if step @ gradient / 2 < TOLERANCE * n_rows:
+            break
+    intercept, *slopes = weights.round(DECIMALS).tolist()
+    return LinearModel(features, dict(zip(features, means.tolist())), dict(zip(features, slopes)), intercept, is_logistic)
+
+
+def _feature_means(examples: DataFrame, n_features: int) -> np.ndarray:
+    def sums_and_counts(features: np.ndarray, _labels: np.ndarray) -> np.ndarray:
+        return np.stack([np.nansum(features, axis=0), (~np.isnan(features)).sum(axis=0)])
+
+    sums, counts = _add_up(examples, sums_and_counts, (2, n_features))
+    return (sums / np.maximum(counts, 1)).round(DECIMALS)
+
 
+def _derivatives(
+    examples: DataFrame, means: np.ndarray, weights: np.ndarray, is_logistic: bool
+) -> tuple[float, np.ndarray, np.ndarray]:
+    """The number of rows, and the gradient and negated Hessian of their log likelihood at ``weights``."""
 
-def fit_linear(training: DataFrame, label: Column, features: Sequence[Column]) -> LinearModel:
-    """A least-squares model of ``label``. Without training rows it predicts 0."""
-    return _fit(LinearRegression(solver="normal", regParam=RIDGE), training, label, features)
+    def of_batch(features: np.ndarray, labels: np.ndarray) -> np.ndarray:
+        design = np.column_stack([np.ones(len(labels)), features - means])
+        design[np.isnan(design)] = 0
+        predicted, weighted = design @ weights, design
+        if is_logistic:
+            predicted = (1 + np.tanh(predicted / 2)) / 2
+            weighted = design * (predicted * (1 - predicted))[:, None]
+        return np.vstack([design.sum(axis=0), (labels - predicted) @ design, weighted.T @ design])
 
+    totals = _add_up(examples, of_batch, (len(weights) + 2, len(weights)))
+    return totals[0, 0], totals[1], totals[2:]
 
-def fit_logistic(training: DataFrame, label: Column, features: Sequence[Column]) -> LinearModel:
-    """A model of the probability of the boolean ``label``. Without training rows it predicts 0."""
-    return _fit(LogisticRegression(regParam=RIDGE, tol=1e-4), training, label, features, logistic)
 
+def _add_up(examples: DataFrame, statistic: Statistic, shape: tuple[int, int]) -> np.ndarray:
+    """The sum of ``statistic(features, labels)`` over all batches of examples. Missing features are NaN."""
 
-def _fit(
-    learner: Predictor,
-    training: DataFrame,
-    label: Column,
-    features: Sequence[Column],
-    link: Callable[[Column], Column] | None = None,
-) -> LinearModel:
-    examples = checkpoint(training.select(label.cast("double").alias("label"), F.array(*features).alias("_features")))
-    averages = (f"coalesce(round(avg(_features[{place}]), {DECIMALS}), 0)" for place in range(len(features)))
-    least, greatest, *means = examples.selectExpr("min(label)", "max(label)", *averages).first()
-    if least == greatest:
-        return LinearModel(features, means, [0.0] * len(features), least or 0.0)
+    def of_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(shape)
+        for batch in batches:
+            features = batch["_features"].flatten().to_numpy(zero_copy_only=False).reshape(len(batch), -1)
+            total += statistic(features, batch["_label"].to_numpy())
+        yield pa.record_batch({"place": np.arange(total.size), "value": total.ravel()})
 
-    vector = array_to_vector(F.expr(f"array({', '.join(_deviations(means))})"))
-    fitted = learner.fit(examples.select("label", vector.alias("features")))
-    weights = fitted.coefficients.toArray().round(DECIMALS).tolist()
-    return LinearModel(features, means, weights, round(fitted.intercept, DECIMALS), link)
+    cells = examples.mapInArrow(of_task, "place bigint, value double").groupBy("place").sum("value").collect()
+    return np.reshape([value for _, value in sorted(cells)], shape) if cells else np.zeros(shape)
 
 
-def _deviations(means: Sequence[float]) -> list[str]:
-    return [f"coalesce(get(_features, {place}) - ({mean!r}D), 0)" for place, mean in enumerate(means)]
+def _with_features(df: DataFrame, features: Mapping[str, Column]) -> DataFrame:
+    """As separate columns, the features would make one generated method too long for the JVM to compile."""
+    return df.withColumn("_features", computed_once(F.array(*(value.cast("double") for value in features.values()))))

@@ -12,9 +12,9 @@ from clientela.sinks.outputs import Locations, raw_collection
 from clientela.sinks.stored_table import StoredTable
 from clientela.sources.archive import restore_archive
 from clientela.sources.csv_files import load_files, parse_lines
-from clientela.sources.documents import accepted_documents, field_types, parse_documents, rejected_documents
+from clientela.sources.documents import count_field_types, load_documents, parse_documents
 from clientela.sources.tables import read_collection_dump, read_file_lines
-from clientela.workspace import new_folder, run_together, stage
+from clientela.workspace import new_folder, run_together
 
 
 def restore_previous_load(spark: SparkSession, data_dir: str, locations: Locations) -> str:
@@ -41,14 +41,14 @@ def land_raw_collection(spark: SparkSession, data_dir: str, output: str | None =
 def read_raw_collection(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The dumped documents as typed raw rows. Those that are not JSON objects go to ``rejected_documents``."""
     output = output or new_folder(spark, "collection")
-    parsed = stage(parse_documents(read_collection_dump(spark, data_dir), RAW))
-    StoredTable(spark, f"{output}/rejected_documents", DUMP).replace(rejected_documents(parsed))
-    return accepted_documents(parsed)
+    load = load_documents(read_collection_dump(spark, data_dir), RAW)
+    StoredTable(spark, f"{output}/rejected_documents", DUMP).replace(load.rejected)
+    return load.accepted
 
 
 def collection_field_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents per field name and JSON type, which shows how the collection has drifted from the schema."""
-    return field_types(read_collection_dump(spark, data_dir))
+    return count_field_types(read_collection_dump(spark, data_dir))
 
 
 def reconcile(file_rows: DataFrame, documents: DataFrame) -> DataFrame:
@@ -76,5 +76,5 @@ def reconcile(file_rows: DataFrame, documents: DataFrame) -> DataFrame:
 
 def reconcile_files_with_collection(spark: SparkSession, data_dir: str) -> DataFrame:
     """What landing the archived exports would do to each customer of the dumped collection."""
-    documents = accepted_documents(parse_documents(read_collection_dump(spark, data_dir), RAW))
+    documents = parse_documents(read_collection_dump(spark, data_dir), RAW)
     return reconcile(parse_lines(read_file_lines(spark, data_dir), RAW), documents)

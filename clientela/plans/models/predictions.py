@@ -23,25 +23,26 @@ HELD_OUT_FROM = date(2014, 1, 1)
 CREDIBLE_INCOME = (INCOME_BANDS[0].lower, 500_000)
 
 
-def customer_features() -> list[Column]:
+def customer_features() -> dict[str, Column]:
     """Numbers that describe a raw customer row apart from id, income and response. They may be null."""
     counts = (*AMOUNTS, *ACTIVITY, "kidhome", "teenhome", "recency")
-    categories = [F.col(name).isin(*forms) for name, words in TRANSLATIONS.items() for forms in words.items()]
-    flags = [F.col(name) == 1 for name in (*OFFERS, "complain")]
+    traits = {name: F.col(name) == 1 for name in (*OFFERS, "complain")}
+    for name, words in TRANSLATIONS.items():
+        traits |= {f"is_{target}": F.col(name).isin(source, target) for source, target in words.items()}
     known_spend = sum(F.greatest(name, F.lit(0.0)) for name in AMOUNTS)
     birth_year = F.col("year_birth")
-    return [
-        *map(log_amount, counts),
-        *(holds.cast("double") for holds in categories + flags),
-        F.when(F.isnotnull(F.coalesce(*AMOUNTS)), F.log1p(known_spend)),
-        F.when(F.col("recency") >= 0, F.least("recency", F.lit(365)) / 365),
-        F.when(birth_year.between(BIRTH_YEARS[0], BIRTH_YEARS[-1]), birth_year / 10),
-    ]
+    return {
+        **{f"log_{name}": log_amount(name) for name in counts},
+        **{name: holds.cast("double") for name, holds in traits.items()},
+        "log_spend": F.when(F.isnotnull(F.coalesce(*AMOUNTS)), F.log1p(known_spend)),
+        "years_idle": F.when(F.col("recency") >= 0, F.least("recency", F.lit(365)) / 365),
+        "birth_decade": F.when(birth_year.between(BIRTH_YEARS[0], BIRTH_YEARS[-1]), birth_year / 10),
+    }
 
 
 def response_propensity(spark: SparkSession, data_dir: str, held_out_from: date = HELD_OUT_FROM) -> DataFrame:
     """Every complete row's probability of responding to a campaign, by logistic regression."""
-    features = [*customer_features(), F.when(_has_credible_income(), F.log("income"))]
+    features = customer_features() | {"log_income": F.when(_has_credible_income(), F.log("income"))}
     outcome = {"responded": F.col("response") == 1, "held_out": F.col("dt_customer") >= held_out_from}
     customers = complete_customers(spark, data_dir).withColumns(outcome)
     model = fit_logistic(customers.where("NOT held_out"), F.col("responded"), features)

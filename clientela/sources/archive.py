@@ -1,7 +1,7 @@
 """Restoring archived CSV exports, kept as a table of numbered lines, to files that can be loaded again.
 
 One export may hold most of all lines, so it is restored in pieces that are written, and later read,
-independently. A piece's path says where it belongs: ``export=<name>.pieces/after_line=<n>/``.
+independently. A piece's folder says where it belongs: ``piece=after-line-<n>-of-<export>``.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -11,26 +11,24 @@ from clientela.functions.arithmetic import quotient
 from clientela.sources.tables import read_file_lines
 from clientela.workspace import new_folder
 
-LINES_PER_PIECE = 50_000
+LINES_PER_PIECE = 100_000
 
-_PIECE_PATH = r"/export=([^/]*)\.pieces/after_line=([0-9]+)/[^/]+$"
+_PIECE_NAME = "after-line-%d-of-%s"
+_PIECE_PATH = r"/piece=after-line-([0-9]+)-of-([^/]*)/[^/]+$"
 
 
 def restore_files(lines: DataFrame, folder: str, lines_per_piece: int = LINES_PER_PIECE) -> None:
     """Write each line to its place in its file, below the new ``folder``. Absent lines stay blank."""
     line_no = F.col("line_no")
-    piece = {
-        "export": F.concat(F.url_encode("file_name"), F.lit(".pieces")),
-        "after_line": quotient(line_no - 1, lines_per_piece) * lines_per_piece,
-    }
-    previous = F.coalesce(F.lag(line_no).over(Window.partitionBy(*piece).orderBy(line_no)), "after_line")
-    blank_lines = F.repeat(F.lit("\n"), (line_no - previous - 1).cast("int"))
+    lines_before = quotient(line_no - 1, lines_per_piece) * lines_per_piece
+    previous_line = F.coalesce(F.lag(line_no).over(Window.partitionBy("piece").orderBy(line_no)), lines_before)
+    blank_lines = F.repeat(F.lit("\n"), (line_no - previous_line - 1).cast("int"))
     (
-        lines.withColumns(piece)
+        lines.withColumn("piece", F.format_string(_PIECE_NAME, lines_before, F.url_encode("file_name")))
         .withColumn("text", F.concat(blank_lines, "line_text"))
-        .sortWithinPartitions(*piece, line_no)
-        .select(*piece, "text")
-        .write.partitionBy(*piece)
+        .sortWithinPartitions("piece", line_no)
+        .select("piece", "text")
+        .write.partitionBy("piece")
         .text(folder)
     )
 
@@ -42,14 +40,14 @@ def restore_archive(spark: SparkSession, data_dir: str) -> str:
     return folder
 
 
-def export_name(path: Column) -> Column:
-    """The name of the export that a file's URI is a piece of, or else the file's own name."""
-    # A restored name was escaped three times: above, as a partition value and as part of a URI.
-    restored = F.url_decode(F.url_decode(F.url_decode(F.regexp_extract(path, _PIECE_PATH, 1))))
-    own = F.url_decode(F.replace(F.substring_index(path, "/", -1), F.lit("+"), F.lit("%2B")))
-    return F.when(path.rlike(_PIECE_PATH), restored).otherwise(own)
+def export_name(uri: Column) -> Column:
+    """The name of the export that a file is a piece of, or else the file's own name."""
+    path = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+    # The name was escaped when its piece was named, and again by Spark for the folder.
+    restored = F.url_decode(F.url_decode(F.regexp_extract(path, _PIECE_PATH, 2)))
+    return F.when(path.rlike(_PIECE_PATH), restored).otherwise(F.substring_index(path, "/", -1))
 
 
-def lines_before_piece(path: Column) -> Column:
+def lines_before_piece(uri: Column) -> Column:
     """How many lines of its export precede a file: none unless it is a piece."""
-    return F.zeroifnull(F.regexp_extract(path, _PIECE_PATH, 2).try_cast("bigint"))
+    return F.zeroifnull(F.regexp_extract(uri, _PIECE_PATH, 1).try_cast("bigint"))

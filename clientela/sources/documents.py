@@ -1,49 +1,70 @@
 """Reading a dump of a document collection: rows of ``doc_key`` and ``doc_json``."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from clientela.functions.binding import computed_once
-from clientela.functions.json_fields import field_value, json_type, parse_value, top_level_fields, unmarked
+from clientela.functions.json_fields import declared_fields, document_shape, field_types, field_value, is_json_object
 from clientela.schema import DUMP
+from clientela.workspace import stage
 
 
-def parse_documents(dump: DataFrame, schema: StructType) -> DataFrame:
-    """``doc_key`` and the typed fields of each document. A field of the wrong JSON type is null.
+@dataclass(frozen=True)
+class DocumentLoad:
+    """What a dump holds. It was parsed once for both."""
 
-    ``doc_json`` is kept only for the rows that are not a JSON object, whose fields are all null.
-    """
-    fields = F.col("fields")
-    values = _with_fields(dump).select(
-        "doc_key",
-        F.when(fields.isNull(), F.col("doc_json")).alias("doc_json"),
-        *(field_value(fields, name).alias(name) for name in schema.names),
-    )
-    return values.withColumns({field.name: parse_value(F.col(field.name), field.dataType) for field in schema})
+    accepted: DataFrame
+    """``doc_key`` and the typed fields of each JSON object. A field of the wrong JSON type is null."""
 
+    rejected: DataFrame
+    """The rows of the dump that are not a JSON object."""
 
-def accepted_documents(parsed: DataFrame) -> DataFrame:
-    return parsed.where(F.isnull("doc_json")).drop("doc_json")
 
+def load_documents(dump: DataFrame, schema: StructType) -> DocumentLoad:
+    """Divide a dump into typed rows and rejected documents."""
+    parsed = stage(_parse(dump, schema))
+    return DocumentLoad(accepted=_accepted(parsed), rejected=parsed.where("NOT is_object").select(*DUMP.names))
 
-def rejected_documents(parsed: DataFrame) -> DataFrame:
-    return parsed.where(F.isnotnull("doc_json")).select(*DUMP.names)
 
+def parse_documents(dump: DataFrame, schema: StructType) -> DataFrame:
+    """Only the accepted rows of :func:`load_documents`, for which nothing needs to be stored."""
+    return _accepted(_parse(dump, schema))
 
-def field_types(dump: DataFrame) -> DataFrame:
+
+def count_field_types(dump: DataFrame) -> DataFrame:
     """The number of documents per top-level field name and JSON type.
 
-    Rows that are not a JSON object are counted under no name, with the type 'broken'.
+    Rows that are not a JSON object are counted under no name, with the type 'broken'. Documents of
+    the same shape are counted together first, so that each shape is taken apart only once.
     """
-    fields, name = F.col("fields"), F.col("name")
-    entries = _with_fields(dump).select(fields, F.explode_outer(F.array_distinct(F.map_keys(fields))).alias("name"))
-    values = entries.where(fields.isNull() | name.isNotNull()).select(name, fields[name].alias("value"))
-    value_type = F.when(name.isNull(), "broken").otherwise(json_type(F.col("value")))
-    return values.groupBy(unmarked(name).alias("field_name"), value_type.alias("json_type")).agg(
-        F.count("*").alias("n_docs")
+    shape = F.col("shape")
+    shapes = dump.groupBy(document_shape(F.col("doc_json")).alias("shape")).agg(F.count("*").alias("n_docs"))
+    broken = F.struct(F.lit(None).cast("string").alias("field_name"), F.lit("broken").alias("json_type"))
+    fields = F.when(is_json_object(shape), field_types(shape)).otherwise(F.array(broken))
+    return (
+        shapes.select(F.inline(fields), "n_docs")
+        .groupBy("field_name", "json_type")
+        .agg(F.sum("n_docs").alias("n_docs"))
+    )
+
+
+def _parse(dump: DataFrame, schema: StructType) -> DataFrame:
+    """Every row with ``is_object`` and the typed fields. The text is kept only where it is rejected."""
+    text, is_object = F.col("doc_json"), F.col("is_object")
+    return (
+        dump.withColumn("is_object", computed_once(is_json_object(text)))
+        .withColumn("fields", computed_once(F.when(is_object, declared_fields(text, schema))))
+        .select(
+            "doc_key",
+            is_object,
+            F.when(~is_object, text).alias("doc_json"),
+            *(field_value(F.col("fields"), field.name, field.dataType).alias(field.name) for field in schema),
+        )
     )
 
 
-def _with_fields(dump: DataFrame) -> DataFrame:
-    return dump.withColumn("fields", computed_once(top_level_fields(F.col("doc_json"))))
+def _accepted(parsed: DataFrame) -> DataFrame:
+    return parsed.where("is_object").drop("is_object", "doc_json")

@@ -2,33 +2,44 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+CUSTOMERS_TABLE = "campaign_customers"
+UPDATES_TABLE = "customer_updates"
+
+
+def table_path(data_dir: str, name: str) -> str:
+    return f"{data_dir}/{name}.parquet"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table with its stored schema, so that an absent column is an error and not all null."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.parquet(table_path(data_dir, name))
 
 
 def read_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer export as parsed, before any cleaning."""
-    return read_table(spark, data_dir, "campaign_customers")
+    return read_table(spark, data_dir, CUSTOMERS_TABLE)
 
 
 def read_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole customer records that were sent again after the export."""
-    return read_table(spark, data_dir, "customer_updates")
+    return read_table(spark, data_dir, UPDATES_TABLE)
 
 
 def read_file_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive of CSV exports: ``file_name``, ``line_no`` and ``line_text``."""
-    return _over_all_cores(read_table(spark, data_dir, "campaign_file_lines"))
+    return read_table(spark, data_dir, "campaign_file_lines")
 
 
 def read_collection_dump(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dump of the raw document collection: ``doc_key`` and ``doc_json``."""
-    return _over_all_cores(read_table(spark, data_dir, "raw_collection"))
+    return read_table(spark, data_dir, "raw_collection")
+
+
+def read_translations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hand-kept dictionary of category values."""
+    return read_table(spark, data_dir, "value_translations")
 
 
-def _over_all_cores(text: DataFrame) -> DataFrame:
-    """Spread a table of a few splits, since parsing its text costs far more than reading it. Larger ones stay put."""
-    cores = text.sparkSession.sparkContext.defaultParallelism
-    return text.repartition(cores) if text.rdd.getNumPartitions() <= cores else text
+def read_band_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The analysts' own band definitions."""
+    return read_table(spark, data_dir, "band_rules")
