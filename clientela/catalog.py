@@ -32,6 +32,7 @@ _JOBS = (
     columns.audit_category_values,
     columns.audit_table_shapes,
     columns.missing_value_patterns,
+    columns.dropped_rows_bias,
     estimates.approx_distinct_by_column,
     estimates.approx_quantiles_by_education,
     estimates.approx_frequent_values,
@@ -54,6 +55,7 @@ _JOBS = (
     channels.heavy_site_buyers_preview,
     channels.heavy_site_buyers_by_age_band,
     marketing_view.marketing_sql_report,
+    marketing_view.registrations_by_year,
     rankings.number_rows_in_age_band,
     rankings.spend_rank_in_age_band,
     rankings.top_spenders_per_segment,
@@ -86,8 +88,10 @@ _JOBS = (
     stored_customers.refresh_curated_customers,
     findings.discover_notable_segments,
     predictions.response_propensity,
+    predictions.profit_by_score_cutoff,
     predictions.predict_missing_income,
     spending.spend_segments,
+    spending.spend_segment_profiles,
     spending.lookalike_customers,
     spending.measure_correlations,
     spending.spend_drivers,

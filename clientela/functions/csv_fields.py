@@ -45,6 +45,7 @@ KINDS = ("missing", "integer", "decimal", "date", "text")
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^,"]*+)'
 _INTEGER = r"^ *+[+-]?[0-9]++ *+\z"
 _DECIMAL = r"^ *+[+-]?[0-9]++(?:\.[0-9]++)? *+\z"
+_DAY_OF_EVERY_YEAR = "(?:0[1-9]|1[0-9]|2[0-8])-02|(?:0[1-9]|[12][0-9]|30)-(?:0[13-9]|1[0-2])|31-(?:0[13578]|1[02])"
 
 # By type, values that are sure to be readable and that need no quotes, trimming or token lookup.
 _PLAIN_VALUES = {
@@ -52,7 +53,7 @@ _PLAIN_VALUES = {
     "int": "-?[0-9]{1,9}+",
     "bigint": "-?[0-9]{1,18}+",
     "float": r"-?[0-9]{1,18}+(?:\.[0-9]++)?+",
-    "date": "(?:(?:0[1-9]|1[0-9]|2[0-8])-02|(?:0[1-9]|[12][0-9]|30)-(?:0[13-9]|1[0-2])|31-(?:0[13578]|1[02]))-20[0-9]{2}",
+    "date": f"(?:{_DAY_OF_EVERY_YEAR})-20[0-9][0-9]",
     "string": f"(?!(?:{'|'.join(map(re.escape, MISSING_TOKENS))})(?:,|\\z))[A-Za-z0-9][A-Za-z0-9 _-]*+",
 }
 

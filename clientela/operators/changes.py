@@ -89,7 +89,8 @@ def _slice_borders(runs: DataFrame, key: str) -> DataFrame:
     by_slice = Window.orderBy("_slice")
     goes_on = previous["_values"].eqNullSafe(first["_values"]).cast("int")
     inherited = F.when(previous["key"] == first["key"], previous["_run"] - goes_on).otherwise(0)
-    return ends.withColumns({"previous": F.lag("last").over(by_slice), "following": F.lead(first).over(by_slice)}).select(
+    neighbours = {"previous": F.lag("last").over(by_slice), "following": F.lead(first).over(by_slice)}
+    return ends.withColumns(neighbours).select(
         "_slice",
         first["key"].alias("_first_key"),
         F.sum(inherited).over(Window.partitionBy(first["key"]).orderBy("_slice")).alias("_versions_before"),

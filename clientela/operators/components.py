@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clientela.operators.joins import Lookup
-from clientela.workspace import checkpoint
+from clientela.workspace import checkpoint, checkpoint_and_measure
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -18,20 +18,19 @@ def connected_components(links: DataFrame) -> DataFrame:
     This is the connect, shortcut and alter scheme of Liu and Tarjan, "Simple Concurrent Labeling
     Algorithms for Connected Components" (2019).
     """
-    high, low, parent = F.col("high"), F.col("low"), F.col("parent")
+    high, low, parent, any_moved = F.col("high"), F.col("low"), F.col("parent"), F.max("moved")
     edges = checkpoint(_oriented(links, *links.columns))
     while True:
         parents = Lookup.of(edges.groupBy("high").agg(F.min("low").alias("parent")))
-        known = parents.renamed({"high": "low", "parent": "low_parent"}).join(parents.join(edges, ["high"]), ["low"], "left")
-        moved = known.select(
+        low_parents = parents.renamed({"high": "low", "parent": "low_parent"})
+        moved = low_parents.join(parents.join(edges, ["high"]), ["low"], "left").select(
             F.when(low == parent, high).otherwise(parent).alias("one_end"),
             F.coalesce("low_parent", "low").alias("other_end"),
             ((low != parent) | F.isnotnull("low_parent")).alias("moved"),
         )
-        edges = checkpoint(
-            _oriented(moved, "one_end", "other_end", "moved").groupBy(high, low).agg(F.bool_or("moved").alias("moved"))
-        )
-        if not edges.agg(F.bool_or("moved")).first()[0]:
+        merged = _oriented(moved, "one_end", "other_end", "moved").groupBy(high, low).agg(any_moved.alias("moved"))
+        edges, step = checkpoint_and_measure(merged, any_moved=any_moved)
+        if not step["any_moved"]:
             return edges.select(high.alias("member"), low.alias("root"))
 
 

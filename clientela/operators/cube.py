@@ -27,7 +27,8 @@ def cube_with_ids(
         F.count("*").alias(COUNT), *(F.sum(value).alias(name) for name, value in sums.items())
     )
 
-    subsets = [["_repeated", *subset] for size in range(len(dimensions) + 1) for subset in combinations(dimensions, size)]
+    sizes = range(len(dimensions) + 1)
+    subsets = [["_repeated", *subset] for size in sizes for subset in combinations(dimensions, size)]
     grouped_by = names_where({name: F.grouping(name) == 0 for name in dimensions})
     count, *totals = (F.sum(name).alias(name) for name in (COUNT, *sums))
     per_id = cells.groupingSets(subsets, "_repeated", *dimensions).agg(grouped_by.alias("grouped_by"), count, *totals)

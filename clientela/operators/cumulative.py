@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from clientela.functions.arithmetic import quotient, quotient_up
 from clientela.operators.joins import join_lookup
+from clientela.workspace import checkpoint
 
 # Values are cut into blocks that each span 1/64 of a natural logarithm, about 1.6 percent.
 # That needs no look at the data and gives fewer than 100,000 blocks for all doubles together.
@@ -170,7 +171,7 @@ def range_totals(values: DataFrame, ranges: DataFrame, key: str, amounts: Sequen
         .agg(*(F.sum(name).alias(name) for name in amounts))
         .withColumn("_tie", F.lit(0))
     )
-    merged = histogram.unionByName(bounds, allowMissingColumns=True)
+    merged = checkpoint(histogram.unionByName(bounds, allowMissingColumns=True))
     return (
         running_totals(merged, [key], F.col("value"), amounts, ties=["_tie"])
         .where(F.col("_tie") != 0)

@@ -13,7 +13,9 @@ MAX_TRAITS = 24
 TRAITS_PER_STEP = 7
 
 
-def frequent_sets(df: DataFrame, traits: Mapping[str, Column], counted: Mapping[str, Column], min_pct: int) -> DataFrame:
+def frequent_sets(
+    df: DataFrame, traits: Mapping[str, Column], counted: Mapping[str, Column], min_pct: int
+) -> DataFrame:
     """Every non-empty set of traits that at least ``min_pct`` percent of the rows hold together.
 
     Each comes with its number of rows and, per entry of ``counted``, of those that meet the

@@ -4,17 +4,18 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import Literal, Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
-from clientela.workspace import checkpoint, shuffle_width
+from clientela.operators.sketches import frequent_values
+from clientela.workspace import checkpoint_and_measure, shuffle_width
 
 BROADCAST_LIMIT_SETTING = "spark.clientela.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 
 # Keys rarer than this are never salted; adaptive execution splits what skew they cause.
-MIN_HOT_SHARE = 1e-4
+MIN_HOT_SHARE = 0.001
 
 JoinType = Literal["inner", "left", "left_semi", "left_anti"]
 
@@ -28,12 +29,13 @@ class Lookup:
     """
 
     table: DataFrame
+    n_rows: int
     is_small: bool
 
     @classmethod
     def of(cls, df: DataFrame) -> Self:
-        table = checkpoint(df)
-        return cls(table, size_in_bytes(table) <= broadcast_limit(df))
+        table, size = checkpoint_and_measure(df, rows=F.count("*"), bytes=F.sum(_row_bytes(df)))
+        return cls(table, size["rows"], (size["bytes"] or 0) <= _broadcast_limit(df))
 
     def renamed(self, names: Mapping[str, str]) -> Self:
         return replace(self, table=self.table.toDF(*(names.get(name, name) for name in self.table.columns)))
@@ -60,20 +62,20 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: Join
     return Lookup.of(lookup).join(rows, on, how)
 
 
-def broadcast_limit(df: DataFrame) -> int:
+def _broadcast_limit(df: DataFrame) -> int:
     """The most bytes that may be copied to every executor."""
     return int(df.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
 
 
-def size_in_bytes(df: DataFrame) -> int:
-    """Measure the memory that the rows take: a word per column plus all text and nested values."""
+def _row_bytes(df: DataFrame) -> Column:
+    """The memory that a row takes: a word per column plus all text and nested values."""
     width = F.lit(8 * (len(df.columns) + 2))
     for field in df.schema:
         if isinstance(field.dataType, StringType | BinaryType):
             width += F.coalesce(F.octet_length(field.name), F.lit(0))
         elif isinstance(field.dataType, ArrayType | MapType | StructType):
             width += F.coalesce(F.octet_length(F.to_json(field.name)) * 4, F.lit(0))
-    return df.agg(F.sum(width)).first()[0] or 0
+    return width
 
 
 def _salt_hot_keys(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
@@ -85,8 +87,8 @@ def _salt_hot_keys(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> tu
     salts = shuffle_width(rows.sparkSession)
     key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
     share = min(max(0.5 / salts, MIN_HOT_SHARE), 0.1)
-    hot_hashes = rows.select(key_hash.alias("key")).freqItems(["key"], share).first()[0]
-    is_hot = key_hash.isin(hot_hashes)
+    hot_hashes = frequent_values(rows.select(key_hash.alias("key")), share).collect()
+    is_hot = key_hash.isin([int(row.value_text) for row in hot_hashes])
     spread = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(salts))
     return (
         rows.withColumn("_salt", F.when(is_hot, spread).otherwise(0)),

@@ -61,15 +61,15 @@ class KdTree:
 
 
 class TargetIndex:
-    """Distinct points that fit in one task, arranged for finding near ones."""
+    """Distinct points that fit in one task, with their ids, arranged for finding near ones."""
 
-    def __init__(self, targets: np.ndarray):
-        self._targets = targets
+    def __init__(self, ids: np.ndarray, targets: np.ndarray):
+        self._ids, self._targets = ids, targets
         self._tree = KdTree(targets, LEAF_SIZE)
         self._members = _by_cell(np.arange(len(targets)), self._tree.homes(targets))
 
     def nearest(self, queries: np.ndarray, slack: float) -> tuple[np.ndarray, np.ndarray]:
-        """Per query, the index of and distance to a target at most ``slack`` times as far as the nearest."""
+        """Per query, the id of and distance to a target at most ``slack`` times as far as the nearest."""
         found, distance = np.zeros(len(queries), dtype=np.int64), np.full(len(queries), np.inf)
 
         def compare(visitors: np.ndarray, cells: np.ndarray) -> None:
@@ -85,7 +85,7 @@ class TargetIndex:
 
         compare(np.arange(len(queries)), self._tree.homes(queries))
         compare(*self._tree.others_in_reach(queries, distance / slack))
-        return found, distance
+        return self._ids[found], distance
 
 
 def _by_cell(indexes: np.ndarray, cells: np.ndarray) -> dict[int, np.ndarray]:

@@ -19,8 +19,10 @@ SAMPLE_ITERATIONS = 100
 MAX_PASSES = 200
 
 
-def cluster(points: DataFrame, id_column: str, axes: Sequence[str], k: int, unsettled_share: float = 0.005) -> DataFrame:
-    """Each id with its ``segment`` and its ``distance`` to the mean of that segment.
+def cluster(
+    points: DataFrame, id_column: str, axes: Sequence[str], k: int, unsettled_share: float = 0.005
+) -> DataFrame:
+    """Add each point's ``segment`` and its ``distance`` to the mean of that segment.
 
     At most ``unsettled_share`` of the points are nearer to another segment's mean. Segments count
     from 1 by the sum of their mean's coordinates, and there are ``k`` of them unless there are fewer
@@ -31,10 +33,9 @@ def cluster(points: DataFrame, id_column: str, axes: Sequence[str], k: int, unse
     centres, means = _settle(points, axes, centres, k, unsettled_share * n_points) if n_points else (centres, centres)
 
     numbers = (np.argsort(np.argsort(means.sum(axis=1))) + 1).tolist()
-    group = F.col("group")
-    return points.withColumn("group", _nearest(axes, centres)).select(
-        id_column, F.lit(numbers)[group].alias("segment"), F.sqrt(_squared_distances(axes, means)[group]).alias("distance")
-    )
+    group = F.col("_group")
+    placed = {"segment": F.lit(numbers)[group], "distance": F.sqrt(_squared_distances(axes, means)[group])}
+    return points.withColumn("_group", _nearest(axes, centres)).withColumns(placed).drop("_group")
 
 
 def _settle(

@@ -8,8 +8,6 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clientela.functions.names import quoted
-
 # Columns are shifted by a typical value from this many rows, which keeps the sums of products
 # small and makes them exactly zero for a constant column. The results do not depend on the choice.
 PIVOT_ROWS = 101

@@ -1,16 +1,14 @@
 """A nearest-neighbour join for points with a handful of coordinates.
 
-Few targets are broadcast. Otherwise space is cut into cells with about equally many targets, and the
-search takes two passes: each query meets the targets of its own cell, and then those of the other
-cells that are near enough to hold a better match. A cell that draws many queries is served by as many
-tasks as it needs, so neither a crowd of equal points nor a remote corner overloads one task.
+Targets that are measured to be few are broadcast. Otherwise space is cut into cells with about equally
+many targets, and the search takes two passes: each query meets the targets of its own cell, and then
+those of the other cells that are near enough to hold a better match. A cell that draws many queries is
+served by as many tasks as it needs, so neither a crowd of equal points nor a remote corner overloads one.
 """
 
 import math
 import sys
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
-from functools import partial
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -20,8 +18,8 @@ from pyspark.sql import functions as F
 
 from clientela.functions.arithmetic import quotient_up
 from clientela.operators import kdtree
-from clientela.operators.joins import Lookup, broadcast_limit
-from clientela.operators.kdtree import KdTree
+from clientela.operators.joins import Lookup
+from clientela.operators.kdtree import KdTree, TargetIndex
 from clientela.operators.sampling import sample_matrix
 from clientela.workspace import checkpoint, shuffle_width
 
@@ -34,7 +32,8 @@ CELLS_PER_TASK = 8
 SAMPLE_PER_CELL = 64
 MAX_SAMPLE = 2_000_000
 
-Batches = Iterator[pa.RecordBatch]
+_LOCATED = "id bigint, point array<double>, cell bigint"
+_MATCHED = "id bigint, point array<double>, target_id bigint, distance double"
 
 # The task functions travel with the job, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(kdtree)
@@ -42,112 +41,89 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def nearest_neighbours(
-    queries: DataFrame, targets: DataFrame, axes: Sequence[str], slack: float = 1.0, points_per_task: int = POINTS_PER_TASK
+    queries: DataFrame,
+    targets: DataFrame,
+    axes: Sequence[str],
+    slack: float = 1.0,
+    points_per_task: int = POINTS_PER_TASK,
 ) -> DataFrame:
     """For every query ``id``, a ``target_id`` and its true Euclidean ``distance``. Empty without targets.
 
     Both inputs have a distinct bigint ``id`` and the double ``axes``, and should be stored. The match
     is never more than ``slack`` times as far as the nearest target; more slack means less searching.
     """
-    tasks = _Tasks(tuple(axes), slack, points_per_task)
-    queries = queries.select("id", *axes)
-    targets = checkpoint(targets.groupBy(*axes).agg(F.min("id").alias("id")).select("id", *axes))
-    n_targets = targets.count()
-    if not n_targets:
+    point = F.array(*axes).alias("point")
+    distinct = Lookup.of(targets.groupBy(*axes).agg(F.min("id").alias("id")))
+    queries, targets = queries.select("id", point), distinct.table.select("id", point)
+    if not distinct.n_rows:
         return queries.limit(0).select("id", F.col("id").alias("target_id"), F.lit(0.0).alias("distance"))
 
-    if n_targets * 8 * (len(axes) + 2) <= broadcast_limit(targets):
-        table = targets.toArrow().sort_by("id")
-        match = partial(tasks.match_all, KdTree(tasks.coordinates(table)), table["id"].to_numpy())
-        return queries.mapInArrow(match, tasks.match_schema).select("id", "target_id", "distance")
-
-    n_cells = max(math.ceil(n_targets / points_per_task), CELLS_PER_TASK * shuffle_width(queries.sparkSession))
-    sample = sample_matrix(targets, "id", axes, min(n_cells * SAMPLE_PER_CELL, MAX_SAMPLE), n_targets)
-    cells = KdTree(sample, math.ceil(len(sample) / n_cells), covers_space=True)
-    located_targets = checkpoint(targets.mapInArrow(partial(tasks.locate, cells), tasks.located_schema))
-    at_home = queries.mapInArrow(partial(tasks.locate, cells), tasks.located_schema)
-    first = checkpoint(_match_by_cell(at_home, located_targets, tasks))
-    nearby = first.mapInArrow(partial(tasks.other_cells_in_reach, cells), tasks.located_schema)
-    matches = first.union(_match_by_cell(nearby, located_targets, tasks))
+    if distinct.is_small:
+        index = _index_of(targets.toArrow())
+        return _map_tables(queries, lambda part: _matched(part, index, slack), _MATCHED, points_per_task).drop("point")
+
+    n_cells = max(math.ceil(distinct.n_rows / points_per_task), CELLS_PER_TASK * shuffle_width(queries.sparkSession))
+    sample = sample_matrix(distinct.table, "id", axes, min(n_cells * SAMPLE_PER_CELL, MAX_SAMPLE), distinct.n_rows)
+    cells = KdTree(sample, math.ceil(len(sample) / n_cells))
+
+    def at_home(points: pa.Table) -> pa.Table:
+        return _extended(points, cell=cells.homes(_coordinates(points)))
+
+    def visiting(matches: pa.Table) -> pa.Table:
+        visitors, cell = cells.others_in_reach(_coordinates(matches), matches["distance"].to_numpy() / slack)
+        return _extended(matches.take(visitors), cell=cell)
+
+    targets = checkpoint(_map_tables(targets, at_home, _LOCATED, points_per_task))
+
+    def search(points: DataFrame, locate: Callable[[pa.Table], pa.Table]) -> DataFrame:
+        located = checkpoint(_map_tables(points, locate, _LOCATED, points_per_task))
+        return _match_by_cell(located, targets, slack, points_per_task)
+
+    first = checkpoint(search(queries, at_home))
+    matches = first.union(search(first, visiting))
     best = matches.groupBy("id").agg(F.min(F.struct("distance", "target_id")).alias("best"))
     return best.select("id", "best.target_id", "best.distance")
 
 
-def _match_by_cell(queries: DataFrame, targets: DataFrame, tasks: "_Tasks") -> DataFrame:
+def _match_by_cell(queries: DataFrame, targets: DataFrame, slack: float, points_per_task: int) -> DataFrame:
     """Match located queries within their cell, copying a cell's targets to each shard of its queries."""
-    queries, width = checkpoint(queries), shuffle_width(queries.sparkSession)
-    loads = Lookup.of(queries.groupBy("cell").agg(quotient_up(F.count("*"), tasks.batch_size).alias("shards")))
+    loads = Lookup.of(queries.groupBy("cell").agg(quotient_up(F.count("*"), points_per_task).alias("shards")))
     sharded = loads.join(queries, ["cell"]).withColumn("shard", F.pmod(F.xxhash64("id"), "shards"))
     copied = loads.join(targets, ["cell"]).withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
+    width = shuffle_width(queries.sparkSession)
     left, right = (side.repartition(width, "cell", "shard").groupBy("cell", "shard") for side in (sharded, copied))
-    return left.cogroup(right).applyInArrow(lambda asking, inside: tasks.match_cell(asking, inside), tasks.match_schema)
-
+    return left.cogroup(right).applyInArrow(lambda asking, inside: _matched(asking, _index_of(inside), slack), _MATCHED)
 
-@dataclass(frozen=True)
-class _Tasks:
-    """What runs inside tasks, on Arrow tables of about ``batch_size`` points at most."""
 
-    axes: tuple[str, ...]
-    slack: float
-    batch_size: int
+def _map_tables(points: DataFrame, step: Callable[[pa.Table], pa.Table], schema: str, size: int) -> DataFrame:
+    """Apply ``step`` to about ``size`` points at a time, since they all share one walk through a tree."""
 
-    @property
-    def located_schema(self) -> str:
-        return self._point_schema + ", cell bigint"
-
-    @property
-    def match_schema(self) -> str:
-        return self._point_schema + ", target_id bigint, distance double"
-
-    @property
-    def _point_schema(self) -> str:
-        return ", ".join(["id bigint", *(f"`{axis}` double" for axis in self.axes)])
+    def in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting = []
+        for batch in batches:
+            waiting.append(batch)
+            if sum(map(len, waiting)) >= size:
+                yield from step(pa.Table.from_batches(waiting)).to_batches()
+                waiting = []
+        if waiting:
+            yield from step(pa.Table.from_batches(waiting)).to_batches()
 
-    def coordinates(self, points: pa.Table) -> np.ndarray:
-        return np.column_stack([points[axis].to_numpy() for axis in self.axes])
+    return points.mapInArrow(in_task, schema)
 
-    def locate(self, cells: KdTree, batches: Batches) -> Batches:
-        for points in self._gathered(batches):
-            yield from self._extended(points, cell=self._home_cells(cells, points)).to_batches()
 
-    def other_cells_in_reach(self, cells: KdTree, batches: Batches) -> Batches:
-        for matches in self._gathered(batches):
-            home, reach = self._home_cells(cells, matches), matches["distance"].to_numpy() / self.slack
-            for cell, asking in cells.within_reach(self.coordinates(matches), reach):
-                visitors = asking[home[asking] != cell]
-                yield from self._extended(matches.take(visitors), cell=np.full(len(visitors), cell)).to_batches()
+def _index_of(targets: pa.Table) -> TargetIndex:
+    targets = targets.sort_by("id")
+    return TargetIndex(targets["id"].to_numpy(), _coordinates(targets))
 
-    def match_all(self, tree: KdTree, target_ids: np.ndarray, batches: Batches) -> Batches:
-        for queries in self._gathered(batches):
-            yield from self._matched(queries, tree, target_ids).to_batches()
 
-    def match_cell(self, queries: pa.Table, targets: pa.Table) -> pa.Table:
-        if not len(targets) or not len(queries):
-            return self._extended(queries, target_id=pa.nulls(len(queries), pa.int64()), distance=np.full(len(queries), np.inf))
-        targets = targets.sort_by("id")
-        return self._matched(queries, KdTree(self.coordinates(targets)), targets["id"].to_numpy())
+def _matched(queries: pa.Table, index: TargetIndex, slack: float) -> pa.Table:
+    target_id, distance = index.nearest(_coordinates(queries), slack)
+    return _extended(queries, target_id=target_id, distance=distance)
 
-    def _matched(self, queries: pa.Table, tree: KdTree, target_ids: np.ndarray) -> pa.Table:
-        found, distance = tree.nearest(self.coordinates(queries), self.slack)
-        return self._extended(queries, target_id=target_ids[found], distance=distance)
 
-    def _home_cells(self, cells: KdTree, points: pa.Table) -> np.ndarray:
-        home = np.empty(len(points), dtype=np.int64)
-        for cell, inside in cells.homes(self.coordinates(points)):
-            home[inside] = cell
-        return home
+def _coordinates(points: pa.Table) -> np.ndarray:
+    return points["point"].combine_chunks().flatten().to_numpy().reshape(len(points), -1)
 
-    def _extended(self, points: pa.Table, **columns: np.ndarray | pa.Array) -> pa.Table:
-        return pa.table({name: points[name] for name in ("id", *self.axes)} | columns)
 
-    def _gathered(self, batches: Batches) -> Iterator[pa.Table]:
-        """Join small Arrow batches, since a walk through the tree is shared by all points of a batch."""
-        waiting, n_waiting = [], 0
-        for batch in batches:
-            waiting.append(batch)
-            n_waiting += len(batch)
-            if n_waiting >= self.batch_size:
-                yield pa.Table.from_batches(waiting).combine_chunks()
-                waiting, n_waiting = [], 0
-        if n_waiting:
-            yield pa.Table.from_batches(waiting).combine_chunks()
+def _extended(points: pa.Table, **columns: np.ndarray) -> pa.Table:
+    return pa.table({"id": points["id"], "point": points["point"], **columns})

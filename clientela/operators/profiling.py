@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clientela.functions.arithmetic import percent
-from clientela.functions.missing import is_missing, present_value
+from clientela.functions.missing import is_finite, is_missing, present_value
 from clientela.functions.names import names_where
 from clientela.operators.columns import as_rows
 from clientela.operators.summaries import COUNT, count_by, share_by
@@ -60,6 +60,25 @@ def missing_share_by(df: DataFrame, keys: Sequence[str], name: str) -> DataFrame
     )
 
 
+def mean_shifts(df: DataFrame, is_kept: Column, names: Sequence[str]) -> DataFrame:
+    """Per numeric column, the number and mean of its finite values in the kept and in the dropped rows.
+
+    ``shift`` is the dropped rows' mean less the kept rows', in standard deviations of the kept rows.
+    """
+    values = df.withColumn("_is_kept", is_kept).unpivot(
+        "_is_kept", [F.col(name).cast("double").alias(name) for name in names], "field_name", "value"
+    )
+    finite = F.when(is_finite("value"), F.col("value"))
+    kept, dropped = F.when(F.col("_is_kept"), finite), F.when(~F.col("_is_kept"), finite)
+    return values.groupBy("field_name").agg(
+        F.count(kept).alias("n_kept"),
+        F.count(dropped).alias("n_dropped"),
+        F.avg(kept).alias("mean_kept"),
+        F.avg(dropped).alias("mean_dropped"),
+        F.try_divide(F.avg(dropped) - F.avg(kept), F.stddev_pop(kept)).alias("shift"),
+    )
+
+
 def missing_patterns(df: DataFrame) -> DataFrame:
     """Each combination of columns that some rows lack, with their count and percentage of all rows."""
     pattern = names_where({name: is_missing(df, name) for name in sorted(df.columns)})

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clientela.functions.arithmetic import array_sum, logistic
+from clientela.functions.arithmetic import logistic
 from clientela.functions.binding import computed_once
 
 MAX_STEPS = 30
@@ -27,12 +27,15 @@ RIDGE = 1e-6
 # Means and weights keep this many decimals, so that the order in which tasks add up does not show in scores.
 DECIMALS = 6
 
+# A score is added up in steps, since one sum of all features is too long for the JVM to compile.
+TERMS_PER_STEP = 8
+
 Statistic = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
 @dataclass(frozen=True)
 class LinearModel:
-    """A weighted sum of how far the named features lie from their training means."""
+    """A weighted sum of the named features. ``means`` are those of the training rows."""
 
     features: Mapping[str, Column]
     means: Mapping[str, float]
@@ -42,11 +45,15 @@ class LinearModel:
 
     def predict(self, df: DataFrame, name: str) -> DataFrame:
         """Add the prediction. A missing feature counts as its mean, so it is never null."""
-        means, weights = (F.lit([values[feature] for feature in self.features]) for values in (self.means, self.weights))
-        terms = F.transform("_features", lambda value, place: F.zeroifnull((value - means[place]) * weights[place]))
-        margin = array_sum(terms) + self.intercept
-        prediction = logistic(margin) if self.is_logistic else margin
-        return _with_features(df, self.features).withColumn(name, prediction).drop("_features")
+        terms = [
+            F.coalesce(value, F.lit(self.means[feature])) * self.weights[feature]
+            for feature, value in self.features.items()
+        ]
+        margin = F.lit(self.intercept)
+        for first in range(0, len(terms), TERMS_PER_STEP):
+            df = df.withColumn(name, computed_once(sum(terms[first : first + TERMS_PER_STEP], margin)))
+            margin = F.col(name)
+        return df.withColumn(name, logistic(margin) if self.is_logistic else margin)
 
 
 def fit_linear(training: DataFrame, label: Column, features: Mapping[str, Column]) -> LinearModel:
@@ -60,7 +67,8 @@ def fit_logistic(training: DataFrame, label: Column, features: Mapping[str, Colu
 
 
 def _fit(training: DataFrame, label: Column, features: Mapping[str, Column], is_logistic: bool) -> LinearModel:
-    examples = _with_features(training, features).select("_features", label.cast("double").alias("_label"))
+    values = F.array(*(value.cast("double") for value in features.values()))
+    examples = training.select(computed_once(values).alias("_features"), label.cast("double").alias("_label"))
     means = _feature_means(examples, len(features))
     weights = np.zeros(len(features) + 1)
     for _ in range(MAX_STEPS if is_logistic else 1):
@@ -74,8 +82,9 @@ def _fit(training: DataFrame, label: Column, features: Mapping[str, Column], is_
         weights = weights + step
         if step @ gradient / 2 < TOLERANCE * n_rows:
             break
-    intercept, *slopes = weights.round(DECIMALS).tolist()
-    return LinearModel(features, dict(zip(features, means.tolist())), dict(zip(features, slopes)), intercept, is_logistic)
+    at_means, *slopes = weights.round(DECIMALS).tolist()
+    mean_of, weight_of = dict(zip(features, means.tolist())), dict(zip(features, slopes))
+    return LinearModel(features, mean_of, weight_of, at_means - float(means @ slopes), is_logistic)
 
 
 def _feature_means(examples: DataFrame, n_features: int) -> np.ndarray:
@@ -116,8 +125,3 @@ def _add_up(examples: DataFrame, statistic: Statistic, shape: tuple[int, int]) -
 
     cells = examples.mapInArrow(of_task, "place bigint, value double").groupBy("place").sum("value").collect()
     return np.reshape([value for _, value in sorted(cells)], shape) if cells else np.zeros(shape)
-
-
-def _with_features(df: DataFrame, features: Mapping[str, Column]) -> DataFrame:
-    """As separate columns, the features would make one generated method too long for the JVM to compile."""
-    return df.withColumn("_features", computed_once(F.array(*(value.cast("double") for value in features.values()))))

@@ -37,7 +37,10 @@ def distinct_estimates(df: DataFrame) -> DataFrame:
         .agg(sketched.alias("columns"))
         .select(F.inline("columns"))
         .groupBy("field_name")
-        .agg(F.sum("n_present").alias("n_present"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("n_distinct"))
+        .agg(
+            F.sum("n_present").alias("n_present"),
+            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("n_distinct"),
+        )
     )
 
 

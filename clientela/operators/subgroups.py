@@ -31,9 +31,8 @@ def notable_segments(
     segments = checkpoint(_segment_sums(df, attributes, outcomes))
     mean = F.col("sum") / F.col(COUNT)
     deviation = F.sqrt(F.greatest(F.col("squares") / F.col(COUNT) - mean * mean, F.lit(0.0)))
-    simpler = Lookup.of(
-        segments.where(F.col("second") == _EVERYBODY).select("outcome", "first", mean.alias("mean"), COUNT, deviation.alias("deviation"))
-    )
+    singles = segments.where(F.col("second") == _EVERYBODY)
+    simpler = Lookup.of(singles.select("outcome", "first", mean.alias("mean"), COUNT, deviation.alias("deviation")))
     compared = segments.where(F.col("first") != _EVERYBODY).withColumns({"mean": mean, "overall": F.lit(_EVERYBODY)})
     for part in ("first", "second", "overall"):
         names = {"first": part, "mean": f"{part}_mean", COUNT: f"{part}_rows", "deviation": f"{part}_deviation"}
@@ -72,7 +71,9 @@ def _segment_sums(df: DataFrame, attributes: Mapping[str, Column], outcomes: Map
     values = (value.alias(f"value_{number}") for number, value in enumerate(attributes.values()))
     cells = checkpoint(df.groupBy(*values).agg(*(F.sum(value).alias(name) for name, value in moments.items())))
 
-    described = (F.concat(F.lit(name + _IS), F.col(f"value_{number}").cast("string")) for number, name in enumerate(attributes))
+    described = (
+        F.concat(F.lit(name + _IS), F.col(f"value_{number}").cast("string")) for number, name in enumerate(attributes)
+    )
     conditions, n_conditions = F.col("conditions"), F.size("conditions")
     later = F.slice(conditions, F.least(F.col("place") + 2, n_conditions), n_conditions)
     segments = (

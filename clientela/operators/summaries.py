@@ -5,7 +5,6 @@ A summary is a function of a DataFrame: ``customers.transform(count_by("Educacao
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
-from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -45,13 +44,6 @@ class Summary:
         measures = (measure.over_rows().alias(name) for name, measure in self.measures.items())
         return self.present(df.groupBy(*self.keys).agg(*measures))
 
-    def then(self, step: Callable[[DataFrame], DataFrame]) -> Self:
-        return replace(self, present=lambda groups: step(self.present(groups)))
-
-    def ordered_by(self, *first: str) -> Self:
-        """Sort ascending by the given columns and then by the keys, nulls first."""
-        return self.then(lambda groups: groups.orderBy(*first, *self.keys))
-
 
 def count_by(*keys: str) -> Summary:
     """The number of rows per group, as ``Qtd``."""
@@ -60,9 +52,11 @@ def count_by(*keys: str) -> Summary:
 
 def share_by(*keys: str) -> Summary:
     """The number of rows per group and their percentage of all rows, as ``Qtd`` and ``pct``."""
-    return count_by(*keys).then(
-        lambda groups: groups.withColumn("pct", percent(F.col(COUNT), grand_total(groups, COUNT)))
-    )
+
+    def with_share(groups: DataFrame) -> DataFrame:
+        return groups.withColumn("pct", percent(F.col(COUNT), grand_total(groups, COUNT)))
+
+    return Summary(keys, {COUNT: ROWS}, with_share)
 
 
 def sum_by(keys: Sequence[str], *columns: str, **renamed: str) -> Summary:

@@ -26,9 +26,9 @@ def audit_constant_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 def audit_category_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every education and marital status as found and as translated, to reveal spellings that the vocabulary lacks."""
     field_name, value = F.col("field_name"), F.col("value")
-    translation = F.coalesce(*(F.when(field_name == name, translated(value, words)) for name, words in TRANSLATIONS.items()))
+    by_field = (F.when(field_name == name, translated(value, words)) for name, words in TRANSLATIONS.items())
     counts = profiling.value_counts(read_customers(spark, data_dir), schema.CATEGORIES)
-    return counts.select(field_name, value.alias("raw_text"), translation.alias("translated_text"), COUNT)
+    return counts.select(field_name, value.alias("raw_text"), F.coalesce(*by_field).alias("translated_text"), COUNT)
 
 
 def audit_table_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,3 +48,9 @@ def audit_table_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
 def missing_value_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why cleaning drops rows: each combination of missing columns and how often it occurs."""
     return profiling.missing_patterns(read_customers(spark, data_dir).select(*schema.ANALYSED))
+
+
+def dropped_rows_bias(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the incomplete rows that cleaning drops earn, spend or buy otherwise than those it keeps."""
+    raw = read_customers(spark, data_dir)
+    return profiling.mean_shifts(raw, is_complete(raw, schema.ANALYSED), schema.MEASURES)

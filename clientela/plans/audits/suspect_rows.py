@@ -7,7 +7,7 @@ from clientela.functions.categories import translated
 from clientela.operators.profiling import missing_rows, missing_share_by
 from clientela.operators.ranking import first_page, sort_evenly
 from clientela.operators.repair import outliers
-from clientela.plans.curation.customers import collapsed_status, complete_typed_customers, load_typed_customers, to_typed
+from clientela.plans.curation.customers import collapsed_status, complete_typed_customers, to_typed
 from clientela.sources.tables import read_customers
 from clientela.vocabulary import EDUCATION, OTHER, TOLERATED_MISSING_PCT
 
@@ -26,15 +26,15 @@ def missing_income_preview(spark: SparkSession, data_dir: str, size: int = 50) -
 
 def missing_income_share_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per marital status, the share of rows without an income and whether it is small enough to drop them."""
-    shares = missing_share_by(load_typed_customers(spark, data_dir), ["Status_civil"], "Renda_familiar")
+    shares = missing_share_by(to_typed(read_customers(spark, data_dir)), ["Status_civil"], "Renda_familiar")
     is_tolerable = F.col("n_missing") * 100 < F.col("n_rows") * TOLERATED_MISSING_PCT
     return shares.withColumn(f"under_{TOLERATED_MISSING_PCT}_pct", is_tolerable)
 
 
 def other_status_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The complete rows whose marital status is reported as Outros."""
-    status = F.col("Status_civil")
-    return complete_typed_customers(spark, data_dir).withColumn("Status_civil", collapsed_status(status)).where(status == OTHER)
+    customers, status = complete_typed_customers(spark, data_dir), F.col("Status_civil")
+    return customers.withColumn("Status_civil", collapsed_status(status)).where(status == OTHER)
 
 
 def income_outliers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,5 +18,6 @@ WITH counted AS (
         n_present
     FROM counted
 )
-SELECT * EXCLUDE (n_present), (n_present - list_count([UNPACK(COLUMNS(* EXCLUDE (n_present))::VARCHAR)]))::INTEGER AS n_blanked
+SELECT * EXCLUDE (n_present),
+    (n_present - list_count([UNPACK(COLUMNS(* EXCLUDE (n_present))::VARCHAR)]))::INTEGER AS n_blanked
 FROM blanked

@@ -9,7 +9,7 @@ from clientela.functions.missing import is_finite
 from clientela.operators.categories import collapse_rare, translate_with_table
 from clientela.operators.repair import blank_invalid, median_fills
 from clientela.plans.curation.customers import complete_typed_customers
-from clientela.sources.tables import read_customers, read_table
+from clientela.sources.tables import read_customers, read_translations
 from clientela.vocabulary import BIRTH_YEARS, INCOME_BANDS, OTHER, REGISTRATION_YEARS
 
 
@@ -40,11 +40,12 @@ def impute_income_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
 def collapse_rare_categories(spark: SparkSession, data_dir: str, min_pct: int = 1) -> DataFrame:
     """Each complete row's education and marital status, with values that are rare in the data as Outros."""
     categories = ["Educacao", "Status_civil"]
-    return collapse_rare(complete_typed_customers(spark, data_dir).select("ID", *categories), categories, min_pct, OTHER)
+    customers = complete_typed_customers(spark, data_dir).select("ID", *categories)
+    return collapse_rare(customers, categories, min_pct, OTHER)
 
 
 def translate_by_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each row's categories beside their translation by the hand-kept dictionary table."""
     customers = read_customers(spark, data_dir).select("id", *schema.CATEGORIES)
     targets = {name: schema.PORTUGUESE_NAMES[name] for name in schema.CATEGORIES}
-    return translate_with_table(customers, read_table(spark, data_dir, "value_translations"), targets)
+    return translate_with_table(customers, read_translations(spark, data_dir), targets)

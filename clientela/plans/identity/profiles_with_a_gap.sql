@@ -10,5 +10,6 @@ WITH profiles AS (
         json_keys(to_json(struct_pack(*COLUMNS(* EXCLUDE (ids))))) AS names
     FROM profiles
 )
-SELECT ids, names[place] AS field_name, cells[place] AS value, md5(to_json(cells[:place - 1] || cells[place + 1:])) AS rest
+SELECT ids, names[place] AS field_name, cells[place] AS value,
+    md5(to_json(cells[:place - 1] || cells[place + 1:])) AS rest
 FROM (SELECT *, generate_subscripts(cells, 1) AS place FROM listed)

@@ -12,5 +12,7 @@ WITH versions AS (
 )
 SELECT id, sum(copies)::BIGINT AS n_rows, count(*) AS n_versions, coalesce(any_value(names), '') AS differing_fields
 FROM versions
-LEFT JOIN (SELECT id, string_agg(field_name, ',' ORDER BY field_name) AS names FROM disagreements GROUP BY id) USING (id)
+LEFT JOIN (
+    SELECT id, string_agg(field_name, ',' ORDER BY field_name) AS names FROM disagreements GROUP BY id
+) USING (id)
 GROUP BY id

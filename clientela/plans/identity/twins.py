@@ -7,7 +7,7 @@ from clientela.functions.categories import translated
 from clientela.operators.columns import nan_as_null
 from clientela.operators.duplicates import key_conflicts, twin_groups
 from clientela.plans.curation.customers import collapsed_status, complete_customers
-from clientela.schema import ANALYSED, CUSTOMERS, PROFILE
+from clientela.schema import ANALYSED, CATEGORIES, CUSTOMERS, PROFILE
 from clientela.sources.tables import read_customers
 from clientela.vocabulary import EDUCATION, MARITAL_STATUS
 
@@ -21,7 +21,7 @@ def twin_customers(spark: SparkSession, data_dir: str) -> DataFrame:
         }
     )
     response_differs = (F.min("response") != F.max("response")).alias("response_differs")
-    return twin_groups(cleaned, "id", PROFILE, response_differs).select(
+    return twin_groups(cleaned, "id", PROFILE, CATEGORIES, response_differs).select(
         "first_id",
         "last_id",
         F.col("education").alias("Educacao"),

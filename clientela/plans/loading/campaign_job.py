@@ -12,6 +12,7 @@ from clientela.plans.loading.raw_collection import restore_previous_load
 from clientela.plans.reports.marketing_view import VIEW, register_view
 from clientela.schema import AMOUNTS, RAW, TYPED_AMOUNTS
 from clientela.sinks import outputs
+from clientela.sinks.document_store import DocumentStore
 from clientela.sinks.outputs import Locations
 from clientela.sources.csv_files import load_files
 from clientela.workspace import new_folder, run_together
@@ -38,6 +39,12 @@ def deliver_campaign(spark: SparkSession, folder: str, locations: Locations) ->
     return control_totals(spark, locations)
 
 
+def publish_collections(spark: SparkSession, locations: Locations, store: DocumentStore) -> None:
+    """Copy the delivered raw and curated documents to two separate collections of a document database."""
+    store.replace("raw_collection", outputs.raw_collection(spark, locations.raw_collection).read())
+    store.replace("curated_collection", outputs.curated_collection(spark, locations.curated_collection).read())
+
+
 def control_totals(spark: SparkSession, locations: Locations) -> DataFrame:
     """The rows, distinct IDs and total spend of each output, measured on what was delivered."""
     delivered = {

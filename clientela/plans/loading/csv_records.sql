@@ -12,7 +12,8 @@ SELECT
     line_no,
     line_text,
     CASE WHEN regexp_full_match(line_text || ',', '(("([^"]|"")*"|[^,"]*),){29}') THEN [
-        if(regexp_full_match(text, '|NA|N/A|n/a|#N/A|#N/A N/A|#NA|<NA>|NULL|null|None|-?(NaN|nan|1\.#IND|1\.#QNAN)'), NULL, text)
+        if(regexp_full_match(text, '|NA|N/A|n/a|#N/A|#N/A N/A|#NA|<NA>|NULL|null|None|-?(NaN|nan|1\.#IND|1\.#QNAN)'),
+            NULL, text)
         FOR text IN texts
     ] END AS fields
 FROM unquoted

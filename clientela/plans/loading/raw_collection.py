@@ -64,7 +64,8 @@ def reconcile(file_rows: DataFrame, documents: DataFrame) -> DataFrame:
     n_file_rows, n_documents = F.col("n_file_rows"), F.col("n_documents")
     totals = F.sum(n_file_rows).alias("n_file_rows"), F.sum(n_documents).alias("n_documents")
     versions = counted(file_rows, True).union(counted(documents, False)).groupBy(*RAW.names).agg(*totals)
-    ids = versions.dropna(subset="ID").groupBy("ID").agg(*totals, F.bool_and(F.least(n_file_rows, n_documents) > 0).alias("agree"))
+    is_on_both_sides = F.least(n_file_rows, n_documents) > 0
+    ids = versions.dropna(subset="ID").groupBy("ID").agg(*totals, F.bool_and(is_on_both_sides).alias("agree"))
     outcome = (
         F.when(n_documents == 0, "only_files")
         .when(n_file_rows == 0, "only_collection")

@@ -16,7 +16,9 @@ VISIT_BANDS = (Band("under 4", 0, 4), Band("4 to 7", 4, 8), Band("8 or more", 8,
 def describing_attributes() -> dict[str, Column]:
     """What a campaign can select curated customers by. Amounts are left out, since they are the outcome."""
     site, catalogue, store = F.col("ComprasPeloSite"), F.col("ComprasPeloCatalogo"), F.col("ComprasEmLoja")
-    main_channel = F.when(store >= F.greatest(site, catalogue), "store").when(site >= catalogue, "site").otherwise("catalogue")
+    main_channel = (
+        F.when(store >= F.greatest(site, catalogue), "store").when(site >= catalogue, "site").otherwise("catalogue")
+    )
 
     def has_any(name: str) -> Column:
         return F.when(F.col(name) > 0, "yes").otherwise("no")
@@ -37,13 +39,16 @@ def describing_attributes() -> dict[str, Column]:
     }
 
 
-def discover_notable_segments(spark: SparkSession, data_dir: str, per_outcome: int = 8, min_share: float = 0.02) -> DataFrame:
+def discover_notable_segments(
+    spark: SparkSession, data_dir: str, per_outcome: int = 8, min_share: float = 0.02
+) -> DataFrame:
     """A short list of segments whose spend, campaign acceptance or latest response stands out, each as a sentence."""
     outcomes = {
         "total spend": F.col("GastoTotal"),
         "campaign acceptance": F.col("CampanhasAceitas") > 0,
         "latest response": F.col("Resposta") == 1,
     }
-    segments = notable_segments(curate_customers(spark, data_dir), describing_attributes(), outcomes, per_outcome, min_share)
+    curated = curate_customers(spark, data_dir)
+    segments = notable_segments(curated, describing_attributes(), outcomes, per_outcome, min_share)
     sentence = "Customers with %s (%.1f%% of all) show %.2f times the average %s."
     return segments.withColumn("finding", F.format_string(sentence, "segment", "pct", "lift", "outcome"))

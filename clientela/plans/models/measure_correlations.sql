@@ -1,5 +1,6 @@
 WITH measures AS (
-    SELECT lower(field_name) AS name FROM export_fields WHERE regexp_matches(field_name, '^Income|home$|^Recency|^Mnt|^Num')
+    SELECT lower(field_name) AS name FROM export_fields
+    WHERE regexp_matches(field_name, '^Income|home$|^Recency|^Mnt|^Num')
 ), measured AS (
     SELECT *
     FROM (

@@ -5,17 +5,17 @@ Later customers are never learned from, so the quality of a model can be measure
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clientela.functions.arithmetic import log_amount
+from clientela.functions.arithmetic import log_amount, percent
 from clientela.functions.missing import is_finite
 from clientela.operators.columns import nan_as_null
 from clientela.operators.regression import fit_linear, fit_logistic
 from clientela.plans.curation.customers import complete_customers
 from clientela.schema import ACTIVITY, AMOUNTS, OFFERS
 from clientela.sources.tables import read_customers
-from clientela.vocabulary import BIRTH_YEARS, INCOME_BANDS, TRANSLATIONS
+from clientela.vocabulary import BIRTH_YEARS, CONTACT_COST, INCOME_BANDS, RESPONSE_REVENUE, TRANSLATIONS
 
 HELD_OUT_FROM = date(2014, 1, 1)
 
@@ -49,6 +49,32 @@ def response_propensity(spark: SparkSession, data_dir: str, held_out_from: date
     return model.predict(customers, "score").select("id", *outcome, "score")
 
 
+def profit_by_score_cutoff(
+    spark: SparkSession, data_dir: str, contact_cost: int = CONTACT_COST, response_revenue: int = RESPONSE_REVENUE
+) -> DataFrame:
+    """Whom to contact: the reach and profit of contacting all held-out customers from each score upwards.
+
+    The cut-offs are whole percentages, so the window runs over 101 rows at most.
+    """
+    cutoffs = (
+        response_propensity(spark, data_dir)
+        .where("held_out")
+        .groupBy(F.floor(F.col("score") * 100).cast("int").alias("min_score_pct"))
+        .agg(F.count("*").alias("n_rows"), F.count_if("responded").alias("n_responded"))
+    )
+    best_first = Window.orderBy(F.desc("min_score_pct"))
+    everybody = best_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    n_contacted, n_responders = (F.sum(name).over(best_first) for name in ("n_rows", "n_responded"))
+    return cutoffs.select(
+        "min_score_pct",
+        n_contacted.alias("n_contacted"),
+        n_responders.alias("n_responders"),
+        percent(n_contacted, F.sum("n_rows").over(everybody)).alias("pct_contacted"),
+        percent(n_responders, F.sum("n_responded").over(everybody)).alias("pct_responders"),
+        (n_responders * response_revenue - n_contacted * contact_cost).alias("profit"),
+    )
+
+
 def predict_missing_income(spark: SparkSession, data_dir: str, held_out_from: date = HELD_OUT_FROM) -> DataFrame:
     """A predicted income for every row, so that those without one ('fill') need not be dropped.
 

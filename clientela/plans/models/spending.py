@@ -10,7 +10,7 @@ from clientela.operators.kmeans import cluster
 from clientela.operators.moments import correlations, least_squares
 from clientela.operators.neighbours import nearest_neighbours
 from clientela.plans.curation.customers import complete_customers
-from clientela.schema import ACTIVITY, AMOUNTS
+from clientela.schema import AMOUNTS, MEASURES
 from clientela.workspace import checkpoint
 
 SPEND_PREDICTORS = ("income", "kidhome", "teenhome", "recency", "numwebvisitsmonth")
@@ -27,7 +27,22 @@ def spending_points(customers: DataFrame) -> DataFrame:
 
 def spend_segments(spark: SparkSession, data_dir: str, n_segments: int = 5) -> DataFrame:
     """Each customer's spending segment, numbered from the lightest spenders up, and their distance to its centre."""
-    return cluster(spending_points(complete_customers(spark, data_dir)), "id", AMOUNTS, n_segments)
+    points = spending_points(complete_customers(spark, data_dir))
+    return cluster(points, "id", AMOUNTS, n_segments).select("id", "segment", "distance")
+
+
+def spend_segment_profiles(spark: SparkSession, data_dir: str, n_segments: int = 5) -> DataFrame:
+    """What each spending segment stands for: its customers, how many responded, and the amounts at its centre."""
+    points = spending_points(complete_customers(spark, data_dir))
+    return (
+        cluster(points, "id", AMOUNTS, n_segments)
+        .groupBy("segment")
+        .agg(
+            F.count("*").alias("n_ids"),
+            F.avg(F.col("responded").cast("int")).alias("response_rate"),
+            *(F.expm1(F.avg(name)).alias(f"typical_{name}") for name in AMOUNTS),
+        )
+    )
 
 
 def lookalike_customers(spark: SparkSession, data_dir: str, slack: float = 1.15) -> DataFrame:
@@ -42,8 +57,7 @@ def lookalike_customers(spark: SparkSession, data_dir: str, slack: float = 1.15)
 
 def measure_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """How income, household, spend and channel measures move together."""
-    measures = sorted(["income", "kidhome", "teenhome", "recency", *AMOUNTS, *ACTIVITY])
-    return correlations(complete_customers(spark, data_dir).where(is_finite("income")), measures)
+    return correlations(complete_customers(spark, data_dir).where(is_finite("income")), sorted(MEASURES))
 
 
 def spend_drivers(spark: SparkSession, data_dir: str) -> DataFrame:

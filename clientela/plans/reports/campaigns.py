@@ -37,7 +37,8 @@ def campaign_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
         (a, b, n_accepted[a], n_accepted[b], F.count_if(accepted[a] & accepted[b]), n_rows)
         for a, b in combinations(accepted, 2)
     )
-    counts = complete_customers(spark, data_dir).agg(as_rows(["campaign_a", "campaign_b", "n_a", "n_b", "n_both", "n"], pairs))
+    per_pair = as_rows(["campaign_a", "campaign_b", "n_a", "n_b", "n_both", "n"], pairs)
+    counts = complete_customers(spark, data_dir).agg(per_pair)
     n_a, n_b, n_both, n = (F.col(name).cast("double") for name in ("n_a", "n_b", "n_both", "n"))
     ratios = {"overlap_share": F.try_divide(n_both, n_a + n_b - n_both), "lift": F.try_divide(n_both * n, n_a * n_b)}
     return counts.withColumns(ratios).drop("n")

@@ -28,7 +28,9 @@ def heavy_site_buyers_preview(
     return first_page(curate_customers(spark, data_dir).where(F.col("ComprasPeloSite") > more_than), ["Educacao"], size)
 
 
-def heavy_site_buyers_by_age_band(spark: SparkSession, data_dir: str, more_than: int = HEAVY_SITE_PURCHASES) -> DataFrame:
+def heavy_site_buyers_by_age_band(
+    spark: SparkSession, data_dir: str, more_than: int = HEAVY_SITE_PURCHASES
+) -> DataFrame:
     """Per age band, its customers, its heavy site buyers, and those who hold the overall record."""
     counts, is_record = _purchase_counts(spark, data_dir, "FaixadeIdade", "ComprasPeloSite")
 

@@ -10,4 +10,5 @@ GROUP BY wanted
 UNION ALL SELECT 'max_store_purchases', max(ComprasEmLoja) FROM curate_customers
 UNION ALL SELECT 'max_site_purchases', max(ComprasPeloSite) FROM curate_customers
 UNION ALL SELECT 'heavy_site_buyers', count(*) FROM heavy_site_buyers
-UNION ALL SELECT 'heavy_site_40_to_80', count(*) FROM heavy_site_buyers WHERE AnoNascimento::INTEGER BETWEEN 1941 AND 1980
+UNION ALL SELECT 'heavy_site_40_to_80', count(*) FROM heavy_site_buyers
+    WHERE AnoNascimento::INTEGER BETWEEN 1941 AND 1980

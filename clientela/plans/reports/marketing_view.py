@@ -24,6 +24,10 @@ SELECT
 FROM {view}
 """
 
+YEARLY_REGISTRATIONS = f"""
+SELECT year(Data_cadastro) AS AnoCadastro, count(*) AS Qtd FROM {VIEW} GROUP BY AnoCadastro ORDER BY AnoCadastro
+"""
+
 
 def register_view(curated: DataFrame) -> None:
     """Offer curated rows to SQL users of the session as ``marketing``."""
@@ -42,3 +46,14 @@ def marketing_sql_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register the curated table as the view and answer the standard questions over it."""
     register_view(curate_customers(spark, data_dir))
     return answer_standard_questions(spark)
+
+
+def ask(spark: SparkSession, data_dir: str, sql: str, **parameters: object) -> DataFrame:
+    """Answer any SQL question over the view. ``parameters`` fill its ``:name`` markers."""
+    register_view(curate_customers(spark, data_dir))
+    return spark.sql(sql, parameters)
+
+
+def registrations_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Registrations in every calendar year that has any, which also shows those outside the reported years."""
+    return ask(spark, data_dir, YEARLY_REGISTRATIONS)

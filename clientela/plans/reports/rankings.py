@@ -27,7 +27,8 @@ def top_spenders_per_segment(spark: SparkSession, data_dir: str, size: int = 10)
     """The best spenders of each marital status and education level. An id counts once, by its best row."""
     segment = ["EstadoCivil", "Educacao"]
     best = curate_customers(spark, data_dir).groupBy(*segment, "ID").agg(F.max("GastoTotal").alias("GastoTotal"))
-    return top_per_group(best, segment, [F.desc("GastoTotal"), "ID"], size).select(*segment, "place", "ID", "GastoTotal")
+    leaders = top_per_group(best, segment, [F.desc("GastoTotal"), "ID"], size)
+    return leaders.select(*segment, "place", "ID", "GastoTotal")
 
 
 def rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from clientela.operators.duplicates import repeated_keys
 from clientela.operators.summaries import COUNT, count_by
 from clientela.plans.curation.customers import complete_customers, curate, curate_customers
 from clientela.schema import AMOUNTS
-from clientela.sources.tables import read_customers, read_table
+from clientela.sources.tables import read_band_rules, read_customers
 
 BANDED_MEASURES = ("year_birth", "income", "recency", "total_spend")
 TREND_DAYS = 28
@@ -38,7 +38,7 @@ def count_by_custom_bands(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumns({"total_spend": spend, "GastoTotal": spend, COUNT: F.lit(1)})
         .unpivot([COUNT, "GastoTotal"], measures, "measure_name", "value")
     )
-    totals = range_totals(values, read_table(spark, data_dir, "band_rules"), "measure_name", [COUNT, "GastoTotal"])
+    totals = range_totals(values, read_band_rules(spark, data_dir), "measure_name", [COUNT, "GastoTotal"])
     return totals.select("rule_id", "scheme_name", "band_label", COUNT, "GastoTotal")
 
 

@@ -9,21 +9,21 @@ from clientela.operators.columns import as_rows, literal_table
 from clientela.operators.ranking import top_per_group
 from clientela.operators.summaries import COUNT, count_by, profile_by, share_by, sum_by, summarize_together
 from clientela.plans.curation.customers import complete_typed_customers, curate_customers
-from clientela.schema import TYPED_AMOUNTS
+from clientela.schema import TYPED_AMOUNTS, TYPED_CHANNELS
 from clientela.sinks.stored_table import StoredTable
 from clientela.workspace import new_folder, run_together
 
 BY_INCOME = count_by("RendaFamiliar")
-BY_EDUCATION = count_by("Educacao").ordered_by(COUNT)
-BY_STATUS = count_by("EstadoCivil").ordered_by(COUNT)
-BY_BIRTH_YEAR = count_by("AnoNascimento").ordered_by()
-BY_AGE_BAND = share_by("FaixadeIdade").ordered_by()
-BY_INCOME_BAND = count_by("FaixaSalarial").ordered_by()
-BY_DAY = count_by("Data_cadastro").ordered_by()
-BY_QUARTER = count_by("PeriodoCadastro").ordered_by()
-CAMPAIGNS = sum_by(["EstadoCivil", "Educacao"], "CampanhasAceitas").ordered_by()
-CHILDREN = sum_by(["AnoNascimento", "Educacao"], "Num_criancas", "Num_adolescentes").ordered_by()
-CHANNELS = sum_by(["EstadoCivil"], "ComprasPeloSite", "ComprasPeloCatalogo", "ComprasEmLoja", QtdVisitas="VisitasSiteMes")
+BY_EDUCATION = count_by("Educacao")
+BY_STATUS = count_by("EstadoCivil")
+BY_BIRTH_YEAR = count_by("AnoNascimento")
+BY_AGE_BAND = share_by("FaixadeIdade")
+BY_INCOME_BAND = count_by("FaixaSalarial")
+BY_DAY = count_by("Data_cadastro")
+BY_QUARTER = count_by("PeriodoCadastro")
+CAMPAIGNS = sum_by(["EstadoCivil", "Educacao"], "CampanhasAceitas")
+CHILDREN = sum_by(["AnoNascimento", "Educacao"], "Num_criancas", "Num_adolescentes")
+CHANNELS = sum_by(["EstadoCivil"], *TYPED_CHANNELS, QtdVisitas="VisitasSiteMes")
 SPEND_PROFILE = profile_by(["Educacao"], "GastoTotal", [*TYPED_AMOUNTS, "ComprasComDesconto"])
 
 # The tables of the stored report: each one's summary, and the column that adds up to its control total.
@@ -57,42 +57,42 @@ def count_by_income(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def count_by_education(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers per education level, rarest first."""
-    return BY_EDUCATION(curate_customers(spark, data_dir))
+    return BY_EDUCATION(curate_customers(spark, data_dir)).orderBy(COUNT, "Educacao")
 
 
 def count_by_status_before_collapse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers and their share per marital status as given, which shows what is rare enough for Outros."""
-    return complete_typed_customers(spark, data_dir).transform(share_by("Status_civil").ordered_by(COUNT))
+    return complete_typed_customers(spark, data_dir).transform(share_by("Status_civil")).orderBy(COUNT, "Status_civil")
 
 
 def count_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers per reported marital status, rarest first."""
-    return BY_STATUS(curate_customers(spark, data_dir))
+    return BY_STATUS(curate_customers(spark, data_dir)).orderBy(COUNT, "EstadoCivil")
 
 
 def count_by_birth_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers per birth year, in the order of its text."""
-    return BY_BIRTH_YEAR(curate_customers(spark, data_dir))
+    return BY_BIRTH_YEAR(curate_customers(spark, data_dir)).orderBy("AnoNascimento")
 
 
 def count_by_age_band(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers and their share per age band. Those outside all bands have a row of their own."""
-    return BY_AGE_BAND(curate_customers(spark, data_dir))
+    return BY_AGE_BAND(curate_customers(spark, data_dir)).orderBy("FaixadeIdade")
 
 
 def count_by_income_band(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers per income band."""
-    return BY_INCOME_BAND(curate_customers(spark, data_dir))
+    return BY_INCOME_BAND(curate_customers(spark, data_dir)).orderBy("FaixaSalarial")
 
 
 def registrations_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Registrations per day on which there were any."""
-    return BY_DAY(curate_customers(spark, data_dir))
+    return BY_DAY(curate_customers(spark, data_dir)).orderBy("Data_cadastro")
 
 
 def registrations_by_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Registrations per quarter, in the order of the labels, which puts the same season side by side."""
-    return BY_QUARTER(curate_customers(spark, data_dir))
+    return BY_QUARTER(curate_customers(spark, data_dir)).orderBy("PeriodoCadastro")
 
 
 def campaigns_accepted_levels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,12 +102,12 @@ def campaigns_accepted_levels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def campaigns_by_status_education(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted campaigns per marital status and education level."""
-    return CAMPAIGNS(curate_customers(spark, data_dir))
+    return CAMPAIGNS(curate_customers(spark, data_dir)).orderBy("EstadoCivil", "Educacao")
 
 
 def children_by_birth_year_education(spark: SparkSession, data_dir: str) -> DataFrame:
     """Children and teenagers at home per birth year and education level."""
-    return CHILDREN(curate_customers(spark, data_dir))
+    return CHILDREN(curate_customers(spark, data_dir)).orderBy("AnoNascimento", "Educacao")
 
 
 def channel_totals_by_status(spark: SparkSession, data_dir: str) -> DataFrame:

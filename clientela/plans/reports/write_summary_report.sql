@@ -9,7 +9,8 @@ FROM (
     UNION ALL SELECT 'registrations_by_day', count(*), sum(Qtd) FROM registrations_by_day
     UNION ALL SELECT 'registrations_by_quarter', count(*), sum(Qtd) FROM registrations_by_quarter
     UNION ALL SELECT 'campaigns_by_status_education', count(*), sum(CampanhasAceitas) FROM campaigns_by_status_education
-    UNION ALL SELECT 'children_by_birth_year_education', count(*), sum(Num_criancas) FROM children_by_birth_year_education
+    UNION ALL SELECT 'children_by_birth_year_education', count(*), sum(Num_criancas)
+        FROM children_by_birth_year_education
     UNION ALL SELECT 'channel_totals_by_status', count(*), sum(ComprasEmLoja) FROM channel_totals_by_status
     UNION ALL SELECT 'spend_profile_by_education', count(*), sum(measure_sum) FROM spend_profile_by_education
 ) AS tables (summary_name, n_rows, total)

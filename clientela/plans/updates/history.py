@@ -19,9 +19,8 @@ def customer_segment_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def income_band_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers by their income band in the export, null if they had none, and by that of their latest income."""
-    exported, reported = (
-        drop_incomplete(read(spark, data_dir), ["id", "income"]).groupBy("id") for read in (read_customers, read_updates)
-    )
+    exported = drop_incomplete(read_customers(spark, data_dir), ["id", "income"]).groupBy("id")
+    reported = drop_incomplete(read_updates(spark, data_dir), ["id", "income"]).groupBy("id")
     before = exported.agg(income_band(F.max("income")).alias("band_before"))
     after = reported.agg(income_band(F.max_by("income", F.struct(*UPDATE_ORDER))).alias("band_after"))
     return after.join(before, "id", "left").groupBy("band_before", "band_after").agg(F.count("*").alias("n_ids"))

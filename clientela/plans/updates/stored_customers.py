@@ -5,6 +5,7 @@ puts each updated customer's latest record in the place of their exported rows.
 the one that changed last, so deliveries may come late, twice or in any order.
 """
 
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +23,9 @@ from clientela.sources.tables import read_customers, read_updates
 from clientela.workspace import new_folder, run_together
 
 # An incomplete update has no curated row, but is remembered so that no older one takes its place.
-CURATED_UPDATES = StructType([*(UPDATES[name] for name in UPDATE_ORDER), StructField("is_complete", BooleanType()), *CURATED])
+CURATED_UPDATES = StructType(
+    [*(UPDATES[name] for name in UPDATE_ORDER), StructField("is_complete", BooleanType()), *CURATED]
+)
 
 
 def curate_updates(updates: DataFrame) -> DataFrame:
@@ -39,7 +42,9 @@ class RawCustomers:
         self._spark = spark
         self._export = StoredTable(spark, f"{location}/export", CUSTOMERS)
         self._updates = LatestTable(StoredTable(spark, f"{location}/updates", UPDATES), "id", UPDATE_ORDER)
-        self.quarantine = LatestTable(StoredTable(spark, f"{location}/quarantine", UPDATES), "update_id", ["changed_at"])
+        self.quarantine = LatestTable(
+            StoredTable(spark, f"{location}/quarantine", UPDATES), "update_id", ["changed_at"]
+        )
 
     def start(self, customers: DataFrame) -> None:
         """Store the export, unless an earlier run has."""
@@ -88,7 +93,7 @@ def monthly_deliveries(updates: DataFrame) -> dict[str, DataFrame]:
     received = F.col("received_at")
     months = updates.groupBy(F.trunc(received.cast("date"), "month").alias("first_day")).count().collect()
 
-    def delivery(first_day) -> DataFrame:
+    def delivery(first_day: date) -> DataFrame:
         start = F.lit(first_day).cast("timestamp_ntz")
         return updates.where((received >= start) & (received < start + F.expr("INTERVAL 1 MONTH")))
 

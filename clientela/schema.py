@@ -87,9 +87,11 @@ ACTIVITY = tuple(name for name in ANALYSED if name.startswith("num"))
 CHANNELS = ("numwebpurchases", "numcatalogpurchases", "numstorepurchases")
 OFFERS = tuple(name for name in ANALYSED if name.startswith("acceptedcmp"))
 CAMPAIGNS = (*OFFERS, "response")
+MEASURES = ("income", "kidhome", "teenhome", "recency", *AMOUNTS, *ACTIVITY)
 UPDATE_ORDER = ("changed_at", "update_id")
 
 TYPED_AMOUNTS = tuple(PORTUGUESE_NAMES[name] for name in AMOUNTS)
+TYPED_CHANNELS = tuple(PORTUGUESE_NAMES[name] for name in CHANNELS)
 TYPED_OFFERS = tuple(PORTUGUESE_NAMES[name] for name in OFFERS)
 
 # Typed columns that go by another name in the curated table.

@@ -26,20 +26,20 @@ class LatestTable:
     def merge(self, rows: DataFrame, label: str = "") -> None:
         """Take in ``rows`` in one step. A label that was merged before skips the work."""
         rows = rows.select(*self.table.schema.names)
-        if len(self.table.current_folders()) < self.max_parts:
+        if len(self.table.parts()) < self.max_parts:
             self.table.append(self._latest(rows), label)
         else:
             self.table.replace(self._latest(self.table.read().union(rows)), label)
 
     def read(self) -> DataFrame:
         """The latest row of each key."""
-        parts = self.table.current_folders()
-        rows = self.table.read_folders(parts)
+        parts = self.table.parts()
+        rows = self.table.read_parts(parts)
         return self._latest(rows) if len(parts) > 1 else rows
 
     def read_keys(self, keys: DataFrame) -> DataFrame:
         """The latest row of each of the distinct ``keys`` that the table has."""
-        if not self.table.current_folders():
+        if not self.table.parts():
             return self.table.read()
         return self._latest(join_lookup(self.table.read(), keys.select(self.key), [self.key], "left_semi"))
 

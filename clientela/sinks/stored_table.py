@@ -8,7 +8,7 @@ Every write goes to a new numbered subfolder, and counts from the moment Spark m
     curated_csv/000002_full__c41e9a70/      current
 
 Spark's own overwrite mode empties the folder first, so a stop would leave no table at all. Nothing
-is deleted here: readers of the previous content can finish, and ``obsolete_folders`` tells a
+is deleted here: readers of the previous content can finish, and :func:`obsolete_folders` tells a
 retention policy what may go. A table has one writer at a time.
 """
 
@@ -38,6 +38,8 @@ class _Write(NamedTuple):
 
 @dataclass(frozen=True)
 class StoredTable:
+    """The rows at ``location``, in a declared schema and file format."""
+
     spark: SparkSession
     location: str
     schema: StructType
@@ -56,34 +58,28 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """The content as of now; later writes do not affect the result. Empty before the first write."""
-        return self.read_folders(self.current_folders())
+        return self.read_parts(self.parts())
+
+    def parts(self) -> list[str]:
+        """The folders that make up the content as of now."""
+        return current_folders(self.spark, self.location)
 
-    def read_folders(self, folders: list[str]) -> DataFrame:
-        """The content at the time when ``current_folders`` gave these folders."""
-        if folders:
+    def read_parts(self, parts: list[str]) -> DataFrame:
+        """The content at the time when it had these parts."""
+        if parts:
             reader = self.spark.read.format(self.format.name).options(**self.format.read_options)
-            return reader.schema(self.schema).load(folders)
+            return reader.schema(self.schema).load(parts)
         nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS {quoted(field.name)}" for field in self.schema)
         return self.spark.range(0).limit(0).selectExpr(*nulls)
 
     def holds(self, label: str) -> bool:
         """Whether a write with this label has finished."""
-        return bool(label) and any(write.label == label for write in self._finished_writes())
-
-    def current_folders(self) -> list[str]:
-        """The folders whose files make up the content, for readers other than Spark."""
-        return [write.folder for write in self._current_writes()]
-
-    def obsolete_folders(self) -> list[str]:
-        """The folders of replaced and abandoned writes from before the current content."""
-        current = self._current_writes()
-        every_write = _writes_in(find_paths(self.spark, f"{self.location}/*"))
-        return [write.folder for write in every_write if current and write.number < current[0].number]
+        return bool(label) and any(write.label == label for write in _finished_writes(self.spark, self.location))
 
     def _write(self, df: DataFrame, kind: str, label: str) -> None:
         if not re.fullmatch(_LABEL, label):
             raise ValueError(f"a label may hold only letters, digits and hyphens: {label!r}")
-        finished = self._finished_writes()
+        finished = _finished_writes(self.spark, self.location)
         if label and any(write.label == label for write in finished):
             return
         number = finished[-1].number + 1 if finished else 1
@@ -96,14 +92,27 @@ class StoredTable:
             .save(f"{self.location}/{number:06d}_{kind}_{label}_{uuid.uuid4().hex[:8]}")
         )
 
-    def _finished_writes(self) -> list[_Write]:
-        markers = find_paths(self.spark, f"{self.location}/*/_SUCCESS")
-        return _writes_in([marker.removesuffix("/_SUCCESS") for marker in markers])
 
-    def _current_writes(self) -> list[_Write]:
-        finished = self._finished_writes()
-        start = max((place for place, write in enumerate(finished) if write.kind == "full"), default=0)
-        return finished[start:]
+def current_folders(spark: SparkSession, location: str) -> list[str]:
+    """The folders whose files make up a table, which is all that a reader other than Spark needs to know."""
+    return [write.folder for write in _current_writes(spark, location)]
+
+
+def obsolete_folders(spark: SparkSession, location: str) -> list[str]:
+    """The folders of replaced and abandoned writes. A write that may still be running is never among them."""
+    current = _current_writes(spark, location)
+    every_write = _writes_in(find_paths(spark, f"{location}/*")) if current else []
+    return [write.folder for write in every_write if write.number <= current[-1].number and write not in current]
+
+
+def _current_writes(spark: SparkSession, location: str) -> list[_Write]:
+    finished = _finished_writes(spark, location)
+    start = max((place for place, write in enumerate(finished) if write.kind == "full"), default=0)
+    return finished[start:]
+
+
+def _finished_writes(spark: SparkSession, location: str) -> list[_Write]:
+    return _writes_in([marker.removesuffix("/_SUCCESS") for marker in find_paths(spark, f"{location}/*/_SUCCESS")])
 
 
 def _writes_in(folders: Sequence[str]) -> list[_Write]:

@@ -119,7 +119,8 @@ def _number_lines(lines: DataFrame) -> DataFrame:
     splits = (
         lines.groupBy(path, "split_start")
         .agg(F.count("*").alias("n_lines"), F.min("position").alias("first"))
-        .select(path, "split_start", export_name(path).alias("file_name"), (lines_before + 1 - F.col("first")).alias("shift"))
+        .withColumns({"file_name": export_name(path), "shift": lines_before + 1 - F.col("first")})
+        .drop("n_lines", "first")
     )
     numbered = join_lookup(lines, splits, ["path", "split_start"])
     return numbered.withColumn("line_no", F.col("position") + F.col("shift"))

@@ -49,7 +49,10 @@ def start_income_monitor(updates: DataFrame, output: str, interval: str | None =
     )
     per_day = sum_by(["change_day"], *_DAILY_COUNTS)
     n_updates, n_missing = F.col("n_updates"), F.col("n_missing")
-    verdict = {"pct_missing": percent(n_missing, n_updates), "alert": n_missing * 100 >= n_updates * TOLERATED_MISSING_PCT}
+    verdict = {
+        "pct_missing": percent(n_missing, n_updates),
+        "alert": n_missing * 100 >= n_updates * TOLERATED_MISSING_PCT,
+    }
 
     def add(new_messages: DataFrame, label: str) -> None:
         # Computed even if the write is skipped after a restart, because that is what advances the state.
@@ -91,7 +94,9 @@ def find_twins(updates: DataFrame, customers: DataFrame) -> DataFrame:
     return join_lookup(newcomers, twins, PROFILE).select(*_TWIN_ALERTS.names).distinct()
 
 
-def start_twin_alerts(updates: DataFrame, customers: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
+def start_twin_alerts(
+    updates: DataFrame, customers: DataFrame, output: str, interval: str | None = None
+) -> StreamingQuery:
     """Append to :func:`twin_alerts`, once per update however often its message is repeated."""
     table = twin_alerts(updates.sparkSession, output)
 

@@ -36,7 +36,8 @@ def start_file_curation(
         ]
         run_together(spark, writes)
 
-    return start_stream(scan_files(spark.readStream.options(**(options or BATCH_LIMIT)), inbox), output, append, interval)
+    lines = scan_files(spark.readStream.options(**(options or BATCH_LIMIT)), inbox)
+    return start_stream(lines, output, append, interval)
 
 
 def stream_curate_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,10 @@ from clientela.workspace import checkpoint, new_folder, run_together
 
 _RECORD = StructType([field for field in UPDATES if field.name != "received_at"])
 _CONTRIBUTION = StructType(
-    [CURATED_UPDATES[name] for name in ("ID", *UPDATE_ORDER, "is_complete", "Educacao", "ValorGastoVinho", "GastoTotal")]
+    [
+        CURATED_UPDATES[name]
+        for name in ("ID", *UPDATE_ORDER, "is_complete", "Educacao", "ValorGastoVinho", "GastoTotal")
+    ]
 )
 _WINE_HISTOGRAM = nullable(
     ("Educacao", StringType()), ("ValorGastoVinho", IntegerType()), (COUNT, LongType()), ("GastoTotal", LongType())
@@ -91,7 +94,8 @@ def stream_spend_by_education(spark: SparkSession, data_dir: str, output: str |
 
 
 def _counted(contributions: DataFrame, sign: int) -> DataFrame:
-    return contributions.where("is_complete").select("Educacao", "ValorGastoVinho", F.lit(sign), F.col("GastoTotal") * sign)
+    complete = contributions.where("is_complete")
+    return complete.select("Educacao", "ValorGastoVinho", F.lit(sign), F.col("GastoTotal") * sign)
 
 
 def _profile_of(histogram: DataFrame) -> DataFrame:

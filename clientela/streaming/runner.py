@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clientela.schema import UPDATES
+from clientela.sources.tables import UPDATES_TABLE, table_path
 
 # A backlog is worked off in micro-batches of at most this much input, each committed on its own.
 BATCH_LIMIT = {"maxBytesPerTrigger": str(100 * 2**30)}
@@ -23,7 +24,7 @@ def read_update_stream(spark: SparkSession, path: str, **options: str) -> DataFr
 def replay_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The data folder's table of updates as a stream."""
     # A stream accepts a single file only as a pattern, and the braces make one that matches just this name.
-    return read_update_stream(spark, f"{data_dir}/{{customer_updates.parquet}}")
+    return read_update_stream(spark, table_path(data_dir, "{" + UPDATES_TABLE + "}"))
 
 
 def start_stream(
@@ -58,4 +59,5 @@ def first_arrivals(stream: DataFrame) -> DataFrame:
     without end does not land on one task. A row is new while all its sightings share one batch time.
     """
     sightings = stream.withColumn("_batch_time", F.current_timestamp()).groupBy(*stream.columns)
-    return sightings.agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_new")).where("_is_new").drop("_is_new")
+    is_new = F.min("_batch_time") == F.max("_batch_time")
+    return sightings.agg(is_new.alias("_is_new")).where("_is_new").drop("_is_new")

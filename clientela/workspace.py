@@ -4,10 +4,10 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 CONCURRENT_ACTIONS = 8
 
@@ -38,6 +38,13 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def checkpoint_and_measure(df: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """A :func:`checkpoint`, and aggregates over its rows that are taken in the same pass."""
+    observation = Observation()
+    stored = checkpoint(df.observe(observation, *(value.alias(name) for name, value in aggregates.items())))
+    return stored, observation.get
+
+
 def stage(df: DataFrame) -> DataFrame:
     """Compute ``df`` once as Parquet. Suits wide rows of which each reader needs only a part.
 

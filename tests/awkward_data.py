@@ -18,7 +18,8 @@ EDGE_VALUES = {
     "income": [math.nan, math.inf, -math.inf, -0.0, 0.0, -1.0, 0.1, 1000.0, 1000.01, 19999.99, 20000.0, 40000.0]
     + [60000.0, 80000.0, 99999.99, 100000.0, 1e10],
     "dt_customer": [date(1970, 1, 1), date(2011, 12, 31), date(2012, 1, 1), date(2012, 3, 31), date(2012, 4, 1)]
-    + [date(2013, 3, 28), date(2013, 3, 27), date(2013, 12, 31), date(2014, 1, 1), date(2014, 12, 31), date(2015, 1, 1)],
+    + [date(2013, 3, 28), date(2013, 3, 27), date(2013, 12, 31), date(2014, 1, 1)]
+    + [date(2014, 12, 31), date(2015, 1, 1)],
     **dict.fromkeys(("recency", *schema.AMOUNTS), [-(2**31), -140, 0, 99, 100, 2500, 2**31 - 1]),
     **dict.fromkeys(("kidhome", "teenhome", *schema.ACTIVITY), [-1, 1, 10, 11, 13, 2**15 - 1]),
     **dict.fromkeys(("complain", *schema.CAMPAIGNS), [1, 1, 1, 2, -1, 2**15 - 1]),
@@ -28,10 +29,12 @@ CSV_VALUES = {
     "id": ["", "NA", "9223372036854775807", "9223372036854775808", "C-1", '"7"', "ID", "+007"],
     "kidhome": ["32767", "32768", "-32768", " 1 ", "\t1", "1.0", "1e2", "+", "-", " ", "1 1", "١", '""', '"NA"', " NA"],
     "mntwines": ["2147483647", "2147483648", "0000000000012", "0x1", "1_0", "#N/A N/A", "-1.#QNAN", "-nan", "-NA"],
-    "income": ["1.5", " -2.25 ", "+3", "-0", "1.", ".5", "1e3", "inf", "Infinity", "NaN", '"1,5"', "9" * 45, "16777217", "1f"],
+    "income": ["1.5", " -2.25 ", "+3", "-0", "1.", ".5", "1e3", "inf", "Infinity", "NaN", '"1,5"']
+    + ["9" * 45, "16777217", "1f"],
     "dt_customer": ["29-02-2012", "29-02-2013", "31-04-2013", "1-1-2013", "2013-01-01", " 01-01-2013", "01-13-2013"]
     + ["00-01-2013", "01-01-0000", "10-10-1582", "01-01-0001", "31-12-9999", "N/A", '"30-06-2014"'],
-    "education": ['"a,b"', '"say ""hi"""', '""""', '""', " PhD ", "None", "none", "back\\", '"back\\"', "Graduação", "😀"]
+    "education": ['"a,b"', '"say ""hi"""', '""""', '""', " PhD ", "None", "none"]
+    + ["back\\", '"back\\"', "Graduação", "😀"]
     + ['"open', 'in"side', '"closed"x', ' "padded"', "x" * 5000, '"' + 'y""' * 3000 + '"', '"cr\rinside"'],
     "response": ["", "1,", '"1', '"1"', "null"],
 }
@@ -40,15 +43,18 @@ JSON_VALUES = {
     "ID": ["null", '"5"', "5.0", "5e0", "9223372036854775807", "9223372036854775808", "true", "[5]"],
     "Kidhome": ["32767", "32768", "-32768", '{"$numberInt":"1"}'],
     "Income": ["50000", "5e4", "0.1", "16777217", '"50000"', '"NaN"', '{"$numberDouble":"NaN"}', "null", "false"],
-    "Education": ['""', '" PhD "', '"a\\"b\\" c"', '"back\\\\"', '"\\u0022 \\u00e3\\n"', '"true"', '"{"', "7", '["PhD"]', "{}"],
-    "Dt_Customer": ['"2013-04-25"', '"2013-04-25 noon"', '"2013-02-30"', '"2013-4-5"', '"25-04-2013"', '{"$date":1366848000}']
+    "Education": ['""', '" PhD "', '"a\\"b\\" c"', '"back\\\\"', '"\\u0022 \\u00e3\\n"', '"true"']
+    + ['"{"', "7", '["PhD"]', "{}"],
+    "Dt_Customer": ['"2013-04-25"', '"2013-04-25 noon"', '"2013-02-30"', '"2013-4-5"', '"25-04-2013"']
+    + ['{"$date":1366848000}']
     + ['{"$date":{"$numberLong":"1"}}', '{"x":1,"$date":"2012-02-29T23:00:00-05:00"}', '["2013-04-25"]', '"0000-01-01"'],
     "income": ["1"],
     " Income ": ["1"],
     'odd"name.x': ['{"Income":1,"Income":2}'],
 }
 
-NOT_OBJECTS = ["", "null", "5", '"text"', '[{"ID":1}]', '{"ID":1', '{"ID":1} x', '{"ID":1}]', '{"ID":1}{"ID":2}', "{'ID':1}"]
+NOT_OBJECTS = ["", "null", "5", '"text"', '[{"ID":1}]', '{"ID":1']
+NOT_OBJECTS += ['{"ID":1} x', '{"ID":1}]', '{"ID":1}{"ID":2}', "{'ID':1}"]
 
 
 def tables() -> dict[str, list[dict]]:
@@ -116,10 +122,14 @@ def _updates(chance: random.Random, customers: list[dict]) -> list[dict]:
     records = [{"id": 1000, "income": chance.choice([1.0] * 8 + [math.nan, None])} for _ in range(120)]
     records += [{"id": 2000, "education": None, "marital_status": None, "income": None}] * 120
     for row in chance.sample(customers, 200):
-        records.append(row | {"id": chance.choice([row["id"], chance.randrange(80, 140), chance.randrange(10**6), None])})
+        ids = [row["id"], chance.randrange(80, 140), chance.randrange(10**6), None]
+        records.append(row | {"id": chance.choice(ids)})
     numbers = chance.sample(range(10_000), len(records))
     delays = [-0.5, 0, 0, 1, 1.00001, 45]
-    rows = [update(n, None, chance.randrange(140) / 2, chance.choice(delays), **row) for n, row in zip(numbers, records)]
+    rows = [
+        update(number, None, chance.randrange(140) / 2, chance.choice(delays), **row)
+        for number, row in zip(numbers, records)
+    ]
     rows += rows[::9] + [rows[-1]] * 100
     chance.shuffle(rows)
     return rows

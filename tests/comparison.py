@@ -36,11 +36,12 @@ def assert_matches_sql(actual: DataFrame, data_dir: str, name: str) -> None:
 
 def assert_same_table(found: pa.Table, expected: pa.Table) -> None:
     """The same columns, types and rows, each as often, in any order."""
-    assert [(field.name, field.type) for field in found.schema] == [(field.name, field.type) for field in expected.schema]
+    assert (found.schema.names, found.schema.types) == (expected.schema.names, expected.schema.types)
     assert found.num_rows == expected.num_rows
 
     exact_first = sorted(found.schema, key=lambda field: field.type == pa.float64())
-    found, expected = (table.sort_by([(field.name, "ascending") for field in exact_first]) for table in (found, expected))
+    order = [(field.name, "ascending") for field in exact_first]
+    found, expected = found.sort_by(order), expected.sort_by(order)
     for field in exact_first:
         ours, theirs = found[field.name], expected[field.name]
         if pa.types.is_floating(field.type):
