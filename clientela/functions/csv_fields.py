@@ -107,6 +107,16 @@ def parse_field(text: Column, data_type: DataType) -> Column:
     raise TypeError(f"a CSV field cannot be read as {data_type.simpleString()}")
 
 
+def line_shape(line: Column) -> Column:
+    """The line with each plain whole number as 0 and each plain date as one fixed day, which most lines then share.
+
+    The number of fields and their kinds stay as they are.
+    """
+    for value, stand_in in {"[0-9]++": "0", _PLAIN_VALUES["date"]: "01-01-2000"}.items():
+        line = F.regexp_replace(line, f"(?<![^,]){value}(?![^,])", stand_in)
+    return line
+
+
 def field_kind(text: Column) -> Column:
     """The first of ``KINDS`` that describes a field, whatever type is declared for it."""
     return (

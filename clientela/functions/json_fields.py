@@ -6,9 +6,11 @@ Spark's JSON reader is lenient in two ways that would hide faults in a collectio
   therefore *marked* with a leading space, by putting one after each quote that is not escaped. Behind a
   closing quote that is mere white space, and the first character of a parsed text now tells its type.
 * It ignores whatever follows the first value. The document is therefore read as the first element of an
-  array, and the second element, which has the only unmarked key, must come right after it.
+  array, and the second element, whose key no document can know, must come right after it.
 """
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -27,7 +29,7 @@ from clientela.functions.binding import let
 from clientela.functions.dates import iso_date
 
 _MARK = " "
-_END = "end"
+_END = f"end{uuid.uuid4().hex}"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _TEXT_BY_NAME = MapType(StringType(), StringType())
 
@@ -37,7 +39,7 @@ _ORDINARY_VALUE = r'":(?<=\w":) ?+(?:(")[\w :.-]*+"|-?+(?:0|[1-9][0-9]*+)(?:\.[0
 
 def is_json_object(document: Column) -> Column:
     """Whether the text is exactly one valid JSON object. Its values are checked, but not converted."""
-    framed = F.concat(F.lit("["), _marked(document), F.lit(f',{{"{_END}":0}}]'))
+    framed = F.concat(F.lit("["), document, F.lit(f',{{"{_END}":0}}]'))
     elements = F.from_json(framed, ArrayType(StructType([StructField(_END, IntegerType())])), _STRICT)
     return document.rlike(r"^\s*+\{") & F.get(elements, 1)[_END].isNotNull()
 
@@ -69,15 +71,19 @@ def field_value(fields: Column, name: str, data_type: DataType) -> Column:
 
 
 def field_types(document: Column) -> Column:
-    """An array of the ``field_name`` and ``json_type`` of each distinct top-level field of a valid document."""
+    """An array of the ``field_name`` and ``json_type`` of each top-level field of a valid document.
+
+    A repeated field counts once, by its last value, which is also the one that :func:`field_value` reads.
+    """
+
+    def first_of_each_name(fields: Column) -> Column:
+        return F.filter(fields, lambda field, place: F.array_position(fields["key"], field["key"]) == place + 1)
 
-    def describe(fields: Column) -> Column:
-        return F.transform(
-            F.array_distinct(F.map_keys(fields)),
-            lambda name: F.struct(_unmarked(name).alias("field_name"), _json_type(fields[name]).alias("json_type")),
-        )
+    def describe(field: Column) -> Column:
+        return F.struct(_unmarked(field["key"]).alias("field_name"), _json_type(field["value"]).alias("json_type"))
 
-    return let(F.from_json(_marked(document), _TEXT_BY_NAME, _STRICT), describe)
+    last_first = F.reverse(F.map_entries(F.from_json(_marked(document), _TEXT_BY_NAME, _STRICT)))
+    return F.transform(let(last_first, first_of_each_name), describe)
 
 
 def document_shape(document: Column) -> Column:
@@ -90,7 +96,8 @@ def document_shape(document: Column) -> Column:
 
 def _marked(document: Column) -> Column:
     every_quote = F.replace(document, F.lit('"'), F.lit('"' + _MARK))
-    return F.replace(every_quote, F.lit('\\"' + _MARK), F.lit('\\"'))
+    unescaped_quotes = F.replace(every_quote, F.lit('\\"' + _MARK), F.lit('\\"'))
+    return F.when(document.contains("\\"), unescaped_quotes).otherwise(every_quote)
 
 
 def _unmarked(text: Column) -> Column:

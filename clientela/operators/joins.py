@@ -1,5 +1,6 @@
 """Joining a large table to a derived lookup table whose size is not known in advance."""
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import Literal, Self
@@ -17,6 +18,9 @@ DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 # Keys rarer than this are never salted; adaptive execution splits what skew they cause.
 MIN_HOT_SHARE = 0.001
 
+# Several salts per task even out the luck of hashing salts to tasks.
+SALTS_PER_TASK = 64
+
 JoinType = Literal["inner", "left", "left_semi", "left_anti"]
 
 
@@ -79,18 +83,21 @@ def _row_bytes(df: DataFrame) -> Column:
 
 
 def _salt_hot_keys(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """Spread the rows of each hot key over all salts, and copy its lookup rows to each of them.
+    """Spread the rows of each hot key over salts in proportion to its share, and copy its lookup rows to each.
 
     The salt depends on a row and the partition it was read in, never on chance or row order, so
     copies of one row are spread too and a task that is run again sends them the same way.
     """
-    salts = shuffle_width(rows.sparkSession)
+    tasks = shuffle_width(rows.sparkSession)
     key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
-    share = min(max(0.5 / salts, MIN_HOT_SHARE), 0.1)
-    hot_hashes = frequent_values(rows.select(key_hash.alias("key")), share).collect()
-    is_hot = key_hash.isin([int(row.value_text) for row in hot_hashes])
-    spread = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(salts))
+    hot_share = min(max(0.5 / tasks, MIN_HOT_SHARE), 0.1)
+    hot_keys = frequent_values(rows.select(key_hash.alias("key")), hot_share).collect()
+    salts_of = {int(key.value_text): math.ceil(key.share * tasks * SALTS_PER_TASK) for key in hot_keys}
+    salts = F.lit(1)
+    if salts_of:
+        by_hash = F.map_from_arrays(F.lit(list(salts_of)), F.lit(list(salts_of.values())))
+        salts = F.when(key_hash.isin(*salts_of), by_hash[key_hash]).otherwise(salts)
     return (
-        rows.withColumn("_salt", F.when(is_hot, spread).otherwise(0)),
-        table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))),
+        rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *rows.columns), salts)),
+        table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))),
     )

@@ -1,7 +1,6 @@
 """Column-by-column measurements of a table, each taken in a single pass."""
 
 from collections.abc import Callable, Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,18 +27,18 @@ def missing_counts(df: DataFrame) -> DataFrame:
 
 
 def constant_columns(df: DataFrame) -> DataFrame:
-    """Per column, whether it has at most one distinct value. Equal extremes show that without a shuffle.
+    """Per column, whether it has at most one distinct value, which needs no shuffle of the values.
 
-    Text columns are read apart from the rest, since extremes of text slow down their whole aggregation.
+    It is so if their least and greatest 64-bit hash are equal. Extremes of text itself would keep the
+    whole aggregation out of generated code.
     """
+
+    def is_constant(value: Column) -> Column:
+        hashed = F.when(F.isnotnull(value), F.xxhash64(value))
+        return F.equal_null(F.min(hashed), F.max(hashed))
+
     n_rows = F.count("*")
-    statistics = {
-        "is_constant": lambda value: F.equal_null(F.min(value), F.max(value)),
-        "n_missing": lambda value: n_rows - F.count(value),
-    }
-    texts = [name for name, data_type in df.dtypes if data_type == "string"]
-    parts = (measure_columns(part, **statistics) for part in (df.drop(*texts), df.select(*texts)) if part.columns)
-    return reduce(DataFrame.union, parts)
+    return measure_columns(df, is_constant=is_constant, n_missing=lambda value: n_rows - F.count(value))
 
 
 def value_counts(df: DataFrame, names: Sequence[str]) -> DataFrame:

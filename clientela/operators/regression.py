@@ -2,14 +2,17 @@
 
 MLlib's solvers cache the training rows as dense vectors, many times the size of the stored table, and go
 over them dozens of times. With a few dozen features Newton's method does better: every task adds up one
-small matrix, nothing is cached, and a linear model takes one step and a logistic one about five.
+small matrix and nothing is cached. A first scan finds the features' means and fits each batch of rows on
+its own. The average of those fits is so close that one step over all rows is usually the last.
 """
 
+import sys
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,6 +35,9 @@ TERMS_PER_STEP = 8
 
 Statistic = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
+# The task functions travel with the job, so executors do not need this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 @dataclass(frozen=True)
 class LinearModel:
@@ -69,58 +75,78 @@ def fit_logistic(training: DataFrame, label: Column, features: Mapping[str, Colu
 def _fit(training: DataFrame, label: Column, features: Mapping[str, Column], is_logistic: bool) -> LinearModel:
     values = F.array(*(value.cast("double") for value in features.values()))
     examples = training.select(computed_once(values).alias("_features"), label.cast("double").alias("_label"))
-    means = _feature_means(examples, len(features))
-    weights = np.zeros(len(features) + 1)
-    for _ in range(MAX_STEPS if is_logistic else 1):
-        n_rows, gradient, curvature = _derivatives(examples, means, weights, is_logistic)
-        if not n_rows:
-            break
-        # The intercept is all but free. A small table is penalized as much as one of 1 / RIDGE rows.
-        penalty = np.array([RIDGE] + [max(RIDGE * n_rows, 1.0)] * len(features))
-        gradient = gradient - penalty * weights
-        step = np.linalg.solve(curvature + np.diag(penalty), gradient)
-        weights = weights + step
-        if step @ gradient / 2 < TOLERANCE * n_rows:
-            break
-    at_means, *slopes = weights.round(DECIMALS).tolist()
-    mean_of, weight_of = dict(zip(features, means.tolist())), dict(zip(features, slopes))
-    return LinearModel(features, mean_of, weight_of, at_means - float(means @ slopes), is_logistic)
+    n_weights = len(features) + 1
 
+    def first_look(batch: np.ndarray, labels: np.ndarray) -> np.ndarray:
+        sums, counts = np.nansum(batch, axis=0), (~np.isnan(batch)).sum(axis=0)
+        own_fit = np.zeros(n_weights)
+        if is_logistic:
+            design = _centred(batch, sums / np.maximum(counts, 1))
+            own_fit = _maximize(lambda weights: _derivatives(design, labels, weights, True), own_fit, True)
+        return np.stack([sums, counts, own_fit * len(labels)])
 
-def _feature_means(examples: DataFrame, n_features: int) -> np.ndarray:
-    def sums_and_counts(features: np.ndarray, _labels: np.ndarray) -> np.ndarray:
-        return np.stack([np.nansum(features, axis=0), (~np.isnan(features)).sum(axis=0)])
+    sums, counts, own_fits = _add_up(examples, first_look, (3, n_weights))
+    means = (sums / np.maximum(counts, 1)).round(DECIMALS)
 
-    sums, counts = _add_up(examples, sums_and_counts, (2, n_features))
-    return (sums / np.maximum(counts, 1)).round(DECIMALS)
+    def over_all_rows(weights: np.ndarray) -> np.ndarray:
+        def of_batch(batch: np.ndarray, labels: np.ndarray) -> np.ndarray:
+            return _derivatives(_centred(batch, means), labels, weights, is_logistic)
 
+        return _add_up(examples, of_batch, (n_weights + 2, n_weights))
 
-def _derivatives(
-    examples: DataFrame, means: np.ndarray, weights: np.ndarray, is_logistic: bool
-) -> tuple[float, np.ndarray, np.ndarray]:
-    """The number of rows, and the gradient and negated Hessian of their log likelihood at ``weights``."""
+    fitted = _maximize(over_all_rows, own_fits / counts[0], is_logistic) if counts[0] else own_fits
+    at_means, *slopes = fitted.round(DECIMALS).tolist()
+    mean_of, weight_of = dict(zip(features, means[1:].tolist())), dict(zip(features, slopes))
+    return LinearModel(features, mean_of, weight_of, at_means - float(means[1:] @ slopes), is_logistic)
+
+
+def _maximize(derivatives: Callable[[np.ndarray], np.ndarray], weights: np.ndarray, is_logistic: bool) -> np.ndarray:
+    """Newton's method from the given weights. It backs off from a start or a step that makes the fit worse."""
+    best_weights, best_fit = np.zeros_like(weights), np.log(0.5)
+    for _ in range(MAX_STEPS):
+        (n_rows, likelihood, *_), gradient, *curvature = derivatives(weights)
+        # The intercept is all but free. A small table is penalized as much as one of 1 / RIDGE rows.
+        penalty = np.array([RIDGE] + [max(RIDGE * n_rows, 1.0)] * (len(weights) - 1))
+        fit = (likelihood - penalty @ weights**2 / 2) / n_rows
+        if is_logistic and fit < best_fit - TOLERANCE:
+            weights = best_weights + (weights - best_weights) / 4
+            continue
+        best_weights, best_fit, gradient = weights, fit, gradient - penalty * weights
+        step = np.linalg.solve(np.array(curvature) + np.diag(penalty), gradient)
+        weights = weights + step
+        if not is_logistic or step @ gradient / 2 < TOLERANCE * n_rows:
+            return weights
+    return best_weights
+
+
+def _centred(batch: np.ndarray, means: np.ndarray) -> np.ndarray:
+    design = batch - means
+    design[np.isnan(design)] = 0
+    design[:, 0] = 1
+    return design
 
-    def of_batch(features: np.ndarray, labels: np.ndarray) -> np.ndarray:
-        design = np.column_stack([np.ones(len(labels)), features - means])
-        design[np.isnan(design)] = 0
-        predicted, weighted = design @ weights, design
-        if is_logistic:
-            predicted = (1 + np.tanh(predicted / 2)) / 2
-            weighted = design * (predicted * (1 - predicted))[:, None]
-        return np.vstack([design.sum(axis=0), (labels - predicted) @ design, weighted.T @ design])
 
-    totals = _add_up(examples, of_batch, (len(weights) + 2, len(weights)))
-    return totals[0, 0], totals[1], totals[2:]
+def _derivatives(design: np.ndarray, labels: np.ndarray, weights: np.ndarray, is_logistic: bool) -> np.ndarray:
+    """A line with the number of rows and their log likelihood, a line with its gradient, then its negated Hessian."""
+    margin, totals = design @ weights, np.zeros(len(weights))
+    if is_logistic:
+        predicted = (1 + np.tanh(margin / 2)) / 2
+        weighted = design * (predicted * (1 - predicted))[:, None]
+        likelihood = labels * margin - np.logaddexp(0, margin)
+    else:
+        predicted, weighted, likelihood = margin, design, -((labels - margin) ** 2) / 2
+    totals[:2] = len(labels), likelihood.sum()
+    return np.vstack([totals, (labels - predicted) @ design, weighted.T @ design])
 
 
 def _add_up(examples: DataFrame, statistic: Statistic, shape: tuple[int, int]) -> np.ndarray:
-    """The sum of ``statistic(features, labels)`` over all batches of examples. Missing features are NaN."""
+    """The sum of ``statistic(batch, labels)`` over all batches: a column of ones, then the features or NaN."""
 
     def of_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(shape)
         for batch in batches:
             features = batch["_features"].flatten().to_numpy(zero_copy_only=False).reshape(len(batch), -1)
-            total += statistic(features, batch["_label"].to_numpy())
+            total += statistic(np.column_stack([np.ones(len(batch)), features]), batch["_label"].to_numpy())
         yield pa.record_batch({"place": np.arange(total.size), "value": total.ravel()})
 
     cells = examples.mapInArrow(of_task, "place bigint, value double").groupBy("place").sum("value").collect()

@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from clientela.functions.missing import present_value
+from clientela.operators.columns import literal_table
+from clientela.workspace import checkpoint_and_measure
 
 MERGE_TASKS = 512
 
@@ -32,10 +34,12 @@ def distinct_estimates(df: DataFrame) -> DataFrame:
         F.array(*map(F.count, df.columns)).alias("n_present"),
         F.array(*(F.hll_sketch_agg(name, HLL_PRECISION) for name in df.columns)).alias("sketch"),
     )
+    no_values = [(name, 0, None) for name in df.columns]
     return (
         _first_step(hashes)
         .agg(sketched.alias("columns"))
         .select(F.inline("columns"))
+        .union(literal_table(df.sparkSession, "field_name string, n_present bigint, sketch binary", no_values))
         .groupBy("field_name")
         .agg(
             F.sum("n_present").alias("n_present"),
@@ -62,24 +66,21 @@ def quantile_estimates(df: DataFrame, keys: Sequence[str], measures: Sequence[st
 
 
 def frequent_values(df: DataFrame, min_share: float) -> DataFrame:
-    """Per column, the non-null values estimated to fill at least ``min_share`` of all rows, as text."""
-    tracked, most = F.lit(TRACKED_VALUES), F.lit(min(int(1 / min_share) + 1, TRACKED_VALUES))
-    sketched = _first_step(df).agg(
-        F.count("*").alias("_rows"),
-        *(F.call_function("approx_top_k_accumulate", F.col(name), tracked).alias(name) for name in df.columns),
-    )
+    """Per column, the non-null values, as text, whose estimated ``share`` of all rows is at least ``min_share``."""
 
-    def top_values(name: str) -> Column:
-        merged = F.call_function("approx_top_k_combine", F.col(name), tracked)
-        top = F.call_function("approx_top_k_estimate", merged, most)
-        return top.cast("array<struct<value_text:string,est_rows:bigint>>").alias(name)
+    def tracked_values(name: str) -> Column:
+        tracked = F.call_function("approx_top_k", F.col(name), F.lit(TRACKED_VALUES), F.lit(TRACKED_VALUES))
+        return tracked.cast("array<struct<value_text:string,est_rows:bigint>>").alias(name)
 
+    sketched = _first_step(df).agg(F.count("*").alias("_rows"), *map(tracked_values, df.columns))
+    sketched, size = checkpoint_and_measure(sketched, rows=F.sum("_rows"))
     return (
-        sketched.agg(F.sum("_rows").alias("_rows"), *map(top_values, df.columns))
-        .unpivot("_rows", df.columns, "field_name", "top")
-        .select("field_name", "_rows", F.inline("top"))
-        .where(F.isnotnull("value_text") & (F.col("est_rows") >= F.col("_rows") * min_share))
-        .drop("_rows")
+        sketched.unpivot([], df.columns, "field_name", "tracked")
+        .select("field_name", F.inline("tracked"))
+        .groupBy("field_name", "value_text")
+        .agg(F.sum("est_rows").alias("est_rows"))
+        .withColumn("share", F.col("est_rows") / F.lit(size["rows"]))
+        .where(F.isnotnull("value_text") & (F.col("share") >= min_share))
     )
 
 

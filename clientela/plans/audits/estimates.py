@@ -36,4 +36,4 @@ def approx_frequent_values(spark: SparkSession, data_dir: str, min_share: float
     values = read_customers(spark, data_dir).select(
         F.when(is_finite(income), F.floor(income)).alias("income"), "year_birth", "dt_customer"
     )
-    return sketches.frequent_values(values, min_share)
+    return sketches.frequent_values(values, min_share).drop("share")

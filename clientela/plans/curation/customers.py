@@ -38,9 +38,7 @@ def collapsed_status(status: Column) -> Column:
 
 def to_portuguese(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The 27 analysed columns under their Portuguese names, with translated categories."""
-    renamed = conform(raw, _NUMERIC_YEAR_TYPED, schema.PORTUGUESE_NAMES, keep)
-    dictionaries = {schema.PORTUGUESE_NAMES[name]: words for name, words in vocabulary.TRANSLATIONS.items()}
-    return renamed.withColumns({name: translated(F.col(name), words) for name, words in dictionaries.items()})
+    return _translate_values(_translate_names(raw, keep))
 
 
 def to_typed(raw: DataFrame) -> DataFrame:
@@ -67,7 +65,8 @@ def curate(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     Incomplete rows go before anything is derived: a missing income must not land in a band, and a
     customer outside the age bands or the reported years must not be dropped for it.
     """
-    return enrich(drop_incomplete(to_portuguese(raw, keep), schema.TYPED.names), keep)
+    complete = drop_incomplete(_translate_names(raw, keep), schema.TYPED.names)
+    return enrich(_translate_values(complete), keep)
 
 
 def complete_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,3 +87,12 @@ def load_typed_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 def curate_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table that all reports read: complete rows with totals, bands and registration quarter."""
     return curate(read_customers(spark, data_dir))
+
+
+def _translate_names(raw: DataFrame, keep: Sequence[str]) -> DataFrame:
+    return conform(raw, _NUMERIC_YEAR_TYPED, schema.PORTUGUESE_NAMES, keep)
+
+
+def _translate_values(renamed: DataFrame) -> DataFrame:
+    dictionaries = {schema.PORTUGUESE_NAMES[name]: words for name, words in vocabulary.TRANSLATIONS.items()}
+    return renamed.withColumns({name: translated(F.col(name), words) for name, words in dictionaries.items()})

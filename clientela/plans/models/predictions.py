@@ -10,12 +10,11 @@ from pyspark.sql import functions as F
 
 from clientela.functions.arithmetic import log_amount, percent
 from clientela.functions.missing import is_finite
-from clientela.operators.columns import nan_as_null
+from clientela.operators.columns import drop_incomplete, nan_as_null
 from clientela.operators.regression import fit_linear, fit_logistic
-from clientela.plans.curation.customers import complete_customers
-from clientela.schema import ACTIVITY, AMOUNTS, OFFERS
+from clientela.schema import ACTIVITY, AMOUNTS, ANALYSED, OFFERS
 from clientela.sources.tables import read_customers
-from clientela.vocabulary import BIRTH_YEARS, CONTACT_COST, INCOME_BANDS, RESPONSE_REVENUE, TRANSLATIONS
+from clientela.vocabulary import BIRTH_YEARS, INCOME_BANDS, TRANSLATIONS
 
 HELD_OUT_FROM = date(2014, 1, 1)
 
@@ -40,58 +39,72 @@ def customer_features() -> dict[str, Column]:
     }
 
 
-def response_propensity(spark: SparkSession, data_dir: str, held_out_from: date = HELD_OUT_FROM) -> DataFrame:
-    """Every complete row's probability of responding to a campaign, by logistic regression."""
+def score_responses(raw: DataFrame, held_out_from: date = HELD_OUT_FROM) -> DataFrame:
+    """The complete raw rows with ``responded``, ``held_out`` and the ``score`` of a logistic regression."""
     features = customer_features() | {"log_income": F.when(_has_credible_income(), F.log("income"))}
     outcome = {"responded": F.col("response") == 1, "held_out": F.col("dt_customer") >= held_out_from}
-    customers = complete_customers(spark, data_dir).withColumns(outcome)
-    model = fit_logistic(customers.where("NOT held_out"), F.col("responded"), features)
-    return model.predict(customers, "score").select("id", *outcome, "score")
+    customers = drop_incomplete(raw, ANALYSED).withColumns(outcome)
+    return fit_logistic(customers.where("NOT held_out"), F.col("responded"), features).predict(customers, "score")
 
 
-def profit_by_score_cutoff(
-    spark: SparkSession, data_dir: str, contact_cost: int = CONTACT_COST, response_revenue: int = RESPONSE_REVENUE
-) -> DataFrame:
-    """Whom to contact: the reach and profit of contacting all held-out customers from each score upwards.
+def estimate_incomes(raw: DataFrame, held_out_from: date = HELD_OUT_FROM) -> DataFrame:
+    """Every raw row with a ``predicted_income`` and its ``row_use``: 'train', 'test', or 'fill' if it has no income.
 
-    The cut-offs are whole percentages, so the window runs over 101 rows at most.
+    The model is linear in the logarithm of income. It therefore predicts the typical income of such
+    a customer, which a few very high earners do not pull up.
+    """
+    row_use = (
+        F.when(~F.coalesce(is_finite("income"), F.lit(False)), "fill")
+        .when(F.col("dt_customer") >= held_out_from, "test")
+        .otherwise("train")
+    )
+    customers = nan_as_null(raw).withColumn("row_use", row_use)
+    training = customers.where((F.col("row_use") == "train") & _has_credible_income())
+    model = fit_linear(training, F.log("income"), customer_features())
+    least, most = map(F.lit, CREDIBLE_INCOME)
+    predicted = F.least(F.greatest(F.exp("_log_income"), least), most)
+    return model.predict(customers, "_log_income").withColumn("predicted_income", predicted).drop("_log_income")
+
+
+def cutoff_profits(scored: DataFrame) -> DataFrame:
+    """The reach and profit of contacting all scored rows from each whole percentage upwards.
+
+    The cost of a contact and the revenue of a response are the export's two constants. The windows
+    run over 101 rows at most.
     """
-    cutoffs = (
-        response_propensity(spark, data_dir)
-        .where("held_out")
-        .groupBy(F.floor(F.col("score") * 100).cast("int").alias("min_score_pct"))
-        .agg(F.count("*").alias("n_rows"), F.count_if("responded").alias("n_responded"))
+    cutoffs = scored.groupBy(F.floor(F.col("score") * 100).cast("int").alias("min_score_pct")).agg(
+        F.count("*").alias("n_rows"),
+        F.count_if("responded").alias("n_responded"),
+        F.max("z_costcontact").alias("cost"),
+        F.max("z_revenue").alias("revenue"),
     )
     best_first = Window.orderBy(F.desc("min_score_pct"))
     everybody = best_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     n_contacted, n_responders = (F.sum(name).over(best_first) for name in ("n_rows", "n_responded"))
+    cost, revenue = (F.max(name).over(everybody) for name in ("cost", "revenue"))
     return cutoffs.select(
         "min_score_pct",
         n_contacted.alias("n_contacted"),
         n_responders.alias("n_responders"),
         percent(n_contacted, F.sum("n_rows").over(everybody)).alias("pct_contacted"),
         percent(n_responders, F.sum("n_responded").over(everybody)).alias("pct_responders"),
-        (n_responders * response_revenue - n_contacted * contact_cost).alias("profit"),
+        (n_responders * revenue - n_contacted * cost).alias("profit"),
     )
 
 
-def predict_missing_income(spark: SparkSession, data_dir: str, held_out_from: date = HELD_OUT_FROM) -> DataFrame:
-    """A predicted income for every row, so that those without one ('fill') need not be dropped.
+def response_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every complete row's probability of responding to a campaign."""
+    return score_responses(read_customers(spark, data_dir)).select("id", "responded", "held_out", "score")
 
-    The model is linear in the logarithm of income. It therefore predicts the typical income of such
-    a customer, which a few very high earners do not pull up.
-    """
-    row_use = (
-        F.when(~F.coalesce(is_finite("income"), F.lit(False)), "fill")
-        .when(F.col("dt_customer") >= held_out_from, "test")
-        .otherwise("train")
-    )
-    customers = nan_as_null(read_customers(spark, data_dir)).withColumn("row_use", row_use)
-    training = customers.where((F.col("row_use") == "train") & _has_credible_income())
-    model = fit_linear(training, F.log("income"), customer_features())
-    least, most = map(F.lit, CREDIBLE_INCOME)
-    predicted = F.least(F.greatest(F.exp("log_income"), least), most).alias("predicted_income")
-    return model.predict(customers, "log_income").select("id", "row_use", "income", predicted)
+
+def profit_by_score_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From which score on customers are worth contacting, measured on those whom the model has not learned from."""
+    return cutoff_profits(score_responses(read_customers(spark, data_dir)).where("held_out"))
+
+
+def predict_missing_income(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A predicted income for every row, so that those without one need not be dropped."""
+    return estimate_incomes(read_customers(spark, data_dir)).select("id", "row_use", "income", "predicted_income")
 
 
 def _has_credible_income() -> Column:

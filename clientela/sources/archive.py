@@ -42,10 +42,13 @@ def restore_archive(spark: SparkSession, data_dir: str) -> str:
 
 def export_name(uri: Column) -> Column:
     """The name of the export that a file is a piece of, or else the file's own name."""
-    path = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+
+    def as_stored(part: Column) -> Column:
+        return F.url_decode(F.replace(part, F.lit("+"), F.lit("%2B")))
+
     # The name was escaped when its piece was named, and again by Spark for the folder.
-    restored = F.url_decode(F.url_decode(F.regexp_extract(path, _PIECE_PATH, 2)))
-    return F.when(path.rlike(_PIECE_PATH), restored).otherwise(F.substring_index(path, "/", -1))
+    restored = F.url_decode(F.url_decode(as_stored(F.regexp_extract(uri, _PIECE_PATH, 2))))
+    return F.when(uri.rlike(_PIECE_PATH), restored).otherwise(as_stored(F.substring_index(uri, "/", -1)))
 
 
 def lines_before_piece(uri: Column) -> Column:

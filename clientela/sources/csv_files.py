@@ -11,9 +11,9 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from clientela.functions.binding import computed_once
-from clientela.functions.csv_fields import KINDS, field_kind, parse_record, split_fields
+from clientela.functions.csv_fields import KINDS, field_kind, line_shape, parse_record, split_fields
 from clientela.operators.columns import literal_table
-from clientela.operators.joins import join_lookup
+from clientela.operators.joins import Lookup
 from clientela.schema import LINES
 from clientela.sources.archive import export_name, lines_before_piece
 from clientela.workspace import stage
@@ -46,24 +46,38 @@ def scan_files(reader: DataFrameReader | DataStreamReader, folder: str) -> DataF
 
 def load_files(spark: SparkSession, folder: str, schema: StructType) -> CsvLoad:
     """Read a folder of UTF-8 CSV files whose fields are those of ``schema``, in order."""
-    return load_scanned(scan_files(spark.read, folder), schema)
+    return sort_out(stage(parse_scanned(scan_files(spark.read, folder), schema)), schema)
 
 
-def load_scanned(scanned: DataFrame, schema: StructType) -> CsvLoad:
-    """Parse the result of :func:`scan_files`, or one micro-batch of it."""
-    text, line_no, bad_fields = F.col("line_text"), F.col("line_no"), F.col("bad_fields")
-    parsed = (
+def parse_scanned(scanned: DataFrame, schema: StructType) -> DataFrame:
+    """Parse the result of :func:`scan_files`, or one micro-batch of it. A sound record's text is not kept."""
+    text = F.col("line_text")
+    return (
         scanned.withColumn("position", F.monotonically_increasing_id())
         .withColumn("record", computed_once(parse_record(text, schema)))
         .select(*scanned.columns, "position", "record.bad_fields", "record.values.*")
-        .withColumn("line_text", F.when(bad_fields == "", None).otherwise(text))
+        .withColumn("line_text", F.when(F.col("bad_fields") == "", None).otherwise(text))
     )
-    lines = _number_lines(stage(parsed))
-    is_expected_header = split_fields(text).eqNullSafe(F.lit(schema.names))
+
+
+def sort_out(lines: DataFrame, schema: StructType) -> CsvLoad:
+    """Divide the stored result of :func:`parse_scanned` into records, rejected lines and headers.
+
+    The records only have to be told from first lines, which takes a lookup of one number per file.
+    """
+    splits = Lookup.of(_split_starts(lines))
+    first_lines = Lookup.of(splits.table.where("first_line_no = 1").selectExpr("first_position AS position"))
+    lines, is_well_formed = lines.withColumn("file_name", export_name(F.col("path"))), F.isnotnull("bad_fields")
+
+    records = first_lines.join(lines.where(is_well_formed), ["position"], "left_anti")
+    broken = splits.join(lines.where(~is_well_formed), ["path", "split_start"])
+    broken = broken.withColumn("line_no", F.expr("first_line_no + position - first_position"))
+    headers = first_lines.join(lines.select("position", "file_name", "line_text"), ["position"], "left_semi")
+    is_expected_header = split_fields(F.col("line_text")).eqNullSafe(F.lit(schema.names))
     return CsvLoad(
-        accepted=lines.where((line_no > 1) & bad_fields.isNotNull()).select("file_name", *schema.names),
-        rejected=lines.where(_IS_DATA_LINE).where(bad_fields.isNull()).select(*LINES.names),
-        wrong_headers=lines.where((line_no == 1) & ~is_expected_header).select(*LINES.names),
+        accepted=records.select("file_name", *schema.names),
+        rejected=broken.where(_IS_DATA_LINE).select(*LINES.names),
+        wrong_headers=headers.where(~is_expected_header).selectExpr("file_name", "1L AS line_no", "line_text"),
     )
 
 
@@ -85,13 +99,19 @@ def faulty_lines(lines: DataFrame, schema: StructType) -> DataFrame:
 
 
 def field_kinds(lines: DataFrame, names: list[str]) -> DataFrame:
-    """Count the values of each field by kind and infer its type. Repeated headers are left out."""
-    records = lines.where(_IS_DATA_LINE).select(computed_once(split_fields(F.col("line_text"))).alias("fields"))
-    values = records.where((F.size("fields") == len(names)) & ~F.get("fields", 0).eqNullSafe(names[0])).select(
-        F.posexplode("fields").alias("place", "text")
+    """Count the values of each field by kind and infer its type. Repeated headers are left out.
+
+    Lines of the same shape are counted together first, so that each shape is taken apart only once.
+    """
+    shapes = lines.where(_IS_DATA_LINE).groupBy(line_shape(F.col("line_text")).alias("shape")).count()
+    kinds = (
+        shapes.withColumn("fields", computed_once(split_fields(F.col("shape"))))
+        .where((F.size("fields") == len(names)) & ~F.get("fields", 0).eqNullSafe(names[0]))
+        .select(F.posexplode("fields").alias("place", "text"), "count")
+        .select(F.lit(names)[F.col("place")].alias("field_name"), field_kind(F.col("text")).alias("kind"), "count")
     )
-    kinds = values.select(F.lit(names)[F.col("place")].alias("field_name"), field_kind(F.col("text")).alias("kind"))
-    every_field = literal_table(lines.sparkSession, "field_name string, kind string", [(name, None) for name in names])
+    no_values = [(name, None, 0) for name in names]
+    every_field = literal_table(lines.sparkSession, "field_name string, kind string, count bigint", no_values)
     inferred_type = (
         F.when(F.expr("n_integer + n_decimal + n_date + n_text = 0"), "empty")
         .when(F.expr("n_decimal + n_date + n_text = 0"), "integer")
@@ -102,7 +122,7 @@ def field_kinds(lines: DataFrame, names: list[str]) -> DataFrame:
     return (
         kinds.union(every_field)
         .groupBy("field_name")
-        .agg(*(F.count_if(F.col("kind") == kind).alias(f"n_{kind}") for kind in KINDS))
+        .agg(*(F.sum(F.when(F.col("kind") == kind, F.col("count")).otherwise(0)).alias(f"n_{kind}") for kind in KINDS))
         .withColumn("inferred_type", inferred_type)
     )
 
@@ -111,16 +131,13 @@ def _with_records(lines: DataFrame, schema: StructType) -> DataFrame:
     return lines.where(_IS_DATA_LINE).withColumn("record", computed_once(parse_record(F.col("line_text"), schema)))
 
 
-def _number_lines(lines: DataFrame) -> DataFrame:
-    """Add ``file_name`` and ``line_no``. Only a count per split is shuffled, never the lines."""
+def _split_starts(lines: DataFrame) -> DataFrame:
+    """The position and line number at which each split starts. Only a count per split is shuffled."""
     path = F.col("path")
     earlier_splits = Window.partitionBy(path).orderBy("split_start").rowsBetween(Window.unboundedPreceding, -1)
     lines_before = lines_before_piece(path) + F.zeroifnull(F.sum("n_lines").over(earlier_splits))
-    splits = (
+    return (
         lines.groupBy(path, "split_start")
-        .agg(F.count("*").alias("n_lines"), F.min("position").alias("first"))
-        .withColumns({"file_name": export_name(path), "shift": lines_before + 1 - F.col("first")})
-        .drop("n_lines", "first")
+        .agg(F.count("*").alias("n_lines"), F.min("position").alias("first_position"))
+        .select(path, "split_start", "first_position", (lines_before + 1).alias("first_line_no"))
     )
-    numbered = join_lookup(lines, splits, ["path", "split_start"])
-    return numbered.withColumn("line_no", F.col("position") + F.col("shift"))

@@ -11,9 +11,9 @@ from clientela.schema import CURATED, LINES, RAW
 from clientela.sinks.outputs import Locations, line_report
 from clientela.sinks.stored_table import StoredTable
 from clientela.sources.archive import restore_archive
-from clientela.sources.csv_files import load_scanned, scan_files
+from clientela.sources.csv_files import parse_scanned, scan_files, sort_out
 from clientela.streaming.runner import BATCH_LIMIT, start_stream
-from clientela.workspace import new_folder, run_together
+from clientela.workspace import new_folder, run_together, staged
 
 
 def curated_arrivals(spark: SparkSession, output: str) -> StoredTable:
@@ -28,13 +28,14 @@ def start_file_curation(
     locations = Locations.below(output)
 
     def append(batch: DataFrame, label: str) -> None:
-        load = load_scanned(batch, RAW)
-        writes = [
-            partial(curated_arrivals(spark, output).append, curate(load.accepted, keep=["file_name"]), label),
-            partial(line_report(spark, locations.rejected_lines).append, load.rejected, label),
-            partial(line_report(spark, locations.wrong_headers).append, load.wrong_headers, label),
-        ]
-        run_together(spark, writes)
+        with staged(parse_scanned(batch, RAW)) as parsed:
+            load = sort_out(parsed, RAW)
+            writes = [
+                partial(curated_arrivals(spark, output).append, curate(load.accepted, keep=["file_name"]), label),
+                partial(line_report(spark, locations.rejected_lines).append, load.rejected, label),
+                partial(line_report(spark, locations.wrong_headers).append, load.wrong_headers, label),
+            ]
+            run_together(spark, writes)
 
     lines = scan_files(spark.readStream.options(**(options or BATCH_LIMIT)), inbox)
     return start_stream(lines, output, append, interval)

@@ -54,7 +54,3 @@ TOP_STORE_PURCHASES = 13
 
 # Rows without an income may be dropped while they stay under this percentage.
 TOLERATED_MISSING_PCT = 2
-
-# What it costs to contact a customer, and what a response brings in: the export's two constant columns.
-CONTACT_COST = 3
-RESPONSE_REVENUE = 11

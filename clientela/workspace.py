@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
@@ -50,12 +51,22 @@ def stage(df: DataFrame) -> DataFrame:
 
     The folder made for it here is removed when the application ends.
     """
-    spark = df.sparkSession
-    folder = new_folder(spark, "staged")
-    df.write.parquet(folder)
-    file_system, path = _locate(spark, folder)
+    folder = new_folder(df.sparkSession, "staged")
+    stored = _write_and_read(df, folder)
+    file_system, path = _locate(df.sparkSession, folder)
     file_system.deleteOnExit(path)
-    return spark.read.schema(df.schema).parquet(folder)
+    return stored
+
+
+@contextmanager
+def staged(df: DataFrame) -> Iterator[DataFrame]:
+    """A :func:`stage` for applications that never end: the folder made for it is removed after the block."""
+    folder = new_folder(df.sparkSession, "staged")
+    file_system, path = _locate(df.sparkSession, folder)
+    try:
+        yield _write_and_read(df, folder)
+    finally:
+        file_system.delete(path, True)
 
 
 def find_paths(spark: SparkSession, pattern: str) -> list[str]:
@@ -76,6 +87,11 @@ def shuffle_width(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _write_and_read(df: DataFrame, folder: str) -> DataFrame:
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def _locate(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

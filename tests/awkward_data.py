@@ -46,8 +46,8 @@ JSON_VALUES = {
     "Education": ['""', '" PhD "', '"a\\"b\\" c"', '"back\\\\"', '"\\u0022 \\u00e3\\n"', '"true"']
     + ['"{"', "7", '["PhD"]', "{}"],
     "Dt_Customer": ['"2013-04-25"', '"2013-04-25 noon"', '"2013-02-30"', '"2013-4-5"', '"25-04-2013"']
-    + ['{"$date":1366848000}']
-    + ['{"$date":{"$numberLong":"1"}}', '{"x":1,"$date":"2012-02-29T23:00:00-05:00"}', '["2013-04-25"]', '"0000-01-01"'],
+    + ['{"$date":1366848000}', '{"$date":{"$numberLong":"1"}}', '{"x":1,"$date":"2012-02-29T23:00:00-05:00"}']
+    + ['["2013-04-25"]', '"0000-01-01"'],
     "income": ["1"],
     " Income ": ["1"],
     'odd"name.x': ['{"Income":1,"Income":2}'],

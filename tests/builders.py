@@ -1,12 +1,16 @@
 """Small input tables that a test writes for itself. All customers here are made up."""
 
+import math
+import random
 from collections.abc import Iterable, Mapping
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from clientela import schema
 
@@ -57,6 +61,48 @@ def file_lines(file_name: str, lines: Iterable[str]) -> list[dict]:
     return [{"file_name": file_name, "line_no": number, "line_text": text} for number, text in enumerate(lines, 1)]
 
 
+def market(size: int, seed: int = 0) -> list[dict]:
+    """Random customers, in whom a higher income means more spend, and spend and a recent purchase more response."""
+    chance = random.Random(seed)
+
+    def draw(number: int) -> dict:
+        wealth, recency = chance.gauss(0, 1), chance.randrange(100)
+        return customer(
+            2**33 + number,
+            year_birth=chance.randint(1940, 1996),
+            education=chance.choice(["Graduation", "Master", "PhD", "Basic"]),
+            marital_status=chance.choice(["Single", "Married", "Together"]),
+            income=float(round(50_000 * math.exp(0.4 * wealth))),
+            kidhome=chance.randrange(2),
+            teenhome=chance.randrange(2),
+            dt_customer=date(2012, 1, 1) + timedelta(days=chance.randrange(1000)),
+            recency=recency,
+            response=int(wealth - recency / 30 + chance.gauss(0, 1) > 0),
+            **{name: round(math.exp(4 + wealth + chance.gauss(0, 0.6))) for name in schema.AMOUNTS},
+            **{name: chance.randrange(14) for name in schema.ACTIVITY},
+            **{name: int(chance.random() < 0.07) for name in schema.OFFERS},
+        )
+
+    return [draw(number) for number in range(size)]
+
+
+def frame(spark: SparkSession, ddl: str, rows: Iterable[tuple]) -> DataFrame:
+    """Tuples as a DataFrame of several partitions."""
+    columns = to_arrow_schema(StructType.fromDDL(ddl))
+    table = pa.Table.from_pylist([dict(zip(columns.names, row, strict=True)) for row in rows], columns)
+    return spark.createDataFrame(table).repartition(4)
+
+
+def table_frame(spark: SparkSession, table: str, rows: Iterable[Mapping]) -> DataFrame:
+    """Rows of one of the input tables as a DataFrame of several partitions."""
+    return spark.createDataFrame(pa.Table.from_pylist(list(rows), TABLE_SCHEMAS[table])).repartition(4)
+
+
+def write_export(path: Path, lines: Iterable[str], ending: str = "\n") -> None:
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_bytes("".join(line + ending for line in lines).encode())
+
+
 def write_rows(path: Path, table: str, rows: Iterable[Mapping]) -> None:
     path.parent.mkdir(parents=True, exist_ok=True)
     pq.write_table(pa.Table.from_pylist(list(rows), TABLE_SCHEMAS[table]), path)

@@ -1,6 +1,8 @@
 """Comparing Spark's results with DuckDB's or with plain Python values, and looking at plans."""
 
 import math
+import re
+from collections import Counter
 from collections.abc import Iterable
 from pathlib import Path
 
@@ -8,6 +10,7 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from clientela.crosscheck import expected_sql
 from tests.builders import TABLE_SCHEMAS
@@ -69,7 +72,14 @@ def column_values(df: DataFrame, name: str) -> list:
 def final_plan(df: DataFrame) -> str:
     """Run the query and return the physical plan that Spark ended up with."""
     df.collect()
-    return df._jdf.queryExecution().executedPlan().toString().partition("\n+- == Initial Plan ==")[0]
+    plans = df._jdf.queryExecution().executedPlan().toString()
+    return re.sub(r"^( *)\+- == Initial Plan ==\n(\1 .*\n?)*", "", plans, flags=re.MULTILINE)
+
+
+def largest_task_share(df: DataFrame) -> float:
+    """The share of all rows that the fullest task of the last stage holds."""
+    sizes = Counter(df.withColumn("_task", F.spark_partition_id()).toArrow()["_task"].to_pylist())
+    return max(sizes.values()) / sizes.total()
 
 
 def _sort_key(row: tuple) -> tuple:
