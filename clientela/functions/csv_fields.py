@@ -14,7 +14,6 @@ from pyspark.sql.types import DataType, DateType, FractionalType, IntegralType,
 from clientela.functions.binding import let
 from clientela.functions.dates import day_first_date
 from clientela.functions.missing import is_finite
-from clientela.functions.names import names_where
 
 # What spreadsheets and data tools write in place of a missing value.
 MISSING_TOKENS = (
@@ -63,19 +62,10 @@ def parse_record(line: Column, schema: StructType) -> Column:
 
     It is null for a line with broken quoting or another number of fields than the schema.
     """
-
-    def examine(fields: Column) -> Column:
-        texts = {field.name: fields[place] for place, field in enumerate(schema)}
-        values = {field.name: parse_field(texts[field.name], field.dataType) for field in schema}
-        unreadable = names_where({name: F.isnull(values[name]) & F.isnotnull(texts[name]) for name in values})
-        return F.when(F.size(fields) == len(schema), record(F.struct(*values.values()).cast(schema), unreadable))
-
-    def record(values: Column, bad_fields: Column) -> Column:
-        return F.struct(values.alias("values"), bad_fields.alias("bad_fields"))
-
     plain_line = ",".join(f"(?:{_PLAIN_VALUES.get(field.dataType.simpleString(), '')})?+" for field in schema)
-    plain_record = record(F.from_csv(line, schema.toDDL(), {"dateFormat": "dd-MM-yyyy"}), F.lit(""))
-    return F.when(line.rlike(rf"^{plain_line}\z"), plain_record).otherwise(let(split_fields(line), examine))
+    plain_record = _record(F.from_csv(line, schema.toDDL(), {"dateFormat": "dd-MM-yyyy"}), F.lit(""))
+    examined = let(split_fields(line), lambda fields: F.when(F.size(fields) == len(schema), _examine(fields, schema)))
+    return F.when(line.rlike(rf"^{plain_line}\z"), plain_record).otherwise(examined)
 
 
 def split_fields(line: Column) -> Column:
@@ -126,3 +116,23 @@ def field_kind(text: Column) -> Column:
         .when(day_first_date(text).isNotNull(), "date")
         .otherwise("text")
     )
+
+
+def _examine(fields: Column, schema: StructType) -> Column:
+    """The record of a line with the right number of fields. Each is first rewritten in its type's own spelling."""
+    types = {field.dataType.simpleString(): field.dataType for field in schema}
+
+    def respelled(text: Column, type_name: Column) -> Column:
+        by_type = (F.when(type_name == name, parse_field(text, types[name]).cast("string")) for name in types)
+        return F.coalesce(*by_type)
+
+    def as_record(readable: Column) -> Column:
+        values = F.struct(*(F.get(readable, place) for place in range(len(schema)))).cast(schema)
+        lost = F.filter(F.lit(schema.names), lambda _, place: readable[place].isNull() & fields[place].isNotNull())
+        return _record(values, F.array_join(lost, ","))
+
+    return let(F.zip_with(fields, F.lit([field.dataType.simpleString() for field in schema]), respelled), as_record)
+
+
+def _record(values: Column, bad_fields: Column) -> Column:
+    return F.struct(values.alias("values"), bad_fields.alias("bad_fields"))

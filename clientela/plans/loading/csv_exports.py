@@ -10,7 +10,7 @@ from clientela.sinks.outputs import Locations, line_report
 from clientela.sources.archive import restore_archive
 from clientela.sources.csv_files import CsvLoad, faulty_lines, field_kinds, load_files
 from clientela.sources.tables import read_file_lines
-from clientela.workspace import new_folder, run_together
+from clientela.workspace import new_folder, run_together, spread
 
 
 def quarantine_writes(spark: SparkSession, load: CsvLoad, locations: Locations) -> list[Callable[[], None]]:
@@ -36,9 +36,9 @@ def ingest_campaign_csv(spark: SparkSession, data_dir: str, output: str | None =
 
 def csv_faulty_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every archived line that is broken or has an unreadable value, with its place and the fields at fault."""
-    return faulty_lines(read_file_lines(spark, data_dir), RAW)
+    return faulty_lines(spread(read_file_lines(spark, data_dir)), RAW)
 
 
 def csv_field_kinds(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each field of the exports really holds, to be set against the declared schema before a load."""
-    return field_kinds(read_file_lines(spark, data_dir), RAW.names)
+    return field_kinds(spread(read_file_lines(spark, data_dir)), RAW.names)

@@ -14,7 +14,7 @@ from clientela.sources.archive import restore_archive
 from clientela.sources.csv_files import load_files, parse_lines
 from clientela.sources.documents import count_field_types, load_documents, parse_documents
 from clientela.sources.tables import read_collection_dump, read_file_lines
-from clientela.workspace import new_folder, run_together
+from clientela.workspace import new_folder, run_together, spread
 
 
 def restore_previous_load(spark: SparkSession, data_dir: str, locations: Locations) -> str:
@@ -41,7 +41,7 @@ def land_raw_collection(spark: SparkSession, data_dir: str, output: str | None =
 def read_raw_collection(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The dumped documents as typed raw rows. Those that are not JSON objects go to ``rejected_documents``."""
     output = output or new_folder(spark, "collection")
-    load = load_documents(read_collection_dump(spark, data_dir), RAW)
+    load = load_documents(spread(read_collection_dump(spark, data_dir)), RAW)
     StoredTable(spark, f"{output}/rejected_documents", DUMP).replace(load.rejected)
     return load.accepted
 
@@ -77,5 +77,5 @@ def reconcile(file_rows: DataFrame, documents: DataFrame) -> DataFrame:
 
 def reconcile_files_with_collection(spark: SparkSession, data_dir: str) -> DataFrame:
     """What landing the archived exports would do to each customer of the dumped collection."""
-    documents = parse_documents(read_collection_dump(spark, data_dir), RAW)
-    return reconcile(parse_lines(read_file_lines(spark, data_dir), RAW), documents)
+    documents = parse_documents(spread(read_collection_dump(spark, data_dir)), RAW)
+    return reconcile(parse_lines(spread(read_file_lines(spark, data_dir)), RAW), documents)

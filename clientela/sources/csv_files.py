@@ -16,7 +16,7 @@ from clientela.operators.columns import literal_table
 from clientela.operators.joins import Lookup
 from clientela.schema import LINES
 from clientela.sources.archive import export_name, lines_before_piece
-from clientela.workspace import stage
+from clientela.workspace import spread, stage
 
 _IS_DATA_LINE = "line_no > 1 AND trim(line_text) != ''"
 
@@ -53,7 +53,7 @@ def parse_scanned(scanned: DataFrame, schema: StructType) -> DataFrame:
     """Parse the result of :func:`scan_files`, or one micro-batch of it. A sound record's text is not kept."""
     text = F.col("line_text")
     return (
-        scanned.withColumn("position", F.monotonically_increasing_id())
+        spread(scanned.withColumn("position", F.monotonically_increasing_id()))
         .withColumn("record", computed_once(parse_record(text, schema)))
         .select(*scanned.columns, "position", "record.bad_fields", "record.values.*")
         .withColumn("line_text", F.when(F.col("bad_fields") == "", None).otherwise(text))

@@ -8,12 +8,18 @@ from pyspark.sql.streaming import StreamingQuery
 
 from clientela.schema import UPDATES
 from clientela.sources.tables import UPDATES_TABLE, table_path
+from clientela.workspace import find_paths
 
 # A backlog is worked off in micro-batches of at most this much input, each committed on its own.
 BATCH_LIMIT = {"maxBytesPerTrigger": str(100 * 2**30)}
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State is kept off the heap, and a batch saves only what it changed.
+_STATE_STORE = "spark.sql.streaming.stateStore"
+_STATE_SETTINGS = {
+    f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 def read_update_stream(spark: SparkSession, path: str, **options: str) -> DataFrame:
@@ -23,6 +29,8 @@ def read_update_stream(spark: SparkSession, path: str, **options: str) -> DataFr
 
 def replay_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The data folder's table of updates as a stream."""
+    if not find_paths(spark, table_path(data_dir, UPDATES_TABLE)):
+        raise FileNotFoundError(f"{data_dir} has no table {UPDATES_TABLE}")
     # A stream accepts a single file only as a pattern, and the braces make one that matches just this name.
     return read_update_stream(spark, table_path(data_dir, "{" + UPDATES_TABLE + "}"))
 
@@ -34,7 +42,7 @@ def start_stream(
 
     With an ``interval`` such as '5 minutes' the stream keeps running; without, it works off what has
     arrived and ends. Progress is kept inside ``output``, so that it cannot get out of step with the
-    tables there. Any state goes to RocksDB, off the heap, unless the session names another store.
+    tables there. Any state goes to RocksDB unless the session names another store.
     """
     settings = stream.sparkSession.conf
     writer = (
@@ -43,13 +51,15 @@ def start_stream(
         .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
         .foreachBatch(lambda batch, number: handle(batch, f"batch-{number}"))
     )
-    if settings.get(_STATE_STORE_SETTING, None):
-        return writer.start()
-    settings.set(_STATE_STORE_SETTING, _ROCKSDB)
+    # A stream copies the session's settings as it starts, so they are changed only for that moment.
+    unset = [name for name in _STATE_SETTINGS if not settings.get(name, None)]
+    for name in unset:
+        settings.set(name, _STATE_SETTINGS[name])
     try:
         return writer.start()
     finally:
-        settings.unset(_STATE_STORE_SETTING)
+        for name in unset:
+            settings.unset(name)
 
 
 def first_arrivals(stream: DataFrame) -> DataFrame:

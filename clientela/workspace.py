@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from pathlib import Path
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
@@ -16,13 +17,14 @@ T = TypeVar("T")
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may do without one."""
+    """The folder named by ``spark.checkpoint.dir``. A local session without one gets a temporary folder."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
         if context.master.partition("[")[0] != "local":
             raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
-        folder = tempfile.mkdtemp(prefix="clientela-")
+        folder = Path(tempfile.mkdtemp(prefix="clientela-")).as_uri()
+        _remove_on_exit(spark, folder)
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -53,8 +55,7 @@ def stage(df: DataFrame) -> DataFrame:
     """
     folder = new_folder(df.sparkSession, "staged")
     stored = _write_and_read(df, folder)
-    file_system, path = _locate(df.sparkSession, folder)
-    file_system.deleteOnExit(path)
+    _remove_on_exit(df.sparkSession, folder)
     return stored
 
 
@@ -87,11 +88,22 @@ def shuffle_width(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def spread(scanned: DataFrame) -> DataFrame:
+    """Deal out a scan of few splits evenly over all cores, ahead of costly work per row. Others stay as they are."""
+    cores = scanned.sparkSession.sparkContext.defaultParallelism
+    return scanned.repartition(cores) if scanned.rdd.getNumPartitions() < 2 * cores else scanned
+
+
 def _write_and_read(df: DataFrame, folder: str) -> DataFrame:
     df.write.parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+def _remove_on_exit(spark: SparkSession, own_folder: str) -> None:
+    file_system, path = _locate(spark, own_folder)
+    file_system.deleteOnExit(path)
+
+
 def _locate(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

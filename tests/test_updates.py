@@ -67,6 +67,11 @@ def test_a_stream_of_updates_survives_a_stop(spark, awkward_dir, tmp_path, name,
     assert_matches_sql(table(spark, output).read(), awkward_dir, name)
 
 
+def test_an_absent_table_is_not_taken_for_an_empty_stream(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="customer_updates"):
+        current_records.stream_latest_customers(spark, str(tmp_path))
+
+
 def test_each_arriving_file_is_curated_once_despite_a_stop(spark, tmp_path):
     inbox, output = tmp_path / "inbox", str(tmp_path / "output")
     lines = [HEADER, csv_line(1), csv_line(1), csv_line(2, income=""), "broken"]
