@@ -94,7 +94,7 @@ def monthly_deliveries(updates: DataFrame) -> dict[str, DataFrame]:
     months = updates.groupBy(F.trunc(received.cast("date"), "month").alias("first_day")).count().collect()
 
     def delivery(first_day: date) -> DataFrame:
-        start = F.lit(first_day).cast("timestamp_ntz")
+        start = F.lit(first_day.isoformat()).cast("timestamp_ntz")
         return updates.where((received >= start) & (received < start + F.expr("INTERVAL 1 MONTH")))
 
     return {f"{first_day:%Y-%m}-{n_messages}": delivery(first_day) for first_day, n_messages in sorted(months)}

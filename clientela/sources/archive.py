@@ -1,7 +1,8 @@
 """Restoring archived CSV exports, kept as a table of numbered lines, to files that can be loaded again.
 
 One export may hold most of all lines, so it is restored in pieces that are written, and later read,
-independently. A piece's folder says where it belongs: ``piece=after-line-<n>-of-<export>``.
+independently. A piece's folder says where it belongs: ``piece=after-line-<n>-of-<export>``. The export's
+name is given in URL-safe Base64, so that any name of up to 160 bytes makes a valid folder name.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -13,7 +14,6 @@ from clientela.workspace import new_folder
 
 LINES_PER_PIECE = 100_000
 
-_PIECE_NAME = "after-line-%d-of-%s"
 _PIECE_PATH = r"/piece=after-line-([0-9]+)-of-([^/]*)/[^/]+$"
 
 
@@ -23,9 +23,12 @@ def restore_files(lines: DataFrame, folder: str, lines_per_piece: int = LINES_PE
     lines_before = quotient(line_no - 1, lines_per_piece) * lines_per_piece
     previous_line = F.coalesce(F.lag(line_no).over(Window.partitionBy("piece").orderBy(line_no)), lines_before)
     blank_lines = F.repeat(F.lit("\n"), (line_no - previous_line - 1).cast("int"))
+    # Readers drop one byte order mark from the start of a file. In a later piece it must not be the line's own.
+    spare_mark = F.when((line_no > 1) & (line_no == lines_before + 1), "\ufeff").otherwise("")
+    safe_name = F.translate(F.base64("file_name"), "+/=\r\n", "-_")
     (
-        lines.withColumn("piece", F.format_string(_PIECE_NAME, lines_before, F.url_encode("file_name")))
-        .withColumn("text", F.concat(blank_lines, "line_text"))
+        lines.withColumn("piece", F.concat(F.lit("after-line-"), lines_before.cast("string"), F.lit("-of-"), safe_name))
+        .withColumn("text", F.concat(spare_mark, blank_lines, "line_text"))
         .sortWithinPartitions("piece", line_no)
         .select("piece", "text")
         .write.partitionBy("piece")
@@ -42,13 +45,9 @@ def restore_archive(spark: SparkSession, data_dir: str) -> str:
 
 def export_name(uri: Column) -> Column:
     """The name of the export that a file is a piece of, or else the file's own name."""
-
-    def as_stored(part: Column) -> Column:
-        return F.url_decode(F.replace(part, F.lit("+"), F.lit("%2B")))
-
-    # The name was escaped when its piece was named, and again by Spark for the folder.
-    restored = F.url_decode(F.url_decode(as_stored(F.regexp_extract(uri, _PIECE_PATH, 2))))
-    return F.when(uri.rlike(_PIECE_PATH), restored).otherwise(as_stored(F.substring_index(uri, "/", -1)))
+    restored = F.unbase64(F.translate(F.regexp_extract(uri, _PIECE_PATH, 2), "-_", "+/")).cast("string")
+    own_name = F.url_decode(F.replace(F.substring_index(uri, "/", -1), F.lit("+"), F.lit("%2B")))
+    return F.when(uri.rlike(_PIECE_PATH), restored).otherwise(own_name)
 
 
 def lines_before_piece(uri: Column) -> Column:

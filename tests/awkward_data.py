@@ -8,7 +8,8 @@ from datetime import date
 from clientela import schema
 from tests.builders import HEADER, csv_line, customer, file_lines, update
 
-TEXTS = ["", " ", "NA", "null", " PhD", "phd ", "Graduação", "Graduação", "😀", "￮", "a,b", 'say "hi"', '"']
+TEXTS = ["", " ", "NA", "null", " PhD", "phd ", "Graduação", "Graduac\u0327a\u0303o", "😀", "\uffee"]
+TEXTS += ["a,b", 'say "hi"', '"']
 TEXTS += ["back\\slash\\", "two\nlines", "cr\rlf\r\n", "#note", "Outros", "VIÚVO", "Married ", "long " * 600]
 
 EDGE_VALUES = {
@@ -140,8 +141,9 @@ def _lines() -> list[dict]:
     dirty = [csv_line(number, **changed) for number, changed in enumerate(changes)]
     odd_shapes = ["", "   ", "\t", HEADER, "1,2,3", "," * 28, "," * 29, '"']
     return [
-        *file_lines("dirty.csv", ["﻿" + HEADER, *dirty, *odd_shapes]),
+        *file_lines("dirty.csv", ["\ufeff" + HEADER, *dirty, *odd_shapes]),
         *file_lines("março 100%+ a=b/c.csv", [HEADER, *[csv_line(1000)] * 60, *dirty[:5]]),
+        *file_lines("顧客データ?" * 9 + ".csv.gz", [HEADER, csv_line(499)]),
         *file_lines("_only_header.csv", [HEADER]),
         *file_lines("007", [csv_line(500), csv_line(501)]),
         *file_lines("", ["", csv_line(502)]),

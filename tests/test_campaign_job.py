@@ -36,7 +36,7 @@ def texts(spark, location: str) -> list[str]:
 @pytest.fixture(scope="module")
 def exports(tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("exports")
-    write_export(folder / "a.csv", ["﻿" + HEADER, csv_line(1), "", "too,few", csv_line(2, income="NA")], "\r\n")
+    write_export(folder / "a.csv", ["\ufeff" + HEADER, csv_line(1), "", "too,few", csv_line(2, income="NA")], "\r\n")
     odd_customer = csv_line(3, year_birth=85, education='" a,""b"""')
     write_export(folder / "late" / "b c+.csv", [HEADER.replace("Income", "Salary"), odd_customer, '"open'])
     (folder / "c.csv.gz").write_bytes(gzip.compress("\n".join([HEADER, csv_line(1), csv_line(4)]).encode()))
@@ -90,7 +90,8 @@ def test_landing_twice_leaves_one_copy_and_no_earlier_document(spark, awkward_di
 
 def test_lines_keep_their_numbers_when_a_file_is_split_or_restored_in_pieces(spark, tmp_path):
     session = session_with(spark, {"spark.sql.files.maxPartitionBytes": "2000"})
-    lines = [HEADER, *(csv_line(number) if number % 3 else "broken" for number in range(2, 150))]
+    broken = "\ufeffbroken"
+    lines = [HEADER, *(csv_line(number) if number % 3 else broken for number in range(2, 150))]
     write_export(tmp_path / "split.csv", lines)
     archive = table_frame(session, "campaign_file_lines", file_lines("restored.csv", lines))
     restore_files(archive, str(tmp_path / "archive"), lines_per_piece=40)
@@ -98,5 +99,5 @@ def test_lines_keep_their_numbers_when_a_file_is_split_or_restored_in_pieces(spa
     load = load_files(session, str(tmp_path), schema.RAW)
     places = [(name, number) for name in ("split.csv", "restored.csv") for number in range(2, 150)]
     assert_same_rows(load.accepted.select("file_name", "ID").collect(), [place for place in places if place[1] % 3])
-    assert_same_rows(load.rejected.collect(), [(*place, "broken") for place in places if not place[1] % 3])
+    assert_same_rows(load.rejected.collect(), [(*place, broken) for place in places if not place[1] % 3])
     assert load.wrong_headers.isEmpty()

@@ -51,7 +51,7 @@ def test_a_failed_write_changes_nothing_and_becomes_obsolete(spark, table, tmp_p
 
 @pytest.mark.parametrize("file_format", [CSV, DOCUMENTS], ids=lambda file_format: file_format.name)
 def test_any_text_survives_writing_and_reading(spark, tmp_path, file_format):
-    texts = [*TEXTS, None, "\r", "a\rb", "\n", '""', '\\"', "\t", "﻿mark", "text", "\x00", "a\x00 "]
+    texts = [*TEXTS, None, "\r", "a\rb", "\n", '""', '\\"', "\t", "\ufeffmark", "text", "\x00", "a\x00 "]
     rows = frame(spark, "id bigint, text string, last string", [(n, text, text) for n, text in enumerate(texts)])
     table = StoredTable(spark, str(tmp_path), rows.schema, file_format)
     table.replace(rows)
