@@ -2,13 +2,14 @@
 
 import argparse
 import inspect
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import groupby
 
 from pyspark.sql import DataFrame
 
 from clientela.catalog import JOBS
 from clientela.plans.loading.campaign_job import deliver_campaign, publish_collections
+from clientela.plans.loading.csv_exports import import_exports
 from clientela.plans.reports.marketing_view import ask
 from clientela.session import build_session
 from clientela.sinks.document_store import DocumentStore
@@ -50,6 +51,11 @@ def run_sql(options: argparse.Namespace) -> None:
     _present(ask(build_session(), options.data_dir, options.question), options)
 
 
+def load(options: argparse.Namespace) -> None:
+    """Turn a folder of CSV exports into a new folder of input tables."""
+    import_exports(build_session(), options.exports, options.data_dir)
+
+
 def deliver(options: argparse.Namespace) -> None:
     """Turn a folder of CSV exports into the raw collection and the curated outputs."""
     spark, locations = build_session(), Locations.below(options.output)
@@ -83,7 +89,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="clientela", description=__doc__)
     commands = parser.add_subparsers(required=True)
 
-    def add(name: str, command) -> argparse.ArgumentParser:
+    def add(name: str, command: Callable[[argparse.Namespace], None]) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
         added.set_defaults(command=command)
         return added
@@ -99,6 +105,10 @@ def _parser() -> argparse.ArgumentParser:
         query.add_argument("--rows", type=int, default=20, help="how many rows to show if the result is not saved")
     sql.add_argument("question", help="a SELECT statement")
 
+    loading = add("load", load)
+    loading.add_argument("exports", help="the folder of CSV files")
+    loading.add_argument("data_dir", help="where the customer table, rejected lines and wrong headers go")
+
     delivery = add("deliver", deliver)
     delivery.add_argument("exports", help="the folder of CSV files")
     delivery.add_argument("output", help="the folder below which the outputs are kept")

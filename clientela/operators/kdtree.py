@@ -68,9 +68,12 @@ class TargetIndex:
         self._tree = KdTree(targets, LEAF_SIZE)
         self._members = _by_cell(np.arange(len(targets)), self._tree.homes(targets))
 
-    def nearest(self, queries: np.ndarray, slack: float) -> tuple[np.ndarray, np.ndarray]:
-        """Per query, the id of and distance to a target at most ``slack`` times as far as the nearest."""
-        found, distance = np.zeros(len(queries), dtype=np.int64), np.full(len(queries), np.inf)
+    def nearest(self, queries: np.ndarray, to_beat: np.ndarray, slack: float) -> tuple[np.ndarray, np.ndarray]:
+        """Per query, the id of and distance to a target at most ``slack`` times as far as the nearest.
+
+        Where the distance ``to_beat`` is good enough already, it may come back with an id that means nothing.
+        """
+        found, distance = np.zeros(len(queries), dtype=np.int64), to_beat.copy()
 
         def compare(visitors: np.ndarray, cells: np.ndarray) -> None:
             for cell, asking in _by_cell(visitors, cells).items():
@@ -83,8 +86,11 @@ class TargetIndex:
                 better = gap < distance[asking]
                 found[asking[better]], distance[asking[better]] = members[best[better]], gap[better]
 
-        compare(np.arange(len(queries)), self._tree.homes(queries))
-        compare(*self._tree.others_in_reach(queries, distance / slack))
+        # A query from outside enters the box around the targets at its nearest point, with less of its reach left.
+        entries = queries.clip(self._targets.min(axis=0), self._targets.max(axis=0))
+        compare(np.arange(len(queries)), self._tree.homes(entries))
+        room = (distance / slack) ** 2 - ((queries - entries) ** 2).sum(axis=1)
+        compare(*self._tree.others_in_reach(entries, np.sqrt(room.clip(min=0))))
         return self._ids[found], distance
 
 

@@ -32,8 +32,9 @@ CELLS_PER_TASK = 8
 SAMPLE_PER_CELL = 64
 MAX_SAMPLE = 2_000_000
 
-_LOCATED = "id bigint, point array<double>, cell bigint"
-_MATCHED = "id bigint, point array<double>, target_id bigint, distance double"
+# A point travels with the distance to its best match so far, which limits any further search.
+_LOCATED = "id bigint, point array<double>, distance double, cell bigint"
+_MATCHED = "id bigint, point array<double>, distance double, target_id bigint"
 
 # The task functions travel with the job, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(kdtree)
@@ -52,15 +53,16 @@ def nearest_neighbours(
     Both inputs have a distinct bigint ``id`` and the double ``axes``, and should be stored. The match
     is never more than ``slack`` times as far as the nearest target; more slack means less searching.
     """
-    point = F.array(*axes).alias("point")
+    unmatched = "id", F.array(*axes).alias("point"), F.lit(math.inf).alias("distance")
     distinct = Lookup.of(targets.groupBy(*axes).agg(F.min("id").alias("id")))
-    queries, targets = queries.select("id", point), distinct.table.select("id", point)
+    queries, targets = queries.select(*unmatched), distinct.table.select(*unmatched)
     if not distinct.n_rows:
-        return queries.limit(0).select("id", F.col("id").alias("target_id"), F.lit(0.0).alias("distance"))
+        return queries.limit(0).select("id", F.col("id").alias("target_id"), "distance")
 
     if distinct.is_small:
         index = _index_of(targets.toArrow())
-        return _map_tables(queries, lambda part: _matched(part, index, slack), _MATCHED, points_per_task).drop("point")
+        matches = _map_tables(queries, lambda part: _matched(part, index, slack), _MATCHED, points_per_task)
+        return matches.select("id", "target_id", "distance")
 
     n_cells = max(math.ceil(distinct.n_rows / points_per_task), CELLS_PER_TASK * shuffle_width(queries.sparkSession))
     sample = sample_matrix(distinct.table, "id", axes, min(n_cells * SAMPLE_PER_CELL, MAX_SAMPLE), distinct.n_rows)
@@ -117,8 +119,10 @@ def _index_of(targets: pa.Table) -> TargetIndex:
 
 
 def _matched(queries: pa.Table, index: TargetIndex, slack: float) -> pa.Table:
-    target_id, distance = index.nearest(_coordinates(queries), slack)
-    return _extended(queries, target_id=target_id, distance=distance)
+    """The queries for which the index has a better match than they had."""
+    to_beat = queries["distance"].to_numpy()
+    target_id, distance = index.nearest(_coordinates(queries), to_beat, slack)
+    return _extended(queries, distance=distance, target_id=target_id).filter(distance < to_beat)
 
 
 def _coordinates(points: pa.Table) -> np.ndarray:
@@ -126,4 +130,4 @@ def _coordinates(points: pa.Table) -> np.ndarray:
 
 
 def _extended(points: pa.Table, **columns: np.ndarray) -> pa.Table:
-    return pa.table({"id": points["id"], "point": points["point"], **columns})
+    return pa.table({name: points[name] for name in ("id", "point", "distance")} | columns)

@@ -5,12 +5,13 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clientela.schema import RAW
+from clientela.operators.columns import conform
+from clientela.schema import CUSTOMERS, RAW
 from clientela.sinks.outputs import Locations, line_report
 from clientela.sources.archive import restore_archive
 from clientela.sources.csv_files import CsvLoad, faulty_lines, field_kinds, load_files
-from clientela.sources.tables import read_file_lines
-from clientela.workspace import new_folder, run_together, spread
+from clientela.sources.tables import CUSTOMERS_TABLE, read_file_lines, table_path
+from clientela.workspace import find_paths, new_folder, run_together, spread
 
 
 def quarantine_writes(spark: SparkSession, load: CsvLoad, locations: Locations) -> list[Callable[[], None]]:
@@ -28,6 +29,14 @@ def ingest_files(spark: SparkSession, folder: str, locations: Locations) -> Data
     return load.accepted
 
 
+def import_exports(spark: SparkSession, folder: str, data_dir: str) -> None:
+    """Make a folder of exports the customer table of a new data folder, on which the audits and reports run."""
+    table = table_path(data_dir, CUSTOMERS_TABLE)
+    if find_paths(spark, table):
+        raise FileExistsError(f"{data_dir} has a table {CUSTOMERS_TABLE} already")
+    conform(ingest_files(spark, folder, Locations.below(data_dir)), CUSTOMERS).write.parquet(table)
+
+
 def ingest_campaign_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Restore the archived exports to files and ingest them: a typed row per well-formed line."""
     locations = Locations.below(output or new_folder(spark, "ingest"))

@@ -51,6 +51,15 @@ def test_run_refuses_an_output_for_a_job_that_publishes_nothing():
         main(["run", "count_by_education", "tables", "--output", "outputs"])
 
 
+def test_loaded_exports_can_be_reported_on_and_are_not_overwritten(spark, tmp_path):
+    write_export(tmp_path / "exports" / "a.csv", [HEADER, csv_line(1), csv_line(2), "broken"])
+    command = ["load", str(tmp_path / "exports"), str(tmp_path / "tables")]
+    main(command)
+    with pytest.raises(FileExistsError):
+        main(command)
+    assert JOBS["count_by_education"](spark, str(tmp_path / "tables")).collect() == [("Graduacao", 2)]
+
+
 def test_sql_answers_over_the_view(spark, awkward_dir, capsys):
     main(["sql", awkward_dir, "select max(ComprasEmLoja) from marketing"])
     assert "32767" in capsys.readouterr().out

@@ -118,6 +118,6 @@ def test_known_weights_are_recovered(spark):
     assert [linear.intercept, *linear.weights.values()] == pytest.approx([0.5, 2, -1, 0], abs=0.001)
     assert [logistic.intercept, *logistic.weights.values()] == pytest.approx([0.5, 2, -1, 0], abs=0.08)
 
-    # Here every task sees one outcome only, so the fits that the search starts from are useless.
+    # The fit is the very same when every task sees one outcome only.
     from_sorted = fit_logistic(rows.where("outcome").union(rows.where("NOT outcome")), F.col("outcome"), features)
-    assert from_sorted.weights == pytest.approx(logistic.weights, abs=0.002)
+    assert (from_sorted.intercept, from_sorted.weights) == (logistic.intercept, logistic.weights)

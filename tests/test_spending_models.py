@@ -7,6 +7,7 @@ from statistics import fmean
 import numpy as np
 import pytest
 
+from clientela.operators.kdtree import TargetIndex
 from clientela.operators.neighbours import nearest_neighbours
 from clientela.plans.models import spending
 from clientela.plans.models.findings import discover_notable_segments
@@ -125,3 +126,13 @@ def test_planted_segments_are_discovered_with_their_true_figures(spark, tmp_path
     singles = found["total spend", "marital status = Solteiro"]
     assert (singles.place, singles.segment_mean) == (1, 600)
     assert "campaign acceptance" not in {outcome for outcome, _ in found}
+
+
+@pytest.mark.parametrize("slack", [1.0, 1.5])
+def test_the_search_within_a_task_keeps_to_its_slack_in_six_dimensions(slack):
+    chance = np.random.default_rng(9)
+    targets = np.unique(chance.integers(0, 6, size=(3000, 6)), axis=0).astype(float)
+    queries = chance.uniform(-3, 9, size=(1000, 6))
+    found, distance = TargetIndex(np.arange(len(targets)), targets).nearest(queries, np.full(1000, np.inf), slack)
+    np.testing.assert_allclose(distance, np.linalg.norm(queries - targets[found], axis=1))
+    assert (distance <= slack * distances(queries, targets).min(axis=1) + 1e-12).all()
