@@ -32,10 +32,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def list_jobs(_: argparse.Namespace) -> None:
     """Name every job and say what it is for."""
-    for module, jobs in groupby(JOBS.values(), inspect.getmodule):
-        print(f"\n{_first_line(module)}")
-        for job in jobs:
-            print(f"  {job.__name__}: {_first_line(job)}")
+    sections = (
+        "\n".join([_first_line(module), *(f"  {job.__name__}: {_first_line(job)}" for job in jobs)])
+        for module, jobs in groupby(JOBS.values(), inspect.getmodule)
+    )
+    print("\n\n".join(sections))
 
 
 def run_job(options: argparse.Namespace) -> None:

@@ -1,19 +1,21 @@
 """Stored tables change in one step, once per label, and keep every value."""
 
+from datetime import date
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType
 
+from clientela.catalog import JOBS
 from clientela.schema import nullable
 from clientela.sinks.formats import CSV, DOCUMENTS
 from clientela.sinks.latest_table import LatestTable
 from clientela.sinks.outputs import Locations
 from clientela.sinks.stored_table import StoredTable, obsolete_folders
 from tests.awkward_data import TEXTS
-from tests.builders import frame
-from tests.comparison import assert_same_rows, column_values
+from tests.builders import customer, frame, write_tables
+from tests.comparison import assert_matches_sql, assert_same_rows, column_values
 
 
 @pytest.fixture
@@ -58,6 +60,15 @@ def test_any_text_survives_writing_and_reading(spark, tmp_path, file_format):
     assert_same_rows(table.read().collect(), rows.collect())
 
 
+@pytest.mark.parametrize(
+    "name", ["export_curated_csv", "export_curated_collection", "store_curated_by_year", "write_summary_report"]
+)
+def test_publishing_again_leaves_nothing_of_the_previous_content(spark, awkward_dir, tmp_path, name):
+    earlier = write_tables(tmp_path / "earlier", campaign_customers=[customer(dt_customer=date(1999, 1, 1))])
+    JOBS[name](spark, earlier, str(tmp_path / "output"))
+    assert_matches_sql(JOBS[name](spark, awkward_dir, str(tmp_path / "output")), awkward_dir, name)
+
+
 def test_latest_rows_survive_folding_the_parts(spark, tmp_path):
     columns = nullable(("id", LongType()), ("time", LongType()), ("value", StringType()))
     table = LatestTable(StoredTable(spark, str(tmp_path), columns), "id", ["time"], max_parts=2)
