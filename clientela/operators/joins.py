@@ -44,10 +44,13 @@ class Lookup:
     def renamed(self, names: Mapping[str, str]) -> Self:
         return replace(self, table=self.table.toDF(*(names.get(name, name) for name in self.table.columns)))
 
-    def join(self, rows: DataFrame, on: Sequence[str], how: JoinType = "inner") -> DataFrame:
-        """Join ``rows`` to this table on equally named keys. A null key matches a null key."""
+    def join(self, rows: DataFrame, on: Sequence[str], how: JoinType = "inner", hot_keys: bool = True) -> DataFrame:
+        """Join ``rows`` to this table on equally named keys. A null key matches a null key.
+
+        Looking for hot keys takes a pass over ``rows``. Say ``hot_keys=False`` where there can be none.
+        """
         table, keys = self.table, list(on)
-        if not self.is_small:
+        if hot_keys and not self.is_small:
             rows, table = _salt_hot_keys(rows, table, keys)
             keys.append("_salt")
         matches = [
@@ -61,9 +64,11 @@ class Lookup:
         return joined.drop("_salt", *(f"_lookup_{key}" for key in keys))
 
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: JoinType = "inner") -> DataFrame:
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: JoinType = "inner", hot_keys: bool = True
+) -> DataFrame:
     """Join ``rows`` to a lookup table that is needed only once. See :class:`Lookup`."""
-    return Lookup.of(lookup).join(rows, on, how)
+    return Lookup.of(lookup).join(rows, on, how, hot_keys)
 
 
 def _broadcast_limit(df: DataFrame) -> int:
