@@ -36,10 +36,10 @@ def with_clashing_columns(df: DataFrame) -> DataFrame:
     return df.select("*", *(F.lit("extra").alias(name) for name in CLASHING if name not in df.columns))
 
 
-def by_id(df: DataFrame, id_column: str = "doc_id") -> dict[int, Row]:
-    """The rows of a result that must have each id once."""
+def by_id(df: DataFrame) -> dict[int, Row]:
+    """The rows of a result whose first column must have each id once."""
     rows = df.collect()
-    found = {row[id_column]: row for row in rows}
+    found = {row[0]: row for row in rows}
     assert len(found) == len(rows)
     return found
 
