@@ -1,31 +1,76 @@
 """Each operator with its production settings, applied to the tables of a data folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clientela.llm.collisions import embedding_duplicates
 from clientela.llm.jaccard import jaccard_join
 from clientela.llm.main_text import extract_main_text
+from clientela.llm.mixing import Flattened, mix_to_targets, with_words_and_topic
+from clientela.llm.nearest import VantageIndex
 from clientela.llm.packing import pack_pieces
 from clientela.llm.pieces import tokenize_into_pieces
+from clientela.llm.rows import first_copies, id_and_text, identified
+from clientela.llm.sharding import shard_by_links
 from clientela.llm.substrings import remove_repeated_passages
+from clientela.llm.text_classifier import TextClassifier
 from clientela.llm.token_counts import count_tokens
 from clientela.llm.tokenizer_files import tokenizer_path
+from clientela.llm.toxicity import fit_toxicity, score_toxicity
 from clientela.sources.tables import read_table
+from clientela.workspace import checkpoint
 
 PACKING_TOKENIZER, SEQUENCE_TOKENS, END_OF_DOCUMENT_ID = "byte_bpe_50k.json", 1024, 2
 COUNTING_TOKENIZER, CONTEXT_TOKENS = "piece_bpe_32k.model", 4096
 
+# The mixture moves the shares of sources, languages and topics part of the way to even, and takes 60% of the tokens.
+MIXTURE = {"source": Flattened(0.7), "lang": Flattened(0.7), "topic": Flattened(0.7)}
+MIXTURE_TOKEN_SHARE, N_TOPICS = 0.6, 8
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest neighbours, among all embeddings, of every hundredth one."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    return VantageIndex.build(embeddings).search(embeddings.where("vec_id % 100 = 0"), k=10, factor=1.5)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The toxicity of every document, and whether its label was held out of training."""
+    scored = score_toxicity(read_table(spark, data_dir, "documents"), toxicity_model(spark, data_dir))
+    return scored.select("doc_id", _held_out().alias("held_out"), "score", "predicted")
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> TextClassifier | None:
+    """A model learned from four fifths of the labelled documents. The rest is left for measuring it."""
+    labels = read_table(spark, data_dir, "labels").where(~_held_out())
+    return fit_toxicity(read_table(spark, data_dir, "documents"), labels)
+
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The class of each document, where documents link at a Jaccard similarity of 0.85 over four-word shingles."""
     return jaccard_join(read_table(spark, data_dir, "documents"), shingle_words=4, threshold=0.85)
 
 
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Eight shards of equal bytes in which equal texts lie together as far as they fit. A null text has no bytes."""
+    texts = identified(id_and_text(read_table(spark, data_dir, "documents")), "doc_id", "text").rows
+    content = F.coalesce("text", F.lit("")).cast("binary")
+    docs = checkpoint(texts.select("doc_id", (F.length(content) + 1).alias("size"), F.crc32(content).alias("text_crc32")))
+    shards = shard_by_links(docs, first_copies(texts, "doc_id", F.col("text")), n_shards=8, tolerance=0)
+    law, grown_shard = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
+    return shards.join(docs.drop("size"), "doc_id").select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard)
+
+
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the passages of 50 words or more that an earlier one has, and what was removed."""
     return remove_repeated_passages(read_table(spark, data_dir, "documents").select("doc_id", "text"))
 
 
+def duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The class of each embedding, where embeddings link at a cosine of 0.9, and the one of each class to keep."""
+    return embedding_duplicates(read_table(spark, data_dir, "embeddings"), threshold=0.9)
+
+
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of each web page as plain text."""
     return extract_main_text(read_table(spark, data_dir, "pages").select("page_id", "url", "html"))
@@ -47,3 +92,19 @@ def document_token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str
     """The bytes and tokens of each document, and whether it overflows a context of 4096 tokens."""
     counts = count_tokens(read_table(spark, data_dir, "documents"), tokenizer_path(COUNTING_TOKENIZER, tokenizer_dir))
     return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
+
+
+def document_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's cell, its calibrated probability and whether it is drawn into the training mixture."""
+    profiled = with_words_and_topic(read_table(spark, data_dir, "documents"), N_TOPICS)
+    return mix_to_targets(checkpoint(profiled.select("doc_id", *MIXTURE, "n_tokens")), MIXTURE, MIXTURE_TOKEN_SHARE)
+
+
+def drawn_documents(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that :func:`document_mixture` draws. Texts are read twice, so that they are never shuffled."""
+    profiled = with_words_and_topic(docs.select("doc_id", "text", "source", "lang", F.struct("*").alias("whole")), N_TOPICS)
+    return mix_to_targets(profiled, MIXTURE, MIXTURE_TOKEN_SHARE).where("kept").select("whole.*")
+
+
+def _held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
