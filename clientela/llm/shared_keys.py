@@ -52,27 +52,27 @@ def visit_with_shared_keys(
     keys_of: Callable[[pa.Table], Columns],
     visit: Callable[[pa.Table, SharedKeys], pa.Table],
     schema: str,
-    place: Mapping[str, type] | None = None,
+    with_places: bool = False,
 ) -> DataFrame:
     """Call ``visit`` on each block of ``texts`` together with the block's keys that repeat in the corpus.
 
-    ``keys_of`` gives every occurrence of a 64-bit ``key`` in a block, and the columns named in ``place``,
-    whose smallest combination is reported per key. Blocks depend on ids alone, so a task may be run again.
+    ``keys_of`` gives every occurrence of a 64-bit ``key`` in a block. ``with_places`` it also gives each one's
+    ``doc_id`` and ``position``. The first place of a key is then reported too, and its document counts only once.
+    Blocks depend on ids alone, so any task may be run again.
     """
-    place = dict(place or {})
-    types = {"key": np.uint32, "n": np.int64, **place}
+    types = {"key": np.uint32, "n": np.int64} | ({"doc_id": np.int64, "position": np.int32} if with_places else {})
     messages = "receiver long, sender long, " + ", ".join(f"{name} binary" for name in types)
     n_blocks = count_groups(texts.sparkSession, n_bytes, BLOCK_BYTES)
 
     def ask(block: tuple[pa.Scalar, ...], docs: pa.Table) -> pa.Table:
         found = keys_of(docs)
         found |= {"key": _bucketed(found["key"], n_blocks), "n": np.ones(len(found["key"]), np.int64)}
-        tally, _ = _tally(found, place)
+        tally, _ = _tally(found)
         return _pack(tally, (tally["key"] >> 32).view(np.int64), block[0], types)
 
     def answer(bucket: tuple[pa.Scalar, ...], questions: pa.Table) -> pa.Table:
         asked, blocks = _unpack(questions, types)
-        tally, rows = _tally(asked, place)
+        tally, rows = _tally(asked)
         shared = (tally["n"] > 1)[rows]
         return _pack(_take(tally, rows[shared]), blocks[shared], bucket[0], types)
 
@@ -90,23 +90,29 @@ def _bucketed(keys: np.ndarray, n_buckets: int) -> np.ndarray:
     return ((keys >> 32) * n_buckets >> 32 << 32) | (keys & 0xFFFFFFFF)
 
 
-def _tally(found: Columns, place: Mapping[str, type]) -> tuple[Columns, np.ndarray]:
-    """The sorted distinct keys with their total and smallest place, and the row there of each input row."""
+def _tally(found: Columns) -> tuple[Columns, np.ndarray]:
+    """The sorted distinct keys with their total and first place, and the row there of each input row."""
     order = np.argsort(found["key"])
     found = _take(found, order)
     starts = run_starts(found["key"])
     group = owners(np.diff(starts, append=len(order)))
     tally = {"key": found["key"][starts], "n": np.bincount(group, found["n"]).astype(np.int64)}
-    leading = np.ones(len(order), bool)
-    for name, dtype in place.items():
-        tally[name] = np.full(len(starts), np.iinfo(dtype).max, dtype)
-        np.minimum.at(tally[name], group[leading], found[name][leading].astype(dtype))
-        leading &= found[name] == tally[name][group]
+    if "doc_id" in found:
+        tally["doc_id"] = _smallest(found["doc_id"], group, len(starts))
+        in_first = np.flatnonzero(found["doc_id"] == tally["doc_id"][group])
+        tally["position"] = _smallest(found["position"][in_first], group[in_first], len(starts))
+        tally["n"] -= np.bincount(group[in_first]) - 1
     rows = np.empty_like(order)
     rows[order] = group
     return tally, rows
 
 
+def _smallest(values: np.ndarray, group: np.ndarray, n_groups: int) -> np.ndarray:
+    smallest = np.full(n_groups, np.iinfo(values.dtype).max, values.dtype)
+    np.minimum.at(smallest, group, values)
+    return smallest
+
+
 def _take(columns: Columns, rows: np.ndarray) -> Columns:
     return {name: values[rows] for name, values in columns.items()}
 

@@ -37,14 +37,14 @@ from clientela.operators.joins import join_lookup
 from clientela.workspace import checkpoint
 
 # Sources are sent to verification in chunks of this many shingles, plus a passage's width on each side.
-CHUNK = 512
+CHUNK = 256
 
 # A source chunk is copied once for each so many passages that are compared with it.
 PASSAGES_PER_SALT = 256
 
 _VERIFIED_BYTES = 1 << 20
 _EXCERPTS = """source_id long, chunk long, salt long,
-    doc_id long, start long, source_start long, tokens binary, seen binary"""
+    doc_id long, start long, source_start long, tokens binary, doubtful binary"""
 _FINDINGS = "doc_id long, start long, end long, source_id long, content long"
 _CUT = "text string, removed_words long, spans array<struct<start_word:long,end_word:long,source_id:long>>"
 _SPAN_TYPE = pa.struct(dict.fromkeys(("start_word", "end_word", "source_id"), pa.int64()))
@@ -110,58 +110,38 @@ class PassageFinder:
         """Every signature of a block with the document and the position of its anchor."""
         _, bounds, windows = self._windows(docs)
         doc = np.searchsorted(bounds, windows.anchor, "right") - 1
-        return {"key": windows.signature, "id": docs["doc_id"].to_numpy()[doc], "anchor": windows.anchor - bounds[doc]}
+        places = {"doc_id": docs["doc_id"].to_numpy()[doc], "position": windows.anchor - bounds[doc]}
+        return {"key": windows.signature} | places
 
     def excerpts(self, docs: pa.Table, shared: SharedKeys) -> pa.Table:
         """Both sides of the verification join: candidates, and source chunks, which have no ``doc_id``."""
         tokens, bounds, windows = self._windows(docs)
         rows, tally = shared.find(windows.signature)
-        windows, ids = windows.take(rows), docs["doc_id"].to_numpy()
-        doc = np.searchsorted(bounds, windows.anchor, "right") - 1
-        source_id, chunk = tally["id"], tally["anchor"].astype(np.int64) // CHUNK
-        origin = windows.anchor - tally["anchor"]
-        is_source = (source_id == ids[doc]) & (origin == bounds[doc])
-        n_salts = -(-tally["n"] // PASSAGES_PER_SALT)
-
-        members, groups = _grouped(np.flatnonzero(is_source), doc, chunk)
-        copies = np.maximum.reduceat(n_salts[members], groups)
-        lead = np.repeat(members[groups], copies)
-        start = origin[lead] + np.maximum(chunk[lead] * CHUNK - self.width, 0)
-        end = np.minimum(origin[lead] + (chunk[lead] + 1) * CHUNK + self.width, bounds[doc[lead] + 1])
-        sources = {
-            "source_id": source_id[lead],
-            "chunk": chunk[lead],
-            "salt": ranges(np.zeros_like(copies), copies),
-            "source_start": start - origin[lead],
-            "tokens": _excerpts(tokens.astype(np.uint32), start, end),
+        first, last, anchor, signature = windows.take(rows)
+        doc = np.searchsorted(bounds, anchor, "right") - 1
+        hits = {
+            "doc_id": docs["doc_id"].to_numpy()[doc],
+            "doc_start": bounds[doc],
+            "doc_end": bounds[doc + 1],
+            "first": first,
+            "last": last,
+            "content": _content(tokens, first, last + self.width) + signature,
+            "source_id": tally["doc_id"],
+            "chunk": tally["position"].astype(np.int64) // CHUNK,
+            "to_source": tally["position"] - anchor,
+            "n_salts": -(-tally["n"] // PASSAGES_PER_SALT),
         }
-
-        later = np.flatnonzero(~is_source)
-        seen_in_all_bands = coverage(windows.first[later], windows.last[later] + 1, len(tokens)) == self.bands
-        # What a document says twice is verified once; `cut` removes both.
-        content = _content(tokens, windows.first, windows.last + self.width) + windows.signature
-        members, groups = _grouped(later, doc, content)
-        members, groups = _grouped(members[groups], doc, source_id, chunk, origin)
-        lead = members[groups]
-        start = np.minimum.reduceat(windows.first[members], groups)
-        end = np.maximum.reduceat(windows.last[members], groups) + self.width
-        candidates = {
-            "source_id": source_id[lead],
-            "chunk": chunk[lead],
-            "salt": mix(ids[doc[lead]].view(np.uint64)).view(np.int64) % np.maximum.reduceat(n_salts[members], groups),
-            "doc_id": ids[doc[lead]],
-            "start": start - bounds[doc[lead]],
-            "source_start": start - origin[lead],
-            "tokens": _excerpts(tokens.astype(np.uint32), start, end),
-            "seen": _excerpts(seen_in_all_bands, start, end),
-        }
-        return pa.concat_tables([pa.table(candidates), pa.table(sources)], promote_options="default")
+        hits = np.rec.fromarrays(list(hits.values()), names=list(hits))
+        is_source = (hits.source_id == hits.doc_id) & (hits.to_source == -hits.doc_start)
+        tokens = tokens.astype(np.uint32)
+        sides = self._candidates(tokens, hits[~is_source]), self._sources(tokens, hits[is_source])
+        return pa.concat_tables(map(pa.table, sides), promote_options="default")
 
     def verify(self, pairs: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Compare each passage of each candidate with the source's passage at the same distance from the anchor.
 
         Gives the verified stretches of words with their ``source_id``, trimmed to shingles that the source has.
-        A passage that every band had seen before, but that fails or differs at an end, is given with its ``content``.
+        A doubtful passage that fails, or differs from the source at an end, is given with its ``content``.
         """
         for batch in slices_of(pairs, "source_tokens", _VERIFIED_BYTES):
             own, bounds = from_binary(batch["tokens"], np.uint32)
@@ -190,7 +170,7 @@ class PassageFinder:
 
             same = own == chunks.take(facing, mode="clip")
             settled = similar & same & np.roll(same, 1 - self.width)
-            failed = np.flatnonzero(whole & ~settled & from_binary(batch["seen"], bool)[0])
+            failed = np.flatnonzero(whole & ~settled & from_binary(batch["doubtful"], bool)[0])
             start, content = failed + to_word[row[failed]], _content(own, failed, failed + self.width)
             yield _findings(doc_id[row[failed]], start, start + self.min_words, content=content.view(np.int64))
 
@@ -219,6 +199,50 @@ class PassageFinder:
             "spans": list(zip(starts.tolist(), ends.tolist(), source_of[equal[starts]].tolist())),
         }
 
+    def _sources(self, tokens: np.ndarray, hits: np.recarray) -> dict:
+        """The chunks that hold the first occurrence of a shared signature, once for each salt."""
+        hits, groups = _grouped(hits, "doc_id", "chunk")
+        n_salts = np.maximum.reduceat(hits.n_salts, groups)
+        lead = hits[np.repeat(groups, n_salts)]
+        start = lead.doc_start + np.maximum(lead.chunk * CHUNK - self.width, 0)
+        end = np.minimum(lead.doc_start + (lead.chunk + 1) * CHUNK + self.width, lead.doc_end)
+        return {
+            "source_id": lead.source_id,
+            "chunk": lead.chunk,
+            "salt": ranges(np.zeros_like(n_salts), n_salts),
+            "source_start": start - lead.doc_start,
+            "tokens": to_binary(tokens[ranges(start, end - start)], bounds_of(end - start)),
+        }
+
+    def _candidates(self, tokens: np.ndarray, hits: np.recarray) -> dict:
+        """The stretches that face one source chunk at one distance.
+
+        A passage is ``doubtful`` against the latest of its sources if every band has seen it before. Only then can
+        it have an exact earlier copy, and that copy is either this source or has the very same sources.
+        """
+        by_source, _ = _grouped(hits, "source_id", "to_source")
+        latest, n_starts = np.zeros(len(tokens), np.int64), by_source.last - by_source.first + 1
+        np.maximum.at(latest, ranges(by_source.first, n_starts), owners(n_starts))
+        in_all_bands = coverage(hits.first, hits.last + 1, len(tokens)) == self.bands
+
+        # What a document says twice is verified once; `cut` removes both.
+        hits, groups = _grouped(hits, "doc_id", "content")
+        hits, groups = _grouped(hits[groups], "doc_id", "source_id", "chunk", "to_source")
+        lead, start = hits[groups], np.minimum.reduceat(hits.first, groups)
+        length = np.maximum.reduceat(hits.last, groups) + self.width - start
+        at, row = ranges(start, length), owners(length)
+        is_latest = np.all([by_source[key][latest[at]] == lead[key][row] for key in ("source_id", "to_source")], axis=0)
+        return {
+            "source_id": lead.source_id,
+            "chunk": lead.chunk,
+            "salt": mix(lead.doc_id.astype(np.uint64)).view(np.int64) % np.maximum.reduceat(hits.n_salts, groups),
+            "doc_id": lead.doc_id,
+            "start": start - lead.doc_start,
+            "source_start": start + lead.to_source,
+            "tokens": to_binary(tokens[at], bounds_of(length)),
+            "doubtful": to_binary(in_all_bands[at] & is_latest, bounds_of(length)),
+        }
+
     def _windows(self, docs: pa.Table) -> tuple[np.ndarray, np.ndarray, Windows]:
         """A block's shingles, the bounds of its documents among them, and the joined windows of all bands."""
         tokens, bounds = Words.of(docs["text"]).shingles(self.shingle_words)
@@ -229,8 +253,9 @@ class PassageFinder:
 
 def _find_repeats(texts: DataFrame, n_bytes: int, finder: PassageFinder) -> DataFrame:
     """Possibly overlapping stretches of words, from ``start`` up to ``end`` of ``doc_id``, that repeat ``source_id``."""
-    place = {"id": np.int64, "anchor": np.int32}
-    excerpts = checkpoint(visit_with_shared_keys(texts, n_bytes, finder.signatures, finder.excerpts, _EXCERPTS, place))
+    excerpts = checkpoint(
+        visit_with_shared_keys(texts, n_bytes, finder.signatures, finder.excerpts, _EXCERPTS, with_places=True)
+    )
     keys = ["source_id", "chunk", "salt"]
     sources = excerpts.where(F.isnull("doc_id")).select(
         *keys, F.col("source_start").alias("chunk_start"), F.col("tokens").alias("source_tokens")
@@ -245,14 +270,10 @@ def _find_repeats(texts: DataFrame, n_bytes: int, finder: PassageFinder) -> Data
     return findings.unionByName(exact).where("source_id < doc_id").drop("content")
 
 
-def _grouped(rows: np.ndarray, *keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """``rows`` sorted by their values in ``keys``, and where each group begins among them."""
-    rows = rows[np.lexsort([key[rows] for key in keys])]
-    return rows, run_starts(*(key[rows] for key in keys))
-
-
-def _excerpts(values: np.ndarray, start: np.ndarray, end: np.ndarray) -> pa.Array:
-    return to_binary(values[ranges(start, end - start)], bounds_of(end - start))
+def _grouped(hits: np.recarray, *keys: str) -> tuple[np.recarray, np.ndarray]:
+    """``hits`` sorted by ``keys`` without disturbing ties, and where each group of equal keys begins."""
+    hits = hits.take(np.lexsort([hits[key] for key in reversed(keys)]))
+    return hits, run_starts(*(hits[key] for key in keys))
 
 
 def _content(tokens: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
