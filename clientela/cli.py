@@ -124,7 +124,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--known", metavar="TABLE", help="for 'twins': the Parquet table of known customers")
 
     folders = add("folders", list_folders)
-    folders.add_argument("table", help="the location of one output, such as <output>/curated_csv")
+    folders.add_argument("table", help="the location of a table that a stream keeps, such as <output>/alerts")
     folders.add_argument("--obsolete", action="store_true", help="name the replaced and abandoned writes instead")
     return parser
 

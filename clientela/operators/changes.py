@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clientela.operators.joins import join_lookup
@@ -16,6 +16,12 @@ def latest_per_key(df: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     return latest.select(key, "_latest.*").select(*df.columns)
 
 
+def fingerprint(names: Sequence[str]) -> Column:
+    """An aggregate, as hexadecimal text, that changes with any of the rows' values but not with their order."""
+    row_hash = F.xxhash64(*names, *map(F.isnull, names))
+    return F.hex(F.xxhash64(F.sum(row_hash.cast("decimal(20, 0)"))))
+
+
 def version_history(changes: DataFrame, key: str, order: Sequence[str], tracked: Sequence[str]) -> DataFrame:
     """One row per stretch of consecutive changes in which a key's ``tracked`` values stay the same.
 

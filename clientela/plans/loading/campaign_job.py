@@ -15,7 +15,7 @@ from clientela.sinks import outputs
 from clientela.sinks.document_store import DocumentStore
 from clientela.sinks.outputs import Locations
 from clientela.sources.csv_files import load_files
-from clientela.workspace import new_folder, run_together
+from clientela.workspace import new_folder, run_together, stage
 
 _RAW_AMOUNTS = [name for name in RAW.names if name.lower() in AMOUNTS]
 
@@ -23,18 +23,22 @@ _RAW_AMOUNTS = [name for name in RAW.names if name.lower() in AMOUNTS]
 def deliver_campaign(spark: SparkSession, folder: str, locations: Locations) -> DataFrame:
     """Load the exports in ``folder``, replace all outputs, register the view and return control totals.
 
-    The files are parsed once for all outputs. Each output is replaced in one step, so after a stop
-    at any point the job is simply run again.
+    The files are parsed once and curated once for all outputs and for every later question to the view.
+    Each output is copied from those stored rows, so after a stop at any point the job is simply run again.
     """
     load = load_files(spark, folder, RAW)
-    curated = curate(load.accepted)
-    writes = [
-        partial(outputs.raw_collection(spark, locations.raw_collection).replace, load.accepted),
-        partial(outputs.curated_csv(spark, locations.curated_csv).replace, curated),
-        partial(outputs.curated_collection(spark, locations.curated_collection).replace, dates_as_text(curated)),
-        *quarantine_writes(spark, load, locations),
-    ]
-    run_together(spark, writes)
+
+    def publish_curated() -> DataFrame:
+        curated = stage(curate(load.accepted))
+        copies = [
+            partial(outputs.curated_csv(spark, locations.curated_csv).copy_from, curated),
+            partial(outputs.curated_collection(spark, locations.curated_collection).copy_from, dates_as_text(curated)),
+        ]
+        run_together(spark, copies)
+        return curated
+
+    land = partial(outputs.raw_collection(spark, locations.raw_collection).copy_from, load.accepted)
+    curated, *_ = run_together(spark, [publish_curated, land, *quarantine_writes(spark, load, locations)])
     register_view(curated)
     return control_totals(spark, locations)
 

@@ -11,14 +11,14 @@ from clientela.sinks.outputs import Locations, line_report
 from clientela.sources.archive import restore_archive
 from clientela.sources.csv_files import CsvLoad, faulty_lines, field_kinds, load_files
 from clientela.sources.tables import CUSTOMERS_TABLE, read_file_lines, table_path
-from clientela.workspace import find_paths, new_folder, run_together, spread
+from clientela.workspace import new_folder, path_exists, run_together, spread
 
 
 def quarantine_writes(spark: SparkSession, load: CsvLoad, locations: Locations) -> list[Callable[[], None]]:
     """The actions that replace the quarantine of rejected lines and the report of wrong headers."""
     return [
-        partial(line_report(spark, locations.rejected_lines).replace, load.rejected),
-        partial(line_report(spark, locations.wrong_headers).replace, load.wrong_headers),
+        partial(line_report(spark, locations.rejected_lines).copy_from, load.rejected),
+        partial(line_report(spark, locations.wrong_headers).copy_from, load.wrong_headers),
     ]
 
 
@@ -32,7 +32,7 @@ def ingest_files(spark: SparkSession, folder: str, locations: Locations) -> Data
 def import_exports(spark: SparkSession, folder: str, data_dir: str) -> None:
     """Make a folder of exports the customer table of a new data folder, on which the audits and reports run."""
     table = table_path(data_dir, CUSTOMERS_TABLE)
-    if find_paths(spark, table):
+    if path_exists(spark, table):
         raise FileExistsError(f"{data_dir} has a table {CUSTOMERS_TABLE} already")
     conform(ingest_files(spark, folder, Locations.below(data_dir)), CUSTOMERS).write.parquet(table)
 

@@ -9,7 +9,7 @@ from clientela.plans.loading.csv_exports import quarantine_writes
 from clientela.schema import DUMP, RAW
 from clientela.sinks.formats import TEXT
 from clientela.sinks.outputs import Locations, raw_collection
-from clientela.sinks.stored_table import StoredTable
+from clientela.sinks.published import Published
 from clientela.sources.archive import restore_archive
 from clientela.sources.csv_files import load_files, parse_lines
 from clientela.sources.documents import count_field_types, load_documents, parse_documents
@@ -18,17 +18,18 @@ from clientela.workspace import new_folder, run_together, spread
 
 
 def restore_previous_load(spark: SparkSession, data_dir: str, locations: Locations) -> str:
-    """Put the dumped documents back in the raw collection and the archived exports in a folder, which is returned."""
-    collection = StoredTable(spark, locations.raw_collection, DUMP[1:], TEXT)
-    restore_dump = partial(collection.replace, read_collection_dump(spark, data_dir), "dump")
-    folder, _ = run_together(spark, [partial(restore_archive, spark, data_dir), restore_dump])
-    return folder
+    """Put the dumped documents in a raw collection that has no content, and the exports in a folder to return."""
+    collection = Published(spark, locations.raw_collection, DUMP[1:], TEXT)
+    actions = [partial(restore_archive, spark, data_dir)]
+    if not collection.is_finished():
+        actions.append(partial(collection.copy_from, read_collection_dump(spark, data_dir)))
+    return run_together(spark, actions)[0]
 
 
 def land_files(spark: SparkSession, folder: str, locations: Locations) -> DataFrame:
     """Replace the raw collection by a document per well-formed line in ``folder``, and read it back."""
     load, collection = load_files(spark, folder, RAW), raw_collection(spark, locations.raw_collection)
-    run_together(spark, [partial(collection.replace, load.accepted), *quarantine_writes(spark, load, locations)])
+    run_together(spark, [partial(collection.copy_from, load.accepted), *quarantine_writes(spark, load, locations)])
     return collection.read()
 
 
@@ -42,7 +43,7 @@ def read_raw_collection(spark: SparkSession, data_dir: str, output: str | None =
     """The dumped documents as typed raw rows. Those that are not JSON objects go to ``rejected_documents``."""
     output = output or new_folder(spark, "collection")
     load = load_documents(spread(read_collection_dump(spark, data_dir)), RAW)
-    StoredTable(spark, f"{output}/rejected_documents", DUMP).replace(load.rejected)
+    Published(spark, f"{output}/rejected_documents", DUMP).copy_from(load.rejected)
     return load.accepted
 
 

@@ -1,6 +1,6 @@
 """The standard counts and totals over the curated customers, one at a time or as a stored report."""
 
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,8 +10,9 @@ from clientela.operators.ranking import top_per_group
 from clientela.operators.summaries import COUNT, count_by, profile_by, share_by, sum_by, summarize_together
 from clientela.plans.curation.customers import complete_typed_customers, curate_customers
 from clientela.schema import TYPED_AMOUNTS, TYPED_CHANNELS
-from clientela.sinks.stored_table import StoredTable
-from clientela.workspace import new_folder, run_together
+from clientela.sinks.formats import TEXT
+from clientela.sinks.published import Published
+from clientela.workspace import new_folder
 
 BY_INCOME = count_by("RendaFamiliar")
 BY_EDUCATION = count_by("Educacao")
@@ -150,20 +151,25 @@ def headline_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_summary_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store all standard summaries from a single scan, and return each stored table's size and control total."""
-    output = output or new_folder(spark, "report")
+    """Store all standard summaries from a single scan, and return each stored table's size and control total.
+
+    Each table is a folder ``summary_name=<name>`` of JSON lines. One write replaces them all, so tables of
+    different runs never lie side by side.
+    """
     summaries = {name: summary for name, (summary, _) in REPORT.items()}
     results = summarize_together(curate_customers(spark, data_dir), summaries, _REPORT_GRAINS)
-
-    def store(name: str, control_column: str) -> DataFrame:
-        table = StoredTable(spark, f"{output}/{name}", results[name].schema)
-        table.replace(results[name])
-        return table.read().select(F.lit(name).alias("summary_name"), F.col(control_column).alias("amount"))
-
-    stored = run_together(spark, (partial(store, name, column) for name, (_, column) in REPORT.items()))
+    line = F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("line")
+    tables = (rows.select(line, F.lit(name).alias("summary_name")) for name, rows in results.items())
+    lines = reduce(DataFrame.union, tables)
+    report = Published(spark, output or new_folder(spark, "report"), lines.schema, TEXT, ["summary_name"])
+    report.copy_from(lines)
+
+    control_paths = F.map_from_arrays(F.lit(list(REPORT)), F.lit([f"$.{column}" for _, column in REPORT.values()]))
+    amount = F.call_function("get_json_object", F.col("line"), control_paths[F.col("summary_name")])
+    amounts = report.read().select("summary_name", amount.cast("bigint").alias("amount"))
     every_table = literal_table(spark, "summary_name string, amount bigint", [(name, None) for name in REPORT])
     return (
-        reduce(DataFrame.union, stored, every_table)
+        amounts.union(every_table)
         .groupBy("summary_name")
         .agg(F.count("amount").alias("n_rows"), F.zeroifnull(F.sum("amount")).alias("control_total"))
     )

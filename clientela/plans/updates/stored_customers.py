@@ -1,11 +1,12 @@
-"""Stored customer tables that take in updates without being rewritten.
+"""Stored customer tables that take in updates without being reloaded.
 
-The export is stored once. A delivery of updates adds only its own rows, in one step, and reading
-puts each updated customer's latest record in the place of their exported rows. The latest update is
-the one that changed last, so deliveries may come late, twice or in any order.
+The export is stored once, in buckets by id. A delivery of updates rewrites only the buckets of its customers,
+in one step. The latest update is the one that changed last, so deliveries may come late, twice or in any order.
+Writes are labelled by a fingerprint of their input, so a rerun skips what is done and notices what has changed.
 """
 
-from datetime import date
+import uuid
+from collections.abc import Callable, Collection
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,14 +14,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
 from clientela.functions.missing import is_complete
+from clientela.operators.changes import fingerprint
 from clientela.operators.columns import nan_as_null
-from clientela.operators.joins import join_lookup
 from clientela.plans.curation.customers import curate, enrich, to_portuguese
 from clientela.schema import ANALYSED, CURATED, CUSTOMERS, UPDATE_ORDER, UPDATES
+from clientela.sinks.bucketed_table import BucketedTable
 from clientela.sinks.latest_table import LatestTable
 from clientela.sinks.stored_table import StoredTable
 from clientela.sources.tables import read_customers, read_updates
-from clientela.workspace import new_folder, run_together
+from clientela.workspace import new_folder, run_together, staged
 
 # An incomplete update has no curated row, but is remembered so that no older one takes its place.
 CURATED_UPDATES = StructType(
@@ -40,64 +42,44 @@ class RawCustomers:
 
     def __init__(self, spark: SparkSession, location: str):
         self._spark = spark
-        self._export = StoredTable(spark, f"{location}/export", CUSTOMERS)
-        self._updates = LatestTable(StoredTable(spark, f"{location}/updates", UPDATES), "id", UPDATE_ORDER)
+        columns = StructType([*CUSTOMERS, *(UPDATES[name] for name in UPDATE_ORDER)])
+        self._rows = BucketedTable(StoredTable(spark, f"{location}/customers", columns), ["id"])
         self.quarantine = LatestTable(
             StoredTable(spark, f"{location}/quarantine", UPDATES), "update_id", ["changed_at"]
         )
 
     def start(self, customers: DataFrame) -> None:
-        """Store the export, unless an earlier run has."""
-        self._export.replace(nan_as_null(customers), "export")
+        """Start from this export, unless the table started from the very same."""
+        _start(self._rows, customers, nan_as_null)
 
     def apply(self, updates: DataFrame, label: str = "") -> None:
         """Merge a delivery. One whose label was applied before is skipped."""
         set_aside = partial(self.quarantine.merge, updates.where(F.isnull("id")), label)
-        merge = partial(self._updates.merge, nan_as_null(updates.where(F.isnotnull("id"))), label)
+        merge = partial(self._rows.merge, nan_as_null(updates.where(F.isnotnull("id"))), UPDATE_ORDER, label)
         run_together(self._spark, [set_aside, merge])
 
     def read(self) -> DataFrame:
         """The current rows, each with the ``update_id`` it came from or null."""
-        latest = self._updates.read().select(*CUSTOMERS.names, "update_id")
-        untouched = join_lookup(self._export.read(), latest.select("id"), ["id"], "left_anti")
-        return untouched.unionByName(latest, allowMissingColumns=True)
+        return self._rows.read().drop("changed_at")
 
 
 class CuratedCustomers:
     """The curated table at ``location``. A customer whose latest record is incomplete has no row."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._export = StoredTable(spark, f"{location}/export", CURATED)
-        self._updates = LatestTable(StoredTable(spark, f"{location}/updates", CURATED_UPDATES), "ID", UPDATE_ORDER)
+        self._rows = BucketedTable(StoredTable(spark, f"{location}/customers", CURATED_UPDATES), ["ID"])
 
-    def start(self, customers: DataFrame) -> None:
-        """Store the curated export, unless an earlier run has."""
-        self._export.replace(curate(customers), "export")
+    def start(self, customers: DataFrame, deliveries: Collection[str] | None = None) -> None:
+        """Start from this export, unless the table started from it and has taken in only labels in ``deliveries``."""
+        withdrawn = deliveries is not None and not set(self._rows.table.labels()[1:]) <= set(deliveries)
+        _start(self._rows, customers, lambda raw: curate(raw).withColumn("is_complete", F.lit(True)), withdrawn)
 
     def apply(self, updates: DataFrame, label: str = "") -> None:
         """Merge a delivery of raw updates. One whose label was applied before is skipped."""
-        self._updates.merge(curate_updates(updates), label)
+        self._rows.merge(curate_updates(updates), UPDATE_ORDER, label)
 
     def read(self) -> DataFrame:
-        latest = self._updates.read()
-        untouched = join_lookup(self._export.read(), latest.select("ID"), ["ID"], "left_anti")
-        return untouched.union(latest.where("is_complete").select(*CURATED.names))
-
-
-def monthly_deliveries(updates: DataFrame) -> dict[str, DataFrame]:
-    """The updates by month of arrival, oldest first.
-
-    A label holds the month and its number of messages, so a month that has grown since it was last
-    applied is not mistaken for finished.
-    """
-    received = F.col("received_at")
-    months = updates.groupBy(F.trunc(received.cast("date"), "month").alias("first_day")).count().collect()
-
-    def delivery(first_day: date) -> DataFrame:
-        start = F.lit(first_day.isoformat()).cast("timestamp_ntz")
-        return updates.where((received >= start) & (received < start + F.expr("INTERVAL 1 MONTH")))
-
-    return {f"{first_day:%Y-%m}-{n_messages}": delivery(first_day) for first_day, n_messages in sorted(months)}
+        return self._rows.read().where("is_complete").select(*CURATED.names)
 
 
 def upsert_customer_updates(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -109,9 +91,25 @@ def upsert_customer_updates(spark: SparkSession, data_dir: str, output: str | No
 
 
 def refresh_curated_customers(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Bring the stored curated table up to date month by month, resuming where an earlier run stopped."""
+    """Bring the stored curated table up to date month by month, resuming where an earlier run stopped.
+
+    If the export or a month that was applied has changed since, the table is built anew.
+    """
     table = CuratedCustomers(spark, output or new_folder(spark, "curated"))
-    table.start(read_customers(spark, data_dir))
-    for label, delivery in monthly_deliveries(read_updates(spark, data_dir)).items():
-        table.apply(delivery, label)
+    dated = read_updates(spark, data_dir).withColumn("month", F.year("received_at") * 100 + F.month("received_at"))
+    with staged(dated, partition_by=["month"]) as updates:
+        months = sorted(updates.groupBy("month").agg(fingerprint(UPDATES.names)).collect())
+        deliveries = {f"{month}-{content}": updates.where(F.col("month") == month) for month, content in months}
+        table.start(read_customers(spark, data_dir), deliveries)
+        for label, delivery in deliveries.items():
+            table.apply(delivery, label)
     return table.read()
+
+
+def _start(
+    rows: BucketedTable, export: DataFrame, prepare: Callable[[DataFrame], DataFrame], anew: bool = False
+) -> None:
+    n_rows, content = export.agg(F.count("*"), fingerprint(CUSTOMERS.names)).first()
+    if anew or not any(label.startswith(f"export-{content}-") for label in rows.table.labels()):
+        never_updated = {name: F.lit(None).cast(UPDATES[name].dataType) for name in UPDATE_ORDER}
+        rows.replace(prepare(export).withColumns(never_updated), n_rows, f"export-{content}-{uuid.uuid4().hex[:8]}")

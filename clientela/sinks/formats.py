@@ -1,9 +1,16 @@
 """File formats with the options under which every value survives writing and reading back."""
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from clientela.workspace import as_pattern
+
+FINISHED_MARK = "_SUCCESS"
+
 
 @dataclass(frozen=True)
 class Format:
@@ -11,6 +18,14 @@ class Format:
     write_options: Mapping[str, str] = field(default_factory=dict)
     read_options: Mapping[str, str] = field(default_factory=dict)
 
+    def write(self, df: DataFrame, folder: str, partition_by: Sequence[str] = (), mode: str = "error") -> None:
+        """Write the files and then :data:`FINISHED_MARK`, even on a cluster that has the mark switched off."""
+        writer = df.write.options(**self.write_options).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer.option("partitionOverwriteMode", "static").partitionBy(*partition_by).save(folder, self.name, mode)
+
+    def read(self, spark: SparkSession, folders: Sequence[str], schema: StructType, **options: str) -> DataFrame:
+        return spark.read.load(list(map(as_pattern, folders)), self.name, schema, **self.read_options, **options)
+
 
 PARQUET = Format("parquet")
 

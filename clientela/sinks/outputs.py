@@ -8,7 +8,7 @@ from pyspark.sql.types import DateType, IntegerType, StringType, StructField, St
 
 from clientela.schema import CURATED, LINES, RAW, nullable
 from clientela.sinks.formats import CSV, DOCUMENTS
-from clientela.sinks.stored_table import StoredTable
+from clientela.sinks.published import Published
 
 _CURATED_DOCUMENT = nullable(
     *((field.name, StringType() if field.dataType == DateType() else field.dataType) for field in CURATED)
@@ -34,27 +34,27 @@ class Locations:
         return cls(*(f"{folder}/{field.name}" for field in fields(cls)))
 
 
-def line_report(spark: SparkSession, location: str) -> StoredTable:
+def line_report(spark: SparkSession, location: str) -> Published:
     """CSV lines that their sender should look at, with file name and line number."""
-    return StoredTable(spark, location, LINES)
+    return Published(spark, location, LINES)
 
 
-def raw_collection(spark: SparkSession, location: str) -> StoredTable:
+def raw_collection(spark: SparkSession, location: str) -> Published:
     """The uncleaned rows as JSON documents with all 29 header names."""
-    return StoredTable(spark, location, RAW, DOCUMENTS)
+    return Published(spark, location, RAW, DOCUMENTS)
 
 
-def curated_collection(spark: SparkSession, location: str) -> StoredTable:
+def curated_collection(spark: SparkSession, location: str) -> Published:
     """The curated rows as JSON documents, with the registration date as text."""
-    return StoredTable(spark, location, _CURATED_DOCUMENT, DOCUMENTS)
+    return Published(spark, location, _CURATED_DOCUMENT, DOCUMENTS)
 
 
-def curated_csv(spark: SparkSession, location: str) -> StoredTable:
+def curated_csv(spark: SparkSession, location: str) -> Published:
     """The curated rows as CSV files that each start with a header."""
-    return StoredTable(spark, location, CURATED, CSV)
+    return Published(spark, location, CURATED, CSV)
 
 
-def curated_by_year(spark: SparkSession, location: str) -> StoredTable:
+def curated_by_year(spark: SparkSession, location: str) -> Published:
     """The curated rows as Parquet, in a folder per registration year ``AnoCadastro``."""
     with_year = StructType([*CURATED, StructField("AnoCadastro", IntegerType())])
-    return StoredTable(spark, location, with_year, partition_by=["AnoCadastro"])
+    return Published(spark, location, with_year, partition_by=["AnoCadastro"])

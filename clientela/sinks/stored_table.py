@@ -1,15 +1,15 @@
-"""An output folder that is replaced or extended in one step.
+"""A table that jobs and streams keep for themselves, which is replaced or extended in one step.
 
 Every write goes to a new numbered subfolder, and counts from the moment Spark marks it with
 ``_SUCCESS``. The table is the newest finished ``full`` write plus the ``more`` writes after it::
 
-    curated_csv/000001_full__3f9a01c2/      replaced
-    curated_csv/000002_full__77d0b5e4/      stopped half-way: no marker, never read
-    curated_csv/000002_full__c41e9a70/      current
+    alerts/000001_full__3f9a01c2/      replaced
+    alerts/000002_full__77d0b5e4/      stopped half-way: no marker, never read
+    alerts/000002_full__c41e9a70/      current
 
-Spark's own overwrite mode empties the folder first, so a stop would leave no table at all. Nothing
-is deleted here: readers of the previous content can finish, and :func:`obsolete_folders` tells a
-retention policy what may go. A table has one writer at a time.
+A stop thus leaves the old table or the new one. Replaced content stays until it is replaced once more, so that
+its readers can finish. Then a run removes what it wrote itself, and :func:`obsolete_folders` names what earlier
+runs left. A table has one writer at a time. For outputs that others read, see :mod:`clientela.sinks.published`.
 """
 
 import re
@@ -22,12 +22,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from clientela.functions.names import quoted
-from clientela.sinks.formats import PARQUET, Format
-from clientela.workspace import find_paths
+from clientela.sinks.formats import FINISHED_MARK, PARQUET, Format
+from clientela.workspace import as_pattern, find_paths, remove_own_folder
 
 _LABEL = r"[A-Za-z0-9-]*"
 _FOLDER_NAME = re.compile(rf"(?P<number>\d+)_(?P<kind>full|more)_(?P<label>{_LABEL})_[0-9a-f]{{8}}")
 
+# The folders that this run has written and not yet removed, by name.
+_written_here: dict[str, str] = {}
+
 
 class _Write(NamedTuple):
     number: int
@@ -38,81 +41,87 @@ class _Write(NamedTuple):
 
 @dataclass(frozen=True)
 class StoredTable:
-    """The rows at ``location``, in a declared schema and file format."""
+    """The rows at ``location``, in a declared schema and file format.
+
+    An append to ``max_parts`` parts folds them into one. ``partition_by`` names further columns that split a write.
+    """
 
     spark: SparkSession
     location: str
     schema: StructType
     format: Format = PARQUET
     partition_by: Sequence[str] = ()
+    max_parts: int | None = None
 
     def replace(self, df: DataFrame, label: str = "") -> None:
-        """Make ``df`` the whole content. A labelled write happens once, however often it is asked for."""
+        """Make ``df`` the whole content. A write whose label the content has already is skipped."""
         self._write(df, "full", label)
 
     def append(self, df: DataFrame, label: str = "") -> None:
-        """Add ``df`` to the content. A labelled write happens once, however often it is asked for."""
-        if self.partition_by:
-            raise ValueError("a partitioned table can only be replaced")
-        self._write(df, "more", label)
+        """Add ``df`` to the content. A write whose label the content has already is skipped."""
+        if self.max_parts and len(self.parts()) >= self.max_parts:
+            self.replace(self.read().union(df.select(*map(quoted, self.schema.names))), label)
+        else:
+            self._write(df, "more", label)
 
     def read(self) -> DataFrame:
-        """The content as of now; later writes do not affect the result. Empty before the first write."""
+        """The content as of now; the next write does not affect the result. Empty before the first write."""
         return self.read_parts(self.parts())
 
     def parts(self) -> list[str]:
-        """The folders that make up the content as of now."""
+        """The folders that make up the content as of now, oldest first."""
         return current_folders(self.spark, self.location)
 
     def read_parts(self, parts: list[str]) -> DataFrame:
-        """The content at the time when it had these parts."""
+        """The rows of all files in or below these folders."""
         if parts:
-            reader = self.spark.read.format(self.format.name).options(**self.format.read_options)
-            return reader.schema(self.schema).load(parts)
+            return self.format.read(self.spark, parts, self.schema, recursiveFileLookup="true")
         nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS {quoted(field.name)}" for field in self.schema)
         return self.spark.range(0).limit(0).selectExpr(*nulls)
 
+    def labels(self) -> list[str]:
+        """The labels of the writes that make up the content, oldest first."""
+        return [write.label for write in _current(_finished_writes(self.spark, self.location)) if write.label]
+
     def holds(self, label: str) -> bool:
-        """Whether a write with this label has finished."""
-        return bool(label) and any(write.label == label for write in _finished_writes(self.spark, self.location))
+        return label in self.labels()
 
     def _write(self, df: DataFrame, kind: str, label: str) -> None:
         if not re.fullmatch(_LABEL, label):
             raise ValueError(f"a label may hold only letters, digits and hyphens: {label!r}")
-        finished = _finished_writes(self.spark, self.location)
-        if label and any(write.label == label for write in finished):
+        if self.holds(label):
             return
-        number = finished[-1].number + 1 if finished else 1
-        (
-            df.selectExpr(*map(quoted, self.schema.names))
-            .write.format(self.format.name)
-            .options(**self.format.write_options)
-            .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            .partitionBy(*self.partition_by)
-            .save(f"{self.location}/{number:06d}_{kind}_{label}_{uuid.uuid4().hex[:8]}")
-        )
+        earlier = _finished_writes(self.spark, self.location)
+        name = f"{earlier[-1].number + 1 if earlier else 1:06d}_{kind}_{label}_{uuid.uuid4().hex[:8]}"
+        folder = f"{self.location}/{name}"
+        self.format.write(df.select(*map(quoted, self.schema.names), *self.partition_by), folder, self.partition_by)
+        if not any(part.endswith(name) for part in self.parts()):
+            raise FileNotFoundError(f"the write to {folder} has finished but cannot be found")
+        _written_here[name] = folder
+        for write in set(earlier) - set(_current(earlier)) if kind == "full" else ():
+            if own_folder := _written_here.pop(write.folder.rpartition("/")[2], None):
+                remove_own_folder(self.spark, own_folder)
 
 
 def current_folders(spark: SparkSession, location: str) -> list[str]:
-    """The folders whose files make up a table, which is all that a reader other than Spark needs to know."""
-    return [write.folder for write in _current_writes(spark, location)]
+    """The folders of the writes that make up a table."""
+    return [write.folder for write in _current(_finished_writes(spark, location))]
 
 
 def obsolete_folders(spark: SparkSession, location: str) -> list[str]:
     """The folders of replaced and abandoned writes. A write that may still be running is never among them."""
-    current = _current_writes(spark, location)
-    every_write = _writes_in(find_paths(spark, f"{location}/*")) if current else []
+    current = _current(_finished_writes(spark, location))
+    every_write = _writes_in(find_paths(spark, f"{as_pattern(location)}/*")) if current else []
     return [write.folder for write in every_write if write.number <= current[-1].number and write not in current]
 
 
-def _current_writes(spark: SparkSession, location: str) -> list[_Write]:
-    finished = _finished_writes(spark, location)
-    start = max((place for place, write in enumerate(finished) if write.kind == "full"), default=0)
-    return finished[start:]
+def _current(finished: list[_Write]) -> list[_Write]:
+    return finished[max((place for place, write in enumerate(finished) if write.kind == "full"), default=0) :]
 
 
 def _finished_writes(spark: SparkSession, location: str) -> list[_Write]:
-    return _writes_in([marker.removesuffix("/_SUCCESS") for marker in find_paths(spark, f"{location}/*/_SUCCESS")])
+    marks = find_paths(spark, f"{as_pattern(location)}/*/{FINISHED_MARK}")
+    return _writes_in([mark.rpartition("/")[0] for mark in marks])
 
 
 def _writes_in(folders: Sequence[str]) -> list[_Write]:

@@ -1,20 +1,25 @@
 """Restoring archived CSV exports, kept as a table of numbered lines, to files that can be loaded again.
 
 One export may hold most of all lines, so it is restored in pieces that are written, and later read,
-independently. A piece's folder says where it belongs: ``piece=after-line-<n>-of-<export>``. The export's
-name is given in URL-safe Base64, so that any name of up to 160 bytes makes a valid folder name.
+independently. A piece's folder says where it belongs: ``piece=after-line-<n>-of-<digest>``. The digest is that of
+the export's name, which may be of any length and is kept in a table ``_names`` that file scans pass over.
 """
 
+import uuid
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clientela.functions.arithmetic import quotient
+from clientela.operators.joins import join_lookup
 from clientela.sources.tables import read_file_lines
-from clientela.workspace import new_folder
+from clientela.workspace import as_pattern, find_paths, rename_own_folder, run_together, scratch_folder
 
 LINES_PER_PIECE = 100_000
 
-_PIECE_PATH = r"/piece=after-line-([0-9]+)-of-([^/]*)/[^/]+$"
+_PIECE_PATH = r"^(.*)/pieces/piece=after-line-([0-9]+)-of-([0-9a-f]{32})/[^/]+$"
 
 
 def restore_files(lines: DataFrame, folder: str, lines_per_piece: int = LINES_PER_PIECE) -> None:
@@ -25,31 +30,54 @@ def restore_files(lines: DataFrame, folder: str, lines_per_piece: int = LINES_PE
     blank_lines = F.repeat(F.lit("\n"), (line_no - previous_line - 1).cast("int"))
     # Readers drop one byte order mark from the start of a file. In a later piece it must not be the line's own.
     spare_mark = F.when((line_no > 1) & (line_no == lines_before + 1), "\ufeff").otherwise("")
-    safe_name = F.translate(F.base64("file_name"), "+/=\r\n", "-_")
-    (
-        lines.withColumn("piece", F.concat(F.lit("after-line-"), lines_before.cast("string"), F.lit("-of-"), safe_name))
+    digest = F.substring(F.sha2("file_name", 256), 1, 32)
+    pieces = (
+        lines.withColumn("piece", F.concat(F.lit("after-line-"), lines_before.cast("string"), F.lit("-of-"), digest))
         .withColumn("text", F.concat(spare_mark, blank_lines, "line_text"))
         .sortWithinPartitions("piece", line_no)
         .select("piece", "text")
-        .write.partitionBy("piece")
-        .text(folder)
     )
+    names = lines.select("file_name").distinct().withColumn("digest", digest)
+    writes = [
+        partial(pieces.write.partitionBy("piece").text, f"{folder}/pieces"),
+        partial(names.write.parquet, f"{folder}/_names/exports"),
+    ]
+    run_together(lines.sparkSession, writes)
+
+
+def restore_new_files(lines: DataFrame, inbox: str) -> None:
+    """Restore the exports that ``inbox`` lacks. They stay hidden from file scans until all of them are whole."""
+    spark, delivery = lines.sparkSession, f"delivery-{uuid.uuid4().hex}"
+    if earlier := find_paths(spark, f"{as_pattern(inbox)}/delivery-*"):
+        lines = join_lookup(lines, _names(spark, earlier).select("file_name"), ["file_name"], "left_anti")
+    restore_files(lines, f"{inbox}/_{delivery}")
+    rename_own_folder(spark, f"{inbox}/_{delivery}", f"{inbox}/{delivery}")
 
 
 def restore_archive(spark: SparkSession, data_dir: str) -> str:
-    """Restore the data folder's archive of exports to a new folder, and return that folder."""
-    folder = new_folder(spark, "exports")
+    """Restore the data folder's archive of exports to a folder that lasts until the application ends."""
+    folder = scratch_folder(spark, "exports")
     restore_files(read_file_lines(spark, data_dir), folder)
     return folder
 
 
-def export_name(uri: Column) -> Column:
-    """The name of the export that a file is a piece of, or else the file's own name."""
-    restored = F.unbase64(F.translate(F.regexp_extract(uri, _PIECE_PATH, 2), "-_", "+/")).cast("string")
-    own_name = F.url_decode(F.replace(F.substring_index(uri, "/", -1), F.lit("+"), F.lit("%2B")))
-    return F.when(uri.rlike(_PIECE_PATH), restored).otherwise(own_name)
+def with_export_names(files: DataFrame) -> DataFrame:
+    """Add to each stored row the ``file_name`` of the export that its ``path`` is a piece of, or else the file's own."""
+    path = F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B")))
+    archives = files.where(path.rlike(_PIECE_PATH)).select(F.regexp_extract(path, _PIECE_PATH, 1)).distinct().collect()
+    own_name = F.substring_index(path, "/", -1)
+    if not archives:
+        return files.withColumn("file_name", own_name)
+    names = _names(files.sparkSession, [folder for (folder,) in archives])
+    named = files.withColumn("digest", F.regexp_extract(path, _PIECE_PATH, 3)).join(names, "digest", "left")
+    return named.withColumn("file_name", F.coalesce("file_name", own_name)).drop("digest")
 
 
 def lines_before_piece(uri: Column) -> Column:
     """How many lines of its export precede a file: none unless it is a piece."""
-    return F.zeroifnull(F.regexp_extract(uri, _PIECE_PATH, 1).try_cast("bigint"))
+    return F.zeroifnull(F.regexp_extract(uri, _PIECE_PATH, 2).try_cast("bigint"))
+
+
+def _names(spark: SparkSession, archives: Sequence[str]) -> DataFrame:
+    tables = (as_pattern(f"{folder}/_names/exports") for folder in archives)
+    return spark.read.schema("file_name string, digest string").parquet(*tables).distinct()

@@ -15,8 +15,8 @@ from clientela.functions.csv_fields import KINDS, field_kind, line_shape, parse_
 from clientela.operators.columns import literal_table
 from clientela.operators.joins import Lookup
 from clientela.schema import LINES
-from clientela.sources.archive import export_name, lines_before_piece
-from clientela.workspace import spread, stage
+from clientela.sources.archive import lines_before_piece, with_export_names
+from clientela.workspace import as_pattern, checkpoint, spread, stage
 
 _IS_DATA_LINE = "line_no > 1 AND trim(line_text) != ''"
 
@@ -37,7 +37,7 @@ class CsvLoad:
 
 def scan_files(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
     """The lines of all files below ``folder``, as a batch or a stream, with the split they were read in."""
-    return reader.text(folder, lineSep="\n", recursiveFileLookup=True).select(
+    return reader.text(as_pattern(folder), lineSep="\n", recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.rtrim("value", F.lit("\r")).alias("line_text"),
@@ -63,16 +63,13 @@ def parse_scanned(scanned: DataFrame, schema: StructType) -> DataFrame:
 def sort_out(lines: DataFrame, schema: StructType) -> CsvLoad:
     """Divide the stored result of :func:`parse_scanned` into records, rejected lines and headers.
 
-    The records only have to be told from first lines, which takes a lookup of one number per file.
+    Lines get their file's name and their number from a lookup of one row per split.
     """
-    splits = Lookup.of(_split_starts(lines))
-    first_lines = Lookup.of(splits.table.where("first_line_no = 1").selectExpr("first_position AS position"))
-    lines, is_well_formed = lines.withColumn("file_name", export_name(F.col("path"))), F.isnotnull("bad_fields")
-
-    records = first_lines.join(lines.where(is_well_formed), ["position"], "left_anti")
-    broken = splits.join(lines.where(~is_well_formed), ["path", "split_start"])
-    broken = broken.withColumn("line_no", F.expr("first_line_no + position - first_position"))
-    headers = first_lines.join(lines.select("position", "file_name", "line_text"), ["position"], "left_semi")
+    splits = Lookup.of(with_export_names(checkpoint(_split_starts(lines))))
+    lines = splits.join(lines, ["path", "split_start"], hot_keys=False)
+    lines = lines.withColumn("line_no", F.expr("first_line_no + position - first_position"))
+    records, broken = lines.where("bad_fields IS NOT NULL AND line_no > 1"), lines.where("bad_fields IS NULL")
+    headers = lines.where("line_no = 1")
     is_expected_header = split_fields(F.col("line_text")).eqNullSafe(F.lit(schema.names))
     return CsvLoad(
         accepted=records.select("file_name", *schema.names),

@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clientela.workspace import as_pattern
+
 CUSTOMERS_TABLE = "campaign_customers"
 UPDATES_TABLE = "customer_updates"
 
@@ -12,7 +14,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table with its stored schema, so that an absent column is an error and not all null."""
-    return spark.read.parquet(table_path(data_dir, name))
+    return spark.read.parquet(as_pattern(table_path(data_dir, name)))
 
 
 def read_customers(spark: SparkSession, data_dir: str) -> DataFrame:

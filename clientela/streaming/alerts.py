@@ -1,21 +1,27 @@
 """Watching the updates for missing incomes and for known customers under new ids."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import BooleanType, DateType, DoubleType, LongType, TimestampNTZType
+from pyspark.sql.types import BooleanType, DateType, DoubleType, LongType, StructType, TimestampNTZType
 
 from clientela.functions.arithmetic import percent
 from clientela.functions.missing import is_missing
+from clientela.operators.changes import fingerprint
 from clientela.operators.columns import drop_incomplete
 from clientela.operators.joins import join_lookup
 from clientela.operators.summaries import sum_by
-from clientela.schema import ANALYSED, PROFILE, nullable
+from clientela.schema import ANALYSED, CUSTOMERS, PROFILE, nullable
+from clientela.sinks.bucketed_table import BucketedTable
 from clientela.sinks.stored_table import StoredTable
 from clientela.sources.tables import read_customers
 from clientela.streaming.runner import first_arrivals, replay_updates, start_stream
 from clientela.vocabulary import TOLERATED_MISSING_PCT
-from clientela.workspace import checkpoint, new_folder
+from clientela.workspace import checkpoint, checkpoint_and_measure, new_folder, run_together
+
+MAX_ALERT_PARTS = 16
 
 _DAILY_COUNTS = ("n_updates", "n_missing", "n_late")
 _DAILY_FIGURES = nullable(
@@ -71,37 +77,51 @@ def stream_missing_income_monitor(spark: SparkSession, data_dir: str, output: st
 
 def twin_alerts(spark: SparkSession, output: str) -> StoredTable:
     """The updates that gave a known customer's data under an unknown id, with that customer as ``twin_id``."""
-    return StoredTable(spark, f"{output}/alerts", _TWIN_ALERTS)
-
-
-def find_twins(updates: DataFrame, customers: DataFrame) -> DataFrame:
-    """The alerts for a batch of updates.
-
-    The customers are first narrowed to the batch's ids and profiles. A stream-static join would
-    shuffle all of them for every batch, whereas this only scans them.
-    """
-    profile_hash = F.xxhash64(*PROFILE).alias("profile_hash")
-    arrived = drop_incomplete(updates, ANALYSED).select("update_id", "id", "changed_at", *PROFILE)
-    known_ids = join_lookup(customers.select("id"), arrived.select("id").distinct(), ["id"], "left_semi").distinct()
-    newcomers = checkpoint(join_lookup(arrived, known_ids, ["id"], "left_anti"))
-
-    known = drop_incomplete(customers, ANALYSED).select("id", *PROFILE, profile_hash)
-    twins = (
-        join_lookup(known, newcomers.select(profile_hash).distinct(), ["profile_hash"], "left_semi")
-        .groupBy(*PROFILE)
-        .agg(F.min("id").alias("twin_id"), F.count_distinct("id").alias("n_twins"))
-    )
-    return join_lookup(newcomers, twins, PROFILE).select(*_TWIN_ALERTS.names).distinct()
+    return StoredTable(spark, f"{output}/alerts", _TWIN_ALERTS, max_parts=MAX_ALERT_PARTS)
+
+
+class KnownCustomers:
+    """An index of the export: its ids and its profiles, each in buckets of which a batch reads only its own."""
+
+    def __init__(self, spark: SparkSession, output: str):
+        profiles = StructType([*(CUSTOMERS[name] for name in PROFILE), *_TWIN_ALERTS[-2:]])
+        self._ids = BucketedTable(StoredTable(spark, f"{output}/known_ids", CUSTOMERS[:1]), ["id"])
+        self._profiles = BucketedTable(StoredTable(spark, f"{output}/known_profiles", profiles), PROFILE)
+
+    def build(self, customers: DataFrame) -> None:
+        """Index ``customers``, unless the index is of the very same rows."""
+        n_rows, label = customers.agg(F.count("*"), fingerprint(ANALYSED)).first()
+        twins = F.min("id").alias("twin_id"), F.count_distinct("id").alias("n_twins")
+        profiles = drop_incomplete(customers, ANALYSED).groupBy(*PROFILE).agg(*twins)
+        writes = [
+            partial(self._ids.replace, customers.select("id").dropna().distinct(), n_rows, label),
+            partial(self._profiles.replace, profiles, n_rows, label),
+        ]
+        run_together(customers.sparkSession, writes)
+
+    def find_twins(self, updates: DataFrame) -> DataFrame:
+        """The alerts for a batch of updates."""
+        arrived = checkpoint(drop_incomplete(updates, ANALYSED).select("update_id", "id", "changed_at", *PROFILE))
+        ids = arrived.select("id").distinct()
+        known_ids = join_lookup(self._ids.read_around(arrived), ids, ["id"], "left_semi", hot_keys=False)
+        newcomers = checkpoint(join_lookup(arrived, known_ids, ["id"], "left_anti"))
+        profiles = newcomers.select(*PROFILE).distinct()
+        twins = join_lookup(self._profiles.read_around(newcomers), profiles, PROFILE, "left_semi", hot_keys=False)
+        return join_lookup(newcomers, twins, PROFILE).select(*_TWIN_ALERTS.names).distinct()
 
 
 def start_twin_alerts(
     updates: DataFrame, customers: DataFrame, output: str, interval: str | None = None
 ) -> StreamingQuery:
     """Append to :func:`twin_alerts`, once per update however often its message is repeated."""
-    table = twin_alerts(updates.sparkSession, output)
+    table, known = twin_alerts(updates.sparkSession, output), KnownCustomers(updates.sparkSession, output)
+    known.build(customers)
 
     def alert(batch: DataFrame, label: str) -> None:
-        table.append(find_twins(batch, customers).join(table.read(), "update_id", "left_anti"), label)
+        found, span = checkpoint_and_measure(known.find_twins(batch), first=F.min("update_id"), last=F.max("update_id"))
+        # Message numbers mostly grow, so the files' statistics let this skip nearly all earlier alerts.
+        raised = table.read().where(F.col("update_id").between(F.lit(span["first"]), F.lit(span["last"])))
+        table.append(found.join(raised, "update_id", "left_anti"), label)
 
     return start_stream(updates, output, alert, interval)
 

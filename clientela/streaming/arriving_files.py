@@ -8,12 +8,12 @@ from pyspark.sql.types import StructType
 
 from clientela.plans.curation.customers import curate
 from clientela.schema import CURATED, LINES, RAW
-from clientela.sinks.outputs import Locations, line_report
 from clientela.sinks.stored_table import StoredTable
-from clientela.sources.archive import restore_archive
+from clientela.sources.archive import restore_new_files
 from clientela.sources.csv_files import parse_scanned, scan_files, sort_out
+from clientela.sources.tables import read_file_lines
 from clientela.streaming.runner import BATCH_LIMIT, start_stream
-from clientela.workspace import new_folder, run_together, staged
+from clientela.workspace import new_folder, run_together, scratch_folder, staged
 
 
 def curated_arrivals(spark: SparkSession, output: str) -> StoredTable:
@@ -21,19 +21,23 @@ def curated_arrivals(spark: SparkSession, output: str) -> StoredTable:
     return StoredTable(spark, f"{output}/curated", StructType([LINES["file_name"], *CURATED]))
 
 
+def reported_lines(spark: SparkSession, output: str, report: str) -> StoredTable:
+    """The 'rejected_lines' or the 'wrong_headers' of all files so far."""
+    return StoredTable(spark, f"{output}/{report}", LINES)
+
+
 def start_file_curation(
     spark: SparkSession, inbox: str, output: str, interval: str | None = None, **options: str
 ) -> StreamingQuery:
     """Append each new file in ``inbox`` exactly once to the curated table, the quarantine and the header report."""
-    locations = Locations.below(output)
 
     def append(batch: DataFrame, label: str) -> None:
         with staged(parse_scanned(batch, RAW)) as parsed:
             load = sort_out(parsed, RAW)
             writes = [
                 partial(curated_arrivals(spark, output).append, curate(load.accepted, keep=["file_name"]), label),
-                partial(line_report(spark, locations.rejected_lines).append, load.rejected, label),
-                partial(line_report(spark, locations.wrong_headers).append, load.wrong_headers, label),
+                partial(reported_lines(spark, output, "rejected_lines").append, load.rejected, label),
+                partial(reported_lines(spark, output, "wrong_headers").append, load.wrong_headers, label),
             ]
             run_together(spark, writes)
 
@@ -41,8 +45,13 @@ def start_file_curation(
     return start_stream(lines, output, append, interval)
 
 
-def stream_curate_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Restore the archived exports to an inbox, stream them through curation and return the appended table."""
-    output = new_folder(spark, "arrivals")
-    start_file_curation(spark, restore_archive(spark, data_dir), output).awaitTermination()
+def stream_curate_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Restore the archived exports to an inbox, stream them through curation and return the appended table.
+
+    A given ``output`` keeps its inbox, so that a stopped stream finds its files again, and gets only new exports.
+    """
+    inbox = f"{output}/inbox" if output else scratch_folder(spark, "exports")
+    output = output or new_folder(spark, "arrivals")
+    restore_new_files(read_file_lines(spark, data_dir), inbox)
+    start_file_curation(spark, inbox, output).awaitTermination()
     return curated_arrivals(spark, output).read()

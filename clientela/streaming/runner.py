@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from clientela.schema import UPDATES
 from clientela.sources.tables import UPDATES_TABLE, table_path
-from clientela.workspace import find_paths
+from clientela.workspace import as_pattern, path_exists
 
 # A backlog is worked off in micro-batches of at most this much input, each committed on its own.
 BATCH_LIMIT = {"maxBytesPerTrigger": str(100 * 2**30)}
@@ -29,10 +29,10 @@ def read_update_stream(spark: SparkSession, path: str, **options: str) -> DataFr
 
 def replay_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The data folder's table of updates as a stream."""
-    if not find_paths(spark, table_path(data_dir, UPDATES_TABLE)):
+    if not path_exists(spark, table_path(data_dir, UPDATES_TABLE)):
         raise FileNotFoundError(f"{data_dir} has no table {UPDATES_TABLE}")
     # A stream accepts a single file only as a pattern, and the braces make one that matches just this name.
-    return read_update_stream(spark, table_path(data_dir, "{" + UPDATES_TABLE + "}"))
+    return read_update_stream(spark, table_path(as_pattern(data_dir), "{" + UPDATES_TABLE + "}"))
 
 
 def start_stream(

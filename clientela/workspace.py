@@ -1,8 +1,9 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
+import re
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
@@ -35,6 +36,15 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """An empty :func:`new_folder`, made here and removed when the application ends."""
+    folder = new_folder(spark, purpose)
+    file_system, path = _locate(spark, folder)
+    file_system.mkdirs(path)
+    _remove_on_exit(spark, folder)
+    return folder
+
+
 def checkpoint(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and cut its lineage. Suits narrow rows that are read back whole."""
     shared_folder(df.sparkSession)
@@ -48,26 +58,37 @@ def checkpoint_and_measure(df: DataFrame, **aggregates: Column) -> tuple[DataFra
     return stored, observation.get
 
 
-def stage(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once as Parquet. Suits wide rows of which each reader needs only a part.
-
-    The folder made for it here is removed when the application ends.
-    """
-    folder = new_folder(df.sparkSession, "staged")
-    stored = _write_and_read(df, folder)
-    _remove_on_exit(df.sparkSession, folder)
-    return stored
+def stage(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Compute ``df`` once as Parquet in a :func:`scratch_folder`. Suits wide rows that are read only in part."""
+    return _write_and_read(df, f"{scratch_folder(df.sparkSession, 'staged')}/rows", partition_by)
 
 
 @contextmanager
-def staged(df: DataFrame) -> Iterator[DataFrame]:
-    """A :func:`stage` for applications that never end: the folder made for it is removed after the block."""
+def staged(df: DataFrame, partition_by: Sequence[str] = ()) -> Iterator[DataFrame]:
+    """A :func:`stage` that is needed only for a while: the folder made for it is removed after the block."""
     folder = new_folder(df.sparkSession, "staged")
-    file_system, path = _locate(df.sparkSession, folder)
     try:
-        yield _write_and_read(df, folder)
+        yield _write_and_read(df, folder, partition_by)
     finally:
-        file_system.delete(path, True)
+        remove_own_folder(df.sparkSession, folder)
+
+
+def remove_own_folder(spark: SparkSession, own_folder: str) -> None:
+    """Remove a folder that the caller has named and made in this run."""
+    file_system, path = _locate(spark, own_folder)
+    file_system.delete(path, True)
+
+
+def rename_own_folder(spark: SparkSession, own_folder: str, new_name: str) -> None:
+    """Give a folder that the caller has just finished its final, unused name."""
+    file_system, path = _locate(spark, own_folder)
+    if not file_system.rename(path, _locate(spark, new_name)[1]):
+        raise OSError(f"{own_folder} could not be renamed to {new_name}")
+
+
+def as_pattern(location: str) -> str:
+    """The glob pattern that matches only this location. Spark's readers take every path as a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", location)
 
 
 def find_paths(spark: SparkSession, pattern: str) -> list[str]:
@@ -76,6 +97,11 @@ def find_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(path) or ()]
 
 
+def path_exists(spark: SparkSession, location: str) -> bool:
+    file_system, path = _locate(spark, location)
+    return file_system.exists(path)
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent Spark actions side by side, so that small ones do not leave cores idle."""
     with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:
@@ -94,9 +120,9 @@ def spread(scanned: DataFrame) -> DataFrame:
     return scanned.repartition(cores) if scanned.rdd.getNumPartitions() < 2 * cores else scanned
 
 
-def _write_and_read(df: DataFrame, folder: str) -> DataFrame:
-    df.write.parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
+def _write_and_read(df: DataFrame, folder: str, partition_by: Sequence[str]) -> DataFrame:
+    df.write.partitionBy(*partition_by).parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(as_pattern(folder))
 
 
 def _remove_on_exit(spark: SparkSession, own_folder: str) -> None:

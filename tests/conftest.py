@@ -29,7 +29,9 @@ def any_size(request) -> SparkSession:
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
-    """The generated tables with 30,000 customers."""
+    """The generated tables with 30,000 customers. Tests that need them are skipped if no folder is named."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR is not set")
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 

@@ -4,7 +4,9 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 import pytest
+from pyspark.sql import functions as F
 
+from clientela.sinks.formats import Format
 from clientela.sinks.stored_table import StoredTable
 
 
@@ -23,3 +25,17 @@ def stopped_at(table: str, label: str = "", after_write: bool = False) -> Iterat
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped on purpose"):
         patch.setattr(StoredTable, "_write", interrupted)
         yield
+
+
+@contextmanager
+def stopped_while_writing(output: str) -> Iterator[None]:
+    """Make the enclosed job fail in the middle of writing to the folder whose name ends in ``output``."""
+    write = Format.write
+
+    def interrupted(self: Format, df, folder: str, *arguments) -> None:
+        failing = df.where(F.when(F.rand() < 2, F.raise_error(F.lit("stopped on purpose"))).otherwise(True))
+        write(self, failing if folder.endswith(output) else df, folder, *arguments)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped on purpose"):
+        patch.setattr(Format, "write", interrupted)
+        yield

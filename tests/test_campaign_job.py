@@ -9,14 +9,14 @@ import pytest
 
 from clientela import schema
 from clientela.plans.loading.campaign_job import control_totals, deliver_campaign
+from clientela.plans.loading.csv_exports import ingest_campaign_csv
 from clientela.plans.loading.raw_collection import land_raw_collection
 from clientela.sinks.outputs import Locations, line_report
-from clientela.sinks.stored_table import current_folders
 from clientela.sources.archive import restore_files
 from clientela.sources.csv_files import load_files
-from tests.builders import HEADER, csv_line, file_lines, table_frame, write_export
+from tests.builders import HEADER, csv_line, file_lines, table_frame, write_export, write_tables
 from tests.comparison import assert_matches_sql, assert_same_rows
-from tests.interruptions import stopped_at
+from tests.interruptions import stopped_while_writing
 from tests.sessions import session_with
 
 TOTALS = [
@@ -28,9 +28,9 @@ TOTALS = [
 ]
 
 
-def texts(spark, location: str) -> list[str]:
-    (folder,) = current_folders(spark, location)
-    return [file.read_text() for file in Path(folder.removeprefix("file:")).glob("part-*")]
+def texts(location: str) -> list[str]:
+    """Every data file in or below an output, as a reader that knows only the address finds them."""
+    return [file.read_text() for file in Path(location).rglob("part-*")]
 
 
 @pytest.fixture(scope="module")
@@ -47,18 +47,30 @@ def exports(tmp_path_factory) -> str:
 def delivered(spark, exports, tmp_path_factory) -> Locations:
     """The outputs after a run that was stopped half-way and then started again."""
     locations = Locations.below(str(tmp_path_factory.mktemp("outputs")))
-    with stopped_at("curated_csv"):
+    with stopped_while_writing("curated_csv"):
         deliver_campaign(spark, exports, locations)
     assert_same_rows(deliver_campaign(spark, exports, locations).collect(), TOTALS)
     return locations
 
 
-def test_a_stopped_rerun_leaves_whole_outputs(spark, exports, delivered):
-    with stopped_at("raw_collection"):
-        deliver_campaign(spark, exports, delivered)
+def test_a_rerun_that_fails_to_read_its_files_leaves_whole_outputs(spark, delivered, tmp_path):
+    (tmp_path / "cut.csv.gz").write_bytes(gzip.compress(HEADER.encode())[:40])
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        deliver_campaign(spark, str(tmp_path), delivered)
     assert_same_rows(control_totals(spark, delivered).collect(), TOTALS)
 
 
+def test_a_half_written_output_is_never_read_and_a_restart_leaves_one_copy(spark, exports, delivered):
+    with stopped_while_writing("raw_collection"):
+        deliver_campaign(spark, exports, delivered)
+    with pytest.raises(FileNotFoundError, match="raw_collection"):
+        control_totals(spark, delivered)
+    assert_same_rows(deliver_campaign(spark, exports, delivered).collect(), TOTALS)
+    assert "".join(texts(delivered.raw_collection)).count("\n") == 5
+    assert "".join(texts(delivered.curated_collection)).count("\n") == 4
+    assert spark.read.csv(delivered.curated_csv, header=True).count() == 4
+
+
 def test_broken_lines_and_wrong_headers_are_reported_with_their_place(spark, delivered):
     rejected = line_report(spark, delivered.rejected_lines).read().collect()
     assert_same_rows(rejected, [("a.csv", 4, "too,few"), ("b c+.csv", 3, '"open')])
@@ -67,7 +79,7 @@ def test_broken_lines_and_wrong_headers_are_reported_with_their_place(spark, del
 
 
 def test_the_csv_export_is_plain_csv_with_a_header_in_every_file(spark, delivered):
-    files = [csv.DictReader(text.splitlines()) for text in texts(spark, delivered.curated_csv)]
+    files = [csv.DictReader(text.splitlines()) for text in texts(delivered.curated_csv)]
     assert all(file.fieldnames == schema.CURATED.names for file in files)
     (row,) = (row for file in files for row in file if row["ID"] == "3")
     assert (row["Educacao"], row["Data_cadastro"], row["FaixadeIdade"]) == (' a,"b"', "2013-04-25", "")
@@ -75,7 +87,7 @@ def test_the_csv_export_is_plain_csv_with_a_header_in_every_file(spark, delivere
 
 def test_documents_have_every_field_and_explicit_nulls(spark, delivered):
     def by_id(location: str) -> dict[int, dict]:
-        return {row["ID"]: row for row in map(json.loads, "".join(texts(spark, location)).splitlines())}
+        return {row["ID"]: row for row in map(json.loads, "".join(texts(location)).splitlines())}
 
     raw, curated = by_id(delivered.raw_collection)[2], by_id(delivered.curated_collection)[3]
     assert list(raw) == schema.RAW.names and (raw["Income"], raw["Education"]) == (None, "Graduation")
@@ -85,7 +97,16 @@ def test_documents_have_every_field_and_explicit_nulls(spark, delivered):
 
 def test_landing_twice_leaves_one_copy_and_no_earlier_document(spark, awkward_dir, tmp_path):
     land_raw_collection(spark, awkward_dir, str(tmp_path))
-    assert_matches_sql(land_raw_collection(spark, awkward_dir, str(tmp_path)), awkward_dir, "land_raw_collection")
+    landed = land_raw_collection(spark, awkward_dir, str(tmp_path))
+    assert_matches_sql(landed, awkward_dir, "land_raw_collection")
+    assert "".join(texts(tmp_path / "raw_collection")).count("\n") == landed.count()
+
+
+def test_an_export_may_have_a_name_of_any_length(spark, tmp_path):
+    names = ["é" * 125, "a/../b" * 900]
+    lines = [line for name in names for line in file_lines(name, [HEADER, csv_line(1)])]
+    ingested = ingest_campaign_csv(spark, write_tables(tmp_path, campaign_file_lines=lines))
+    assert sorted(row.file_name for row in ingested.collect()) == sorted(names)
 
 
 def test_lines_keep_their_numbers_when_a_file_is_split_or_restored_in_pieces(spark, tmp_path):

@@ -76,10 +76,10 @@ def test_deliver_fills_the_outputs_and_two_collections_of_a_database(spark, tmp_
     for collection, ids in {"raw_collection": [1, 2], "curated_collection": [1]}.items():
         assert sorted(json.loads(file.read_text())["ID"] for file in tmp_path.glob(f"{collection}-*")) == ids
 
-    main(["folders", str(tmp_path / "outputs" / "curated_csv")])
-    assert Path(capsys.readouterr().out.strip().removeprefix("file:"), "_SUCCESS").exists()
-
 
-def test_watch_works_off_the_inbox(spark, awkward_dir, tmp_path):
+def test_watch_works_off_the_inbox(spark, awkward_dir, tmp_path, capsys):
     main(["watch", "customers", f"{awkward_dir}/customer_updates.parquet", str(tmp_path)])
     assert_matches_sql(current_customers(spark, str(tmp_path)).read(), awkward_dir, "stream_latest_customers")
+
+    main(["folders", str(tmp_path / "customers")])
+    assert Path(capsys.readouterr().out.strip().removeprefix("file:"), "_SUCCESS").exists()

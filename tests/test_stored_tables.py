@@ -12,6 +12,7 @@ from clientela.schema import nullable
 from clientela.sinks.formats import CSV, DOCUMENTS
 from clientela.sinks.latest_table import LatestTable
 from clientela.sinks.outputs import Locations
+from clientela.sinks.published import Published
 from clientela.sinks.stored_table import StoredTable, obsolete_folders
 from tests.awkward_data import TEXTS
 from tests.builders import customer, frame, write_tables
@@ -65,8 +66,37 @@ def test_any_text_survives_writing_and_reading(spark, tmp_path, file_format):
 )
 def test_publishing_again_leaves_nothing_of_the_previous_content(spark, awkward_dir, tmp_path, name):
     earlier = write_tables(tmp_path / "earlier", campaign_customers=[customer(dt_customer=date(1999, 1, 1))])
-    JOBS[name](spark, earlier, str(tmp_path / "output"))
-    assert_matches_sql(JOBS[name](spark, awkward_dir, str(tmp_path / "output")), awkward_dir, name)
+    output = tmp_path / "out[2014]{a,b}*"
+    JOBS[name](spark, earlier, str(output))
+    earlier_files = set(output.rglob("part-*"))
+    assert_matches_sql(JOBS[name](spark, awkward_dir, str(output)), awkward_dir, name)
+    assert earlier_files and not earlier_files & set(output.rglob("part-*"))
+    assert len(list(Path(earlier).rglob("part-*"))) == 18
+
+
+def test_a_failure_in_computing_leaves_a_published_output_as_it_was(spark, tmp_path):
+    output = Published(spark, str(tmp_path), nullable(("id", LongType())))
+    output.replace(spark.range(2))
+    with pytest.raises(Exception, match="half-way"):
+        output.replace(spark.range(100).select(F.expr("if(id < 99, id, raise_error('half-way')) AS id")))
+    assert spark.read.parquet(str(tmp_path)).count() == 2
+
+
+def test_a_folder_with_other_files_is_not_published_over(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep")
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        Published(spark, str(tmp_path), nullable(("id", LongType()))).replace(spark.range(2))
+    assert [path.name for path in tmp_path.iterdir()] == ["notes.txt"]
+
+
+def test_a_run_retires_only_what_it_wrote_itself(spark, tmp_path):
+    location = tmp_path / "a[b]{c}"
+    spark.range(1).write.parquet(str(location / "000001_full__0123abcd"))
+    table = StoredTable(spark, str(location), nullable(("id", LongType())))
+    for size in range(2, 6):
+        table.replace(spark.range(size))
+    assert ids(table) == [0, 1, 2, 3, 4]
+    assert sorted(path.name[:6] for path in location.iterdir()) == ["000001", "000004", "000005"]
 
 
 def test_latest_rows_survive_folding_the_parts(spark, tmp_path):

@@ -6,13 +6,22 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from clientela.plans.updates.stored_customers import RawCustomers, refresh_curated_customers
-from clientela.sinks.outputs import Locations, line_report
+from clientela.plans.updates.stored_customers import RawCustomers, refresh_curated_customers, upsert_customer_updates
 from clientela.sources.tables import read_customers, read_updates
 from clientela.streaming import alerts, arriving_files, current_records
 from clientela.streaming.runner import read_update_stream
-from tests.builders import HEADER, csv_line, write_export
-from tests.comparison import assert_matches_sql, assert_same_rows, column_values
+from tests.builders import (
+    HEADER,
+    csv_line,
+    customer,
+    file_lines,
+    table_frame,
+    update,
+    write_export,
+    write_rows,
+    write_tables,
+)
+from tests.comparison import assert_matches_sql, assert_same_rows, column_values, final_plan
 from tests.interruptions import stopped_at
 
 
@@ -28,11 +37,64 @@ def test_deliveries_may_come_twice_and_in_any_order(spark, awkward_dir, tmp_path
 
 
 def test_a_stopped_refresh_resumes_with_the_unfinished_delivery(spark, awkward_dir, tmp_path):
-    with stopped_at("updates", "2014-12"):
+    with stopped_at("customers", "201412"):
         refresh_curated_customers(spark, awkward_dir, str(tmp_path))
     refreshed = refresh_curated_customers(spark, awkward_dir, str(tmp_path))
     assert_matches_sql(refreshed, awkward_dir, "refresh_curated_customers")
-    assert len(list(tmp_path.glob("export/*"))) == len(list(tmp_path.glob("updates/*2014-11*"))) == 1
+    assert len(list(tmp_path.glob("customers/*_export-*"))) == len(list(tmp_path.glob("customers/*_201411-*"))) == 1
+
+
+def test_a_merge_rewrites_only_its_buckets_and_reading_is_a_plain_scan(as_if_large, tmp_path):
+    table = RawCustomers(as_if_large, str(tmp_path))
+    table.start(table_frame(as_if_large, "campaign_customers", map(customer, range(200))))
+    files, delivery = set(table.read().inputFiles()), table_frame(as_if_large, "customer_updates", [update(1, 7)])
+    with stopped_at("customers"):
+        table.apply(delivery)
+    assert set(table.read().inputFiles()) == files
+
+    table.apply(delivery)
+    assert len({Path(file).parent.name for file in files ^ set(table.read().inputFiles())}) == 1 < len(files)
+    assert "Exchange" not in final_plan(table.read())
+    assert dict(table.read().select("id", "update_id").collect()) == dict.fromkeys(range(200)) | {7: 1}
+
+
+def test_another_export_or_a_corrected_month_in_the_same_folder_is_noticed(spark, tmp_path):
+    def run(job, name: str, customers: list[dict], updates: list[dict]) -> None:
+        data_dir = write_tables(tmp_path / name, campaign_customers=customers, customer_updates=updates)
+        assert_matches_sql(job(spark, data_dir, str(tmp_path / f"[{job.__name__}]")), data_dir, job.__name__)
+
+    run(upsert_customer_updates, "first", [customer(1), customer(2)], [update(1, 1)])
+    run(upsert_customer_updates, "second", [customer(3), customer(4)], [update(2, 3)])
+    run(refresh_curated_customers, "wrong", [customer(1), customer(2)], [update(1, 1, mntwines=99)])
+    run(refresh_curated_customers, "corrected", [customer(1), customer(2)], [update(1, 2, mntwines=99)])
+
+
+def test_twin_alerts_read_the_export_only_for_the_index_and_keep_few_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(alerts, "MAX_ALERT_PARTS", 1)
+    export, output = tmp_path / "export.parquet", str(tmp_path / "output")
+    write_rows(export, "campaign_customers", [customer(1), customer(2)])
+    for number in range(4):
+        write_rows(tmp_path / "inbox" / f"{number}.parquet", "customer_updates", [update(number, 10), update(0, 10)])
+    build = alerts.KnownCustomers.build
+
+    def build_then_spoil_the_export(index: alerts.KnownCustomers, customers) -> None:
+        build(index, customers)
+        export.write_bytes(b"")
+
+    monkeypatch.setattr(alerts.KnownCustomers, "build", build_then_spoil_the_export)
+    updates = read_update_stream(spark, str(tmp_path / "inbox"), maxFilesPerTrigger="1")
+    alerts.start_twin_alerts(updates, spark.read.parquet(str(export)), output).awaitTermination()
+    assert sorted(column_values(alerts.twin_alerts(spark, output).read(), "update_id")) == [0, 1, 2, 3]
+    assert len(list(Path(output, "alerts").iterdir())) == 2
+
+
+def test_streaming_an_archive_again_adds_only_its_new_files(spark, tmp_path):
+    lines = []
+    for name in ("first.csv", "second.csv"):
+        lines += file_lines(name, [HEADER, csv_line(1)])
+        data_dir = write_tables(tmp_path / name, campaign_file_lines=lines)
+        curated = arriving_files.stream_curate_files(spark, data_dir, str(tmp_path / "output"))
+    assert sorted(column_values(curated, "file_name")) == ["first.csv", "second.csv"]
 
 
 @pytest.mark.parametrize(
@@ -84,5 +146,5 @@ def test_each_arriving_file_is_curated_once_despite_a_stop(spark, tmp_path):
 
     curated = arriving_files.curated_arrivals(spark, output).read().select("file_name", "ID")
     assert_same_rows(curated.collect(), [("first.csv", 1), ("again.csv", 1)] * 2)
-    rejected = line_report(spark, Locations.below(output).rejected_lines).read()
+    rejected = arriving_files.reported_lines(spark, output, "rejected_lines").read()
     assert_same_rows(rejected.collect(), [("first.csv", 5, "broken"), ("again.csv", 5, "broken")])

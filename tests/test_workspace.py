@@ -1,5 +1,7 @@
 """Intermediate results go to the folder that the cluster shares."""
 
+import subprocess
+import sys
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -34,3 +36,14 @@ def test_actions_side_by_side_keep_their_order_and_their_errors(spark):
     assert run_together(spark, [spark.range(size).count for size in (3, 1, 2)]) == [3, 1, 2]
     with pytest.raises(ZeroDivisionError):
         run_together(spark, [lambda: 1, lambda: 1 / 0])
+
+
+def test_no_copy_of_the_input_outlives_the_application(awkward_dir, tmp_path):
+    script = f"""
+from clientela.catalog import JOBS
+from clientela.session import build_session
+spark = build_session("local[2]", {{"spark.checkpoint.dir": "{tmp_path}/shared", "spark.sql.shuffle.partitions": "2"}})
+assert JOBS["ingest_campaign_csv"](spark, "{awkward_dir}", "{tmp_path}/output").count()
+"""
+    subprocess.run([sys.executable, "-c", script], cwd=Path(__file__).parents[1], capture_output=True, check=True)
+    assert not [path for path in (tmp_path / "shared").iterdir() if path.name.startswith(("exports-", "staged-"))]
