@@ -4,10 +4,13 @@ import math
 import random
 from itertools import combinations
 
+import pytest
+
 from clientela import schema
+from clientela.operators import blocking, linkage
 from clientela.operators.components import connected_components
 from clientela.operators.near_duplicates import near_links, one_column_apart
-from clientela.plans.identity.same_person import probable_same_person
+from clientela.plans.identity.same_person import BLOCKING_GROUPS, probable_same_person
 from tests.builders import customer, frame, market, write_tables
 from tests.comparison import assert_same_rows
 
@@ -79,3 +82,31 @@ def test_linkage_finds_records_with_three_faults_and_doubts_a_blank_form(spark,
     assert likely == {(number, people[number]["id"]) for number in range(100)}
     assert all(0 <= pair.probability <= 1 and pair.id_a < pair.id_b for pair in pairs)
     assert len(pairs) == len({pair[:2] for pair in pairs}) < 1000
+
+
+def test_neither_further_ids_nor_strangers_in_a_block_make_a_probability_jump(any_size, tmp_path, monkeypatch):
+    monkeypatch.setattr(blocking, "PROFILES_PER_TILE", 100)
+    people, shared = market(2000), [name for group in BLOCKING_GROUPS[:2] for name in group]
+    copies = [people[n_ids] | {"id": 100 * n_ids + copy} for n_ids in (2, 12, 13) for copy in range(n_ids - 1)]
+    faults = {"mntwines": 4001, "mntfruits": 4002, "mntgoldprods": 4003}
+    retyped = [people[number] | faults | {"id": number} for number in (20, 21, 22)]
+    for number, strangers in ((21, range(100, 112)), (22, range(200, 700))):
+        for stranger in strangers:
+            people[stranger] |= {name: people[number][name] for name in shared}
+    pairs = probable_same_person(any_size, write_tables(tmp_path, campaign_customers=people + copies + retyped))
+    likely = [pair for pair in pairs.collect() if pair.probability > 0.5]
+
+    by_size = {n_ids: [pair.probability for pair in likely if pair.id_a == 100 * n_ids] for n_ids in (2, 12, 13)}
+    assert all(len(found) == n_ids - 1 and min(found) > 0.95 for n_ids, found in by_size.items())
+    assert by_size[12][0] == pytest.approx(by_size[13][0], abs=0.01)
+    assert {pair[:2] for pair in likely if pair.id_a < 100 and pair.probability > 0.99} == {
+        (number, people[number]["id"]) for number in (20, 21, 22)
+    }
+    assert len(likely) == len(copies + retyped)
+
+
+def test_a_match_model_that_does_not_settle_is_an_error(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(linkage, "MAX_ITERATIONS", 1)
+    people = market(50)
+    with pytest.raises(RuntimeError, match="not settled"):
+        probable_same_person(spark, write_tables(tmp_path, campaign_customers=[*people, people[0] | {"id": 1}]))
