@@ -1,9 +1,9 @@
 """A nearest-neighbour join for points with a handful of coordinates.
 
-Targets that are measured to be few are broadcast. Otherwise space is cut into cells with about equally
-many targets, and the search takes two passes: each query meets the targets of its own cell, and then
-those of the other cells that are near enough to hold a better match. A cell that draws many queries is
-served by as many tasks as it needs, so neither a crowd of equal points nor a remote corner overloads one.
+Space is cut into cells with about equally many targets, and the search takes two passes: each query meets the
+targets of its own cell, and then those of the other cells that are near enough to hold a better match. A cell
+that draws many queries is served by as many tasks as it needs, so neither a crowd of equal points nor a remote
+corner overloads one. The cells depend on the targets alone, so no setting of the session changes a match.
 """
 
 import math
@@ -21,12 +21,12 @@ from clientela.operators import kdtree
 from clientela.operators.joins import Lookup
 from clientela.operators.kdtree import KdTree, TargetIndex
 from clientela.operators.sampling import sample_matrix
-from clientela.workspace import checkpoint, shuffle_width
+from clientela.workspace import checkpoint, checkpoint_and_measure, shuffle_width
 
 POINTS_PER_TASK = 200_000
 
-# Several cells per task even out the luck of hashing cells to tasks.
-CELLS_PER_TASK = 8
+# Even a small table has this many cells, to share the search among tasks.
+MIN_CELLS = 16
 
 # The borders of the cells come from a sample of the targets.
 SAMPLE_PER_CELL = 64
@@ -54,18 +54,13 @@ def nearest_neighbours(
     is never more than ``slack`` times as far as the nearest target; more slack means less searching.
     """
     unmatched = "id", F.array(*axes).alias("point"), F.lit(math.inf).alias("distance")
-    distinct = Lookup.of(targets.groupBy(*axes).agg(F.min("id").alias("id")))
-    queries, targets = queries.select(*unmatched), distinct.table.select(*unmatched)
-    if not distinct.n_rows:
+    distinct, size = checkpoint_and_measure(targets.groupBy(*axes).agg(F.min("id").alias("id")), rows=F.count("*"))
+    queries, targets = queries.select(*unmatched), distinct.select(*unmatched)
+    if not size["rows"]:
         return queries.limit(0).select("id", F.col("id").alias("target_id"), "distance")
 
-    if distinct.is_small:
-        index = _index_of(targets.toArrow())
-        matches = _map_tables(queries, lambda part: _matched(part, index, slack), _MATCHED, points_per_task)
-        return matches.select("id", "target_id", "distance")
-
-    n_cells = max(math.ceil(distinct.n_rows / points_per_task), CELLS_PER_TASK * shuffle_width(queries.sparkSession))
-    sample = sample_matrix(distinct.table, "id", axes, min(n_cells * SAMPLE_PER_CELL, MAX_SAMPLE), distinct.n_rows)
+    n_cells = max(math.ceil(size["rows"] / points_per_task), MIN_CELLS)
+    sample = sample_matrix(distinct, "id", axes, min(n_cells * SAMPLE_PER_CELL, MAX_SAMPLE), size["rows"])
     cells = KdTree(sample, math.ceil(len(sample) / n_cells))
 
     def at_home(points: pa.Table) -> pa.Table:

@@ -2,11 +2,13 @@
 
 MLlib's solvers cache the training rows as dense vectors, many times the size of the stored table, and go
 over them dozens of times. With a few dozen features Newton's method does better: every task adds up one
-small matrix, nothing is cached, and a linear model takes one step and a logistic one about five.
+small matrix, nothing is cached, and a model takes about five steps. One that does not settle is an error.
 """
 
-from collections.abc import Callable, Iterator, Mapping
+import math
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +18,7 @@ from pyspark.sql import functions as F
 from clientela.functions.arithmetic import logistic
 from clientela.functions.binding import computed_once
 
-MAX_STEPS = 30
+MAX_STEPS = 100
 
 # A step that gains less log likelihood per row than this is the last.
 TOLERANCE = 1e-4
@@ -55,10 +57,28 @@ class LinearModel:
             margin = F.col(name)
         return df.withColumn(name, logistic(margin) if self.is_logistic else margin)
 
+    def terms(self) -> list[tuple[str | None, float | None, float]]:
+        """The model as rows of feature, mean and weight, for storing. The intercept has no feature."""
+        return [(None, None, self.intercept), *((name, self.means[name], self.weights[name]) for name in self.features)]
 
-def fit_linear(training: DataFrame, label: Column, features: Mapping[str, Column]) -> LinearModel:
-    """A least-squares model of the finite ``label``. Without training rows it predicts 0."""
-    return _fit(training, label, features, is_logistic=False)
+    @classmethod
+    def from_terms(cls, terms: Sequence[tuple], features: Mapping[str, Column], is_logistic: bool) -> Self:
+        """The model that gave these :meth:`terms`, which must be of the very same features."""
+        means, weights = ({term[0]: term[place] for term in terms} for place in (1, 2))
+        if weights.keys() != {None, *features}:
+            raise ValueError("the stored model has other features; learn it again")
+        intercept, _ = weights.pop(None), means.pop(None)
+        return cls(features, means, weights, intercept, is_logistic)
+
+
+def fit_linear(
+    training: DataFrame, label: Column, features: Mapping[str, Column], outlier_from: float = math.inf
+) -> LinearModel:
+    """A least-squares model of the finite ``label``. Without training rows it predicts 0.
+
+    A residual beyond ``outlier_from`` pulls no harder than one of that size, which is Huber's loss.
+    """
+    return _fit(training, label, features, False, outlier_from)
 
 
 def fit_logistic(training: DataFrame, label: Column, features: Mapping[str, Column]) -> LinearModel:
@@ -66,13 +86,15 @@ def fit_logistic(training: DataFrame, label: Column, features: Mapping[str, Colu
     return _fit(training, label, features, is_logistic=True)
 
 
-def _fit(training: DataFrame, label: Column, features: Mapping[str, Column], is_logistic: bool) -> LinearModel:
+def _fit(
+    training: DataFrame, label: Column, features: Mapping[str, Column], is_logistic: bool, outlier_from: float = math.inf
+) -> LinearModel:
     values = F.array(*(value.cast("double") for value in features.values()))
     examples = training.select(computed_once(values).alias("_features"), label.cast("double").alias("_label"))
     means = _feature_means(examples, len(features))
     weights = np.zeros(len(features) + 1)
-    for _ in range(MAX_STEPS if is_logistic else 1):
-        n_rows, gradient, curvature = _derivatives(examples, means, weights, is_logistic)
+    for _ in range(MAX_STEPS):
+        n_rows, gradient, curvature = _derivatives(examples, means, weights, is_logistic, outlier_from)
         if not n_rows:
             break
         # The intercept is all but free. A small table is penalized as much as one of 1 / RIDGE rows.
@@ -82,6 +104,8 @@ def _fit(training: DataFrame, label: Column, features: Mapping[str, Column], is_
         weights = weights + step
         if step @ gradient / 2 < TOLERANCE * n_rows:
             break
+    else:
+        raise RuntimeError(f"the regression has not settled after {MAX_STEPS} steps")
     at_means, *slopes = weights.round(DECIMALS).tolist()
     mean_of, weight_of = dict(zip(features, means.tolist())), dict(zip(features, slopes))
     return LinearModel(features, mean_of, weight_of, at_means - float(means @ slopes), is_logistic)
@@ -96,18 +120,21 @@ def _feature_means(examples: DataFrame, n_features: int) -> np.ndarray:
 
 
 def _derivatives(
-    examples: DataFrame, means: np.ndarray, weights: np.ndarray, is_logistic: bool
+    examples: DataFrame, means: np.ndarray, weights: np.ndarray, is_logistic: bool, outlier_from: float
 ) -> tuple[float, np.ndarray, np.ndarray]:
     """The number of rows, and the gradient and negated Hessian of their log likelihood at ``weights``."""
 
     def of_batch(features: np.ndarray, labels: np.ndarray) -> np.ndarray:
         design = np.column_stack([np.ones(len(labels)), features - means])
         design[np.isnan(design)] = 0
-        predicted, weighted = design @ weights, design
+        predicted = design @ weights
         if is_logistic:
             predicted = (1 + np.tanh(predicted / 2)) / 2
-            weighted = design * (predicted * (1 - predicted))[:, None]
-        return np.vstack([design.sum(axis=0), (labels - predicted) @ design, weighted.T @ design])
+            row_weights = predicted * (1 - predicted)
+        else:
+            row_weights = 1 / np.maximum(np.abs(labels - predicted) / outlier_from, 1)
+        pulls = (labels - predicted).clip(-outlier_from, outlier_from)
+        return np.vstack([design.sum(axis=0), pulls @ design, (design * row_weights[:, None]).T @ design])
 
     totals = _add_up(examples, of_batch, (len(weights) + 2, len(weights)))
     return totals[0, 0], totals[1], totals[2:]

@@ -1,88 +1,111 @@
 """Subgroup discovery: the few simple descriptions of rows whose outcome stands out."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clientela.operators.columns import as_rows
-from clientela.operators.joins import Lookup
 from clientela.operators.ranking import top_per_group
 from clientela.operators.summaries import COUNT
-from clientela.workspace import checkpoint
+from clientela.workspace import checkpoint, spread, stage
 
 # Standard errors by which a segment must differ. It is high because thousands are tried.
 MIN_Z_SCORE = 4.0
 
-_EVERYBODY = ""
 _IS = " = "
 
 
+@dataclass(frozen=True)
+class Outcome:
+    """A number to explain. The attributes that it is ``made_of`` would only explain it by itself."""
+
+    value: Column
+    made_of: Collection[str] = ()
+
+
 def notable_segments(
-    df: DataFrame, attributes: Mapping[str, Column], outcomes: Mapping[str, Column], per_outcome: int, min_share: float
+    df: DataFrame,
+    attributes: Mapping[str, Column],
+    outcomes: Mapping[str, Outcome],
+    per_outcome: int,
+    min_share: float,
+    max_conditions: int = 2,
 ) -> DataFrame:
-    """Per outcome, the segments of one or two attribute values whose mean departs most from what is expected.
+    """Per outcome, the segments of up to ``max_conditions`` attribute values whose mean departs most from expectation.
 
-    A single value is compared with all rows. A pair is compared with each of its two values alone and
-    must go beyond both, so it is listed only for what it adds. ``score`` is that departure in standard
-    deviations times the root of the segment's share, which favours segments large enough to act on.
-    Each choice of attributes appears once, by its best values. Null attribute values describe nothing.
+    A segment must go beyond all rows and beyond each segment with one of its conditions less, so it is listed
+    only for what it adds. ``score`` is that departure in standard deviations times the root of the segment's
+    share, which favours segments large enough to act on. Each choice of attributes appears once, by its best
+    values. Null attribute values describe nothing.
     """
-    segments = checkpoint(_segment_sums(df, attributes, outcomes))
-    mean = F.col("sum") / F.col(COUNT)
-    deviation = F.sqrt(F.greatest(F.col("squares") / F.col(COUNT) - mean * mean, F.lit(0.0)))
-    singles = segments.where(F.col("second") == _EVERYBODY)
-    simpler = Lookup.of(singles.select("outcome", "first", mean.alias("mean"), COUNT, deviation.alias("deviation")))
-    compared = segments.where(F.col("first") != _EVERYBODY).withColumns({"mean": mean, "overall": F.lit(_EVERYBODY)})
-    for part in ("first", "second", "overall"):
-        names = {"first": part, "mean": f"{part}_mean", COUNT: f"{part}_rows", "deviation": f"{part}_deviation"}
-        compared = simpler.renamed(names).join(compared, ["outcome", part])
-
-    is_pair, share = F.col("second") != _EVERYBODY, F.col(COUNT) / F.col("overall_rows")
-    expected = [F.col("overall_mean"), F.col("second_mean"), F.when(is_pair, F.col("first_mean"))]
-    beyond = F.greatest(F.col("mean") - F.greatest(*expected), F.least(*expected) - F.col("mean"))
+    conditions, mean = F.col("conditions"), F.col("mean")
+    segments = checkpoint(_segment_means(df, attributes, outcomes, min_share, max_conditions))
+    everybody = segments.where(F.size(conditions) == 0).select(
+        "outcome",
+        F.col(COUNT).alias("overall_rows"),
+        mean.alias("overall_mean"),
+        F.sqrt(F.greatest(F.col("mean_square") - mean * mean, F.lit(0.0))).alias("overall_deviation"),
+    )
+    share = F.col(COUNT) / F.col("overall_rows")
+    large = segments.join(everybody, "outcome").where(share >= min_share)
+    compared = (
+        large.withColumn("simpler", F.explode(F.transform(conditions, lambda one: F.array_remove(conditions, one))))
+        .join(segments.select("outcome", conditions.alias("simpler"), mean.alias("expected")), ["outcome", "simpler"])
+        .groupBy(*large.columns)
+        .agg(F.min("expected").alias("least"), F.max("expected").alias("most"))
+        .withColumn("attributes", F.transform(conditions, lambda condition: F.substring_index(condition, _IS, 1)))
+    )
+
+    beyond = F.greatest(mean - F.greatest("most", "overall_mean"), F.least("least", "overall_mean") - mean)
     effect = F.try_divide(beyond, "overall_deviation")
-    scored = compared.where((share >= min_share) & (effect * F.sqrt(COUNT) >= MIN_Z_SCORE)).select(
+    circular = [f"{name}{_IS}{attribute}" for name, outcome in outcomes.items() for attribute in outcome.made_of]
+    is_circular = F.exists("attributes", lambda attribute: F.concat_ws(_IS, "outcome", attribute).isin(circular))
+    scored = compared.where(~is_circular & (effect * F.sqrt(COUNT) >= MIN_Z_SCORE)).select(
         "outcome",
-        F.concat_ws(" and ", "first", F.when(is_pair, F.col("second"))).alias("segment"),
-        F.when(F.col("mean") > F.col("overall_mean"), "high").otherwise("low").alias("direction"),
+        F.array_join(conditions, " and ").alias("segment"),
+        F.when(mean > F.col("overall_mean"), "high").otherwise("low").alias("direction"),
         COUNT,
         (share * 100).alias("pct"),
-        F.col("mean").alias("segment_mean"),
+        mean.alias("segment_mean"),
         "overall_mean",
-        F.try_divide("mean", "overall_mean").alias("lift"),
+        F.try_divide(mean, "overall_mean").alias("lift"),
         (effect * F.sqrt(share)).alias("score"),
-        F.array(F.substring_index("first", _IS, 1), F.substring_index("second", _IS, 1)).alias("attributes"),
+        "attributes",
     )
     best_first = [F.desc("score"), "segment"]
     varied = top_per_group(scored, ["outcome", "attributes"], best_first, 1).drop("place", "attributes")
     return top_per_group(varied, ["outcome"], best_first, per_outcome).select("outcome", "place", *varied.columns[1:])
 
 
-def _segment_sums(df: DataFrame, attributes: Mapping[str, Column], outcomes: Mapping[str, Column]) -> DataFrame:
-    """Per outcome, the count, sum and sum of squares for all rows, each condition and each two conditions.
+def _segment_means(
+    df: DataFrame, attributes: Mapping[str, Column], outcomes: Mapping[str, Outcome], min_share: float, depth: int
+) -> DataFrame:
+    """Per outcome and set of up to ``depth`` ``conditions``: the number of rows, their mean and their mean square.
 
-    Rows with equal attribute values are added up first, and only those cells are expanded to segments.
+    Only conditions that hold for ``min_share`` of the rows can be part of a large segment, which bounds their
+    number. They are numbered from 1, and each row is expanded to its sets of numbers, padded with 0.
     """
-    moments = {COUNT: F.lit(1)}
-    for number, outcome in enumerate(outcomes.values()):
-        value = outcome.cast("double")
-        moments |= {f"sum_{number}": value, f"squares_{number}": value * value}
-    values = (value.alias(f"value_{number}") for number, value in enumerate(attributes.values()))
-    cells = checkpoint(df.groupBy(*values).agg(*(F.sum(value).alias(name) for name, value in moments.items())))
-
-    described = (
-        F.concat(F.lit(name + _IS), F.col(f"value_{number}").cast("string")) for number, name in enumerate(attributes)
-    )
-    conditions, n_conditions = F.col("conditions"), F.size("conditions")
-    later = F.slice(conditions, F.least(F.col("place") + 2, n_conditions), n_conditions)
-    segments = (
-        cells.select(F.array(*described, F.lit(_EVERYBODY)).alias("conditions"), *moments)
-        .select("*", F.posexplode(conditions).alias("place", "first"))
-        .withColumn("second", F.explode(later))
-        .dropna(subset=["first", "second"])
-        .groupBy("first", "second")
-        .agg(*(F.sum(name).alias(name) for name in moments))
-    )
-    per_outcome = ((name, F.col(f"sum_{number}"), F.col(f"squares_{number}")) for number, name in enumerate(outcomes))
-    return segments.select("first", "second", COUNT, as_rows(["outcome", "sum", "squares"], per_outcome))
+    described = {
+        f"condition_{place}": F.concat(F.lit(name + _IS), value.cast("string"))
+        for place, (name, value) in enumerate(attributes.items())
+    }
+    values = {f"value_{place}": outcome.value.cast("double") for place, outcome in enumerate(outcomes.values())}
+    rows = stage(df.select(*(column.alias(name) for name, column in (described | values).items())))
+    counts = rows.select(F.explode(F.array(*described)).alias("condition")).dropna().groupBy("condition").count()
+    texts = sorted(text for text, _ in counts.where(F.col("count") >= min_share * rows.count()).collect())
+
+    def number_of(column: str, name: str) -> Column:
+        own = ((text, number) for number, text in enumerate(texts, 1) if text.startswith(name + _IS))
+        return F.coalesce(*(F.when(F.col(column) == text, number) for text, number in own), F.lit(0))
+
+    numbers = F.array_append(F.array_remove(F.array(*map(number_of, described, attributes)), 0), 0)
+    sets, slots = spread(rows.select(numbers.alias("rest"), *values)), [f"slot_{slot}" for slot in range(depth)]
+    for slot in slots:
+        later = F.slice("rest", F.least(F.col("place") + 2, F.size("rest")), F.size("rest"))
+        sets = sets.select("*", F.posexplode_outer("rest").alias("place", slot)).withColumn("rest", later).drop("place")
+    means = ((name, F.avg(value), F.avg(F.col(value) * F.col(value))) for name, value in zip(outcomes, values))
+    totals = sets.groupBy(*slots).agg(F.count("*").alias(COUNT), as_rows(["outcome", "mean", "mean_square"], means))
+    conditions = F.transform(F.array_remove(F.array(*slots), 0), lambda number: F.lit(["", *texts])[number])
+    return totals.withColumn("conditions", conditions).drop(*slots)

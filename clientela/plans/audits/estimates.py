@@ -32,8 +32,10 @@ def approx_frequent_values(spark: SparkSession, data_dir: str, min_share: float
 
     The default share lies far enough below half a percent that no value that frequent is missed.
     """
-    income = F.col("income")
-    values = read_customers(spark, data_dir).select(
-        F.when(is_finite(income), F.floor(income)).alias("income"), "year_birth", "dt_customer"
-    )
-    return sketches.frequent_values(values, min_share).drop("share")
+    income = F.col("income").cast("double")
+    # From 2**53 on every double is whole, and `floor` would stop at the greatest bigint.
+    whole_income = F.when(F.abs(income) < 2**53, F.floor(income).cast("double")).when(is_finite(income), income)
+    values = read_customers(spark, data_dir).select(whole_income.alias("income"), "year_birth", "dt_customer")
+    frequent = sketches.frequent_values(values, min_share).drop("share")
+    rows = [(name, str(int(float(text))) if name == "income" else text, n) for name, text, n in frequent.collect()]
+    return spark.createDataFrame(rows, frequent.schema)

@@ -6,15 +6,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clientela.functions.bands import Band, band_label
-from clientela.operators.subgroups import notable_segments
+from clientela.operators.subgroups import Outcome, notable_segments
 from clientela.plans.curation.customers import curate_customers
+from clientela.schema import TYPED_AMOUNTS
 
 RECENCY_BANDS = (Band("under 30", 0, 30), Band("30 to 89", 30, 90), Band("90 or more", 90, math.inf))
-VISIT_BANDS = (Band("under 4", 0, 4), Band("4 to 7", 4, 8), Band("8 or more", 8, math.inf))
+COUNT_BANDS = (Band("under 4", 0, 4), Band("4 to 7", 4, 8), Band("8 or more", 8, math.inf))
+AMOUNT_BANDS = (Band("under 20", 0, 20), Band("20 to 199", 20, 200), Band("200 or more", 200, math.inf))
+
+PRODUCTS = ("wine", "fruit", "meat", "fish", "sweets", "gold")
+SPEND_ATTRIBUTES = {f"spend on {product}": column for product, column in zip(PRODUCTS, TYPED_AMOUNTS, strict=True)}
 
 
 def describing_attributes() -> dict[str, Column]:
-    """What a campaign can select curated customers by. Amounts are left out, since they are the outcome."""
+    """Every attribute of a curated customer, in the few values by which a campaign would select."""
     site, catalogue, store = F.col("ComprasPeloSite"), F.col("ComprasPeloCatalogo"), F.col("ComprasEmLoja")
     main_channel = (
         F.when(store >= F.greatest(site, catalogue), "store").when(site >= catalogue, "site").otherwise("catalogue")
@@ -32,23 +37,29 @@ def describing_attributes() -> dict[str, Column]:
         "teenagers": has_any("Num_adolescentes"),
         "registration year": F.year("Data_cadastro"),
         "days since last purchase": band_label(F.col("Num_dias_ultima_compra"), RECENCY_BANDS),
-        "monthly site visits": band_label(F.col("VisitasSiteMes"), VISIT_BANDS),
+        "monthly site visits": band_label(F.col("VisitasSiteMes"), COUNT_BANDS),
         "main channel": main_channel,
         "uses discounts": has_any("ComprasComDesconto"),
         "complained": has_any("Reclamacao"),
+        "site purchases": band_label(site, COUNT_BANDS),
+        "catalogue purchases": band_label(catalogue, COUNT_BANDS),
+        "store purchases": band_label(store, COUNT_BANDS),
+        "accepted an earlier offer": has_any("CampanhasAceitas"),
+        "accepted the latest offer": has_any("Resposta"),
+        **{name: band_label(F.col(column), AMOUNT_BANDS) for name, column in SPEND_ATTRIBUTES.items()},
     }
 
 
 def discover_notable_segments(
-    spark: SparkSession, data_dir: str, per_outcome: int = 8, min_share: float = 0.02
+    spark: SparkSession, data_dir: str, per_outcome: int = 8, min_share: float = 0.02, max_conditions: int = 2
 ) -> DataFrame:
     """A short list of segments whose spend, campaign acceptance or latest response stands out, each as a sentence."""
     outcomes = {
-        "total spend": F.col("GastoTotal"),
-        "campaign acceptance": F.col("CampanhasAceitas") > 0,
-        "latest response": F.col("Resposta") == 1,
+        "total spend": Outcome(F.col("GastoTotal"), made_of=SPEND_ATTRIBUTES),
+        "campaign acceptance": Outcome(F.col("CampanhasAceitas") > 0, made_of=["accepted an earlier offer"]),
+        "latest response": Outcome(F.col("Resposta") == 1, made_of=["accepted the latest offer"]),
     }
     curated = curate_customers(spark, data_dir)
-    segments = notable_segments(curated, describing_attributes(), outcomes, per_outcome, min_share)
+    segments = notable_segments(curated, describing_attributes(), outcomes, per_outcome, min_share, max_conditions)
     sentence = "Customers with %s (%.1f%% of all) show %.2f times the average %s."
     return segments.withColumn("finding", F.format_string(sentence, "segment", "pct", "lift", "outcome"))

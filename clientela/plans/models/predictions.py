@@ -11,15 +11,15 @@ from pyspark.sql import functions as F
 from clientela.functions.arithmetic import log_amount, percent
 from clientela.functions.missing import is_finite
 from clientela.operators.columns import drop_incomplete, nan_as_null
-from clientela.operators.regression import fit_linear, fit_logistic
+from clientela.operators.regression import LinearModel, fit_linear, fit_logistic
 from clientela.schema import ACTIVITY, AMOUNTS, ANALYSED, OFFERS
 from clientela.sources.tables import read_customers
-from clientela.vocabulary import BIRTH_YEARS, INCOME_BANDS, TRANSLATIONS
+from clientela.vocabulary import BIRTH_YEARS, TRANSLATIONS
 
 HELD_OUT_FROM = date(2014, 1, 1)
 
-# Incomes outside this open range are form defaults, such as 0 and 999999, and teach nothing.
-CREDIBLE_INCOME = (INCOME_BANDS[0].lower, 500_000)
+# An income that misses its prediction by more than this, on a log scale, is likely a form default or a typing error.
+INCOME_OUTLIER_FROM = 0.3
 
 
 def customer_features() -> dict[str, Column]:
@@ -39,19 +39,35 @@ def customer_features() -> dict[str, Column]:
     }
 
 
+def response_features() -> dict[str, Column]:
+    """The :func:`customer_features` and a positive income."""
+    return customer_features() | {"log_income": F.when(is_finite("income") & (F.col("income") > 0), F.log("income"))}
+
+
+def fit_response_model(raw: DataFrame, held_out_from: date = HELD_OUT_FROM) -> LinearModel:
+    """A logistic regression of the latest response, learned from the complete rows that are not held out."""
+    training = drop_incomplete(raw, ANALYSED).where(F.col("dt_customer") < held_out_from)
+    return fit_logistic(training, F.col("response") == 1, response_features())
+
+
 def score_responses(raw: DataFrame, held_out_from: date = HELD_OUT_FROM) -> DataFrame:
-    """The complete raw rows with ``responded``, ``held_out`` and the ``score`` of a logistic regression."""
-    features = customer_features() | {"log_income": F.when(_has_credible_income(), F.log("income"))}
+    """The complete raw rows with ``responded``, ``held_out`` and the ``score`` of :func:`fit_response_model`."""
     outcome = {"responded": F.col("response") == 1, "held_out": F.col("dt_customer") >= held_out_from}
-    customers = drop_incomplete(raw, ANALYSED).withColumns(outcome)
-    return fit_logistic(customers.where("NOT held_out"), F.col("responded"), features).predict(customers, "score")
+    return fit_response_model(raw, held_out_from).predict(drop_incomplete(raw, ANALYSED).withColumns(outcome), "score")
+
+
+def usual_prices(raw: DataFrame) -> dict[str, int]:
+    """The most frequent ``z_costcontact`` and ``z_revenue``: the smaller on a tie, and 0 if there is none."""
+    modes = (F.zeroifnull(F.mode(name, deterministic=True)).alias(name) for name in ("z_costcontact", "z_revenue"))
+    return raw.agg(*modes).first().asDict()
 
 
 def estimate_incomes(raw: DataFrame, held_out_from: date = HELD_OUT_FROM) -> DataFrame:
     """Every raw row with a ``predicted_income`` and its ``row_use``: 'train', 'test', or 'fill' if it has no income.
 
-    The model is linear in the logarithm of income. It therefore predicts the typical income of such
-    a customer, which a few very high earners do not pull up.
+    The model is linear in the inverse hyperbolic sine of income, a logarithm that also takes zero and negative
+    values. It learns from every train row, with a loss under which form defaults cannot pull it away. Its unit is a
+    tenth of the typical income, so it works alike in any currency, and it predicts within the range it has seen.
     """
     row_use = (
         F.when(~F.coalesce(is_finite("income"), F.lit(False)), "fill")
@@ -59,36 +75,34 @@ def estimate_incomes(raw: DataFrame, held_out_from: date = HELD_OUT_FROM) -> Dat
         .otherwise("train")
     )
     customers = nan_as_null(raw).withColumn("row_use", row_use)
-    training = customers.where((F.col("row_use") == "train") & _has_credible_income())
-    model = fit_linear(training, F.log("income"), customer_features())
-    least, most = map(F.lit, CREDIBLE_INCOME)
-    predicted = F.least(F.greatest(F.exp("_log_income"), least), most)
-    return model.predict(customers, "_log_income").withColumn("predicted_income", predicted).drop("_log_income")
+    training, income = customers.where("row_use = 'train'"), F.col("income").cast("double")
+    typical = F.exp(F.round(F.avg(F.when(income > 0, F.log(income))), 2))
+    unit, least, most = training.agg(F.coalesce(typical / 10, F.lit(1.0)), F.min(income), F.max(income)).first()
+    model = fit_linear(training, F.asinh(income / unit), customer_features(), INCOME_OUTLIER_FROM)
+    predicted = F.least(F.greatest(F.sinh("predicted_income") * unit, F.lit(least)), F.lit(most))
+    return model.predict(customers, "predicted_income").withColumn("predicted_income", predicted)
 
 
 def cutoff_profits(scored: DataFrame) -> DataFrame:
     """The reach and profit of contacting all scored rows from each whole percentage upwards.
 
-    The cost of a contact and the revenue of a response are the export's two constants. The windows
-    run over 101 rows at most.
+    Each row is priced by its own cost of a contact and revenue of a response. The windows run over 101 rows at most.
     """
     cutoffs = scored.groupBy(F.floor(F.col("score") * 100).cast("int").alias("min_score_pct")).agg(
         F.count("*").alias("n_rows"),
         F.count_if("responded").alias("n_responded"),
-        F.max("z_costcontact").alias("cost"),
-        F.max("z_revenue").alias("revenue"),
+        F.sum(F.col("responded").cast("long") * F.col("z_revenue") - F.col("z_costcontact")).alias("profit"),
     )
     best_first = Window.orderBy(F.desc("min_score_pct"))
     everybody = best_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     n_contacted, n_responders = (F.sum(name).over(best_first) for name in ("n_rows", "n_responded"))
-    cost, revenue = (F.max(name).over(everybody) for name in ("cost", "revenue"))
     return cutoffs.select(
         "min_score_pct",
         n_contacted.alias("n_contacted"),
         n_responders.alias("n_responders"),
         percent(n_contacted, F.sum("n_rows").over(everybody)).alias("pct_contacted"),
         percent(n_responders, F.sum("n_responded").over(everybody)).alias("pct_responders"),
-        (n_responders * revenue - n_contacted * cost).alias("profit"),
+        F.sum("profit").over(best_first).alias("profit"),
     )
 
 
@@ -98,15 +112,14 @@ def response_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def profit_by_score_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """From which score on customers are worth contacting, measured on those whom the model has not learned from."""
-    return cutoff_profits(score_responses(read_customers(spark, data_dir)).where("held_out"))
+    """From which score on customers are worth contacting, measured on those whom the model has not learned from.
+
+    A row without a cost or a revenue takes the usual one.
+    """
+    raw = read_customers(spark, data_dir)
+    return cutoff_profits(score_responses(raw).where("held_out").fillna(usual_prices(raw)))
 
 
 def predict_missing_income(spark: SparkSession, data_dir: str) -> DataFrame:
     """A predicted income for every row, so that those without one need not be dropped."""
     return estimate_incomes(read_customers(spark, data_dir)).select("id", "row_use", "income", "predicted_income")
-
-
-def _has_credible_income() -> Column:
-    least, most = CREDIBLE_INCOME
-    return (F.col("income") > least) & (F.col("income") < most)

@@ -8,6 +8,7 @@ import pytest
 
 from clientela.plans.audits import estimates
 from clientela.plans.updates.history import approx_active_customers
+from tests.builders import customer, write_tables
 from tests.comparison import expected_table, query_tables
 
 
@@ -62,3 +63,10 @@ def test_frequent_values_are_all_found_and_rare_ones_never(spark, data_dir):
     for value, estimate in found.items():
         assert counts[value] >= 0.004 * len(rows)
         assert abs(estimate - counts[value]) <= 0.001 * len(rows)
+
+
+def test_huge_incomes_stay_apart_as_plain_integers(spark, tmp_path):
+    people = [customer(income=income) for income in (2.0**70, 2.0**100, -0.5, -0.0, 0.5)]
+    found = estimates.approx_frequent_values(spark, write_tables(tmp_path, campaign_customers=people)).collect()
+    incomes = {row.value_text: row.est_rows for row in found if row.field_name == "income"}
+    assert incomes == {str(2**70): 1, str(2**100): 1, "-1": 1, "0": 2}

@@ -121,3 +121,26 @@ def test_known_weights_are_recovered(spark):
     # The fit is the very same when every task sees one outcome only.
     from_sorted = fit_logistic(rows.where("outcome").union(rows.where("NOT outcome")), F.col("outcome"), features)
     assert (from_sorted.intercept, from_sorted.weights) == (logistic.intercept, logistic.weights)
+
+
+def test_a_fit_that_does_not_settle_is_an_error(spark, market_dir, monkeypatch):
+    monkeypatch.setattr("clientela.operators.regression.MAX_STEPS", 1)
+    with pytest.raises(RuntimeError, match="not settled"):
+        predictions.response_propensity(spark, market_dir)
+
+
+@pytest.mark.parametrize("rate", [20, 0.001])
+def test_incomes_are_predicted_in_any_currency_despite_form_defaults(spark, tmp_path, rate):
+    earlier = [row for row in PEOPLE if row["dt_customer"] < HELD_OUT_FROM]
+    defaults = [row | {"income": default} for row, default in zip(earlier, [0.0, -1.0, 999_999.0] * 40)]
+    people = [row | {"income": row["income"] * rate} for row in PEOPLE + defaults]
+    data_dir = write_tables(tmp_path, campaign_customers=people)
+    assert error_against_median(result(predictions.predict_missing_income, spark, data_dir)) < 0.4
+
+
+def test_a_dear_contact_costs_only_itself_and_a_missing_price_is_the_usual_one(spark, tmp_path):
+    late = customer(dt_customer=HELD_OUT_FROM, response=1, z_revenue=None)
+    added = [late | {"z_costcontact": 999}, late | {"z_costcontact": None}]
+    profits = predictions.profit_by_score_cutoff(spark, write_tables(tmp_path, campaign_customers=PEOPLE + added))
+    everybody = min(profits.collect())
+    assert everybody.profit == 9 * everybody.n_responders - 2 * (everybody.n_contacted - 1) - 999

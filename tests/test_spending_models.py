@@ -11,7 +11,7 @@ from clientela.operators.kdtree import TargetIndex
 from clientela.operators.neighbours import nearest_neighbours
 from clientela.plans.models import spending
 from clientela.plans.models.findings import discover_notable_segments
-from clientela.schema import AMOUNTS
+from clientela.schema import AMOUNTS, OFFERS
 from tests.builders import customer, frame, market, write_tables
 from tests.comparison import assert_same_rows, expected_table
 
@@ -77,6 +77,10 @@ def test_every_other_customer_gets_a_near_responder(any_size, market_dir, points
     assert (found.distance <= 1.15 * distances(others, points[responded]).min(axis=1) + 1e-12).all()
 
 
+def test_lookalikes_are_the_same_at_any_broadcast_limit(spark, as_if_large, market_dir):
+    assert_same_rows(*(spending.lookalike_customers(session, market_dir).collect() for session in (spark, as_if_large)))
+
+
 def test_without_slack_the_neighbour_is_the_very_nearest(any_size):
     chance = np.random.default_rng(7)
     targets = np.vstack([chance.normal(size=(1500, 2)), np.zeros((500, 2))])
@@ -128,6 +132,19 @@ def test_planted_segments_are_discovered_with_their_true_figures(spark, tmp_path
     assert "campaign acceptance" not in {outcome for outcome, _ in found}
 
 
+def test_earlier_acceptances_and_segments_of_three_conditions_are_found(spark, tmp_path):
+    def planted(row: dict) -> dict:
+        spends = row["kidhome"] == 0 and row["teenhome"] == 0 and row["numwebpurchases"] >= 8
+        return row | dict.fromkeys(AMOUNTS, 100 if spends else 10) | {"response": max(row[name] for name in OFFERS)}
+
+    data_dir = write_tables(tmp_path, campaign_customers=list(map(planted, market(3000))))
+    found = discover_notable_segments(spark, data_dir, max_conditions=3).collect()
+    assert ("latest response", 1, "accepted an earlier offer = yes") in {row[:3] for row in found}
+    by_spend = [row.segment for row in found if row.outcome == "total spend"]
+    assert "children = no and teenagers = no and site purchases = 8 or more" in by_spend
+    assert not any("spend on" in segment for segment in by_spend)
+
+
 @pytest.mark.parametrize("slack", [1.0, 1.5])
 def test_the_search_within_a_task_keeps_to_its_slack_in_six_dimensions(slack):
     chance = np.random.default_rng(9)
