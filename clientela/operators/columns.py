@@ -67,3 +67,8 @@ def literal_table(spark: SparkSession, ddl: str, rows: Iterable[Sequence[str | f
     """A few rows of literals. Unlike ``createDataFrame``, this starts no Python workers."""
     schema = StructType.fromDDL(ddl)
     return conform(spark.range(1, numPartitions=1).select(as_rows(schema.names, rows)), schema)
+
+
+def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
+    """A table without rows that the optimizer knows to be empty."""
+    return spark.range(0).limit(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from clientela.functions.names import quoted
+from clientela.operators.columns import empty_table
 from clientela.sinks.formats import FINISHED_MARK, PARQUET, Format
 from clientela.workspace import as_pattern, find_paths, path_exists, staged
 
@@ -45,4 +46,6 @@ class Published:
         """The content, found by its address alone. An absent or unfinished output is an error, not an empty table."""
         if not self.is_finished():
             raise FileNotFoundError(f"{self.location} holds no finished output")
+        if self.partition_by and not find_paths(self.spark, f"{as_pattern(self.location)}/*=*"):
+            return empty_table(self.spark, self.schema)
         return self.format.read(self.spark, [self.location], self.schema)

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from clientela.functions.names import quoted
+from clientela.operators.columns import empty_table
 from clientela.sinks.formats import FINISHED_MARK, PARQUET, Format
 from clientela.workspace import as_pattern, find_paths, remove_own_folder
 
@@ -76,8 +77,7 @@ class StoredTable:
         """The rows of all files in or below these folders."""
         if parts:
             return self.format.read(self.spark, parts, self.schema, recursiveFileLookup="true")
-        nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS {quoted(field.name)}" for field in self.schema)
-        return self.spark.range(0).limit(0).selectExpr(*nulls)
+        return empty_table(self.spark, self.schema)
 
     def labels(self) -> list[str]:
         """The labels of the writes that make up the content, oldest first."""
