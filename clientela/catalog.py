@@ -1,16 +1,25 @@
 """Every job that runs on a folder of input tables, by name."""
 
-from clientela.plans.audits import columns, estimates, suspect_rows
+from clientela.plans.audits import columns, combinations, estimates, suspect_rows
 from clientela.plans.curation import customers, publishing, repairs
-from clientela.plans.identity import same_person, twins
-from clientela.plans.loading import campaign_job, csv_exports, raw_collection
-from clientela.plans.models import findings, predictions, spending
-from clientela.plans.reports import campaigns, channels, marketing_view, rankings, segments, standard_summaries
-from clientela.plans.updates import history, stored_customers
+from clientela.plans.identity import master_records, same_person, twins
+from clientela.plans.loading import campaign_job, checked_export, collection_sync, csv_exports, raw_collection
+from clientela.plans.models import audience, findings, predictions, spending
+from clientela.plans.reports import (
+    campaigns,
+    channels,
+    comparisons,
+    marketing_view,
+    rankings,
+    segments,
+    standard_summaries,
+)
+from clientela.plans.updates import drift, history, sales, stored_customers
 from clientela.streaming import alerts, arriving_files, current_records
 
 _JOBS = (
     campaign_job.run_campaign_job,
+    checked_export.publish_checked_export,
     csv_exports.ingest_campaign_csv,
     csv_exports.csv_faulty_lines,
     csv_exports.csv_field_kinds,
@@ -18,6 +27,7 @@ _JOBS = (
     raw_collection.read_raw_collection,
     raw_collection.collection_field_audit,
     raw_collection.reconcile_files_with_collection,
+    collection_sync.sync_raw_collection,
     customers.load_typed_customers,
     customers.curate_customers,
     publishing.export_curated_csv,
@@ -41,12 +51,14 @@ _JOBS = (
     suspect_rows.missing_income_share_by_status,
     suspect_rows.other_status_customers,
     suspect_rows.income_outliers,
+    combinations.unusual_customer_records,
     same_person.near_twin_pairs,
     same_person.same_person_clusters,
     same_person.probable_same_person,
     twins.twin_customers,
     twins.merge_twin_customers,
     twins.repeated_id_conflicts,
+    master_records.build_customer_master,
     campaigns.campaign_acceptance_by_income_band,
     campaigns.campaign_overlap,
     campaigns.frequent_trait_sets,
@@ -81,15 +93,19 @@ _JOBS = (
     standard_summaries.spend_profile_by_education,
     standard_summaries.headline_findings,
     standard_summaries.write_summary_report,
+    comparisons.findings_beyond_group_size,
     history.customer_segment_history,
     history.income_band_migration,
     history.approx_active_customers,
+    sales.daily_sales_from_updates,
+    drift.monthly_update_drift,
     stored_customers.upsert_customer_updates,
     stored_customers.refresh_curated_customers,
     findings.discover_notable_segments,
     predictions.response_propensity,
     predictions.profit_by_score_cutoff,
     predictions.predict_missing_income,
+    audience.build_campaign_audience,
     spending.spend_segments,
     spending.spend_segment_profiles,
     spending.lookalike_customers,

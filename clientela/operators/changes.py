@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from clientela.operators.joins import join_lookup
@@ -22,6 +22,28 @@ def fingerprint(names: Sequence[str]) -> Column:
     return F.hex(F.xxhash64(F.sum(row_hash.cast("decimal(20, 0)"))))
 
 
+def with_previous_values(
+    changes: DataFrame, key: str, order: Sequence[str], names: Sequence[str], initial: DataFrame
+) -> DataFrame:
+    """The distinct changes, each with ``previous_<name>``: its key's last non-null value before it, per name.
+
+    ``initial`` has the values from before any change, in one row per key. The ordered log is cut into even slices,
+    regardless of where keys end, and each slice is handed only the last values of those before it.
+    """
+    ordered = changes.select(key, *order, *names).distinct().repartitionByRange(key, *order)
+    sliced = checkpoint(ordered.withColumn("_slice", F.spark_partition_id()))
+    last_values = (F.max_by(name, F.when(F.isnotnull(name), F.struct(*order))).alias(name) for name in names)
+    ends = sliced.groupBy(key, "_slice").agg(*last_values).unionByName(initial.withColumn("_slice", F.lit(-1)))
+
+    def last_before(name: str, window: WindowSpec) -> Column:
+        return F.last(name, ignorenulls=True).over(window.rowsBetween(Window.unboundedPreceding, -1))
+
+    slices, in_slice = Window.partitionBy(key).orderBy("_slice"), Window.partitionBy(key, "_slice").orderBy(*order)
+    handed = ends.select(key, "_slice", *(last_before(name, slices).alias(f"previous_{name}") for name in names))
+    previous = {f"previous_{name}": F.coalesce(last_before(name, in_slice), f"previous_{name}") for name in names}
+    return sliced.join(handed.where("_slice >= 0"), [key, "_slice"]).withColumns(previous).drop("_slice")
+
+
 def version_history(changes: DataFrame, key: str, order: Sequence[str], tracked: Sequence[str]) -> DataFrame:
     """One row per stretch of consecutive changes in which a key's ``tracked`` values stay the same.
 

@@ -32,10 +32,15 @@ def twin_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def merge_twins(complete: DataFrame) -> DataFrame:
+    """One row per distinct profile, with its smallest id, its greatest response and its number of rows."""
+    merged = F.min("id").alias("id"), F.max("response").alias("response"), F.count("*").alias("n_rows")
+    return complete.groupBy(*PROFILE).agg(*merged).select(*ANALYSED, "n_rows")
+
+
 def merge_twin_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per distinct profile, under its smallest id, so that nobody is counted or contacted twice."""
-    merged = F.min("id").alias("id"), F.max("response").alias("response"), F.count("*").alias("n_rows")
-    return complete_customers(spark, data_dir).groupBy(*PROFILE).agg(*merged).select(*ANALYSED, "n_rows")
+    return merge_twins(complete_customers(spark, data_dir))
 
 
 def repeated_id_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
