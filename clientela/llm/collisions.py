@@ -57,7 +57,8 @@ def embedding_duplicates(
     searchable = usable(vectors.rows)
     copies = first_copies(searchable, "id", F.col("vector").cast("string"))
     distinct = representatives(searchable, copies).select("id", "n_copies", "dimension", "vector")
-    routed = stage(distinct.mapInArrow(lambda batches: plan.route(batches), f"{distinct.schema.toDDL()}, cells array<long>"))
+    with_cells = f"{distinct.schema.toDDL()}, cells array<long>"
+    routed = stage(distinct.mapInArrow(lambda batches: plan.route(batches), with_cells))
     tiles = _tiles(routed, 2 * cell_rows).groupBy("dimension", "route", "cell", "low", "high")
     tallies = tiles.applyInArrow(lambda tile: plan.link(tile), TALLY_SCHEMA)
     classes = link_classes(routed.select("id", "n_copies"), copies, tallies)
@@ -140,7 +141,8 @@ class CollisionPlan:
             windows.append((np.argsort(order).astype(rank_type), first[:, None], (end - first)[:, None]))
         for start in range(0, queries.shape[1], _QUERIES_AT_ONCE):
             strip, skipped = slice(start, start + _QUERIES_AT_ONCE), start * same
-            counts = sum((ranks[skipped:] - first[strip] < size[strip]).view(np.uint8) for ranks, first, size in windows)
+            collisions = (ranks[skipped:] - first[strip] < size[strip] for ranks, first, size in windows)
+            counts = sum(collided.view(np.uint8) for collided in collisions)
             passed = np.triu(counts >= self.least_count, 1) if same else counts >= self.least_count
             rows, columns = np.flatnonzero(passed.any(axis=1)), np.flatnonzero(passed.any(axis=0))
             yield rows + start, columns + skipped, passed[np.ix_(rows, columns)]

@@ -14,7 +14,8 @@ from clientela.llm.html_tree import HEADINGS, Block, Element, PageTree
 def _any_word(words: str) -> re.Pattern:
     """Matches a word, or its plural, in names like ``top-nav`` and ``topNav``, but not in ``has-nav`` or ``canvas``."""
     not_qualified = "".join(f"(?<!{word}[-_])" for word in ("has", "with", "no", "tag", "category"))
-    return re.compile(rf"(?:(?<![a-zA-Z]){not_qualified}|(?<=[a-z])(?=[A-Z]))(?i:(?:{'|'.join(words.split())})s?)(?![a-z])")
+    start, choices = f"(?<![a-zA-Z]){not_qualified}|(?<=[a-z])(?=[A-Z])", "|".join(words.split())
+    return re.compile(f"(?:{start})(?i:(?:{choices})s?)(?![a-z])")
 
 
 # Words that sites commonly use in classes, ids and roles: for what is never the article, for page furniture,

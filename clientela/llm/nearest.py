@@ -35,7 +35,9 @@ class VantageIndex:
         shards = usable(vectors.rows).withColumn("shard", group_number(n_shards, "id")).groupBy("dimension", "shard")
         return cls(stage(shards.applyInArrow(_build_tree, _TREES)), n_shards)
 
-    def search(self, queries: DataFrame, k: int = 10, factor: float = 1.0, block_components: int = 1 << 20) -> DataFrame:
+    def search(
+        self, queries: DataFrame, k: int = 10, factor: float = 1.0, block_components: int = 1 << 20
+    ) -> DataFrame:
         """Per query, its ``k`` nearest other vectors: ``query_id``, ``rank``, ``vec_id`` and the distance ``score``.
 
         Ties go to the smaller id. At ``factor`` one the search is exact. A greater one prunes more, and no

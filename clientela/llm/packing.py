@@ -41,13 +41,14 @@ def pack_pieces(pieces: DataFrame, capacity: int, group_pieces: int = 65_536, ma
         places = {"sequence_id": number[slots] * n_groups + group[0].as_py(), "offset": offset[slots]}
         return pa.table({name: members[name].cast(pa.int64()) for name in keys} | places)
 
-    lengths = rows.groupBy(*keys).agg(F.max("length").alias("length")).withColumn("group", group_number(n_groups, *keys))
-    places = lengths.groupBy("group").applyInArrow(pack, "doc_id long, piece long, sequence_id long, offset long")
+    lengths = rows.groupBy(*keys).agg(F.max("length").alias("length"))
+    groups = lengths.withColumn("group", group_number(n_groups, *keys)).groupBy("group")
+    places = groups.applyInArrow(pack, "doc_id long, piece long, sequence_id long, offset long")
     return unpacked(rows.join(places, keys), sequence_id=F.col("sequence_id"), offset=F.col("offset"))
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """Per ``sequence_id``, the joined ``ids`` of its pieces, and their ``doc_ids`` and ``offsets`` for attention masks."""
+    """Per ``sequence_id``, the joined ``ids`` of its pieces, with their ``doc_ids`` and ``offsets`` for masking."""
     parts = F.sort_array(F.collect_set(F.struct("offset", "doc_id", "ids"))).alias("parts")
     ids = F.aggregate("parts.ids", F.lit(b""), lambda joined, part: F.concat(joined, part))
     sequences = packed.groupBy("sequence_id").agg(parts)

@@ -55,10 +55,12 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Eight shards of equal bytes in which equal texts lie together as far as they fit. A null text has no bytes."""
     texts = identified(id_and_text(read_table(spark, data_dir, "documents")), "doc_id", "text").rows
     content = F.coalesce("text", F.lit("")).cast("binary")
-    docs = checkpoint(texts.select("doc_id", (F.length(content) + 1).alias("size"), F.crc32(content).alias("text_crc32")))
+    size, checksum = (F.length(content) + 1).alias("size"), F.crc32(content).alias("text_crc32")
+    docs = checkpoint(texts.select("doc_id", size, checksum))
     shards = shard_by_links(docs, first_copies(texts, "doc_id", F.col("text")), n_shards=8, tolerance=0)
     law, grown_shard = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
-    return shards.join(docs.drop("size"), "doc_id").select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard)
+    placed = shards.join(docs.drop("size"), "doc_id")
+    return placed.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard)
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,8 +103,9 @@ def document_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drawn_documents(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that :func:`document_mixture` draws. Texts are read twice, so that they are never shuffled."""
-    profiled = with_words_and_topic(docs.select("doc_id", "text", "source", "lang", F.struct("*").alias("whole")), N_TOPICS)
+    """The rows of ``docs`` that :func:`document_mixture` draws. Texts are read twice, but never shuffled."""
+    rows = docs.select("doc_id", "text", "source", "lang", F.struct("*").alias("whole"))
+    profiled = with_words_and_topic(rows, N_TOPICS)
     return mix_to_targets(profiled, MIXTURE, MIXTURE_TOKEN_SHARE).where("kept").select("whole.*")
 
 

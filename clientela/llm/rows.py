@@ -54,7 +54,7 @@ def first_copies(rows: DataFrame, id_column: str, content: Column) -> DataFrame:
 
 
 def join_by_id(rows: DataFrame, found: DataFrame, id_column: str, how: str) -> DataFrame:
-    """Join what was ``found`` per id to ``rows``, which come back whole as the struct ``row``, safe from name clashes."""
+    """Join what was ``found`` per id to ``rows``, which come back as the struct ``row``, safe from name clashes."""
     packed = rows.select(F.col(id_column).cast("long").alias(id_column), F.struct("*").alias("row"))
     return join_lookup(packed, found, [id_column], how, hot_keys=False)
 

@@ -252,7 +252,7 @@ class PassageFinder:
 
 
 def _find_repeats(texts: DataFrame, n_bytes: int, finder: PassageFinder) -> DataFrame:
-    """Possibly overlapping stretches of words, from ``start`` up to ``end`` of ``doc_id``, that repeat ``source_id``."""
+    """The words from ``start`` up to ``end`` of ``doc_id`` that repeat ``source_id``. Such stretches may overlap."""
     excerpts = checkpoint(
         visit_with_shared_keys(texts, n_bytes, finder.signatures, finder.excerpts, _EXCERPTS, with_places=True)
     )

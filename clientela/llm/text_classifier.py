@@ -155,7 +155,8 @@ class TextClassifier:
         d_weights, d_inputs = recurrent.gradients(self.weights, np.hstack(top_inputs), labels)
         optimiser.step(d_weights, self.settings.learning_rate * decay)
         for label, (lexicon, top) in enumerate(zip(batch, tops)):
-            words, change = top[top >= 0], -self.settings.embedding_rate * decay * d_inputs[:, labels == label][top >= 0]
+            words = top[top >= 0]
+            change = -self.settings.embedding_rate * decay * d_inputs[:, labels == label][top >= 0]
             n_grams = np.diff(lexicon.gram_bounds)[words]
             trigrams = lexicon.gram_features[0, ranges(lexicon.gram_bounds[words], n_grams)]
             per_trigram = (change[:, EMBEDDING_SIZE : 2 * EMBEDDING_SIZE] / n_grams[:, None]).astype(np.float32)

@@ -63,6 +63,6 @@ def smallest_reachable(ids: Iterable[int], links: Sequence[tuple[int, int]]) ->
 def awkward_texts(seed: int, count: int) -> list[str | None]:
     """Texts that mix every kind of white space with contractions, special strings and rare characters."""
     rng = random.Random(seed)
-    spaces = [" ", " ", " ", "  ", " " * 19, "\n", "\r\n", "\t", "\x1f", "\x85", "\xa0", " ", "　", "▁"]
+    spaces = [" ", " ", " ", "  ", " " * 19, "\n", "\r\n", "\t", "\x1f", "\x85", "\xa0", "\u2003", "\u3000", "▁"]
     others = ["the", "Word", "'s", "'", "ll", "42", ";", "<s>", "</s>", "<|endoftext|>", "<", "é", "漢字", "😀", "\x00"]
     return [None, "", " ", "\n"] + ["".join(rng.choices(spaces + others, k=rng.randrange(40))) for _ in range(count)]

@@ -18,6 +18,7 @@ CHATTER = "Great read, thanks, really, I loved it, and so did my aunt, my uncle,
 STORY = f"<h1>Flood</h1><p>{FIRST}</p><p>{SECOND}</p><p>End.</p>"
 EXPECTED = f"Flood {FIRST} {SECOND} End."
 LINKS = "<ul>" + '<li><a href="/x">Another story, with commas, that you may like</a>' * 9 + "</ul>"
+FRAGMENTS = "< > </ <p> </p> <li> <td> <tr> <a </a> <b> <div> </div> <!-- <![ = ' &# x , <br>".split()
 
 
 @pytest.mark.parametrize(
@@ -32,8 +33,8 @@ LINKS = "<ul>" + '<li><a href="/x">Another story, with commas, that you may like
         f"<form><div>{STORY}</div><button>Send</button></form>",
         f"<table><tr><td>{LINKS}<td>{STORY}<tr><td>Imprint</table>",
         f"<div class=cookie-notice><p>{CHATTER}</p></div><div hidden><p>{CHATTER}</p></div><div>{STORY}</div>",
-        f"<article>{STORY}<div class=ad>Buy</div>{LINKS}<form><p>Sign up.</p></form><span class=ad>Now</span></article>",
-        f"<article><header><h1>Flood</h1></header><div class=entry-content><p>{FIRST}<p>{SECOND}<p>End.</div></article>",
+        f"<article>{STORY}<div class=ad>Buy</div>{LINKS}<form><p>Join.</p></form><span class=ad>Now</span></article>",
+        f"<article><header><h1>Flood</h1></header><div class=post-body><p>{FIRST}<p>{SECOND}<p>End.</div></article>",
         f"<div><h1>Flood</h1><section><p>{FIRST}<p>{SECOND}</section><section><p>End.</section><div>Top</div></div>",
         f"<div>Home</div><div>Flood<br><br>{FIRST}<br>{SECOND}<br>End.</div>",
         f"<title>a < b</title><script>let p = '</p><p>no';</script><!-- <p>no</p> --><style>p {{}}</style>{STORY}",
@@ -62,7 +63,7 @@ def test_long_deep_and_broken_pages_are_read_whole():
     assert main_text("<div><b>" * 30_000 + STORY + "</i>" * 30_000 + "<a x='" * 30_000) == EXPECTED
 
 
-@given(st.lists(st.sampled_from("< > </ <p> </p> <li> <td> <tr> <a </a> <b> <div> </div> <!-- <![ = ' &# x , <br>".split())))
+@given(st.lists(st.sampled_from(FRAGMENTS)))
 @settings(deadline=None, max_examples=300)
 def test_no_markup_is_an_error(parts):
     text = main_text(" ".join(parts))

@@ -19,7 +19,8 @@ def tokens_by(rows, column: str, weight: str) -> dict:
 
 def test_raking_meets_the_margins_and_keeps_the_odds_ratio():
     tokens = np.array([400.0, 100, 200, 300])
-    taken = tokens * rake(tokens, [(np.array([0, 0, 1, 1]), np.array([60.0, 40])), (np.arange(4) % 2, np.full(2, 50.0))])
+    row, column = np.divmod(np.arange(4), 2)
+    taken = tokens * rake(tokens, [(row, np.array([60.0, 40])), (column, np.array([50.0, 50]))])
     assert [taken[:2].sum(), taken[::2].sum()] == pytest.approx([60, 50], abs=1e-3)
     assert taken[0] * taken[3] / (taken[1] * taken[2]) == pytest.approx(6)
 
@@ -59,7 +60,8 @@ def test_odd_rows(spark, n_rows):
     docs = with_clashing_columns(spark.createDataFrame(rows, SCHEMA))
     mixed = mix_to_targets(docs, dict.fromkeys(("source", "lang", "topic"), Flattened(0.5)), 1)
     assert mixed.columns == docs.columns
-    assert Counter((*row[:5], row.probability, row.kept) for row in mixed.collect()) == Counter((*row, 1, True) for row in rows)
+    found = Counter((*row[:5], row.probability, row.kept) for row in mixed.collect())
+    assert found == Counter((*row, 1, True) for row in rows)
 
 
 def test_words_are_counted_and_key_words_decide_the_topic(spark):

@@ -25,7 +25,7 @@ def test_each_stage_takes_out_what_was_planted_and_nothing_else(spark, tmp_path)
     texts += [texts[100], edited(rng, texts[101], 2), texts[102][:100] + texts[103][100:], words(rng, 50_000, 2000)]
     texts[500][20:80] = texts[104][:60]
     texts = [*map(" ".join, texts), "", None]
-    rows = [(at, text, rng.choice("eeefg"), rng.choice("aaabc"), text and len(text) or 0) for at, text in enumerate(texts)]
+    rows = [(at, text, rng.choice("eeefg"), rng.choice("aaabc"), len(text or "")) for at, text in enumerate(texts)]
     labels = [(doc_id, int(doc_id < 100)) for doc_id in range(50, 500)]
     folder = write_corpus(spark, tmp_path, [*rows, rows[200], (None,) * 5, (906, "alone", None, None, None)], labels)
 

@@ -15,7 +15,8 @@ LABELS = "doc_id long, toxic int"
 
 def invented_text(rng: random.Random, toxic: bool) -> str:
     """Made-up words, among which anything that begins with "grrk" plays the part of an insult."""
-    text = words(rng, rng.randrange(3, 200), vocabulary=3000) + [f"grrk{rng.randrange(10**6)}" for _ in range(2 * toxic)]
+    text = words(rng, rng.randrange(3, 200), vocabulary=3000)
+    text += [f"grrk{rng.randrange(10**6)}" for _ in range(2 * toxic)]
     rng.shuffle(text)
     return " ".join(text)
 
@@ -25,7 +26,8 @@ def model(spark) -> TextClassifier:
     rng, labels = random.Random(1), [int(number % 5 == 0) for number in range(600)]
     docs = with_clashing_columns(documents(spark, [*(invented_text(rng, label) for label in labels), None, ""]))
     odd_labels = [(0, 1), (1, 1), (2, None), (3, 7), (None, 1), (600, 1), (601, 1), (999, 0)]
-    return fit_toxicity(docs, spark.createDataFrame([*enumerate(labels), *odd_labels], LABELS), settings=Settings(steps=120))
+    all_labels = spark.createDataFrame([*enumerate(labels), *odd_labels], LABELS)
+    return fit_toxicity(docs, all_labels, settings=Settings(steps=120))
 
 
 def test_gradients_match_finite_differences():
