@@ -14,9 +14,10 @@ RIDGE = 1e-3
 
 
 def with_misfits(df: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Add ``misfits``: per column, the ``miss`` in standard deviations, its ``name``, the value ``found`` and ``expected``.
+    """Add ``misfits``: per column, the ``miss``, its ``name``, and the values ``found`` and ``expected``.
 
-    The model is learned from the rows without a null. A null predicts nothing and is missed by 0.
+    A miss is in standard deviations. The model is learned from the rows without a null. A null predicts nothing
+    and is missed by 0.
     """
     n_rows, pivots, sums, products = shifted_moments(df.dropna(subset=list(names)), names).first()
     shift = np.array(sums) / n_rows if n_rows else np.zeros(len(names))
@@ -37,6 +38,7 @@ def with_misfits(df: DataFrame, names: Sequence[str]) -> DataFrame:
             expected[cells] -= residual
         name = pa.array(names).take(np.arange(found.size) % len(names))
         fields = {"miss": miss.ravel(), "name": name, "found": found.ravel(), "expected": expected.ravel()}
-        return pa.ListArray.from_arrays(len(names) * np.arange(len(rows) + 1), pa.record_batch(fields).to_struct_array())
+        offsets = len(names) * np.arange(len(rows) + 1)
+        return pa.ListArray.from_arrays(offsets, pa.record_batch(fields).to_struct_array())
 
     return df.withColumn("misfits", misfits(F.array(*names)))

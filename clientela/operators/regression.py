@@ -78,16 +78,16 @@ def fit_linear(
 
     A residual beyond ``outlier_from`` pulls no harder than one of that size, which is Huber's loss.
     """
-    return _fit(training, label, features, False, outlier_from)
+    return _fit(training, label, features, is_logistic=False, outlier_from=outlier_from)
 
 
 def fit_logistic(training: DataFrame, label: Column, features: Mapping[str, Column]) -> LinearModel:
     """A model of the probability of the boolean ``label``. Without training rows it predicts one half."""
-    return _fit(training, label, features, is_logistic=True)
+    return _fit(training, label, features, is_logistic=True, outlier_from=math.inf)
 
 
 def _fit(
-    training: DataFrame, label: Column, features: Mapping[str, Column], is_logistic: bool, outlier_from: float = math.inf
+    training: DataFrame, label: Column, features: Mapping[str, Column], is_logistic: bool, outlier_from: float
 ) -> LinearModel:
     values = F.array(*(value.cast("double") for value in features.values()))
     examples = training.select(computed_once(values).alias("_features"), label.cast("double").alias("_label"))

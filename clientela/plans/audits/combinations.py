@@ -17,7 +17,8 @@ def plausible_logs(raw: DataFrame, tail_share: float) -> DataFrame:
     cells = raw.select(*(value.alias(name) for name, value in logs.items())).unpivot([], None, "name", "value").dropna()
     ends = {"low": lambda n: F.floor(n * tail_share) + 1, "high": lambda n: n - F.floor(n * tail_share)}
     usual = {row.name: (row.low, row.high) for row in order_statistics(cells, ["name"], "value", ends).collect()}
-    return raw.select("id", *(F.when(log.between(*usual.get(name, (0, 0))), log).alias(name) for name, log in logs.items()))
+    plausible = (F.when(log.between(*usual.get(name, (0, 0))), log).alias(name) for name, log in logs.items())
+    return raw.select("id", *plausible)
 
 
 def unusual_customer_records(

@@ -43,7 +43,7 @@ def master_records(records: DataFrame) -> DataFrame:
 
 
 def build_customer_master(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Replace the tables ``master``, with one gap-filled record per person, and ``person_ids``, and return the first."""
+    """One gap-filled record per person, stored as ``master`` beside the table ``person_ids`` of each id's person."""
     output = output or new_folder(spark, "master")
     updates = read_updates(spark, data_dir).select(*ANALYSED, *UPDATE_ORDER)
     everything = updates.unionByName(read_customers(spark, data_dir).select(*ANALYSED), allowMissingColumns=True)

@@ -23,7 +23,7 @@ def judge_files(lines: DataFrame, accepted: DataFrame) -> DataFrame:
     The verdict is the first that applies of 'header', 'empty' and 'missing_income', or else 'passed'.
     """
     header, n_rows, n_missing = ",".join(RAW.names), F.col("n_rows"), F.col("n_missing")
-    is_header = (F.col("line_no") == 1) & F.col("line_text").isin(header, "﻿" + header)
+    is_header = (F.col("line_no") == 1) & F.col("line_text").isin(header, "\ufeff" + header)
     facts = lines.select("file_name", is_header.alias("is_header")).unionByName(
         accepted.select("file_name", F.isnull("Income").alias("is_missing")), allowMissingColumns=True
     )

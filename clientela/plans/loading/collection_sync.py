@@ -99,7 +99,8 @@ def _lacking_documents(contents: DataFrame) -> DataFrame:
     portions = contents.where("wanted > held").withColumn("first", first).repartition("content", "first")
     last = F.least(F.col("first") + COPIES_PER_TASK - 1, F.col("wanted"))
     key = F.substring(F.sha2(F.concat_ws(" ", F.lit(uuid.uuid4().hex), F.hex("content"), "copy"), 256), 1, 24)
-    return portions.withColumn("copy", F.explode(F.sequence("first", last))).select(key.alias("doc_key"), "doc_json", "ID")
+    copies = portions.withColumn("copy", F.explode(F.sequence("first", last)))
+    return copies.select(key.alias("doc_key"), "doc_json", "ID")
 
 
 def _add_to_quarantine(rejected: DataFrame, quarantine: Published) -> None:

@@ -12,7 +12,7 @@ from clientela.workspace import stage
 
 
 def compare_within_strata(observations: DataFrame) -> DataFrame:
-    """Per ``finding`` and ``group_label``: the total of ``measure``, and what the group's strata would lead one to expect.
+    """Per ``finding`` and ``group_label``: the total of ``measure``, and what the group's strata lead one to expect.
 
     ``z_score`` is the difference in standard deviations of that total, were the groups dealt at random within
     each ``stratum``. It is null where such a dealing could change nothing.

@@ -17,10 +17,9 @@ def daily_sales_from_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     updates = read_updates(spark, data_dir).where(F.isnotnull("id"))
     exported = read_customers(spark, data_dir).groupBy("id").agg(*(F.max(name).alias(name) for name in AMOUNTS))
     per_product = ((name, F.col(name), F.col(name).cast("bigint") - F.col(f"previous_{name}")) for name in AMOUNTS)
-    amounts = with_previous_values(updates, "id", UPDATE_ORDER, AMOUNTS, exported).select(
-        "id", F.col("changed_at").cast("date").alias("change_day"), as_rows(["product", "amount", "change"], per_product)
-    )
-    change = F.col("change")
+    day, change = F.col("changed_at").cast("date").alias("change_day"), F.col("change")
+    compared = with_previous_values(updates, "id", UPDATE_ORDER, AMOUNTS, exported)
+    amounts = compared.select("id", day, as_rows(["product", "amount", "change"], per_product))
     return (
         amounts.dropna(subset="amount")
         .groupBy("change_day", "product")

@@ -62,7 +62,7 @@ def restore_archive(spark: SparkSession, data_dir: str) -> str:
 
 
 def with_export_names(files: DataFrame) -> DataFrame:
-    """Add to each stored row the ``file_name`` of the export that its ``path`` is a piece of, or else the file's own."""
+    """Add to stored rows the ``file_name`` of the export that ``path`` is a piece of, or else the file's own."""
     path = F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B")))
     archives = files.where(path.rlike(_PIECE_PATH)).select(F.regexp_extract(path, _PIECE_PATH, 1)).distinct().collect()
     own_name = F.substring_index(path, "/", -1)

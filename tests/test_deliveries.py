@@ -23,7 +23,7 @@ def test_only_sound_files_are_published_and_nothing_earlier_remains(spark, tmp_p
         return [HEADER, csv_line(0, income="NA"), *map(csv_line, range(1, n_rows))]
 
     files = {
-        "sound": ["﻿" + HEADER, csv_line(1), "broken"],
+        "sound": ["\ufeff" + HEADER, csv_line(1), "broken"],
         "renamed": [HEADER.lower(), csv_line(1)],
         "nobody": [HEADER],
         "two percent": with_one_gap(50),
@@ -70,8 +70,9 @@ def test_synchronising_keeps_the_first_keys_survives_a_stop_and_then_changes_not
 
 
 def test_a_master_record_takes_the_latest_value_and_else_the_usual_one(spark, tmp_path):
-    export = [customer(1, response=1), customer(1, response=1), customer(2), customer(3, recency=5), customer(9, income=None)]
+    export = [customer(1, response=1), customer(1, response=1), customer(2), customer(3, recency=5)]
     updates = [update(1, 4, recency=6, response=0), update(2, 3, day=1, income=math.nan, mntwines=77, response=None)]
+    export += [customer(9, income=None)]
     export += [customer(7, year_birth=1950, kidhome=None, education=name) for name in ("PhD", "Basic", "Basic")]
     data_dir = write_tables(tmp_path, campaign_customers=export, customer_updates=updates)
     master = build_customer_master(spark, data_dir, str(tmp_path / "output"))
