@@ -12,10 +12,12 @@ from tokenizers import Tokenizer
 
 from clientela.llm.arrays import bounds_of, from_binary, owners, ranges, slices_of, to_binary
 from clientela.llm.rows import id_and_text, identified
-from clientela.llm.tokenizer_files import share_tokenizer
 from clientela.llm.words import SPACE
 
-SLICE_BYTES = 16 * 1024 * 1024
+SLICE_BYTES = 6 * 1024 * 1024
+
+# An encoder remembers the ids of the first words it sees, up to this size. The frequent ones are soon among them.
+MEMO_BYTES = 16 * 1024 * 1024
 
 # The first bytes of the UTF-8 forms of all white space beyond ASCII.
 _WHITE_SPACE_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]
@@ -30,12 +32,12 @@ def tokenize_into_pieces(docs: DataFrame, tokenizer_file: str, max_tokens: int,
     is cut into pieces of that length, of which the first may be shorter. A null or empty text is ``end_id`` alone.
     Null ids are left out, a repeated id counts once, and an empty table gives no rows.
     """
-    definition = share_tokenizer(docs.sparkSession, tokenizer_file)
+    # Each worker unpacks a broadcast once. The library never frees all that a tokenizer has used.
+    encoder = docs.sparkSession.sparkContext.broadcast(WordEncoder(Tokenizer.from_file(tokenizer_file)))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(Tokenizer.from_buffer(definition.value))
         for batch in slices_of(batches, "text", SLICE_BYTES):
-            ids, bounds = encoder.encode(batch["text"])
+            ids, bounds = encoder.value.encode(batch["text"])
             n_ids = np.diff(bounds) + 1
             n_pieces = -(-n_ids // max_tokens)
             doc, piece = owners(n_pieces), ranges(np.zeros_like(n_pieces), n_pieces)
@@ -56,7 +58,7 @@ def tokenize_into_pieces(docs: DataFrame, tokenizer_file: str, max_tokens: int,
 
 
 class WordEncoder:
-    """Gives the ids that a tokenizer gives, but shows it each distinct word of a batch only once.
+    """Gives the ids that a tokenizer gives, but shows it only the distinct words that it does not remember.
 
     A plain byte-level tokenizer always splits before a space that is followed by a visible character, so
     texts can be cut and joined there freely. Any other tokenizer is shown whole texts.
@@ -79,6 +81,7 @@ class WordEncoder:
         n_bytes |= {token_id: len(token.content.encode()) for token_id, token in added.items()}
         self._n_bytes = np.zeros(max(n_bytes) + 1, np.int64)
         self._n_bytes[list(n_bytes)] = list(n_bytes.values())
+        self._known_words = self._known_ids = pa.array([], pa.binary())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and the bounds of each text among them."""
@@ -86,8 +89,12 @@ class WordEncoder:
         if not self._splits_at_spaces:
             return self._encode_parts(data, offsets)
         word_bounds = self._word_bounds(data, offsets)
-        words = to_binary(data, word_bounds).dictionary_encode()
-        ids, bounds = from_binary(self._encode_words(words.dictionary).take(words.indices), np.uint32)
+        n_known = len(self._known_words)
+        words = pa.concat_arrays([self._known_words, to_binary(data, word_bounds)]).dictionary_encode()
+        word_ids = pa.concat_arrays([self._known_ids, self._encode_words(words.dictionary[n_known:])])
+        if words.dictionary.nbytes + word_ids.nbytes <= MEMO_BYTES:
+            self._known_words, self._known_ids = words.dictionary, word_ids
+        ids, bounds = from_binary(word_ids.take(words.indices[n_known:]), np.uint32)
         return ids, bounds[np.searchsorted(word_bounds, offsets)]
 
     def _word_bounds(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:

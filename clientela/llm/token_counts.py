@@ -1,6 +1,7 @@
 """Exact token counts that run the tokenizer once per distinct pre-token of the corpus."""
 
 from collections.abc import Iterator
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +12,6 @@ from sentencepiece import SentencePieceProcessor
 
 from clientela.llm.arrays import from_binary, owners, slices_of, to_binary
 from clientela.llm.rows import id_and_text, identified
-from clientela.llm.tokenizer_files import share_tokenizer
 from clientela.llm.words import SPACE, after_space
 from clientela.workspace import stage
 
@@ -34,7 +34,7 @@ def count_tokens(docs: DataFrame, model_path: str, head_bytes: int = 16 * 1024 *
     span pre-tokens, is refused.
     """
     spark = docs.sparkSession
-    model = share_tokenizer(spark, model_path)
+    model = spark.sparkContext.broadcast(Path(model_path).read_bytes())
     _require_separable(SentencePieceProcessor(model_proto=model.value))
     texts = identified(id_and_text(docs), "doc_id", "text").rows.withColumn("text", F.make_valid_utf8("text"))
 

@@ -1,17 +1,8 @@
-"""Finding tokenizer files and handing them to tasks."""
+"""Finding tokenizer files."""
 
 import os
-from pathlib import Path
-
-from pyspark import Broadcast
-from pyspark.sql import SparkSession
 
 
 def tokenizer_path(file_name: str, folder: str | None = None) -> str:
     """A file in ``folder``, which defaults to the environment variable ``TOKENIZER_DIR``."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], file_name)
-
-
-def share_tokenizer(spark: SparkSession, path: str) -> Broadcast:
-    """Broadcast a tokenizer file, whose size is set by its vocabulary, so that executors need no copy of it."""
-    return spark.sparkContext.broadcast(Path(path).read_bytes())

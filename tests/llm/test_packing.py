@@ -22,8 +22,8 @@ PIECES = "doc_id long, piece int, length long"
 
 
 @pytest.fixture(scope="module")
-def tokenizer_file() -> str:
-    return tokenizer_path(queries.PACKING_TOKENIZER)
+def tokenizer_file(tokenizer_dir) -> str:
+    return tokenizer_path(queries.PACKING_TOKENIZER, tokenizer_dir)
 
 
 def optimum(lengths: list[int], capacity: int) -> int:
@@ -64,11 +64,13 @@ def test_the_search_beats_best_fit_and_falls_back_to_it(max_steps, n_bins):
 
 
 @pytest.mark.parametrize("file_name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
-def test_encoding_by_words_equals_encoding_whole_texts(file_name):
-    tokenizer, texts = Tokenizer.from_file(tokenizer_path(file_name)), awkward_texts(1, 5000)
-    ids, bounds = WordEncoder(tokenizer).encode(pa.array(texts))
-    expected = [tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts]
-    assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == expected
+def test_encoding_by_words_equals_encoding_whole_texts(tokenizer_dir, file_name):
+    tokenizer, texts = Tokenizer.from_file(tokenizer_path(file_name, tokenizer_dir)), awkward_texts(1, 5000)
+    encoder = WordEncoder(tokenizer)
+    for batch in (texts[:100], texts, texts[:100]):
+        ids, bounds = encoder.encode(pa.array(batch))
+        expected = [tokenizer.encode(text or "", add_special_tokens=False).ids for text in batch]
+        assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == expected
 
 
 def test_documents_can_be_read_back_from_the_sequences(spark, tokenizer_file):
@@ -93,8 +95,8 @@ def test_odd_pieces(spark):
         pack_pieces(pieces, 4)
 
 
-def test_an_empty_table_gives_no_rows(spark):
-    assert queries.packing_manifest(documents(spark, [])).collect() == []
+def test_an_empty_table_gives_no_rows(spark, tokenizer_dir):
+    assert queries.packing_manifest(documents(spark, []), tokenizer_dir).collect() == []
 
 
 def test_the_generated_documents(spark, sample_dir, tokenizer_file):

@@ -11,8 +11,8 @@ from tests.llm.corpora import awkward_texts, by_id, documents, table_of, with_cl
 
 
 @pytest.fixture(scope="module")
-def model() -> str:
-    return tokenizer_path(queries.COUNTING_TOKENIZER)
+def model(tokenizer_dir) -> str:
+    return tokenizer_path(queries.COUNTING_TOKENIZER, tokenizer_dir)
 
 
 def counted_whole(model: str, rows) -> dict[int, tuple]:
