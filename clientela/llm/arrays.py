@@ -83,3 +83,5 @@ def slices_of(batches: Iterable[pa.RecordBatch], column: str, max_bytes: int) ->
         before = bounds_of(pc.binary_length(batch[column]).fill_null(0).to_numpy())[:-1]
         for start, end in pairwise([*run_starts(before // max_bytes), len(before)]):
             yield batch.slice(start, end - start)
+    # Workers outlive their tasks, and the next task's NumPy arrays cannot use what Arrow's allocator keeps.
+    pa.default_memory_pool().release_unused()

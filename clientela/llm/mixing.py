@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from clientela.functions.names import quoted
 from clientela.llm.arrays import owners, slices_of
-from clientela.llm.rows import unpacked
+from clientela.llm.rows import unpacked, use_small_batches
 from clientela.llm.words import Words
 from clientela.operators.joins import join_lookup
 from clientela.workspace import checkpoint_and_measure
@@ -92,6 +92,7 @@ def with_words_and_topic(docs: DataFrame, n_topics: int) -> DataFrame:
             topics.append(votes.reshape(-1, n_topics).argmax(axis=1))
         return pa.StructArray.from_arrays([np.concatenate(n_words), np.concatenate(topics)], ["n_tokens", "topic"])
 
+    use_small_batches(docs.sparkSession)
     profiled = docs.select(F.struct("*").alias("row"), profile(F.col("text").cast("string")).alias("profile"))
     return unpacked(profiled, n_tokens=F.col("profile.n_tokens"), topic=F.col("profile.topic"))
 

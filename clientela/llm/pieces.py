@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from clientela.llm.arrays import bounds_of, from_binary, owners, ranges, slices_of, to_binary
-from clientela.llm.rows import id_and_text, identified
+from clientela.llm.rows import id_and_text, identified, use_small_batches
 from clientela.llm.words import SPACE
 
 SLICE_BYTES = 6 * 1024 * 1024
 
 # An encoder remembers the ids of the first words it sees, up to this size. The frequent ones are soon among them.
-MEMO_BYTES = 16 * 1024 * 1024
+MEMO_BYTES = 12 * 1024 * 1024
 
 # The first bytes of the UTF-8 forms of all white space beyond ASCII.
 _WHITE_SPACE_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]
@@ -32,6 +32,7 @@ def tokenize_into_pieces(docs: DataFrame, tokenizer_file: str, max_tokens: int,
     is cut into pieces of that length, of which the first may be shorter. A null or empty text is ``end_id`` alone.
     Null ids are left out, a repeated id counts once, and an empty table gives no rows.
     """
+    use_small_batches(docs.sparkSession)
     # Each worker unpacks a broadcast once. The library never frees all that a tokenizer has used.
     encoder = docs.sparkSession.sparkContext.broadcast(WordEncoder(Tokenizer.from_file(tokenizer_file)))
 

@@ -1,4 +1,4 @@
-"""One row per id, and one representative per group of exact copies."""
+"""Preparing rows for the operators: one row per id, representatives of exact copies, and groups of bounded size."""
 
 import math
 from dataclasses import dataclass
@@ -12,6 +12,8 @@ from clientela.workspace import checkpoint, shuffle_width
 # Work is not spread more thinly than this fraction of a full group, since each group has a fixed cost.
 SMALLEST_GROUP_SHARE = 1 / 32
 
+BATCH_BYTES_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 * 1024 * 1024
+
 
 @dataclass(frozen=True)
 class Identified:
@@ -41,6 +43,15 @@ def id_and_text(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Limit the batches sent to Python, unless the session has a limit of its own.
+
+    By default a batch of texts has 64 MB, and each core holds several copies of it outside the JVM's heap.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+
+
 def first_copies(rows: DataFrame, id_column: str, content: Column) -> DataFrame:
     """Each ``id`` whose non-null ``content`` also occurs under a smaller id, with the smallest as ``first_id``.
 

@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clientela.functions.binding import computed_once
 from clientela.llm.arrays import (
     bounds_of,
     coverage,
@@ -30,7 +31,7 @@ from clientela.llm.arrays import (
     true_runs,
 )
 from clientela.llm.compact_windows import Windows, compact_windows, intersect
-from clientela.llm.rows import id_and_text, identified, join_by_id, unpacked
+from clientela.llm.rows import id_and_text, identified, join_by_id, unpacked, use_small_batches
 from clientela.llm.shared_keys import Columns, SharedKeys, visit_with_shared_keys
 from clientela.llm.words import Words
 from clientela.operators.joins import join_lookup
@@ -73,6 +74,7 @@ def remove_repeated_passages(
     """
     if not 0 < threshold <= 1 or not 1 <= shingle_words <= min_words or min(bands, hashes_per_band) < 1:
         raise ValueError("need 0 < threshold <= 1, 1 <= shingle_words <= min_words and at least one hash function")
+    use_small_batches(docs.sparkSession)
     finder = PassageFinder(min_words, shingle_words, threshold, bands, hashes_per_band)
     corpus = identified(docs, "doc_id", "text", F.octet_length("text"))
     repeats = _find_repeats(id_and_text(corpus.rows), corpus.size, finder)
@@ -86,7 +88,8 @@ def remove_repeated_passages(
         return pa.array(results, _CUT_TYPE)
 
     joined = join_by_id(corpus.rows, per_doc, "doc_id", "left")
-    joined = joined.withColumn("cut", cut(F.when(F.isnotnull("found"), F.col("row.text").cast("binary")), "found"))
+    text_to_cut = F.when(F.isnotnull("found"), F.col("row.text").cast("binary"))
+    joined = joined.withColumn("cut", computed_once(cut(text_to_cut, "found")))
     defaults = {"text": F.col("row.text"), "removed_words": F.lit(0), "spans": F.array()}
     return unpacked(joined, **{name: F.coalesce(f"cut.{name}", default) for name, default in defaults.items()})
 

@@ -4,7 +4,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clientela.llm.rows import id_and_text
+from clientela.functions.binding import computed_once
+from clientela.llm.rows import id_and_text, use_small_batches
 from clientela.llm.text_classifier import Settings, TextClassifier
 
 TOXIC_FROM = 0.5
@@ -47,7 +48,7 @@ def score_toxicity(docs: DataFrame, model: TextClassifier | None) -> DataFrame:
     model. Every row is treated alike, so null ids and repeated rows stay and an empty table stays empty.
     Other columns are kept, unless they have the name of one of the two added.
     """
-    scored = docs.withColumn("score", _score(docs.sparkSession, model))
+    scored = docs.withColumn("score", computed_once(_score(docs.sparkSession, model)))
     return scored.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
 
 
@@ -64,6 +65,7 @@ def _undisputed(labelled: DataFrame, key: str) -> DataFrame:
 def _score(spark: SparkSession, model: TextClassifier | None) -> Column:
     if model is None:
         return F.lit(0.0)
+    use_small_batches(spark)
     shared = spark.sparkContext.broadcast(model)
 
     @F.arrow_udf("double")

@@ -1,12 +1,16 @@
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from clientela.sources.tables import read_table
 from clientela.workspace import stage
+from tests.comparison import final_plan
 from tests.llm.corpora import by_id, edited, with_clashing_columns, words
 
+pytestmark = pytest.mark.usefixtures("tokenizer_dir")
+
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 
 
@@ -44,3 +48,9 @@ def test_each_stage_takes_out_what_was_planted_and_nothing_else(spark, tmp_path)
 
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], [])).collect() == []
+
+
+@pytest.mark.parametrize("apply", [corpus_pipeline.without_repeated_passages, corpus_pipeline.mixed_to_targets])
+def test_filtering_on_a_python_result_does_not_compute_it_twice(spark, sample_dir, apply):
+    plan = final_plan(apply(spark, read_table(spark, sample_dir, "documents"), sample_dir))
+    assert plan.count("ArrowEvalPython") == 1
