@@ -13,7 +13,7 @@ from clientela.llm.vantage_tree import VantageTree
 from clientela.llm.vectors import identified_vectors, matrix_of, usable
 from clientela.workspace import stage
 
-_TREES = "dimension int, shard long, ids binary, points binary, shells binary"
+_TREES = "dimension int, shard int, ids binary, points binary, shells binary"
 
 
 @dataclass(frozen=True)
@@ -74,7 +74,7 @@ def recall(found: DataFrame, exact: DataFrame) -> float | None:
 
 
 def _each(count: int) -> Column:
-    return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count - 1)))
+    return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
 
 
 def _build_tree(shard: pa.Table) -> pa.Table:

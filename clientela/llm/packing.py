@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from clientela.llm.arrays import bounds_of, owners
 from clientela.llm.bin_completion import BinCompletion
-from clientela.llm.rows import group_number, unpacked
+from clientela.llm.rows import dealt_out, group_number, unpacked
 from clientela.workspace import stage
 
 
@@ -42,7 +42,7 @@ def pack_pieces(pieces: DataFrame, capacity: int, group_pieces: int = 65_536, ma
         return pa.table({name: members[name].cast(pa.int64()) for name in keys} | places)
 
     lengths = rows.groupBy(*keys).agg(F.max("length").alias("length"))
-    groups = lengths.withColumn("group", group_number(n_groups, *keys)).groupBy("group")
+    groups = dealt_out(lengths.withColumn("group", group_number(n_groups, *keys)), "group", n_groups)
     places = groups.applyInArrow(pack, "doc_id long, piece long, sequence_id long, offset long")
     return unpacked(rows.join(places, keys), sequence_id=F.col("sequence_id"), offset=F.col("offset"))
 

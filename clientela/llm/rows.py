@@ -3,7 +3,7 @@
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from clientela.operators.joins import join_lookup
@@ -84,4 +84,9 @@ def count_groups(spark: SparkSession, size: int, group_size: int) -> int:
 
 def group_number(n_groups: int, *keys: str | Column) -> Column:
     """An even, repeatable assignment of keys to the groups 0 to ``n_groups - 1``."""
-    return F.pmod(F.xxhash64(*keys), F.lit(n_groups))
+    return F.pmod(F.xxhash64(*keys), F.lit(n_groups)).cast("int")
+
+
+def dealt_out(df: DataFrame, group: str, n_groups: int) -> GroupedData:
+    """Group by a column of numbers from 0, giving every task equally many groups, which hashing them would not."""
+    return df.repartitionById(min(n_groups, shuffle_width(df.sparkSession)), F.col(group)).groupBy(group)

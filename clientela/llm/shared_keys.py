@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from clientela.llm.arrays import from_binary, owners, run_starts, to_binary
-from clientela.llm.rows import count_groups, group_number
+from clientela.llm.rows import count_groups, dealt_out, group_number
 
 BLOCK_BYTES = 8 * 1024 * 1024
 
@@ -61,14 +61,14 @@ def visit_with_shared_keys(
     Blocks depend on ids alone, so any task may be run again.
     """
     types = {"key": np.uint32, "n": np.int64} | ({"doc_id": np.int64, "position": np.int32} if with_places else {})
-    messages = "receiver long, sender long, " + ", ".join(f"{name} binary" for name in types)
+    messages = "receiver int, sender int, " + ", ".join(f"{name} binary" for name in types)
     n_blocks = count_groups(texts.sparkSession, n_bytes, BLOCK_BYTES)
 
     def ask(block: tuple[pa.Scalar, ...], docs: pa.Table) -> pa.Table:
         found = keys_of(docs)
         found |= {"key": _bucketed(found["key"], n_blocks), "n": np.ones(len(found["key"]), np.int64)}
         tally, _ = _tally(found)
-        return _pack(tally, (tally["key"] >> 32).view(np.int64), block[0], types)
+        return _pack(tally, (tally["key"] >> 32).astype(np.int32), block[0], types)
 
     def answer(bucket: tuple[pa.Scalar, ...], questions: pa.Table) -> pa.Table:
         asked, blocks = _unpack(questions, types)
@@ -78,11 +78,11 @@ def visit_with_shared_keys(
 
     def deliver(docs: pa.Table, answers: pa.Table) -> pa.Table:
         tally, buckets = _unpack(answers.sort_by("sender"), types)
-        return visit(docs, SharedKeys(n_blocks, tally | {"key": buckets.view(np.uint64) << 32 | tally["key"]}))
+        return visit(docs, SharedKeys(n_blocks, tally | {"key": buckets.astype(np.uint64) << 32 | tally["key"]}))
 
-    blocks = texts.withColumn("block", group_number(n_blocks, "doc_id")).groupBy("block")
-    answers = blocks.applyInArrow(ask, messages).groupBy("receiver").applyInArrow(answer, messages)
-    return blocks.cogroup(answers.groupBy("receiver")).applyInArrow(deliver, schema)
+    blocks = dealt_out(texts.withColumn("block", group_number(n_blocks, "doc_id")), "block", n_blocks)
+    answers = dealt_out(blocks.applyInArrow(ask, messages), "receiver", n_blocks).applyInArrow(answer, messages)
+    return blocks.cogroup(dealt_out(answers, "receiver", n_blocks)).applyInArrow(deliver, schema)
 
 
 def _bucketed(keys: np.ndarray, n_buckets: int) -> np.ndarray:
