@@ -18,31 +18,36 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clientela.llm.arrays import from_binary, owners, ranges, run_starts
+from clientela.llm.arrays import from_binary, owners, ranges, run_starts, slices_of
 from clientela.llm.links import TALLY_SCHEMA, LinkTally, link_classes, representatives
 from clientela.llm.rows import first_copies, id_and_text, identified, join_by_id
 from clientela.llm.shared_keys import SharedKeys, visit_with_shared_keys
 from clientela.llm.words import Words
+from clientela.operators.components import connected_components
+from clientela.operators.joins import join_lookup
 from clientela.workspace import checkpoint
 
 # A block of sets holds about this many tokens at most, unless a single set has more.
 BLOCK_TOKENS = 1 << 19
 
 _MATRIX_CELLS = 1 << 21
+_HUB = pa.struct(dict.fromkeys(("token", "n_blocks"), pa.int64()))
 _SETS = pa.schema(
-    dict.fromkeys(("id", "n_copies", "n_shingles", "hub", "hub_blocks"), pa.int64())
-    | dict.fromkeys(("tokens", "signatures"), pa.binary())
+    dict.fromkeys(("id", "n_copies", "n_shingles"), pa.int64())
+    | {"hubs": pa.list_(_HUB), "tokens": pa.binary(), "signatures": pa.binary()}
 )
-_SETS_DDL = "id long, n_copies long, n_shingles long, hub long, hub_blocks long, tokens binary, signatures binary"
+_SETS_DDL = """id long, n_copies long, n_shingles long,
+    hubs array<struct<token:long,n_blocks:long>>, tokens binary, signatures binary"""
 
 
 def jaccard_join(
     docs: DataFrame,
     shingle_words: int = 5,
     threshold: float = 0.8,
+    count_links: bool = True,
     class_limits: Sequence[int] = (16, 4096),
     block_sets: int = 1024,
 ) -> DataFrame:
@@ -54,8 +59,11 @@ def jaccard_join(
     left out, a repeated id counts once, and an empty table gives no rows.
 
     Tokens that occur at most ``class_limits[k - 1]`` times are indexed in combinations of ``k``, and more
-    frequent ones in the next size. Neither that nor ``block_sets`` changes the result. Exact copies cost
-    linear work. Counting the links among different but similar texts is quadratic, and is spread over tiles.
+    frequent ones in the next size. Neither that nor ``block_sets`` changes the result.
+
+    Exact copies cost linear work. Counting the links in a family of different but similar texts is quadratic,
+    and is spread over tiles. Without ``count_links`` there is no ``n_links``, and such a family is cheap too:
+    a first pass within blocks joins up most of it, and what is joined already is not compared again.
     """
     if not 0 < threshold <= 1 or shingle_words < 1:
         raise ValueError("threshold must be in (0, 1] and shingle_words at least 1")
@@ -64,16 +72,17 @@ def jaccard_join(
     copies = first_copies(corpus.rows.where(F.col("text").rlike(r"[^\x20\x09-\x0D]")), "doc_id", F.col("text"))
     texts = representatives(corpus.rows.withColumnRenamed("doc_id", "id"), copies).withColumnRenamed("id", "doc_id")
     sets = checkpoint(visit_with_shared_keys(texts, corpus.size, scheme.tokens, scheme.sets, _SETS_DDL))
-    tallies = _tiles(sets).groupBy("low", "high").applyInArrow(lambda tile: scheme.verify(tile), TALLY_SCHEMA)
+    tallies = (_all_links if count_links else _connecting_links)(sets.where(F.isnotnull("hubs")), scheme)
     classes = link_classes(sets.select("id", "n_copies", "n_shingles"), copies, tallies)
-    return classes.select(F.col("id").alias("doc_id"), "n_shingles", "component_id", "n_links")
+    result = classes.select(F.col("id").alias("doc_id"), "n_shingles", "component_id", "n_links")
+    return result if count_links else result.drop("n_links")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
     """The document with the smallest id of each component of :func:`jaccard_join`, with all its columns."""
     docs = identified(docs, "doc_id", "text").rows
-    later = jaccard_join(docs, shingle_words, threshold).where("doc_id != component_id").select("doc_id")
-    return join_by_id(docs, later, "doc_id", "left_anti").select("row.*")
+    later = jaccard_join(docs, shingle_words, threshold, count_links=False).where("doc_id != component_id")
+    return join_by_id(docs, later.select("doc_id"), "doc_id", "left_anti").select("row.*")
 
 
 @dataclass(frozen=True)
@@ -102,7 +111,7 @@ class PrefixScheme:
             row = {"id": doc_id, "n_copies": n_copies, "n_shingles": size}
             if size and end - start >= self._least_overlap(size):
                 tokens, counts = shingles[positions[start:end]], tally["n"][start:end]
-                row |= self._hub(tokens, counts)
+                row["hubs"] = self._hubs(tokens, counts)
                 row |= {"tokens": tokens.tobytes(), "signatures": self.signatures(tokens, counts, size).tobytes()}
             rows.append(row)
         return pa.Table.from_pylist(rows, _SETS)
@@ -150,40 +159,85 @@ class PrefixScheme:
     def _least_overlap(self, size: int) -> int:
         return -(-size * self.threshold.numerator // self.threshold.denominator)
 
-    def _hub(self, tokens: np.ndarray, counts: np.ndarray) -> dict[str, int]:
-        """A token that near copies mostly agree on, and the number of blocks that all its holders could fill.
+    def _hubs(self, tokens: np.ndarray, counts: np.ndarray) -> list[tuple[int, int]]:
+        """Two tokens that near copies mostly agree on, each with the number of blocks that its holders could fill.
 
-        It is the min-hash of the set without its boilerplate.
+        They are the smallest hashes of a frequency typical of the set. Each rounds the set's size at other
+        points, so that sets of nearly equal size agree on at least one.
         """
-        hub = np.argmax(counts <= 2 * np.median(counts))
-        sets_per_block = max(1, min(self.block_sets, BLOCK_TOKENS >> len(tokens).bit_length()))
-        return {"hub": int(tokens[hub] >> 1), "hub_blocks": math.ceil(counts[hub] / sets_per_block)}
+        typical = np.sort(counts)[len(counts) // 2]
+        hubs = np.flatnonzero((2 * counts >= typical) & (counts <= 2 * typical))
+        sizes = len(tokens), len(tokens) * 3 // 2
+        per_block = (max(1, min(self.block_sets, BLOCK_TOKENS >> size.bit_length())) for size in sizes)
+        return [(int(tokens[hub] >> 1), math.ceil(counts[hub] / n_sets)) for hub, n_sets in zip(hubs, per_block)]
+
+
+def _all_links(indexed: DataFrame, scheme: PrefixScheme) -> DataFrame:
+    """Tallies in which every link counts once."""
+    blocked = indexed.withColumns({"block": _block(F.col("hubs")[0]), "family": F.col("id"), "crowd": F.lit(None)})
+    return _verified(blocked.withColumn("other", F.col("block")).unionByName(_visits(blocked)), scheme)
+
+
+def _connecting_links(indexed: DataFrame, scheme: PrefixScheme) -> DataFrame:
+    """Tallies of enough links to give the same components as all of them.
+
+    Each set first meets the blocks of both its hubs. These overlap, which ties even a huge family together.
+    A family larger than a block is a crowd and then gets blocks of its own, which need to meet only outsiders.
+    """
+    homes = indexed.withColumn("block", F.explode(F.transform("hubs", _block))).withColumn("other", F.col("block"))
+    families = connected_components(_verified(homes, scheme).select("id", "reaches")).toDF("id", "family")
+    crowds = families.groupBy("family").count().where(F.col("count") >= scheme.block_sets)
+    marked = join_lookup(families, crowds.select("family", F.col("family").alias("crowd")), ["family"], "left")
+    blocked = join_lookup(indexed, marked, ["id"], "left", hot_keys=False).withColumns(
+        {"family": F.coalesce("family", "id"), "block": F.xxhash64(_block(F.col("hubs")[0]), "crowd")}
+    )
+    return _verified(_visits(blocked), scheme).union(families.select("id", F.lit(0), "family"))
 
 
-def _tiles(sets: DataFrame) -> DataFrame:
-    """Each indexed set once for its own block and once for every other block that has one of its signatures."""
-    block = F.xxhash64("hub", "hub_blocks", F.pmod(F.xxhash64("id"), F.col("hub_blocks")))
-    indexed = sets.where(F.isnotnull("hub")).withColumn("block", block).drop("hub", "hub_blocks")
-    postings = indexed.select("id", "block", "signatures").mapInArrow(_postings, "id long, block long, signature long")
+def _block(hub: Column) -> Column:
+    return F.xxhash64(hub, F.pmod(F.xxhash64(hub, "id"), hub["n_blocks"]))
+
+
+def _visits(blocked: DataFrame) -> DataFrame:
+    """Each set once per ``other`` block with one of its signatures, unless both are of one ``family`` or ``crowd``."""
+    home = F.struct("block", F.col("crowd").cast("long").alias("crowd")).alias("home")
+    holders = blocked.select("id", "family", home, "signatures")
+    postings = holders.mapInArrow(_postings, "id long, family long, home struct<block:long,crowd:long>, signature long")
     # The index has two levels, so that no list of ids is longer than a block.
-    in_block = postings.groupBy("signature", "block").agg(F.sort_array(F.collect_list("id")).alias("ids"))
-    spanning = postings.groupBy("signature").agg(F.sort_array(F.collect_set("block")).alias("others"))
-    spanning = spanning.where(F.size("others") > 1).withColumn("block", F.explode("others"))
+    in_block = postings.groupBy("signature", "home").agg(F.collect_list("id").alias("ids"))
+    meetings = (
+        postings.groupBy("signature")
+        .agg(F.sort_array(F.collect_set("home")).alias("homes"), (F.min("family") < F.max("family")).alias("mixed"))
+        .where(F.col("mixed") & (F.size("homes") > 1))
+        .select("signature", "homes", F.explode("homes").alias("home"))
+        .select("signature", "home", F.filter("homes", _is_foreign)["block"].alias("others"))
+    )
     visits = (
-        in_block.join(spanning, ["signature", "block"])
+        in_block.join(meetings, ["signature", "home"])
         .select(F.explode("ids").alias("id"), "others")
         .groupBy("id")
         .agg(F.array_distinct(F.flatten(F.collect_set("others"))).alias("others"))
     )
-    others = F.explode(F.coalesce("others", F.array("block")))
-    ends = {"low": F.least("block", "other"), "high": F.greatest("block", "other")}
-    return indexed.join(visits, "id", "left").withColumn("other", others).withColumns(ends).drop("other", "others")
+    visitors = join_lookup(blocked, visits, ["id"], hot_keys=False)
+    return visitors.withColumn("other", F.explode("others")).drop("others")
+
+
+def _is_foreign(other: Column) -> Column:
+    return F.coalesce(other["crowd"] != F.col("home.crowd"), other["block"] != F.col("home.block"))
+
+
+def _verified(meeting: DataFrame, scheme: PrefixScheme) -> DataFrame:
+    """Bring the sets of each ``block`` and ``other`` block together in one tile."""
+    ends = F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")
+    tiles = meeting.select("id", "n_copies", "n_shingles", "tokens", "signatures", "block", *ends)
+    return tiles.groupBy("low", "high").applyInArrow(lambda tile: scheme.verify(tile), TALLY_SCHEMA)
 
 
 def _postings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in slices_of(batches, "signatures", 1 << 20):
         signatures, bounds = from_binary(batch["signatures"], np.int64)
-        yield batch.select(["id", "block"]).take(owners(np.diff(bounds))).append_column("signature", pa.array(signatures))
+        holders = batch.drop_columns("signatures").take(owners(np.diff(bounds)))
+        yield holders.append_column("signature", pa.array(signatures))
 
 
 def _rank_in_group(group: np.ndarray) -> np.ndarray:
@@ -213,7 +267,7 @@ def _overlaps(left: pa.ChunkedArray, right: pa.ChunkedArray) -> np.ndarray:
     """The matrix of intersection sizes of two lists of packed sets, as a product of incidence matrices."""
     sides = [from_binary(side, np.int64) for side in (left, right)]
     common = pc.unique(pc.filter(sides[0][0], pc.is_in(sides[0][0], pa.array(sides[1][0]))))
-    cells = [(owners(np.diff(bounds)), pc.index_in(values, common).fill_null(-1).to_numpy()) for values, bounds in sides]
+    cells = [(owners(np.diff(bounds)), pc.index_in(items, common).fill_null(-1).to_numpy()) for items, bounds in sides]
     overlaps = np.zeros((len(left), len(right)), np.int64)
     width = max(1, min(len(common), _MATRIX_CELLS // max(overlaps.shape)))
     for first in range(0, len(common), width):

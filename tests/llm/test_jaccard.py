@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from clientela.llm import shared_keys
+from clientela.llm import jaccard, shared_keys
 from clientela.llm.jaccard import PrefixScheme, drop_near_duplicates, jaccard_join
 from tests.llm.corpora import (
     by_id,
@@ -55,7 +55,24 @@ def test_it_equals_comparing_all_pairs(request, monkeypatch, session, size, perc
     monkeypatch.setattr(shared_keys, "BLOCK_BYTES", 40_000)
     texts = tangled_corpus()
     docs = documents(request.getfixturevalue(session), texts)
-    assert by_id(jaccard_join(docs, size, percent / 100, (3, 40), block_sets=16)) == brute_force(texts, size, percent)
+    expected, settings = brute_force(texts, size, percent), {"class_limits": (3, 40), "block_sets": 16}
+    assert by_id(jaccard_join(docs, size, percent / 100, **settings)) == expected
+    without_counts = jaccard_join(docs, size, percent / 100, count_links=False, **settings)
+    assert by_id(without_counts) == {doc_id: row[:-1] for doc_id, row in expected.items()}
+
+
+def test_deduplicating_a_crowd_of_near_copies_takes_linear_work(spark, monkeypatch):
+    rng, verified, n_sent = random.Random(4), jaccard._verified, []
+
+    def counted(sets, scheme):
+        n_sent.append(sets.count())
+        return verified(sets, scheme)
+
+    monkeypatch.setattr(jaccard, "_verified", counted)
+    original = words(rng, 132)
+    docs = documents(spark, (" ".join(edited(rng, original, 1)) for _ in range(3000)))
+    assert {row.component_id for row in jaccard_join(docs, count_links=False, block_sets=32).collect()} == {0}
+    assert sum(n_sent) < 3 * 3000
 
 
 @given(st.integers(0, 2**32), st.integers(1, 300), st.sampled_from([30, 50, 80, 85, 100]))
