@@ -1,42 +1,47 @@
 """The main text of web pages, found by scoring their element trees."""
 
 import re
-from collections import defaultdict
+from collections import Counter
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clientela.functions.binding import computed_once
 from clientela.llm.html_tree import HEADINGS, Block, Element, PageTree
+from clientela.llm.rows import use_small_batches
 
 
-def _any_word(words: str) -> re.Pattern:
-    """Matches a word, or its plural, in names like ``top-nav`` and ``topNav``, but not in ``has-nav`` or ``canvas``."""
+def _naming(words: str, stems: str) -> re.Pattern:
+    """Matches ``stems`` anywhere, and ``words`` in names like ``top-nav`` or ``topNav`` but not ``has-nav``."""
     not_qualified = "".join(f"(?<!{word}[-_])" for word in ("has", "with", "no", "tag", "category"))
-    start, choices = f"(?<![a-zA-Z]){not_qualified}|(?<=[a-z])(?=[A-Z])", "|".join(words.split())
-    return re.compile(f"(?:{start})(?i:(?:{choices})s?)(?![a-z])")
+    word = f"(?:(?<![a-zA-Z])|(?<=[a-z])(?=[A-Z]))(?i:(?:{'|'.join(words.split())})s?)(?![a-z])"
+    return re.compile(f"{not_qualified}(?:{word}|(?i:{'|'.join(stems.split())}))")
 
 
-# Words that sites commonly use in classes, ids and roles: for what is never the article, for page furniture,
-# whose names may also be on a wrapper around the article, and for the article itself.
-ASIDES = _any_word(
-    """advert advertisement advertising comment commentlist consent cookie discussion gdpr newsletter promo
-    recommended related replies reply respond share sharing social sponsor sponsored subscribe"""
+# Words and stems that sites commonly use in classes, ids and roles: for what goes with an article, for page
+# furniture, whose names may also be on a wrapper around the article, and for the article itself.
+ASIDES = _naming(
+    "consent discussion gdpr promo recommended related replies reply respond share sharing social subscribe",
+    stems="advert comment(?!ary) cookie newsletter sponsor",
 )
-FURNITURE = _any_word(
-    """ad alert aside banner breadcrumb complementary contentinfo copyright dialog disclaimer foot footer header login
-    masthead menu modal nav navbar navigation notice pager pagination popup search side sidebar signup toolbar
-    topbar widget"""
+FURNITURE = _naming(
+    """ad alert aside complementary contentinfo copyright dialog disclaimer foot login masthead modal nav navbar
+    notice pager pagination popup search side signup toolbar topbar""",
+    stems="banner breadcrumb footer header menu navigation sidebar widget",
 )
-CONTENT = _any_word("article body content entry main post story text")
-INLINE_ASIDES = _any_word("ad advert advertisement promo share sponsor sponsored")
+CONTENT = _naming("body entry main post story", stems="article content")
+INLINE_ASIDES = _naming("ad promo share", stems="advert sponsor")
+
+# The usual titles of a section of reader comments.
+COMMENTS_TITLE = re.compile(r"(?i)(\d+ |reader )?(comments?|replies|responses)( \(\d+\))?|leave a (comment|reply)")
 
 FURNITURE_TAGS = frozenset("aside dialog footer header menu nav".split())
 PARAGRAPH_TAGS = HEADINGS | frozenset("address caption dd dt figcaption li p pre summary".split())
 PART_TAGS = frozenset("blockquote dl figure hgroup ol tbody thead tr ul".split())
 
-NAME_BONUS = 25
+ARTICLE_POINTS, CONTENT_WEIGHT = 25, 2
 SIBLING_SHARE, SIBLING_POINTS = 0.2, 10
 MENU_LINK_DENSITY = 0.6
 
@@ -52,7 +57,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     def extract(html: pa.Array) -> pa.Array:
         return pa.array((main_text((page.as_py() or b"").decode("utf-8-sig", "replace")) for page in html), pa.string())
 
-    extracted = pages.withColumn("text", extract(F.col("html").cast("binary"))).drop("html")
+    use_small_batches(pages.sparkSession)
+    extracted = pages.withColumn("text", computed_once(extract(F.col("html").cast("binary")))).drop("html")
     return extracted.withColumn("n_chars", F.length("text").cast("long"))
 
 
@@ -71,11 +77,20 @@ def main_text(html: str) -> str:
     chars = _subtree_totals(elements, ((block.owner, len(block.text)) for block in blocks))
     link_chars = _subtree_totals(elements, ((block.owner, block.link_chars) for block in blocks))
     link_density = [links / max(total, 1) for links, total in zip(link_chars, chars)]
-    scores = {at: points * (1 - link_density[at]) for at, points in sorted(_points(elements, blocks, chars).items())}
+    own, inherited = _points(elements, blocks, chars)
+    titled = {element.parent for element in elements if element.tag == "h1"}
+    scores = {}
+    for at in sorted(own | inherited):
+        bonus = CONTENT_WEIGHT * own[at] * (at in titled or _is_content(elements[at]))
+        bonus += ARTICLE_POINTS * (elements[at].tag == "article")
+        scores[at] = (own[at] + inherited[at] + bonus) * (1 - link_density[at])
     if not any(scores.values()):
         return ""
-    best = _widened(elements, chars, max(scores, key=scores.get))
-    kept = {best} | _siblings(elements, best, scores, blocks)
+    top = max(scores, key=scores.get)
+    enough = max(SIBLING_POINTS, SIBLING_SHARE * (own[top] + inherited[top]))
+    strong = {at for at, points in own.items() if points * (1 - link_density[at]) >= enough}
+    best = _widened(elements, chars, top)
+    kept = {best} | {at for at in _siblings(elements, best, strong, blocks) if link_density[at] <= MENU_LINK_DENSITY}
     for at, element in enumerate(elements[1:], 1):
         if element.parent in kept and (link_density[at] <= MENU_LINK_DENSITY or _may_be_a_link(element)):
             kept.add(at)
@@ -100,37 +115,42 @@ def _may_be_a_link(element: Element) -> bool:
 
 
 def _furniture(elements: Sequence[Element], blocks: Sequence[Block]) -> list[bool]:
-    """Which elements lie in page furniture. A form or a layout wrapper around most of the page's prose is none."""
+    """Which elements lie in page furniture. A wrapper around most of the prose is none, whatever it is called."""
     prose = _subtree_totals(elements, ((block.owner, len(block.text) - block.link_chars) for block in blocks))
-    landmarks = _subtree_totals(elements, ((item.parent, item.tag in ("article", "h1", "main")) for item in elements))
+    titles = _subtree_totals(elements, ((at, item.tag in ("h1", "main")) for at, item in enumerate(elements)))
+    articles = _subtree_totals(elements, ((at, item.tag == "article") for at, item in enumerate(elements)))
+    headings = (at for at, text, _ in blocks if elements[at].tag in HEADINGS and COMMENTS_TITLE.fullmatch(text))
+    comments = {at - 1 for at in headings if elements[at].parent == at - 1}
     furniture = [False] * len(elements)
     for at, element in enumerate(elements[1:], 1):
-        # The id of a heading or a section usually repeats its title.
-        names = element.classes if element.tag in HEADINGS else element.names
-        if furniture[element.parent] or ASIDES.search(names):
+        # The id of a heading usually repeats its text.
+        names, has_most = element.classes if element.tag in HEADINGS else element.names, 2 * prose[at] > prose[0]
+        if furniture[element.parent] or at in comments:
             furniture[at] = True
-        elif element.tag == "header" or "header" in names:
-            furniture[at] = not (landmarks[at] and elements[element.parent].tag == "article")
+        elif titles[at] and elements[element.parent].tag == "article":
+            furniture[at] = False
         elif element.tag in FURNITURE_TAGS:
             furniture[at] = True
-        elif element.tag == "form" or FURNITURE.search(names):
-            furniture[at] = not ((landmarks[at] or element.tag in ("article", "main")) and 2 * prose[at] > prose[0])
+        elif ASIDES.search(names):
+            furniture[at] = not (has_most and titles[at])
+        elif element.tag == "form" or (element.tag not in HEADINGS and FURNITURE.search(names)):
+            furniture[at] = not (has_most and (titles[at] or articles[at]))
     return furniture
 
 
-def _points(elements: Sequence[Element], blocks: Sequence[Block], chars: Sequence[int]) -> dict[int, float]:
-    """The points that reach each container from the paragraphs up to five levels below it, and from its name."""
-    points = defaultdict(float)
+def _points(elements: Sequence[Element], blocks: Sequence[Block], chars: Sequence[int]) -> tuple[Counter, Counter]:
+    """Per container, the points of its own paragraphs, and what it inherits from four further levels."""
+    own, inherited = Counter(), Counter()
     for at, text, _ in blocks:
         earned = min(len(text) / 25, 1) + len(text) / 100 + sum(map(text.count, ",،、，"))
         if elements[at].tag in PARAGRAPH_TAGS or (chars[at] == len(text) and not _is_content(elements[at])):
             at = elements[at].parent
-        for divisor in (1, 2, 6, 9, 12):
-            points[at] += earned / divisor
-            if not at:
-                break
-            at = elements[at].parent
-    return {at: total + NAME_BONUS * _is_content(elements[at]) for at, total in points.items()}
+        own[at] += earned
+        for divisor in (2, 6, 9, 12):
+            if at:
+                at = elements[at].parent
+                inherited[at] += earned / divisor
+    return own, inherited
 
 
 def _widened(elements: Sequence[Element], chars: Sequence[int], best: int) -> int:
@@ -143,18 +163,13 @@ def _widened(elements: Sequence[Element], chars: Sequence[int], best: int) -> in
     return at or best
 
 
-def _siblings(elements: Sequence[Element], best: int, scores: dict[int, float], blocks: Sequence[Block]) -> set[int]:
+def _siblings(elements: Sequence[Element], best: int, strong: set[int], blocks: Sequence[Block]) -> set[int]:
     """The siblings that continue the best element: those like it or with many points, its title, and loose prose."""
     chosen = elements[best]
     siblings = {at for at, element in enumerate(elements) if at and best and element.parent == chosen.parent}
-    enough = max(SIBLING_POINTS, SIBLING_SHARE * max(scores.values()))
-    kept = set()
-    for at in siblings & scores.keys():
-        element = elements[at]
-        alike = (element.tag, element.classes) == (chosen.tag, chosen.classes)
-        continues = alike and (element.tag == "section" or (element.classes and element.tag != "article"))
-        if (continues and scores[at]) or scores[at] - NAME_BONUS * _is_content(element) >= enough:
-            kept.add(at)
+    kept = siblings & strong
+    if chosen.tag == "section" or (chosen.classes and chosen.tag != "article"):
+        kept |= {at for at in siblings if (elements[at].tag, elements[at].classes) == (chosen.tag, chosen.classes)}
     for at, text, link_chars in blocks:
         if at in siblings and chosen.tag != "article" and 4 * link_chars < len(text):
             is_prose = elements[at].tag == "p" and (len(text) > 80 or (not link_chars and text.endswith(".")))

@@ -30,6 +30,10 @@ FRAGMENTS = "< > </ <p> </p> <li> <td> <tr> <a </a> <b> <div> </div> <!-- <![ =
         f"<div class=post>{STORY}</div><div id=readerComments><article><p>{CHATTER}</p></article></div>",
         f"<div class='page has-sidebar'><div>{STORY}</div><div class=sidebar><p>{CHATTER}</p></div></div>",
         f"<div class=sidebar-layout><main>{STORY}</main><aside>Weather</aside></div>",
+        f"<div class='fixed-header comments-open'><div>{STORY}</div></div><div class=sitefooter>Imprint</div>",
+        f"<div id=content><div>{STORY}</div><div><p>About us</p></div></div><div class=main>Imprint</div>",
+        f"<div>{STORY}</div><div><h3>3 Comments</h3><p>{CHATTER}<p>{CHATTER}</div>",
+        f"<div>{STORY}</div><div>" + f"<div><a href=/u>ann</a><p>{SECOND}</div>" * 9 + "</div>",
         f"<form><div>{STORY}</div><button>Send</button></form>",
         f"<table><tr><td>{LINKS}<td>{STORY}<tr><td>Imprint</table>",
         f"<div class=cookie-notice><p>{CHATTER}</p></div><div hidden><p>{CHATTER}</p></div><div>{STORY}</div>",
