@@ -45,12 +45,15 @@ def sorted_slices(df: DataFrame, order: Order) -> DataFrame:
 
 
 def number_rows(df: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
-    """Number the rows of each group from 1, in no particular order and without shuffling them."""
+    """Number the rows of each group from 1, in no particular order.
+
+    The rows stay where they are as long as one offset per group and task fits under the broadcast limit.
+    """
     rows = _store_positions(df.sortWithinPartitions(*keys))
     earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     shift = F.zeroifnull(F.sum("_rows").over(earlier)) + 1 - F.col("_first")
     shifts = _runs(rows, keys).select(*keys, "_slice", shift.alias("_shift"))
-    numbered = join_lookup(rows, shifts, [*keys, "_slice"])
+    numbered = join_lookup(rows, shifts, [*keys, "_slice"], hot_keys=False)
     return numbered.select(*df.columns, (F.col("_position") + F.col("_shift")).alias(name))
 
 

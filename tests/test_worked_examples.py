@@ -84,7 +84,7 @@ def test_dropped_rows_are_set_against_kept_ones(run):
 
 
 def test_a_group_is_judged_within_its_strata(run):
-    people = [customer(education="PhD", mntwines=30), customer(education="Basic"), customer(education="Basic", kidhome=1)]
+    people = [customer(education="PhD", mntwines=30), *(customer(education="Basic", kidhome=n) for n in (0, 1))]
     spend = [row[1:] for row in run("findings_beyond_group_size", people) if row.finding == "spend_by_education"]
     assert_same_rows(spend, [("PhD", 1, 80, 70.0, 1.0), ("Basico", 2, 120, 130.0, -1.0)])
 
