@@ -27,6 +27,7 @@ _MARKUP = re.compile(
     re.DOTALL | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+_HUGE_REFERENCE = re.compile(r"&#[0-9]{99,};?")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _RAW_TEXT_END = {tag: re.compile(rf"</{tag}(?=[\s/>])|\Z", re.IGNORECASE) for tag in RAW_TEXT}
 
@@ -116,7 +117,7 @@ class PageTree:
 
     def _text(self, raw: str) -> None:
         if raw and not self._open[-1].hidden:
-            self._parts.append(unescape(raw))
+            self._parts.append(unescape(_HUGE_REFERENCE.sub("\ufffd", raw)))
             if self._open[-1].in_link:
                 self._link_chars += len(" ".join(self._parts[-1].split()))
 

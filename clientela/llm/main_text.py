@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from clientela.functions.binding import computed_once
 from clientela.llm.html_tree import HEADINGS, Block, Element, PageTree
-from clientela.llm.rows import use_small_batches
+from clientela.llm.tasks import use_small_batches
 
 
 def _naming(words: str, stems: str) -> re.Pattern:

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from clientela.functions.names import quoted
 from clientela.llm.arrays import owners, slices_of
-from clientela.llm.rows import unpacked, use_small_batches
+from clientela.llm.rows import unpacked
+from clientela.llm.tasks import use_small_batches
 from clientela.llm.words import Words
 from clientela.operators.joins import join_lookup
 from clientela.workspace import checkpoint_and_measure

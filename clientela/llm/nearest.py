@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clientela.llm.rows import count_groups, group_number
+from clientela.llm.tasks import count_groups, group_number
 from clientela.llm.vantage_tree import VantageTree
 from clientela.llm.vectors import identified_vectors, matrix_of, usable
 from clientela.workspace import stage

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from clientela.llm.arrays import bounds_of, owners
 from clientela.llm.bin_completion import BinCompletion
-from clientela.llm.rows import dealt_out, group_number, unpacked
+from clientela.llm.rows import unpacked
+from clientela.llm.tasks import dealt_out, group_number
 from clientela.workspace import stage
 
 

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from clientela.llm.arrays import bounds_of, from_binary, owners, ranges, slices_of, to_binary
-from clientela.llm.rows import id_and_text, identified, use_small_batches
+from clientela.llm.rows import id_and_text, identified
+from clientela.llm.tasks import broadcast_model, use_small_batches
 from clientela.llm.words import SPACE
 
 SLICE_BYTES = 6 * 1024 * 1024
@@ -34,7 +35,7 @@ def tokenize_into_pieces(docs: DataFrame, tokenizer_file: str, max_tokens: int,
     """
     use_small_batches(docs.sparkSession)
     # Each worker unpacks a broadcast once. The library never frees all that a tokenizer has used.
-    encoder = docs.sparkSession.sparkContext.broadcast(WordEncoder(Tokenizer.from_file(tokenizer_file)))
+    encoder = broadcast_model(docs.sparkSession, WordEncoder(Tokenizer.from_file(tokenizer_file)))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices_of(batches, "text", SLICE_BYTES):

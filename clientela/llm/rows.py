@@ -1,18 +1,12 @@
-"""Preparing rows for the operators: one row per id, representatives of exact copies, and groups of bounded size."""
+"""One row per id, one representative per group of exact copies, and rows carried along whole."""
 
-import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clientela.operators.joins import join_lookup
-from clientela.workspace import checkpoint, shuffle_width
-
-# Work is not spread more thinly than this fraction of a full group, since each group has a fixed cost.
-SMALLEST_GROUP_SHARE = 1 / 32
-
-BATCH_BYTES_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 * 1024 * 1024
+from clientela.workspace import checkpoint
 
 
 @dataclass(frozen=True)
@@ -43,15 +37,6 @@ def id_and_text(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
 
 
-def use_small_batches(spark: SparkSession) -> None:
-    """Limit the batches sent to Python, unless the session has a limit of its own.
-
-    By default a batch of texts has 64 MB, and each core holds several copies of it outside the JVM's heap.
-    """
-    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
-        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
-
-
 def first_copies(rows: DataFrame, id_column: str, content: Column) -> DataFrame:
     """Each ``id`` whose non-null ``content`` also occurs under a smaller id, with the smallest as ``first_id``.
 
@@ -74,19 +59,3 @@ def unpacked(df: DataFrame, **changed: Column) -> DataFrame:
     """The columns in the struct ``row``, with the ``changed`` ones replaced or added."""
     columns = {name.lower(): F.col("row")[name].alias(name) for name in df.schema["row"].dataType.names}
     return df.select(*(columns | {name: value.alias(name) for name, value in changed.items()}).values())
-
-
-def count_groups(spark: SparkSession, size: int, group_size: int) -> int:
-    """Into how many groups of at most about ``group_size`` to split ``size`` units of work, to use all tasks."""
-    full_groups = size / group_size
-    return max(1, math.ceil(full_groups), min(shuffle_width(spark), int(full_groups / SMALLEST_GROUP_SHARE)))
-
-
-def group_number(n_groups: int, *keys: str | Column) -> Column:
-    """An even, repeatable assignment of keys to the groups 0 to ``n_groups - 1``."""
-    return F.pmod(F.xxhash64(*keys), F.lit(n_groups)).cast("int")
-
-
-def dealt_out(df: DataFrame, group: str, n_groups: int) -> GroupedData:
-    """Group by a column of numbers from 0, giving every task equally many groups, which hashing them would not."""
-    return df.repartitionById(min(n_groups, shuffle_width(df.sparkSession)), F.col(group)).groupBy(group)

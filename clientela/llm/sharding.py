@@ -13,7 +13,8 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from clientela.llm.rows import group_number, identified
+from clientela.llm.rows import identified
+from clientela.llm.tasks import group_number
 from clientela.operators.joins import Lookup, join_lookup
 from clientela.workspace import checkpoint, shuffle_width
 

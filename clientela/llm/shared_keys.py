@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from clientela.llm.arrays import from_binary, owners, run_starts, to_binary
-from clientela.llm.rows import count_groups, dealt_out, group_number
+from clientela.llm.tasks import count_groups, dealt_out, group_number
 
 BLOCK_BYTES = 8 * 1024 * 1024
 

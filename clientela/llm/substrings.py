@@ -31,8 +31,9 @@ from clientela.llm.arrays import (
     true_runs,
 )
 from clientela.llm.compact_windows import Windows, compact_windows, intersect
-from clientela.llm.rows import id_and_text, identified, join_by_id, unpacked, use_small_batches
+from clientela.llm.rows import id_and_text, identified, join_by_id, unpacked
 from clientela.llm.shared_keys import Columns, SharedKeys, visit_with_shared_keys
+from clientela.llm.tasks import use_small_batches
 from clientela.llm.words import Words
 from clientela.operators.joins import join_lookup
 from clientela.workspace import checkpoint

@@ -5,7 +5,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clientela.functions.binding import computed_once
-from clientela.llm.rows import id_and_text, use_small_batches
+from clientela.llm.rows import id_and_text
+from clientela.llm.tasks import broadcast_model, use_small_batches
 from clientela.llm.text_classifier import Settings, TextClassifier
 
 TOXIC_FROM = 0.5
@@ -66,7 +67,7 @@ def _score(spark: SparkSession, model: TextClassifier | None) -> Column:
     if model is None:
         return F.lit(0.0)
     use_small_batches(spark)
-    shared = spark.sparkContext.broadcast(model)
+    shared = broadcast_model(spark, model)
 
     @F.arrow_udf("double")
     def toxicity(texts: pa.Array) -> pa.Array:

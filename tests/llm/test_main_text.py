@@ -64,6 +64,7 @@ def test_the_first_of_two_equal_candidates_wins():
 
 def test_long_deep_and_broken_pages_are_read_whole():
     assert main_text(f"<p>{FIRST}" * 30_000) == " ".join([FIRST] * 30_000)
+    assert main_text("<p>&#" + "9" * 30_000) == "\ufffd"
     assert main_text("<div><b>" * 30_000 + STORY + "</i>" * 30_000 + "<a x='" * 30_000) == EXPECTED
 
 

@@ -14,7 +14,6 @@ from clientela.llm import queries
 from clientela.llm.bin_completion import BinCompletion, best_fit, fewest_bins
 from clientela.llm.packing import assemble_sequences, pack_pieces
 from clientela.llm.pieces import WordEncoder, tokenize_into_pieces
-from clientela.llm.tokenizer_files import tokenizer_path
 from clientela.sources.tables import read_table
 from tests.llm.corpora import awkward_texts, documents, table_of, with_clashing_columns, words
 
@@ -23,7 +22,7 @@ PIECES = "doc_id long, piece int, length long"
 
 @pytest.fixture(scope="module")
 def tokenizer_file(tokenizer_dir) -> str:
-    return tokenizer_path(queries.PACKING_TOKENIZER, tokenizer_dir)
+    return queries.tokenizer_path(queries.PACKING_TOKENIZER, tokenizer_dir)
 
 
 def optimum(lengths: list[int], capacity: int) -> int:
@@ -65,8 +64,8 @@ def test_the_search_beats_best_fit_and_falls_back_to_it(max_steps, n_bins):
 
 @pytest.mark.parametrize("file_name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_encoding_by_words_equals_encoding_whole_texts(tokenizer_dir, file_name):
-    tokenizer, texts = Tokenizer.from_file(tokenizer_path(file_name, tokenizer_dir)), awkward_texts(1, 5000)
-    encoder = WordEncoder(tokenizer)
+    tokenizer = Tokenizer.from_file(queries.tokenizer_path(file_name, tokenizer_dir))
+    encoder, texts = WordEncoder(tokenizer), awkward_texts(1, 5000)
     for batch in (texts[:100], texts, texts[:100]):
         ids, bounds = encoder.encode(pa.array(batch))
         expected = [tokenizer.encode(text or "", add_special_tokens=False).ids for text in batch]

@@ -1,5 +1,9 @@
 """The corpus jobs as a whole: against SQL, from the command line, and when executors are lost."""
 
+import subprocess
+import sys
+from pathlib import Path
+
 import duckdb
 import pytest
 from pyspark.sql import DataFrame
@@ -34,3 +38,16 @@ def test_losing_all_executors_between_steps_changes_nothing(spark, sample_dir, m
     result.collect()
     lose_executors(spark)
     assert sorted(result.collect()) == expected
+
+
+def test_executors_need_not_have_the_package(sample_dir, tokenizer_dir, tmp_path, monkeypatch):
+    monkeypatch.delenv("PYTHONPATH", raising=False)
+    script = f"""
+import sys
+sys.path.insert(0, "{Path(__file__).parents[2]}")
+from clientela.llm.__main__ import _JOBS
+from clientela.session import build_session
+spark = build_session("local[4]", {{"spark.sql.shuffle.partitions": "2"}})
+assert all(job(spark, "{sample_dir}").collect() for job in _JOBS)
+"""
+    subprocess.run([sys.executable, "-c", script], cwd=tmp_path, check=True, timeout=600)

@@ -5,14 +5,13 @@ from sentencepiece import SentencePieceProcessor
 
 from clientela.llm import queries
 from clientela.llm.token_counts import count_tokens
-from clientela.llm.tokenizer_files import tokenizer_path
 from clientela.sources.tables import read_table
 from tests.llm.corpora import awkward_texts, by_id, documents, table_of, with_clashing_columns, words
 
 
 @pytest.fixture(scope="module")
 def model(tokenizer_dir) -> str:
-    return tokenizer_path(queries.COUNTING_TOKENIZER, tokenizer_dir)
+    return queries.tokenizer_path(queries.COUNTING_TOKENIZER, tokenizer_dir)
 
 
 def counted_whole(model: str, rows) -> dict[int, tuple]:
