@@ -86,7 +86,8 @@ def upsert_customer_updates(spark: SparkSession, data_dir: str, output: str | No
     """Merge the re-sent records into the stored raw customer table, and return that table."""
     table = RawCustomers(spark, output or new_folder(spark, "customers"))
     table.start(read_customers(spark, data_dir))
-    table.apply(read_updates(spark, data_dir))
+    updates = read_updates(spark, data_dir)
+    table.apply(updates, updates.agg(fingerprint(UPDATES.names)).first()[0])
     return table.read()
 
 

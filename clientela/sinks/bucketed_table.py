@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from clientela.operators.changes import latest_per_key
 from clientela.operators.joins import Lookup
-from clientela.sinks.stored_table import StoredTable
-from clientela.workspace import as_pattern, find_paths, staged
+from clientela.sinks.stored_table import StoredTable, partition_folders
+from clientela.workspace import staged
 
 ROWS_PER_BUCKET = 2_000_000
 MIN_BUCKETS = 8
@@ -57,8 +57,8 @@ class BucketedTable:
         return self.table.read_parts([folders[bucket] for (bucket,) in buckets if bucket in folders])
 
     def _folders(self) -> dict[str, str]:
-        per_write = (find_paths(self.table.spark, f"{as_pattern(part)}/bucket=*") for part in self.table.parts())
-        return {folder.rpartition("=")[2]: folder for folders in per_write for folder in folders}
+        versions = partition_folders(self.table.spark, self.table.location)
+        return {bucket: folders[-1] for bucket, folders in versions.items()}
 
     def _bucket(self, n_buckets: int) -> Column:
         keys = (F.col(key).cast(self.table.schema[key].dataType) for key in self.keys)

@@ -7,13 +7,14 @@ Every write goes to a new numbered subfolder, and counts from the moment Spark m
     alerts/000002_full__77d0b5e4/      stopped half-way: no marker, never read
     alerts/000002_full__c41e9a70/      current
 
-A stop thus leaves the old table or the new one. Replaced content stays until it is replaced once more, so that
-its readers can finish. Then a run removes what it wrote itself, and :func:`obsolete_folders` names what earlier
+A stop thus leaves the old table or the new one. Replaced content stays until the next write has finished, so
+that its readers can finish. Then a run removes what it wrote itself, and :func:`obsolete_folders` names what earlier
 runs left. A table has one writer at a time. For outputs that others read, see :mod:`clientela.sinks.published`.
 """
 
 import re
 import uuid
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -29,7 +30,7 @@ from clientela.workspace import as_pattern, find_paths, remove_own_folder
 _LABEL = r"[A-Za-z0-9-]*"
 _FOLDER_NAME = re.compile(rf"(?P<number>\d+)_(?P<kind>full|more)_(?P<label>{_LABEL})_[0-9a-f]{{8}}")
 
-# The folders that this run has written and not yet removed, by name.
+# The folders that this run has written, by name.
 _written_here: dict[str, str] = {}
 
 
@@ -44,7 +45,8 @@ class _Write(NamedTuple):
 class StoredTable:
     """The rows at ``location``, in a declared schema and file format.
 
-    An append to ``max_parts`` parts folds them into one. ``partition_by`` names further columns that split a write.
+    An append to ``max_parts`` parts folds them into one. ``partition_by`` names a further column that splits
+    each write into folders, and such a folder takes the place of earlier ones of its name.
     """
 
     spark: SparkSession
@@ -91,16 +93,15 @@ class StoredTable:
             raise ValueError(f"a label may hold only letters, digits and hyphens: {label!r}")
         if self.holds(label):
             return
-        earlier = _finished_writes(self.spark, self.location)
+        earlier, obsolete = _finished_writes(self.spark, self.location), obsolete_folders(self.spark, self.location)
         name = f"{earlier[-1].number + 1 if earlier else 1:06d}_{kind}_{label}_{uuid.uuid4().hex[:8]}"
         folder = f"{self.location}/{name}"
         self.format.write(df.select(*map(quoted, self.schema.names), *self.partition_by), folder, self.partition_by)
         if not any(part.endswith(name) for part in self.parts()):
             raise FileNotFoundError(f"the write to {folder} has finished but cannot be found")
         _written_here[name] = folder
-        for write in set(earlier) - set(_current(earlier)) if kind == "full" else ():
-            if own_folder := _written_here.pop(write.folder.rpartition("/")[2], None):
-                remove_own_folder(self.spark, own_folder)
+        for replaced in obsolete:
+            _retire_if_written_here(self.spark, replaced)
 
 
 def current_folders(spark: SparkSession, location: str) -> list[str]:
@@ -108,11 +109,29 @@ def current_folders(spark: SparkSession, location: str) -> list[str]:
     return [write.folder for write in _current(_finished_writes(spark, location))]
 
 
+def partition_folders(spark: SparkSession, location: str) -> dict[str, list[str]]:
+    """Per value of the partition column, its folders in the writes that make up a table. The last one counts."""
+    folders = defaultdict(list)
+    for write in current_folders(spark, location):
+        for folder in find_paths(spark, f"{as_pattern(write)}/*=*"):
+            folders[folder.rpartition("=")[2]].append(folder)
+    return dict(folders)
+
+
 def obsolete_folders(spark: SparkSession, location: str) -> list[str]:
-    """The folders of replaced and abandoned writes. A write that may still be running is never among them."""
+    """The folders of replaced partitions and of replaced or abandoned writes, but of none that may be running."""
     current = _current(_finished_writes(spark, location))
     every_write = _writes_in(find_paths(spark, f"{as_pattern(location)}/*")) if current else []
-    return [write.folder for write in every_write if write.number <= current[-1].number and write not in current]
+    writes = [write.folder for write in every_write if write.number <= current[-1].number and write not in current]
+    return writes + [folder for folders in partition_folders(spark, location).values() for folder in folders[:-1]]
+
+
+def _retire_if_written_here(spark: SparkSession, folder: str) -> None:
+    parent, name = folder.split("/")[-2:]
+    if name in _written_here:
+        remove_own_folder(spark, _written_here.pop(name))
+    elif parent in _written_here:
+        remove_own_folder(spark, f"{_written_here[parent]}/{name}")
 
 
 def _current(finished: list[_Write]) -> list[_Write]:

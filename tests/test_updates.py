@@ -57,6 +57,9 @@ def test_a_merge_rewrites_only_its_buckets_and_reading_is_a_plain_scan(as_if_lar
     assert "Exchange" not in final_plan(table.read())
     assert dict(table.read().select("id", "update_id").collect()) == dict.fromkeys(range(200)) | {7: 1}
 
+    table.apply(delivery)
+    assert len(list(tmp_path.glob("customers/*/bucket=*"))) == len({Path(file).parent for file in files}) + 1
+
 
 def test_another_export_or_a_corrected_month_in_the_same_folder_is_noticed(spark, tmp_path):
     def run(job, name: str, customers: list[dict], updates: list[dict]) -> None:
