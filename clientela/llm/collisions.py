@@ -103,8 +103,7 @@ class CollisionPlan:
         for batch in batches:
             for dimension in batch["dimension"].unique():
                 rows = batch.filter(pc.equal(batch["dimension"], dimension))
-                signs = self._project(_scaled(rows["vector"]), self.n_routes * self.n_signs, stream=0) > 0
-                cells = signs.reshape(len(rows), self.n_routes, self.n_signs) @ (1 << np.arange(self.n_signs))
+                cells = self._cells(_scaled(rows["vector"]))
                 offsets = self.n_routes * np.arange(len(rows) + 1)
                 yield rows.append_column("cells", pa.ListArray.from_arrays(offsets, cells.ravel()))
 
@@ -115,7 +114,7 @@ class CollisionPlan:
         vectors = _scaled(tile["vector"])
         norms = np.linalg.norm(vectors, axis=1)
         projected = self._project(vectors, self.n_projections, stream=1).T / norms
-        earlier_cells = pc.list_flatten(tile["cells"]).to_numpy().reshape(len(tile), -1).T[:route]
+        earlier_cells = self._cells(vectors).T[:route]
         tally = LinkTally(tile["id"].to_numpy(), tile["n_copies"].to_numpy())
         for queries, others, passed in self.candidates(projected[:, left], projected[:, right], low == high):
             one, other = left[queries], right[others]
@@ -147,6 +146,10 @@ class CollisionPlan:
             rows, columns = np.flatnonzero(passed.any(axis=1)), np.flatnonzero(passed.any(axis=0))
             yield rows + start, columns + skipped, passed[np.ix_(rows, columns)]
 
+    def _cells(self, vectors: np.ndarray) -> np.ndarray:
+        signs = self._project(vectors, self.n_routes * self.n_signs, stream=0) > 0
+        return signs.reshape(len(vectors), self.n_routes, self.n_signs) @ (1 << np.arange(self.n_signs))
+
     def _project(self, vectors: np.ndarray, count: int, stream: int) -> np.ndarray:
         return vectors @ np.random.default_rng([self.seed, stream]).standard_normal((vectors.shape[1], count))
 
@@ -160,7 +163,7 @@ def _scaled(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
 def _tiles(routed: DataFrame, part_rows: int) -> DataFrame:
     """Each vector once per route, and in a crowded cell once for each part of the cell that its own part must meet."""
     cell = ["dimension", "route", "cell"]
-    members = routed.select("*", F.posexplode("cells").alias("route", "cell"))
+    members = routed.select("*", F.posexplode("cells").alias("route", "cell")).drop("cells")
     crowded = members.groupBy(*cell).agg(F.ceil(F.count("*") / part_rows).alias("n_parts")).where("n_parts > 1")
     members = join_lookup(members, crowded, cell, "left").fillna(1, "n_parts")
     return (
