@@ -10,10 +10,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clientela.functions.arithmetic import percent
-from clientela.workspace import checkpoint
+from clientela.workspace import checkpoint_and_measure, stage
 
 COUNT = "Qtd"
 
+# Up to this many aggregated cells are rolled up by one task per summary, which saves a shuffle each.
+CELLS_PER_TASK = 500_000
+
 
 @dataclass(frozen=True)
 class Measure:
@@ -101,18 +104,16 @@ def summarize_together(
     """Compute many summaries from one scan of ``df``.
 
     The rows are aggregated once to each of ``grains``. Every summary is then rolled up from the
-    first grain that has all its keys.
+    first grain that has all its keys. Many cells are stored by grain, so that a summary reads only its own.
     """
     keys = list(dict.fromkeys(key for grain in grains for key in grain))
     measures = dict.fromkeys(measure for summary in summaries.values() for measure in summary.measures.values())
     partial = {measure: f"_partial_{number}" for number, measure in enumerate(measures)}
     grain_ids = {name: _grouping_id(keys, _grain_of(summary, grains)) for name, summary in summaries.items()}
-    cells = checkpoint(
-        df.groupingSets(grains, *keys).agg(
-            F.grouping_id().alias("_grain"),
-            *(measure.over_rows().alias(name) for measure, name in partial.items()),
-        )
-    )
+    aggregates = (measure.over_rows().alias(name) for measure, name in partial.items())
+    grouped = df.groupingSets(grains, *keys).agg(F.grouping_id().alias("_grain"), *aggregates)
+    cells, size = checkpoint_and_measure(grouped, rows=F.count("*"))
+    cells = cells.coalesce(1) if size["rows"] <= CELLS_PER_TASK else stage(cells, partition_by=["_grain"])
 
     def roll_up(name: str, summary: Summary) -> DataFrame:
         merged = {label: replace(measure, column=partial[measure]) for label, measure in summary.measures.items()}

@@ -1,6 +1,7 @@
 """An output at a fixed address, which any reader of its file format can open."""
 
 from collections.abc import Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,9 +28,9 @@ class Published:
     partition_by: Sequence[str] = ()
 
     def replace(self, df: DataFrame) -> None:
-        """Finish ``df`` in the shared folder first, so that a failure in computing it leaves the output as it was."""
-        with staged(df) as finished:
-            self.copy_from(finished)
+        """Replace the content. If there is any, ``df`` is finished elsewhere first, so a failure leaves it whole."""
+        with staged(df) if self.is_finished() else nullcontext(df) as rows:
+            self.copy_from(rows)
 
     def copy_from(self, stored: DataFrame) -> None:
         """Replace the content by rows that are stored already. A folder with files of other origin is refused."""

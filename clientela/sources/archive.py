@@ -15,7 +15,14 @@ from pyspark.sql import functions as F
 from clientela.functions.arithmetic import quotient
 from clientela.operators.joins import join_lookup
 from clientela.sources.tables import read_file_lines
-from clientela.workspace import as_pattern, find_paths, rename_own_folder, run_together, scratch_folder
+from clientela.workspace import (
+    as_pattern,
+    checkpoint_and_measure,
+    find_paths,
+    rename_own_folder,
+    run_together,
+    scratch_folder,
+)
 
 LINES_PER_PIECE = 100_000
 
@@ -62,13 +69,14 @@ def restore_archive(spark: SparkSession, data_dir: str) -> str:
 
 
 def with_export_names(files: DataFrame) -> DataFrame:
-    """Add to stored rows the ``file_name`` of the export that ``path`` is a piece of, or else the file's own."""
+    """Add the ``file_name`` of the export that ``path`` is a piece of, or else the file's own."""
     path = F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B")))
-    archives = files.where(path.rlike(_PIECE_PATH)).select(F.regexp_extract(path, _PIECE_PATH, 1)).distinct().collect()
+    archive = F.nullif(F.regexp_extract(path, _PIECE_PATH, 1), F.lit(""))
+    files, found = checkpoint_and_measure(files, archives=F.collect_set(archive))
     own_name = F.substring_index(path, "/", -1)
-    if not archives:
+    if not found["archives"]:
         return files.withColumn("file_name", own_name)
-    names = _names(files.sparkSession, [folder for (folder,) in archives])
+    names = _names(files.sparkSession, found["archives"])
     named = files.withColumn("digest", F.regexp_extract(path, _PIECE_PATH, 3)).join(names, "digest", "left")
     return named.withColumn("file_name", F.coalesce("file_name", own_name)).drop("digest")
 

@@ -16,7 +16,7 @@ from clientela.operators.columns import literal_table
 from clientela.operators.joins import Lookup
 from clientela.schema import LINES
 from clientela.sources.archive import lines_before_piece, with_export_names
-from clientela.workspace import as_pattern, checkpoint, spread, stage
+from clientela.workspace import as_pattern, spread, stage
 
 _IS_DATA_LINE = "line_no > 1 AND trim(line_text) != ''"
 
@@ -65,7 +65,7 @@ def sort_out(lines: DataFrame, schema: StructType) -> CsvLoad:
 
     Lines get their file's name and their number from a lookup of one row per split.
     """
-    splits = Lookup.of(with_export_names(checkpoint(_split_starts(lines))))
+    splits = Lookup.of(with_export_names(_split_starts(lines)))
     lines = splits.join(lines, ["path", "split_start"], hot_keys=False)
     lines = lines.withColumn("line_no", F.expr("first_line_no + position - first_position"))
     records, broken = lines.where("bad_fields IS NOT NULL AND line_no > 1"), lines.where("bad_fields IS NULL")

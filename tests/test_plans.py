@@ -9,7 +9,7 @@ from clientela.catalog import JOBS
 from clientela.plans.curation.publishing import store_curated_by_year
 from clientela.schema import ANALYSED
 from clientela.sinks.outputs import curated_by_year
-from tests.comparison import final_plan
+from tests.comparison import assert_matches_sql, final_plan
 
 
 @pytest.mark.parametrize("name", ["load_typed_customers", "curate_customers", "blank_inconsistent_values"])
@@ -61,6 +61,11 @@ def test_a_question_about_one_year_reads_one_folder(spark, awkward_dir, tmp_path
     assert re.search(r"PartitionFilters: \[.*AnoCadastro#\d+ = 2012", plan)
 
 
+def test_a_report_with_many_cells_has_the_same_tables(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr("clientela.operators.summaries.CELLS_PER_TASK", 0)
+    assert_matches_sql(JOBS["write_summary_report"](spark, awkward_dir), awkward_dir, "write_summary_report")
+
+
 @pytest.mark.parametrize("name", [name for name in JOBS if name not in crosscheck.statements()])
 def test_a_job_without_sql_copes_with_empty_tables(spark, empty_dir, name):
     fixed_rows = {"approx_distinct_by_column": 29, "spend_drivers": 6}
