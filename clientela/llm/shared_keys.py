@@ -4,6 +4,7 @@ A corpus has about one key per word, and most occur once. Shuffling a row per ke
 counts back, would move many times the corpus. Here documents are dealt into blocks of bounded size. A block
 sends each of its distinct keys once, packed in four bytes, to the bucket that tallies it, and gets back only
 the keys that repeat. A key held by a third of all documents therefore costs one entry per block.
+There are as many buckets as blocks, so from a few terabytes on a message holds few keys and packing saves less.
 """
 
 from collections.abc import Callable, Mapping

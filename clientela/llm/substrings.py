@@ -66,8 +66,9 @@ def remove_repeated_passages(
     A passage of ``min_words`` is repeated if its shingles have a Jaccard similarity of ``threshold`` or more
     with a passage of a document with a smaller ``doc_id``; the first occurrence stays. Exact repeats, up to
     white space and the case of A-Z, are always found. A lone passage of similarity ``s`` becomes a candidate with
-    probability ``1 - (1 - s ** hashes_per_band) ** bands``, which is 0.94 at the default threshold.
-    A span gives the words removed, from ``start_word`` up to ``end_word``, and a ``source_id`` that has them.
+    probability ``1 - (1 - s ** hashes_per_band) ** bands``, which is 0.94 at the default threshold. Words at its ends
+    that the source lacks are spared, and it stays if fewer than ``min_words`` are then left. A span gives the words
+    removed, from ``start_word`` up to ``end_word``, and a ``source_id`` that has the first of them.
 
     Null, empty and short texts come back unchanged, as do repeats within one document, and a whole copy comes
     back empty. Texts count whole at any length. Null ids are left out, a repeated id gives one row, and an empty
@@ -118,7 +119,11 @@ class PassageFinder:
         return {"key": windows.signature} | places
 
     def excerpts(self, docs: pa.Table, shared: SharedKeys) -> pa.Table:
-        """Both sides of the verification join: candidates, and source chunks, which have no ``doc_id``."""
+        """Both sides of the verification join: candidates, and source chunks, which have no ``doc_id``.
+
+        A hit is a window whose signature is shared. Adding its ``to_source`` to a position in this block gives the
+        position in the source that lies equally far from the anchor.
+        """
         tokens, bounds, windows = self._windows(docs)
         rows, tally = shared.find(windows.signature)
         first, last, anchor, signature = windows.take(rows)
