@@ -19,17 +19,26 @@ from clientela.workspace import stage
 
 
 def without_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a model, learned from the folder's labelled documents, rejects."""
+    """Drop what a model, learned from the folder's labelled documents, rejects.
+
+    A score of exactly one half is rejected. Null and empty texts stay, and so does everything if a label never occurs.
+    """
     return drop_toxic(docs, toxicity_model(spark, sf_dir))
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group that is linked by a Jaccard similarity of 0.8 over five-word shingles."""
+    """Keep the smallest id of each group that is linked by a Jaccard similarity of 0.8 over five-word shingles.
+
+    A similarity of exactly 0.8 links. Texts without words link with nothing and stay.
+    """
     return drop_near_duplicates(docs, shingle_words=5, threshold=0.8)
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out passages that a document with a smaller id has, recount ``n_chars``, and drop what is cut to nothing."""
+    """Cut out passages that a document with a smaller id has, recount ``n_chars``, and drop what is cut to nothing.
+
+    Texts that were null, empty or under 50 words to begin with stay as they are.
+    """
     cleaned = remove_repeated_passages(docs.select("doc_id", "text", F.struct("*").alias("row")))
     was_cut = F.col("removed_words") > 0
     n_chars = F.when(was_cut, F.length("text")).otherwise(F.col("row.n_chars"))
@@ -37,12 +46,15 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def mixed_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw the documents that bring sources, languages and topics to their target shares."""
+    """Draw the documents that bring sources, languages and topics to their target shares.
+
+    A null source or language is a value of its own, and a text without words is drawn like the others of its cell.
+    """
     return drawn_documents(docs)
 
 
 def packed_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every document its place in a sequence of 1024 tokens."""
+    """Give every piece of every document its place in a sequence of 1024 tokens, equal lengths in order of id."""
     return packing_manifest(docs)
 
 
