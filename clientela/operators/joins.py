@@ -102,7 +102,9 @@ def _salt_hot_keys(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> tu
     if salts_of:
         by_hash = F.map_from_arrays(F.lit(list(salts_of)), F.lit(list(salts_of.values())))
         salts = F.when(key_hash.isin(*salts_of), by_hash[key_hash]).otherwise(salts)
+    # Spark hashes a map only as text.
+    hashable = (F.to_json(name) if "map<" in data_type else name for name, data_type in rows.dtypes)
     return (
-        rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *rows.columns), salts)),
+        rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *hashable), salts)),
         table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))),
     )
