@@ -17,13 +17,14 @@ def fit_toxicity(
     labels: DataFrame,
     max_rows: int = 3000,
     max_bytes: int = 16 * 1024 * 1024,
+    max_text_bytes: int = 256 * 1024,
     settings: Settings = Settings(),
 ) -> TextClassifier | None:
     """Learn from the documents whose ``toxic`` in ``labels`` is 0 or 1. Gives no model unless both labels occur.
 
-    The sample takes whole texts in hash order, at most ``max_rows`` and ``max_bytes`` for each label, and is
-    all that reaches the fitting process. Null ids, null or empty texts, other label values and ids or texts
-    with both labels are not learned from. Repeated rows and copies of a text count once.
+    The sample takes whole texts of up to ``max_text_bytes`` in hash order, at most ``max_rows`` and ``max_bytes``
+    for each label, and is all that reaches the fitting process. Null ids, null or empty texts, other label values
+    and ids or texts with both labels are not learned from. Repeated rows and copies of a text count once.
     """
     texts = id_and_text(docs)
     given = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).where(F.col("toxic").isin(0, 1))
@@ -31,7 +32,7 @@ def fit_toxicity(
     n_labelled = dict(labelled.groupBy("toxic").count().collect())
     by_chance = labelled.orderBy(F.xxhash64("doc_id"))
     chosen = by_chance.where("toxic = 0").limit(max_rows).union(by_chance.where("toxic = 1").limit(max_rows))
-    fitting = texts.join(F.broadcast(chosen), "doc_id").where(F.octet_length("text").between(1, max_bytes))
+    fitting = texts.join(F.broadcast(chosen), "doc_id").where(F.octet_length("text").between(1, max_text_bytes))
     bytes_so_far = F.sum(F.octet_length("text")).over(Window.partitionBy("toxic").orderBy(F.xxhash64("text")))
     bounded = _undisputed(fitting, "text").withColumn("bytes", bytes_so_far).where(F.col("bytes") <= max_bytes)
     sample = bounded.withColumn("text", F.make_valid_utf8("text")).toArrow()

@@ -55,9 +55,9 @@ def test_conflicting_targets_warn_and_the_first_margin_holds(spark):
 
 
 @pytest.mark.parametrize("n_rows", [0, 1, 4])
-def test_odd_rows(spark, n_rows):
+def test_odd_rows(any_size, n_rows):
     rows = [(None,) * 5, (1, "a", None, 0, 7), (1, "a", None, 0, 7), (2, None, "en", 1, 0)][:n_rows]
-    docs = with_clashing_columns(spark.createDataFrame(rows, SCHEMA))
+    docs = with_clashing_columns(any_size.createDataFrame(rows, SCHEMA)).selectExpr("*", "map(1, 2) AS metadata")
     mixed = mix_to_targets(docs, dict.fromkeys(("source", "lang", "topic"), Flattened(0.5)), 1)
     assert mixed.columns == docs.columns
     found = Counter((*row[:5], row.probability, row.kept) for row in mixed.collect())

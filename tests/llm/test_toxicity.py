@@ -24,8 +24,9 @@ def invented_text(rng: random.Random, toxic: bool) -> str:
 @pytest.fixture(scope="module")
 def model(spark) -> TextClassifier:
     rng, labels = random.Random(1), [int(number % 5 == 0) for number in range(600)]
-    docs = with_clashing_columns(documents(spark, [*(invented_text(rng, label) for label in labels), None, ""]))
-    odd_labels = [(0, 1), (1, 1), (2, None), (3, 7), (None, 1), (600, 1), (601, 1), (999, 0)]
+    odd_texts = [None, "", "too long to learn from " * 100_000]
+    docs = with_clashing_columns(documents(spark, [*(invented_text(rng, label) for label in labels), *odd_texts]))
+    odd_labels = [(0, 1), (1, 1), (2, None), (3, 7), (None, 1), (600, 1), (601, 1), (602, 0), (999, 0)]
     all_labels = spark.createDataFrame([*enumerate(labels), *odd_labels], LABELS)
     return fit_toxicity(docs, all_labels, settings=Settings(steps=120))
 
