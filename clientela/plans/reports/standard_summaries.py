@@ -1,6 +1,6 @@
 """The standard counts and totals over the curated customers, one at a time or as a stored report."""
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +12,7 @@ from clientela.plans.curation.customers import complete_typed_customers, curate_
 from clientela.schema import TYPED_AMOUNTS, TYPED_CHANNELS
 from clientela.sinks.formats import TEXT
 from clientela.sinks.published import Published
-from clientela.workspace import new_folder
+from clientela.workspace import checkpoint, new_folder, run_together
 
 BY_INCOME = count_by("RendaFamiliar")
 BY_EDUCATION = count_by("Educacao")
@@ -160,7 +160,7 @@ def write_summary_report(spark: SparkSession, data_dir: str, output: str | None
     results = summarize_together(curate_customers(spark, data_dir), summaries, _REPORT_GRAINS)
     line = F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("line")
     tables = (rows.select(line, F.lit(name).alias("summary_name")) for name, rows in results.items())
-    lines = reduce(DataFrame.union, tables)
+    lines = reduce(DataFrame.union, run_together(spark, (partial(checkpoint, table) for table in tables)))
     report = Published(spark, output or new_folder(spark, "report"), lines.schema, TEXT, ["summary_name"])
     report.copy_from(lines)
 
