@@ -7,6 +7,9 @@ collide far more often than others, so only pairs with enough collisions are ver
 A window holds a fixed share of all vectors, so counting across a whole table would be quadratic. Vectors are
 therefore first routed, several times over, to cells of bounded size by the signs of further projections.
 The number of routes and the least count are both calibrated to the recall asked for.
+
+Routes and counts go by a vector's code, its direction rounded to one byte per component. Only codes travel on
+every route. The original vectors follow to the few tiles in which they may have a link, and decide it.
 """
 
 import math
@@ -20,6 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clientela.llm.arrays import from_binary, to_binary
 from clientela.llm.links import TALLY_SCHEMA, LinkTally, link_classes, representatives
 from clientela.llm.rows import first_copies
 from clientela.llm.vectors import identified_vectors, matrix_of, usable
@@ -30,6 +34,8 @@ from clientela.workspace import stage
 WINDOW_DEVIATIONS = 1.5
 
 _QUERIES_AT_ONCE = 128
+_TILE = "dimension", "route", "cell", "low", "high"
+_SEAT = "id", "route", "cell", "low", "high", "part"
 
 
 def embedding_duplicates(
@@ -42,10 +48,10 @@ def embedding_duplicates(
 ) -> DataFrame:
     """Per ``vec_id``: ``n_links``, ``component_id`` (the smallest id that links reach) and whether it is ``kept``.
 
-    No pair with a cosine below ``threshold`` links. A pair exactly at it is found with probability ``recall``
-    at any table size, a closer pair with more, and equal vectors always. Vectors that are null, zero or hold a
-    null or non-finite component link with nothing, nor do those of different dimensions. Null ids are left out,
-    a repeated id counts once, and an empty table gives no rows.
+    No pair with a cosine below ``threshold`` links. A pair whose codes are exactly at it is found with probability
+    ``recall`` at any table size, a closer pair with more, and equal vectors always. Vectors that are null, zero or
+    hold a null or non-finite component link with nothing, nor do those of different dimensions. Null ids are left
+    out, a repeated id counts once, and an empty table gives no rows.
 
     Equal vectors are searched once. Counting the links in a crowd of near copies is quadratic, so a crowded
     cell is split into tiles of bounded size.
@@ -57,10 +63,12 @@ def embedding_duplicates(
     searchable = usable(vectors.rows)
     copies = first_copies(searchable, "id", F.col("vector").cast("string"))
     distinct = representatives(searchable, copies).select("id", "n_copies", "dimension", "vector")
-    with_cells = f"{distinct.schema.toDDL()}, cells array<long>"
+    with_cells = f"{distinct.schema.toDDL()}, code binary, cells array<long>"
     routed = stage(distinct.mapInArrow(lambda batches: plan.route(batches), with_cells))
-    tiles = _tiles(routed, 2 * cell_rows).groupBy("dimension", "route", "cell", "low", "high")
-    tallies = tiles.applyInArrow(lambda tile: plan.link(tile), TALLY_SCHEMA)
+    coded = _tiles(routed.drop("vector", "n_copies"), 2 * cell_rows)
+    seats = coded.groupBy(*_TILE).applyInArrow(lambda tile: plan.screen(tile), coded.select(*_SEAT).schema)
+    suspects = join_lookup(routed.drop("code", "cells"), seats, ["id"], hot_keys=False)
+    tallies = suspects.groupBy(*_TILE).applyInArrow(lambda tile: plan.link(tile), TALLY_SCHEMA)
     classes = link_classes(routed.select("id", "n_copies"), copies, tallies)
     component_id = F.coalesce("component_id", "id")
     return (
@@ -99,27 +107,34 @@ class CollisionPlan:
         return cls(threshold, n_projections, int((np.cumsum(chances) <= miss).sum()), n_routes, n_signs, seed)
 
     def route(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Add each vector's ``cells``, one per route."""
+        """Add each vector's ``code`` and its ``cells``, one per route."""
         for batch in batches:
             for dimension in batch["dimension"].unique():
                 rows = batch.filter(pc.equal(batch["dimension"], dimension))
-                cells = self._cells(_scaled(rows["vector"]))
-                offsets = self.n_routes * np.arange(len(rows) + 1)
-                yield rows.append_column("cells", pa.ListArray.from_arrays(offsets, cells.ravel()))
+                codes, n_before = _codes(_scaled(rows["vector"])), np.arange(len(rows) + 1)
+                rows = rows.append_column("code", to_binary(codes, dimension.as_py() * n_before))
+                cells = pa.ListArray.from_arrays(self.n_routes * n_before, self._cells(codes).ravel())
+                yield rows.append_column("cells", cells)
+
+    def screen(self, tile: pa.Table) -> pa.Table:
+        """The members of a tile that have a candidate which, allowing for all rounding, may reach the threshold."""
+        codes = from_binary(tile["code"], np.int8)[0].reshape(len(tile), -1).astype(np.float64)
+        norms = np.linalg.norm(codes, axis=1)
+        # Rounding has turned a vector by at most this angle, and a cosine changes by less than its angle does.
+        turn = np.arcsin(np.minimum(math.sqrt(codes.shape[1]) / 2 / norms, 1))
+        suspect = np.zeros(len(tile), bool)
+        for one, other, passed in self._new_candidates(tile, codes):
+            cosines = codes[one] @ codes[other].T / np.outer(norms[one], norms[other])
+            passed &= cosines + turn[one, None] + turn[other] >= self.threshold
+            suspect[one[passed.any(axis=1)]] = suspect[other[passed.any(axis=0)]] = True
+        return tile.select(_SEAT).filter(suspect)
 
     def link(self, tile: pa.Table) -> pa.Table:
-        """Verify the candidates of a tile. A pair belongs to the first route on which it shares a cell."""
-        route, low, high = (tile[name][0].as_py() for name in ("route", "low", "high"))
-        left, right = (np.flatnonzero(tile["part"].to_numpy() == part) for part in (low, high))
+        """Verify the candidates of a tile on the original vectors."""
         vectors = _scaled(tile["vector"])
         norms = np.linalg.norm(vectors, axis=1)
-        projected = self._project(vectors, self.n_projections, stream=1).T / norms
-        earlier_cells = self._cells(vectors).T[:route]
         tally = LinkTally(tile["id"].to_numpy(), tile["n_copies"].to_numpy())
-        for queries, others, passed in self.candidates(projected[:, left], projected[:, right], low == high):
-            one, other = left[queries], right[others]
-            for cells in earlier_cells:
-                passed &= cells[one, None] != cells[other]
+        for one, other, passed in self._new_candidates(tile, _codes(vectors)):
             cosines = vectors[one] @ vectors[other].T / np.outer(norms[one], norms[other])
             rows, columns = np.nonzero(passed & (cosines >= self.threshold))
             tally.add(one[rows], other[columns])
@@ -146,6 +161,18 @@ class CollisionPlan:
             rows, columns = np.flatnonzero(passed.any(axis=1)), np.flatnonzero(passed.any(axis=0))
             yield rows + start, columns + skipped, passed[np.ix_(rows, columns)]
 
+    def _new_candidates(self, tile: pa.Table, codes: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """The :meth:`candidates` among a tile's rows. A pair belongs to the first route on which it shares a cell."""
+        route, low, high = (tile[name][0].as_py() for name in ("route", "low", "high"))
+        left, right = (np.flatnonzero(tile["part"].to_numpy() == part) for part in (low, high))
+        projected = self._project(codes, self.n_projections, stream=1).T / np.linalg.norm(codes, axis=1)
+        earlier_cells = self._cells(codes).T[:route]
+        for queries, others, passed in self.candidates(projected[:, left], projected[:, right], low == high):
+            one, other = left[queries], right[others]
+            for cells in earlier_cells:
+                passed &= cells[one, None] != cells[other]
+            yield one, other, passed
+
     def _cells(self, vectors: np.ndarray) -> np.ndarray:
         signs = self._project(vectors, self.n_routes * self.n_signs, stream=0) > 0
         return signs.reshape(len(vectors), self.n_routes, self.n_signs) @ (1 << np.arange(self.n_signs))
@@ -160,6 +187,10 @@ def _scaled(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
 
 
+def _codes(vectors: np.ndarray) -> np.ndarray:
+    return np.rint(127 * vectors / np.abs(vectors).max(axis=1, keepdims=True)).astype(np.int8)
+
+
 def _tiles(routed: DataFrame, part_rows: int) -> DataFrame:
     """Each vector once per route, and in a crowded cell once for each part of the cell that its own part must meet."""
     cell = ["dimension", "route", "cell"]

@@ -1,6 +1,7 @@
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from clientela.llm import queries
@@ -85,6 +86,21 @@ def test_pairs_just_above_the_threshold_reach_the_recall_and_none_below_it_links
     assert not any(found[item].n_links for item in range(3000, 4000))
 
 
+def test_rounding_loses_no_link_where_one_component_dwarfs_the_others(spark):
+    points = np.random.default_rng(6).standard_normal((300, 256)) + 48 * np.eye(256)[0]
+    units = points / np.linalg.norm(points, axis=1, keepdims=True)
+    found = by_id(embedding_duplicates(embeddings(spark, enumerate(points.tolist())), recall=1 - 1e-9))
+    assert [found[item].n_links for item in range(300)] == ((units @ units.T >= 0.9).sum(axis=1) - 1).tolist()
+
+
+def test_only_vectors_with_a_likely_link_are_sent_to_verification():
+    rng, plan = np.random.default_rng(7), CollisionPlan.calibrate(0.9, 0.995, 64, 1, 0)
+    points = np.vstack([pairs_at(0.97, 20, rng), pairs_at(0.85, 200, rng)])
+    (routed,) = plan.route([pa.record_batch({"id": range(440), "dimension": [64] * 440, "vector": points.tolist()})])
+    tile = pa.table(routed.to_pydict() | dict.fromkeys(("route", "cell", "low", "high", "part"), [0] * 440))
+    assert plan.screen(tile.drop_columns("vector"))["id"].to_pylist() == list(range(40))
+
+
 def test_counting_spares_the_verification_of_unrelated_pairs():
     rng = np.random.default_rng(5)
     projected = (pairs_at(0.95, 500, rng) @ rng.standard_normal((64, 64))).T
