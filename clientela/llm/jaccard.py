@@ -199,18 +199,25 @@ def _block(hub: Column) -> Column:
 
 
 def _visits(blocked: DataFrame) -> DataFrame:
-    """Each set once per ``other`` block with one of its signatures, unless both are of one ``family`` or ``crowd``."""
-    home = F.struct("block", F.col("crowd").cast("long").alias("crowd")).alias("home")
+    """Each set once per ``other`` block with one of its signatures, unless both are of one ``family`` or ``crowd``.
+
+    All blocks of a crowd form one party, and any other block its own. The others are listed once per party, so
+    an outsider that shares a signature with a crowd costs work in proportion to the crowd and not to its square.
+    """
+    home = F.struct("block", F.coalesce("crowd", "block").alias("party")).alias("home")
     holders = blocked.select("id", "family", home, "signatures")
-    postings = holders.mapInArrow(_postings, "id long, family long, home struct<block:long,crowd:long>, signature long")
+    postings = holders.mapInArrow(_postings, "id long, family long, home struct<block:long,party:long>, signature long")
     # The index has two levels, so that no list of ids is longer than a block.
     in_block = postings.groupBy("signature", "home").agg(F.collect_list("id").alias("ids"))
+    own = F.filter("homes", lambda home: home["party"] == F.col("party"))
+    others = F.filter("homes", lambda home: home["party"] != F.col("party"))["block"]
     meetings = (
         postings.groupBy("signature")
         .agg(F.sort_array(F.collect_set("home")).alias("homes"), (F.min("family") < F.max("family")).alias("mixed"))
-        .where(F.col("mixed") & (F.size("homes") > 1))
-        .select("signature", "homes", F.explode("homes").alias("home"))
-        .select("signature", "home", F.filter("homes", _is_foreign)["block"].alias("others"))
+        .where(F.col("mixed") & (F.array_min("homes.party") < F.array_max("homes.party")))
+        .select("signature", "homes", F.explode(F.array_distinct("homes.party")).alias("party"))
+        .select("signature", own.alias("own"), others.alias("others"))
+        .select("signature", F.explode("own").alias("home"), "others")
     )
     visits = (
         in_block.join(meetings, ["signature", "home"])
@@ -222,10 +229,6 @@ def _visits(blocked: DataFrame) -> DataFrame:
     return visitors.withColumn("other", F.explode("others")).drop("others")
 
 
-def _is_foreign(other: Column) -> Column:
-    return F.coalesce(other["crowd"] != F.col("home.crowd"), other["block"] != F.col("home.block"))
-
-
 def _verified(meeting: DataFrame, scheme: PrefixScheme) -> DataFrame:
     """Bring the sets of each ``block`` and ``other`` block together in one tile."""
     ends = F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")
