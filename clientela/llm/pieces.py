@@ -72,7 +72,7 @@ class WordEncoder:
         self._tokenizer = tokenizer
         added = tokenizer.get_added_tokens_decoder()
         splitter = json.loads(tokenizer.pre_tokenizer.__getstate__()) if tokenizer.pre_tokenizer else {}
-        self._splits_at_spaces = (
+        self.splits_at_spaces = (
             tokenizer.normalizer is None
             and {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}.items() <= splitter.items()
             and not any(token.rstrip or " " in token.content for token in added.values())
@@ -88,9 +88,9 @@ class WordEncoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and the bounds of each text among them."""
         data, offsets = from_binary(texts, np.uint8)
-        if not self._splits_at_spaces:
+        if not self.splits_at_spaces:
             return self._encode_parts(data, offsets)
-        word_bounds = self._word_bounds(data, offsets)
+        word_bounds = self.word_bounds(data, offsets)
         n_known = len(self._known_words)
         words = pa.concat_arrays([self._known_words, to_binary(data, word_bounds)]).dictionary_encode()
         word_ids = pa.concat_arrays([self._known_ids, self._encode_words(words.dictionary[n_known:])])
@@ -99,7 +99,8 @@ class WordEncoder:
         ids, bounds = from_binary(word_ids.take(words.indices[n_known:]), np.uint32)
         return ids, bounds[np.searchsorted(word_bounds, offsets)]
 
-    def _word_bounds(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    def word_bounds(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """The bounds of the words of the texts that lie between ``offsets`` in the bytes ``data``."""
         begins = self._safe_cuts(data, offsets)
         begins[offsets] = True
         return np.flatnonzero(begins)

@@ -1,31 +1,27 @@
 """Exact token counts that run the tokenizer once per distinct pre-token of the corpus."""
 
 from collections.abc import Iterator
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from sentencepiece import SentencePieceProcessor
 
-from clientela.llm.arrays import from_binary, owners, slices_of, to_binary
+from clientela.llm.arrays import owners, slices_of
+from clientela.llm.pre_tokens import PreTokens, load_model
 from clientela.llm.rows import id_and_text, identified
-from clientela.llm.tasks import use_small_batches
-from clientela.llm.words import SPACE, after_space
+from clientela.llm.tasks import broadcast_model, use_small_batches
 from clientela.workspace import stage
 
-# The sign that SentencePiece writes for a space. It treats the two alike in its input.
-SPACE_MARK = "▁"
-
 SLICE_BYTES = 6 * 1024 * 1024
 
 
 def count_tokens(docs: DataFrame, model_path: str, head_bytes: int = 16 * 1024 * 1024) -> DataFrame:
-    """Per ``doc_id``, the ``n_bytes`` of its text and its ``n_tokens`` under a SentencePiece model.
+    """Per ``doc_id``, the ``n_bytes`` of its text and its ``n_tokens`` under the tokenizer at ``model_path``.
 
-    No piece spans two pre-tokens, which are line feeds and words with their leading spaces. So pieces are
+    That is a SentencePiece model, or a byte-level tokenizer in a ``.json`` file. No special tokens are added.
+    No piece spans two pre-tokens, which are roughly words with their leading spaces. So pieces are
     counted once per distinct pre-token, joined to each document's pre-token frequencies and summed.
     The most frequent pre-tokens, as many as fit in ``head_bytes``, are joined inside the scan. Only the
     others are shuffled, which leaves that join without hot keys.
@@ -36,19 +32,19 @@ def count_tokens(docs: DataFrame, model_path: str, head_bytes: int = 16 * 1024 *
     """
     spark = docs.sparkSession
     use_small_batches(spark)
-    model = spark.sparkContext.broadcast(Path(model_path).read_bytes())
-    _require_separable(SentencePieceProcessor(model_proto=model.value))
+    model = broadcast_model(spark, load_model(model_path))
     texts = identified(id_and_text(docs), "doc_id", "text").rows.withColumn("text", F.make_valid_utf8("text"))
 
+    def count_pre_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices_of(batches, "text", SLICE_BYTES):
+            pre_tokens = model.value.split(batch["text"])
+            yield pa.record_batch({"pre_token": pre_tokens.distinct, "n": np.bincount(pre_tokens.indices)})
+
     def count_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        processor = SentencePieceProcessor(model_proto=model.value)
-        # A leading line feed absorbs the space that the model puts in front of its input.
-        n_leading = len(processor.encode("\n"))
         for batch in batches:
-            encoded = processor.encode(["\n" + word for word in batch["pre_token"].to_pylist()], num_threads=1)
-            yield batch.append_column("n_pieces", pa.array(np.fromiter(map(len, encoded), np.int64) - n_leading))
+            yield batch.append_column("n_pieces", pa.array(model.value.count(batch["pre_token"])))
 
-    occurrences = texts.select("text").mapInArrow(_count_pre_tokens, "pre_token string, n long")
+    occurrences = texts.select("text").mapInArrow(count_pre_tokens, "pre_token string, n long")
     distinct = occurrences.groupBy("pre_token").agg(F.sum("n").alias("n"))
     vocabulary = stage(distinct.mapInArrow(count_pieces, "pre_token string, n long, n_pieces long"))
     in_head = F.col("n") >= _least_head_count(vocabulary, head_bytes)
@@ -56,44 +52,18 @@ def count_tokens(docs: DataFrame, model_path: str, head_bytes: int = 16 * 1024 *
 
     def join_head(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices_of(batches, "text", SLICE_BYTES):
-            yield from _frequencies(batch, head.value).to_batches(max_chunksize=1 << 16)
+            pre_tokens = model.value.split(batch["text"])
+            yield from _frequencies(batch, pre_tokens, head.value).to_batches(max_chunksize=1 << 16)
 
     frequencies = texts.mapInArrow(join_head, "doc_id long, n long, n_bytes long, pre_token string")
-    # The subtotal of the head has no pre-token. It passes the join under a key of its own that matches nothing.
-    keyed = frequencies.withColumn("pre_token", F.coalesce("pre_token", F.concat(F.lit("\n"), "doc_id")))
-    joined = keyed.join(vocabulary.where(~in_head).drop("n").hint("merge"), "pre_token", "left")
-    n_tokens = F.sum(F.col("n") * F.coalesce("n_pieces", F.lit(1)))
+    # The subtotal of the head has no pre-token. It passes the join under its id, which spreads such rows evenly.
+    keyed = frequencies.withColumn("key", F.coalesce("pre_token", F.concat(F.lit("\n"), "doc_id")))
+    tail = vocabulary.where(~in_head).select(F.col("pre_token").alias("key"), "n_pieces")
+    joined = keyed.withColumn("is_subtotal", F.isnull("pre_token")).join(tail.hint("merge"), "key", "left")
+    n_tokens = F.sum(F.col("n") * F.when(F.col("is_subtotal"), 1).otherwise(F.col("n_pieces")))
     return joined.groupBy("doc_id").agg(F.sum("n_bytes").alias("n_bytes"), n_tokens.alias("n_tokens"))
 
 
-def _require_separable(processor: SentencePieceProcessor) -> None:
-    probe = " Ab\tﬁ  Ａ\n"
-    pieces = [processor.id_to_piece(piece_id) for piece_id in range(processor.get_piece_size())]
-    if processor.normalize(probe) != f" {probe}".replace(" ", SPACE_MARK) or "<0x0A>" not in pieces:
-        raise ValueError("the model must keep text as it is, put a space in front of it and fall back to bytes")
-    if any(SPACE_MARK in piece.lstrip(SPACE_MARK) or ("\n" in piece and len(piece) > 1) for piece in pieces):
-        raise ValueError("the model has pieces that span words or lines")
-
-
-def _pre_tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The distinct pre-tokens of some texts, the index of each occurrence among them, and each text's count."""
-    spaced = after_space(pc.replace_substring(texts, SPACE_MARK, " "))
-    data, offsets = from_binary(pc.if_else(pc.greater(pc.binary_length(spaced), 1), spaced, None), np.uint8)
-    space, line_feed = data == SPACE, data == ord("\n")
-    begins = np.zeros(len(data) + 1, bool)
-    begins[1:-1] = (space[1:] > space[:-1]) | line_feed[1:] | line_feed[:-1]
-    begins[offsets] = True
-    bounds = np.flatnonzero(begins)
-    encoded = to_binary(data, bounds).dictionary_encode()
-    return encoded.dictionary.cast(pa.string()), encoded.indices.to_numpy(), np.diff(np.searchsorted(bounds, offsets))
-
-
-def _count_pre_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in slices_of(batches, "text", SLICE_BYTES):
-        distinct, indices, _ = _pre_tokens(batch["text"])
-        yield pa.record_batch({"pre_token": distinct, "n": np.bincount(indices)})
-
-
 def _least_head_count(vocabulary: DataFrame, head_bytes: int) -> int:
     """The lowest power of two for which all pre-tokens that are at least so frequent fit in ``head_bytes``."""
     sizes = vocabulary.groupBy(F.length(F.bin("n"))).agg(F.sum(F.octet_length("pre_token") + 12))
@@ -104,9 +74,9 @@ def _least_head_count(vocabulary: DataFrame, head_bytes: int) -> int:
     return 1
 
 
-def _frequencies(docs: pa.RecordBatch, head: pa.Table) -> pa.Table:
+def _frequencies(docs: pa.RecordBatch, pre_tokens: PreTokens, head: pa.Table) -> pa.Table:
     """Per document, one row with its bytes and the tokens of its head pre-tokens, and one per other pre-token."""
-    distinct, indices, counts = _pre_tokens(docs["text"])
+    distinct, indices, counts = pre_tokens
     n_pieces = head["n_pieces"].take(pc.index_in(distinct, head["pre_token"])).fill_null(0).to_numpy()
     doc, n_pieces = owners(counts), n_pieces.astype(np.float64)[indices]
     subtotals = {

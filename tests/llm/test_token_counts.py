@@ -2,6 +2,7 @@ import random
 
 import pytest
 from sentencepiece import SentencePieceProcessor
+from tokenizers import Tokenizer
 
 from clientela.llm import queries
 from clientela.llm.token_counts import count_tokens
@@ -25,6 +26,19 @@ def test_it_equals_encoding_each_text_wherever_the_head_ends(spark, model, head_
     assert by_id(count_tokens(documents(spark, texts), model, head_bytes)) == counted_whole(model, enumerate(texts))
 
 
+@pytest.mark.parametrize("head_bytes", [0, 2_000])
+def test_a_byte_level_tokenizer_counts_as_it_does_on_whole_texts(spark, tokenizer_dir, head_bytes):
+    path, texts = queries.tokenizer_path(queries.PACKING_TOKENIZER, tokenizer_dir), [*awkward_texts(3, 1000), "\n7"]
+    encoded = Tokenizer.from_file(path).encode_batch([text or "" for text in texts], add_special_tokens=False)
+    counts = count_tokens(documents(spark, texts), path, head_bytes).sort("doc_id")
+    assert [row.n_tokens for row in counts.collect()] == list(map(len, encoded))
+
+
+def test_a_tokenizer_that_rewrites_text_is_refused(spark, tokenizer_dir):
+    with pytest.raises(ValueError, match="keep text as it is"):
+        count_tokens(documents(spark, ["a"]), queries.tokenizer_path("word_bpe_49k.json", tokenizer_dir))
+
+
 def test_odd_rows_and_long_texts(spark, model):
     rows = [(1, " ".join(words(random.Random(2), 200_000))), (2, "x" * 300_000), (3, "twice"), (-4, None)]
     docs = with_clashing_columns(table_of(spark, [*rows, (3, "twice"), (3, None), (None, "no id")]))
