@@ -34,8 +34,12 @@ FURNITURE = _naming(
 CONTENT = _naming("body entry main post story", stems="article content")
 INLINE_ASIDES = _naming("ad promo share", stems="advert sponsor")
 
-# The usual titles of a section of reader comments.
-COMMENTS_TITLE = re.compile(r"(?i)(\d+ |reader )?(comments?|replies|responses)( \(\d+\))?|leave a (comment|reply)")
+# The usual titles of a section of reader comments, in English, German, French and Spanish.
+COMMENTS_TITLE = re.compile(
+    r"(\d+ |readers?'? |user )?(comments?|replies|responses|kommentare?|commentaires?|comentarios?)( \(\d+\))?:?"
+    r"|leave a (comment|reply)",
+    re.IGNORECASE,
+)
 
 FURNITURE_TAGS = frozenset("aside dialog footer header menu nav".split())
 PARAGRAPH_TAGS = HEADINGS | frozenset("address caption dd dt figcaption li p pre summary".split())
@@ -79,10 +83,13 @@ def main_text(html: str) -> str:
     link_density = [links / max(total, 1) for links, total in zip(link_chars, chars)]
     own, inherited = _points(elements, blocks, chars)
     titled = {element.parent for element in elements if element.tag == "h1"}
+    titled |= {elements[at].parent for at in titled if elements[at].tag == "header" and not furniture[at]}
+    articles = {at for at, element in enumerate(elements) if element.tag == "article" and chars[at]}
     scores = {}
     for at in sorted(own | inherited):
         bonus = CONTENT_WEIGHT * own[at] * (at in titled or _is_content(elements[at]))
-        bonus += ARTICLE_POINTS * (elements[at].tag == "article")
+        # Several articles without the page's title are teasers or comments.
+        bonus += ARTICLE_POINTS * (at in articles and (at in titled or len(articles) == 1))
         scores[at] = (own[at] + inherited[at] + bonus) * (1 - link_density[at])
     if not any(scores.values()):
         return ""
@@ -90,7 +97,8 @@ def main_text(html: str) -> str:
     enough = max(SIBLING_POINTS, SIBLING_SHARE * (own[top] + inherited[top]))
     strong = {at for at, points in own.items() if points * (1 - link_density[at]) >= enough}
     best = _widened(elements, chars, top)
-    kept = {best} | {at for at in _siblings(elements, best, strong, blocks) if link_density[at] <= MENU_LINK_DENSITY}
+    siblings = _siblings(elements, best, strong, blocks) | _wrapped_alike(elements, best, blocks, chars)
+    kept = {best} | {at for at in siblings if link_density[at] <= MENU_LINK_DENSITY}
     for at, element in enumerate(elements[1:], 1):
         if element.parent in kept and (link_density[at] <= MENU_LINK_DENSITY or _may_be_a_link(element)):
             kept.add(at)
@@ -119,8 +127,7 @@ def _furniture(elements: Sequence[Element], blocks: Sequence[Block]) -> list[boo
     prose = _subtree_totals(elements, ((block.owner, len(block.text) - block.link_chars) for block in blocks))
     titles = _subtree_totals(elements, ((at, item.tag in ("h1", "main")) for at, item in enumerate(elements)))
     articles = _subtree_totals(elements, ((at, item.tag == "article") for at, item in enumerate(elements)))
-    headings = (at for at, text, _ in blocks if elements[at].tag in HEADINGS and COMMENTS_TITLE.fullmatch(text))
-    comments = {at - 1 for at in headings if elements[at].parent == at - 1}
+    comments = _comments(elements, blocks, titles)
     furniture = [False] * len(elements)
     for at, element in enumerate(elements[1:], 1):
         # The id of a heading usually repeats its text.
@@ -138,6 +145,24 @@ def _furniture(elements: Sequence[Element], blocks: Sequence[Block]) -> list[boo
     return furniture
 
 
+def _comments(elements: Sequence[Element], blocks: Sequence[Block], titles: Sequence[int]) -> set[int]:
+    """Comments that no name gives away: all from their heading on, and rows of articles within a titled article."""
+    heading_in = {}
+    for at, text, _ in blocks:
+        if elements[at].tag in HEADINGS and not titles[at] and COMMENTS_TITLE.fullmatch(text):
+            heading_in.setdefault(elements[at].parent, at)
+    in_story = [False] * len(elements)
+    for at, element in enumerate(elements):
+        in_story[at] = in_story[element.parent] or (element.tag == "article" and titles[at] > 0)
+    n_nested = Counter(item.parent for item in elements if item.tag == "article" and in_story[item.parent])
+    return {
+        at
+        for at, item in enumerate(elements)
+        if at >= heading_in.get(item.parent, at + 1) or (item.tag == "article" and n_nested[item.parent] > 1)
+        if not titles[at]
+    }
+
+
 def _points(elements: Sequence[Element], blocks: Sequence[Block], chars: Sequence[int]) -> tuple[Counter, Counter]:
     """Per container, the points of its own paragraphs, and what it inherits from four further levels."""
     own, inherited = Counter(), Counter()
@@ -172,7 +197,31 @@ def _siblings(elements: Sequence[Element], best: int, strong: set[int], blocks:
         kept |= {at for at in siblings if (elements[at].tag, elements[at].classes) == (chosen.tag, chosen.classes)}
     for at, text, link_chars in blocks:
         if at in siblings and chosen.tag != "article" and 4 * link_chars < len(text):
-            is_prose = elements[at].tag == "p" and (len(text) > 80 or (not link_chars and text.endswith(".")))
-            if is_prose or (elements[at].tag in HEADINGS and at < best):
+            if _continues(elements[at], text, link_chars, at < best):
                 kept.add(at)
     return kept
+
+
+def _wrapped_alike(elements: Sequence[Element], best: int, blocks: Sequence[Block], chars: Sequence[int]) -> set[int]:
+    """If the best element only wraps one block, the siblings that only wrap a paragraph or a title too."""
+    wrapped = {}
+    for block in blocks:
+        at = block.owner
+        while at and chars[elements[at].parent] == len(block.text):
+            at = elements[at].parent
+        if chars[at] == len(block.text) and elements[at].parent == elements[best].parent:
+            wrapped[at] = block
+    if best not in wrapped or elements[best].tag == "article":
+        return set()
+    return {
+        at
+        for at, (owner, text, link_chars) in wrapped.items()
+        if (elements[at].tag, elements[at].names) == (elements[best].tag, elements[best].names)
+        and _continues(elements[owner], text, link_chars, at < best)
+    }
+
+
+def _continues(element: Element, text: str, link_chars: int, comes_first: bool) -> bool:
+    """Whether a block beside the best element is its title or more of its prose."""
+    is_prose = element.tag == "p" and (len(text) > 80 or (not link_chars and text.endswith(".")))
+    return is_prose or (element.tag in HEADINGS and comes_first)

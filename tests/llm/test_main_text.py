@@ -34,6 +34,10 @@ FRAGMENTS = "< > </ <p> </p> <li> <td> <tr> <a </a> <b> <div> </div> <!-- <![ =
         f"<div id=content><div>{STORY}</div><div><p>About us</p></div></div><div class=main>Imprint</div>",
         f"<div>{STORY}</div><div><h3>3 Comments</h3><p>{CHATTER}<p>{CHATTER}</div>",
         f"<div>{STORY}</div><div>" + f"<div><a href=/u>ann</a><p>{SECOND}</div>" * 9 + "</div>",
+        f"<div>{STORY}<h2>Kommentare (2)</h2><div><p>{CHATTER}</div><div><p>{CHATTER}</div></div>",
+        f"<article>{STORY}<section>" + f"<article><p>{CHATTER}</article>" * 2 + "</section></article>",
+        f"<div>{STORY}</div><div>" + f"<article><h3>Also</h3><p>{FIRST} Or, if you like, not.</article>" * 2 + "</div>",
+        f"<div><div><h1>Flood</h1></div><div><p>{FIRST} {SECOND}</div><div><p>End.</div></div><div>Imprint</div>",
         f"<form><div>{STORY}</div><button>Send</button></form>",
         f"<table><tr><td>{LINKS}<td>{STORY}<tr><td>Imprint</table>",
         f"<div class=cookie-notice><p>{CHATTER}</p></div><div hidden><p>{CHATTER}</p></div><div>{STORY}</div>",
@@ -48,6 +52,10 @@ def test_the_article_is_found_in_many_layouts(page):
     assert main_text(page) == EXPECTED
 
 
+def test_an_article_about_comments_is_no_comment():
+    assert main_text(f"<div><h1>Comments</h1><p>{FIRST}</div>") == f"Comments {FIRST}"
+
+
 def test_references_are_decoded_once_and_inline_tags_do_not_split_words():
     page = "<p title='a > b'> 1 &lt; 2 &amp;amp;\n\t<b>un</b>even <a href=/x>caf&#233;</a>&nbsp;3 < 4, and so on </p>"
     assert main_text(page) == "1 < 2 &amp; uneven café 3 < 4, and so on"
