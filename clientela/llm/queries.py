@@ -10,7 +10,7 @@ from clientela.llm.jaccard import jaccard_join
 from clientela.llm.main_text import extract_main_text
 from clientela.llm.mixing import Flattened, mix_to_targets, with_words_and_topic
 from clientela.llm.nearest import VantageIndex
-from clientela.llm.packing import pack_pieces
+from clientela.llm.packing import assemble_sequences, pack_pieces
 from clientela.llm.pieces import tokenize_into_pieces
 from clientela.llm.rows import first_copies, id_and_text, identified
 from clientela.llm.sharding import shard_by_links
@@ -86,11 +86,15 @@ def packed_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
 
 def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """The places of the pieces of ``docs``, with a checksum in place of their token ids."""
-    tokenizer = tokenizer_path(PACKING_TOKENIZER, tokenizer_dir)
-    pieces = tokenize_into_pieces(docs, tokenizer, SEQUENCE_TOKENS, END_OF_DOCUMENT_ID)
+    pieces = _pieces(docs, tokenizer_dir)
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 
+def training_sequences(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The token ids of each sequence that :func:`packing_manifest` describes, and where its documents begin."""
+    return assemble_sequences(pack_pieces(_pieces(docs, tokenizer_dir), SEQUENCE_TOKENS))
+
+
 def document_token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """The bytes and tokens of each document, and whether it overflows a context of 4096 tokens."""
     counts = count_tokens(read_table(spark, data_dir, "documents"), tokenizer_path(COUNTING_TOKENIZER, tokenizer_dir))
@@ -115,5 +119,10 @@ def tokenizer_path(file_name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], file_name)
 
 
+def _pieces(docs: DataFrame, tokenizer_dir: str | None) -> DataFrame:
+    tokenizer = tokenizer_path(PACKING_TOKENIZER, tokenizer_dir)
+    return tokenize_into_pieces(docs, tokenizer, SEQUENCE_TOKENS, END_OF_DOCUMENT_ID)
+
+
 def _held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
