@@ -6,14 +6,19 @@ end-of-document token alone. Rows without an id, and all but one row of a repeat
 Texts count whole at any length, further columns are carried along, and an empty table stays empty.
 """
 
+import argparse
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clientela.llm.jaccard import drop_near_duplicates
-from clientela.llm.queries import drawn_documents, packing_manifest, toxicity_model
+from clientela.llm.queries import drawn_documents, packing_manifest, toxicity_model, training_sequences
+from clientela.llm.resumable import ResultFolder
 from clientela.llm.rows import unpacked
 from clientela.llm.substrings import remove_repeated_passages
 from clientela.llm.toxicity import drop_toxic
+from clientela.session import build_session
 from clientela.sources.tables import read_table
 from clientela.workspace import stage
 
@@ -73,3 +78,36 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, apply in STAGES:
         docs = stage(apply(spark, docs, sf_dir))
     return docs
+
+
+def build_training_set(spark: SparkSession, sf_dir: str, output: str) -> DataFrame:
+    """Write the token ``sequences`` below ``output``, and return the documents and characters that each stage kept.
+
+    Each stage's documents are stored there too, under its name. A run that was stopped continues after its last
+    finished stage when it is given the same folder. After changing a stage or the tokenizer, choose a new one.
+    """
+    results = ResultFolder(spark, output, [f"{sf_dir}/{table}.parquet" for table in ("documents", "labels")])
+    docs = read_table(spark, sf_dir, "documents")
+    totals = [_totals(docs, 0, "input")]
+    for step, (name, apply) in enumerate(STAGES[:-1], 1):
+        docs = results.table(name, partial(apply, spark, docs, sf_dir))
+        totals.append(_totals(docs, step, name))
+    results.table("sequences", partial(training_sequences, docs))
+    return results.table("report", partial(reduce, DataFrame.union, totals)).sort("step")
+
+
+def _totals(docs: DataFrame, step: int, name: str) -> DataFrame:
+    amounts = F.count("*").alias("n_documents"), F.zeroifnull(F.sum("n_chars")).alias("n_chars")
+    return docs.agg(F.lit(step).alias("step"), F.lit(name).alias("stage"), *amounts)
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=build_training_set.__doc__)
+    parser.add_argument("data_dir", help="the folder with the tables documents and labels")
+    parser.add_argument("output", help="a new folder, or that of a stopped run")
+    options = parser.parse_args()
+    build_training_set(build_session(), options.data_dir, options.output).show(truncate=False)
+
+
+if __name__ == "__main__":
+    main()
