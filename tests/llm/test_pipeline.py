@@ -1,9 +1,12 @@
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
+from clientela.llm import queries
 from clientela.sources.tables import read_table
 from clientela.workspace import stage
 from tests.comparison import final_plan
@@ -46,6 +49,28 @@ def test_each_stage_takes_out_what_was_planted_and_nothing_else(spark, tmp_path)
     assert set(by_id(corpus_pipeline.run(spark, folder).where(F.col("piece") == 0))) == set(kept["source_mixing"])
 
 
+def test_a_stopped_build_continues_and_its_sequences_decode_to_the_kept_texts(spark, tmp_path, monkeypatch):
+    rng, output = random.Random(2), f"{tmp_path}/training"
+    texts = [" ".join(words(rng, rng.randrange(1, 90))) for _ in range(60)]
+    folder = write_corpus(spark, tmp_path, [(at, text, "e", "a", len(text)) for at, text in enumerate(texts)], [])
+
+    def build(first, second):
+        monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", first), ("second", second), ("packing", None)])
+        return corpus_pipeline.build_training_set(spark, folder, output)
+
+    with pytest.raises(ZeroDivisionError):
+        build(lambda _, docs, __: docs.where("doc_id < 50"), lambda *_: 1 / 0)
+    report = build(pytest.fail, lambda _, docs, __: docs.where("doc_id < 40"))
+    assert [row[1:3] for row in report.collect()] == [("input", 60), ("first", 50), ("second", 40)]
+    tokenizer = Tokenizer.from_file(queries.tokenizer_path(queries.PACKING_TOKENIZER))
+    decoded = [
+        (doc_id, tokenizer.decode(ids[:-1].tolist()))
+        for sequence in spark.read.parquet(f"{output}/sequences").collect()
+        for doc_id, ids in zip(sequence.doc_ids, np.split(np.frombuffer(sequence.ids, "<u4"), sequence.offsets[1:]))
+    ]
+    assert sorted(decoded) == list(enumerate(texts[:40]))
+
+
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], [])).collect() == []
 
