@@ -30,6 +30,17 @@ class KdTree:
                 regions.append((inside[is_upper], np.where(on_axis, cut, low), high))
         self._lower_half, self._axis, self._low, self._cut, self._high = map(np.array, zip(*nodes))
 
+    def cuts(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Per node: its lower half, which the upper half follows, or 0 for a cell; its axis; and where that is cut."""
+        return self._lower_half, self._axis, self._cut
+
+    def depth(self) -> int:
+        """The most cuts above any cell."""
+        depths = np.zeros_like(self._lower_half)
+        for node in np.flatnonzero(self._lower_half):
+            depths[self._lower_half[node] + np.arange(2)] = depths[node] + 1
+        return int(depths.max())
+
     def homes(self, points: np.ndarray) -> np.ndarray:
         """The cell that each point lies in."""
         every_point, node = np.arange(len(points)), np.zeros(len(points), dtype=np.int64)

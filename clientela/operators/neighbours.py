@@ -13,12 +13,12 @@ from collections.abc import Callable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clientela.functions.arithmetic import quotient_up
 from clientela.operators import kdtree
-from clientela.operators.joins import Lookup
+from clientela.operators.joins import Lookup, join_lookup
 from clientela.operators.kdtree import KdTree, TargetIndex
 from clientela.operators.sampling import sample_matrix
 from clientela.workspace import checkpoint, checkpoint_and_measure, shuffle_width
@@ -52,34 +52,45 @@ def nearest_neighbours(
 
     Both inputs have a distinct bigint ``id`` and the double ``axes``, and should be stored. The match
     is never more than ``slack`` times as far as the nearest target; more slack means less searching.
+    Queries at the same point are searched once.
     """
     unmatched = "id", F.array(*axes).alias("point"), F.lit(math.inf).alias("distance")
     distinct, size = checkpoint_and_measure(targets.groupBy(*axes).agg(F.min("id").alias("id")), rows=F.count("*"))
-    queries, targets = queries.select(*unmatched), distinct.select(*unmatched)
     if not size["rows"]:
-        return queries.limit(0).select("id", F.col("id").alias("target_id"), "distance")
+        return queries.limit(0).select("id", F.col("id").alias("target_id"), F.lit(math.inf).alias("distance"))
 
     n_cells = max(math.ceil(size["rows"] / points_per_task), MIN_CELLS)
     sample = sample_matrix(distinct, "id", axes, min(n_cells * SAMPLE_PER_CELL, MAX_SAMPLE), size["rows"])
     cells = KdTree(sample, math.ceil(len(sample) / n_cells))
 
-    def at_home(points: pa.Table) -> pa.Table:
-        return _extended(points, cell=cells.homes(_coordinates(points)))
+    def at_home(points: DataFrame) -> DataFrame:
+        return checkpoint(points.select(*unmatched).withColumn("cell", _home_cell(cells)))
 
     def visiting(matches: pa.Table) -> pa.Table:
         visitors, cell = cells.others_in_reach(_coordinates(matches), matches["distance"].to_numpy() / slack)
         return _extended(matches.take(visitors), cell=cell)
 
-    targets = checkpoint(_map_tables(targets, at_home, _LOCATED, points_per_task))
+    asking, located = at_home(queries.groupBy(*axes).agg(F.min("id").alias("id"))), at_home(distinct)
+    first = checkpoint(_match_by_cell(asking, located, slack, points_per_task))
+    visitors = checkpoint(_map_tables(first, visiting, _LOCATED, points_per_task))
+    matches = first.union(_match_by_cell(visitors, located, slack, points_per_task))
+    coordinates = (F.col("point")[place].alias(axis) for place, axis in enumerate(axes))
+    best = matches.groupBy(*coordinates).agg(F.min(F.struct("distance", "target_id")).alias("best"))
+    return join_lookup(queries, best.select(*axes, "best.*"), axes).select("id", "target_id", "distance")
 
-    def search(points: DataFrame, locate: Callable[[pa.Table], pa.Table]) -> DataFrame:
-        located = checkpoint(_map_tables(points, locate, _LOCATED, points_per_task))
-        return _match_by_cell(located, targets, slack, points_per_task)
 
-    first = checkpoint(search(queries, at_home))
-    matches = first.union(search(first, visiting))
-    best = matches.groupBy("id").agg(F.min(F.struct("distance", "target_id")).alias("best"))
-    return best.select("id", "best.target_id", "best.distance")
+def _home_cell(cells: KdTree) -> Column:
+    """The cell of ``point``, found without leaving the JVM. Each array goes there as one text, not item by item."""
+    lower_half, axis, cut = (
+        F.split(F.lit(",".join(map(repr, values.tolist()))), ",").cast(f"array<{kind}>")
+        for values, kind in zip(cells.cuts(), ("int", "int", "double"))
+    )
+
+    def descend(node: Column, _: Column) -> Column:
+        is_upper = F.col("point")[axis[node]] >= cut[node]
+        return F.when(lower_half[node] == 0, node).otherwise(lower_half[node] + is_upper.cast("int"))
+
+    return F.aggregate(F.array_repeat(F.lit(0), cells.depth()), F.lit(0), descend).cast("bigint")
 
 
 def _match_by_cell(queries: DataFrame, targets: DataFrame, slack: float, points_per_task: int) -> DataFrame:
