@@ -1,6 +1,10 @@
-"""Nearest neighbours by Euclidean distance, from one vantage-point tree per shard."""
+"""Nearest neighbours by Euclidean distance, from one vantage-point tree per shard.
 
-from dataclasses import dataclass
+Every block of queries meets every shard, so each side is shuffled once per part of the other. Shards and blocks are
+therefore as large as a task can comfortably hold, 32 MB of single-precision components each.
+"""
+
+from dataclasses import dataclass, replace
 from typing import Self
 
 import numpy as np
@@ -15,6 +19,9 @@ from clientela.workspace import stage
 
 _TREES = "dimension int, shard int, ids binary, points binary, shells binary"
 
+# So many components of a block's queries walk a tree together.
+_COMPONENTS_PER_WALK = 1 << 19
+
 
 @dataclass(frozen=True)
 class VantageIndex:
@@ -28,15 +35,15 @@ class VantageIndex:
     n_shards: int
 
     @classmethod
-    def build(cls, embeddings: DataFrame, shard_components: int = 1 << 21) -> Self:
+    def build(cls, embeddings: DataFrame, shard_components: int = 1 << 23) -> Self:
         """Index every ``vec_id`` and ``embedding``. Shards go by a hash of the id, so copies cannot crowd one."""
         vectors = identified_vectors(embeddings)
-        n_shards = count_groups(embeddings.sparkSession, vectors.size, shard_components)
+        n_shards = count_groups(embeddings.sparkSession, vectors.size, shard_components, smallest_share=1 / 128)
         shards = usable(vectors.rows).withColumn("shard", group_number(n_shards, "id")).groupBy("dimension", "shard")
         return cls(stage(shards.applyInArrow(_build_tree, _TREES)), n_shards)
 
     def search(
-        self, queries: DataFrame, k: int = 10, factor: float = 1.0, block_components: int = 1 << 20
+        self, queries: DataFrame, k: int = 10, factor: float = 1.0, block_components: int = 1 << 23
     ) -> DataFrame:
         """Per query, its ``k`` nearest other vectors: ``query_id``, ``rank``, ``vec_id`` and the distance ``score``.
 
@@ -47,14 +54,10 @@ class VantageIndex:
             raise ValueError("k and factor must be at least 1")
 
         def search_tree(trees: pa.Table, block: pa.Table) -> pa.Table:
-            query_ids = block["id"].to_numpy()
             if not trees.num_rows or not block.num_rows:
-                return pa.table({"query_id": query_ids[:0], "vec_id": query_ids[:0], "score": np.empty(0)})
-            nearest = _load_tree(trees).search(query_ids, matrix_of(block["vector"]), k, factor)
-            found = np.nonzero(np.isfinite(nearest.distances))
-            return pa.table(
-                {"query_id": query_ids[found[0]], "vec_id": nearest.ids[found], "score": nearest.distances[found]}
-            )
+                return pa.table({"query_id": block["id"][:0], "vec_id": block["id"][:0], "score": np.empty(0)})
+            tree, step = _load_tree(trees), max(1, _COMPONENTS_PER_WALK // block["dimension"][0].as_py())
+            return pa.concat_tables(_walk(tree, block.slice(at, step), k, factor) for at in range(0, len(block), step))
 
         asked = identified_vectors(queries)
         n_blocks = asked.size // block_components + 1
@@ -77,13 +80,24 @@ def _each(count: int) -> Column:
     return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
 
 
+def _walk(tree: VantageTree, queries: pa.Table, k: int, factor: float) -> pa.Table:
+    query_ids = queries["id"].to_numpy()
+    nearest = tree.search(query_ids, matrix_of(queries["vector"]), k, factor)
+    found = np.nonzero(np.isfinite(nearest.distances))
+    return pa.table({"query_id": query_ids[found[0]], "vec_id": nearest.ids[found], "score": nearest.distances[found]})
+
+
 def _build_tree(shard: pa.Table) -> pa.Table:
+    """A shard's tree as one row. Points that came in single precision are stored so, which loses nothing."""
     tree = VantageTree.build(shard["id"].to_numpy(), matrix_of(shard["vector"]))
+    if shard["vector"].type.value_type == pa.float32():
+        tree = replace(tree, points=tree.points.astype(np.float32))
     arrays = {name: [values.tobytes()] for name, values in vars(tree).items()}
     return pa.table({"dimension": shard["dimension"][:1], "shard": shard["shard"][:1], **arrays})
 
 
 def _load_tree(trees: pa.Table) -> VantageTree:
-    ids, points, shells = (trees[name][0].as_py() for name in ("ids", "points", "shells"))
+    dimension, ids, points, shells = (trees[name][0].as_py() for name in ("dimension", "ids", "points", "shells"))
     ids = np.frombuffer(ids, np.int64)
-    return VantageTree(ids, np.frombuffer(points).reshape(len(ids), -1), np.frombuffer(shells).reshape(-1, 2, 2))
+    points = np.frombuffer(points, f"f{len(points) // (len(ids) * dimension)}").astype(np.float64, copy=False)
+    return VantageTree(ids, points.reshape(-1, dimension), np.frombuffer(shells).reshape(-1, 2, 2))

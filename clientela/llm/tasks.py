@@ -24,10 +24,10 @@ def use_small_batches(spark: SparkSession) -> None:
         spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
 
 
-def count_groups(spark: SparkSession, size: int, group_size: int) -> int:
+def count_groups(spark: SparkSession, size: int, group_size: int, smallest_share: float = SMALLEST_GROUP_SHARE) -> int:
     """Into how many groups of at most about ``group_size`` to split ``size`` units of work, to use all tasks."""
     full_groups = size / group_size
-    return max(1, math.ceil(full_groups), min(shuffle_width(spark), int(full_groups / SMALLEST_GROUP_SHARE)))
+    return max(1, math.ceil(full_groups), min(shuffle_width(spark), int(full_groups / smallest_share)))
 
 
 def group_number(n_groups: int, *keys: str | Column) -> Column:
