@@ -7,6 +7,7 @@ from clientela.operators.columns import dates_as_text
 from clientela.operators.summaries import COUNT
 from clientela.plans.curation.customers import curate_customers
 from clientela.sinks import outputs
+from clientela.sinks.document_store import DocumentStore
 from clientela.workspace import new_folder
 
 
@@ -17,10 +18,17 @@ def export_curated_csv(spark: SparkSession, data_dir: str, output: str | None =
     return export.read()
 
 
-def export_curated_collection(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Replace the collection of curated documents, in which the registration date is text."""
+def export_curated_collection(
+    spark: SparkSession, data_dir: str, output: str | None = None, store: DocumentStore | None = None
+) -> DataFrame:
+    """Replace the collection of curated documents, in which the registration date is text.
+
+    With a ``store``, the finished documents also replace its ``curated_collection``.
+    """
     collection = outputs.curated_collection(spark, output or new_folder(spark, "curated-collection"))
     collection.replace(dates_as_text(curate_customers(spark, data_dir)))
+    if store:
+        store.replace("curated_collection", collection.read())
     return collection.read()
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from clientela.plans.loading.csv_exports import quarantine_writes
 from clientela.schema import DUMP, RAW
+from clientela.sinks.document_store import DocumentStore
 from clientela.sinks.formats import TEXT
 from clientela.sinks.outputs import Locations, raw_collection
 from clientela.sinks.published import Published
@@ -33,10 +34,18 @@ def land_files(spark: SparkSession, folder: str, locations: Locations) -> DataFr
     return collection.read()
 
 
-def land_raw_collection(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Land the archived exports over the dumped collection; none of its documents remains."""
+def land_raw_collection(
+    spark: SparkSession, data_dir: str, output: str | None = None, store: DocumentStore | None = None
+) -> DataFrame:
+    """Land the archived exports over the dumped collection; none of its documents remains.
+
+    With a ``store``, the landed documents also replace its ``raw_collection``.
+    """
     locations = Locations.below(output or new_folder(spark, "landing"))
-    return land_files(spark, restore_previous_load(spark, data_dir, locations), locations)
+    landed = land_files(spark, restore_previous_load(spark, data_dir, locations), locations)
+    if store:
+        store.replace("raw_collection", landed)
+    return landed
 
 
 def read_raw_collection(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import json
 import uuid
+from collections import Counter
 from pathlib import Path
 
 import pytest
@@ -9,6 +10,7 @@ from pyspark.sql.datasource import DataSource, DataSourceWriter, WriterCommitMes
 
 from clientela.catalog import JOBS
 from clientela.cli import main
+from clientela.sinks.document_store import DocumentStore
 from clientela.streaming.current_records import current_customers
 from tests.builders import HEADER, csv_line, write_export
 from tests.comparison import assert_matches_sql
@@ -77,6 +79,18 @@ def test_deliver_fills_the_outputs_and_two_collections_of_a_database(spark, tmp_
         assert sorted(json.loads(file.read_text())["ID"] for file in tmp_path.glob(f"{collection}-*")) == ids
 
 
+@pytest.mark.parametrize(
+    ("job", "collection"),
+    [("land_raw_collection", "raw_collection"), ("export_curated_collection", "curated_collection")],
+)
+def test_a_collection_job_reaches_a_database(spark, awkward_dir, tmp_path, job, collection):
+    spark.createDataFrame([], "id int")
+    spark.dataSource.register(folder_connector())
+    written = JOBS[job](spark, awkward_dir, store=DocumentStore("FolderStore", {"database": str(tmp_path)}))
+    stored = Counter(json.loads(file.read_text())["ID"] for file in tmp_path.glob(f"{collection}-*"))
+    assert stored and stored == Counter(row.ID for row in written.collect())
+
+
 def test_watch_works_off_the_inbox(spark, awkward_dir, tmp_path, capsys):
     main(["watch", "customers", f"{awkward_dir}/customer_updates.parquet", str(tmp_path)])
     assert_matches_sql(current_customers(spark, str(tmp_path)).read(), awkward_dir, "stream_latest_customers")
