@@ -9,7 +9,7 @@ therefore first routed, several times over, to cells of bounded size by the sign
 The number of routes and the least count are both calibrated to the recall asked for.
 
 Routes and counts go by a vector's code, its direction rounded to one byte per component. Only codes travel on
-every route. The original vectors follow to the few tiles in which they may have a link, and decide it.
+every route. The original vectors follow to the few cells in which they may have a link, and decide it.
 """
 
 import math
@@ -20,7 +20,7 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from clientela.llm.arrays import from_binary, to_binary
@@ -28,14 +28,12 @@ from clientela.llm.links import TALLY_SCHEMA, LinkTally, link_classes, represent
 from clientela.llm.rows import first_copies
 from clientela.llm.vectors import identified_vectors, matrix_of, usable
 from clientela.operators.joins import join_lookup
-from clientela.workspace import stage
+from clientela.workspace import shuffle_width, stage
 
 # The half width of a window, in standard deviations of the projected gap of a pair at the threshold.
 WINDOW_DEVIATIONS = 1.5
 
 _QUERIES_AT_ONCE = 128
-_TILE = "dimension", "route", "cell", "low", "high"
-_SEAT = "id", "route", "cell", "low", "high", "part"
 
 
 def embedding_duplicates(
@@ -65,10 +63,14 @@ def embedding_duplicates(
     distinct = representatives(searchable, copies).select("id", "n_copies", "dimension", "vector")
     with_cells = f"{distinct.schema.toDDL()}, code binary, cells array<long>"
     routed = stage(distinct.mapInArrow(lambda batches: plan.route(batches), with_cells))
-    coded = _tiles(routed.drop("vector", "n_copies"), 2 * cell_rows)
-    seats = coded.groupBy(*_TILE).applyInArrow(lambda tile: plan.screen(tile), coded.select(*_SEAT).schema)
-    suspects = join_lookup(routed.drop("code", "cells"), seats, ["id"], hot_keys=False)
-    tallies = suspects.groupBy(*_TILE).applyInArrow(lambda tile: plan.link(tile), TALLY_SCHEMA)
+    coded = routed.select("id", "dimension", "code", F.posexplode("cells").alias("route", "cell"))
+    full_parts = F.ceil(F.count("*") / (2 * cell_rows))
+    seats = _tiles(coded, full_parts).applyInArrow(lambda tile: plan.screen(tile), "id long, route int, cell long")
+    suspects = stage(join_lookup(routed.drop("code", "cells"), seats.distinct(), ["id"], hot_keys=False))
+    # Among suspects most pairs are links, so even a crowd that would fit in one tile is shared among all tasks.
+    enough_for_all = math.isqrt(2 * shuffle_width(embeddings.sparkSession))
+    n_parts = F.greatest(full_parts, F.least(F.ceil(F.count("*") / _QUERIES_AT_ONCE), F.lit(enough_for_all)))
+    tallies = _tiles(suspects, n_parts).applyInArrow(lambda tile: plan.link(tile), TALLY_SCHEMA)
     classes = link_classes(routed.select("id", "n_copies"), copies, tallies)
     component_id = F.coalesce("component_id", "id")
     return (
@@ -127,7 +129,7 @@ class CollisionPlan:
             cosines = codes[one] @ codes[other].T / np.outer(norms[one], norms[other])
             passed &= cosines + turn[one, None] + turn[other] >= self.threshold
             suspect[one[passed.any(axis=1)]] = suspect[other[passed.any(axis=0)]] = True
-        return tile.select(_SEAT).filter(suspect)
+        return tile.select(["id", "route", "cell"]).filter(suspect)
 
     def link(self, tile: pa.Table) -> pa.Table:
         """Verify the candidates of a tile on the original vectors."""
@@ -191,15 +193,15 @@ def _codes(vectors: np.ndarray) -> np.ndarray:
     return np.rint(127 * vectors / np.abs(vectors).max(axis=1, keepdims=True)).astype(np.int8)
 
 
-def _tiles(routed: DataFrame, part_rows: int) -> DataFrame:
-    """Each vector once per route, and in a crowded cell once for each part of the cell that its own part must meet."""
+def _tiles(members: DataFrame, n_parts: Column) -> GroupedData:
+    """Cut each cell into ``n_parts``, an aggregate of its members, and group them for every two parts that meet."""
     cell = ["dimension", "route", "cell"]
-    members = routed.select("*", F.posexplode("cells").alias("route", "cell")).drop("cells")
-    crowded = members.groupBy(*cell).agg(F.ceil(F.count("*") / part_rows).alias("n_parts")).where("n_parts > 1")
+    crowded = members.groupBy(*cell).agg(n_parts.alias("n_parts")).where("n_parts > 1")
     members = join_lookup(members, crowded, cell, "left").fillna(1, "n_parts")
     return (
         members.withColumn("part", F.pmod(F.xxhash64("id"), F.col("n_parts")))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1)))
         .withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")})
         .drop("other", "n_parts")
+        .groupBy(*cell, "low", "high")
     )
