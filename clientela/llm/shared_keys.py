@@ -59,9 +59,11 @@ def visit_with_shared_keys(
 
     ``keys_of`` gives every occurrence of a 64-bit ``key`` in a block. ``with_places`` it also gives each one's
     ``doc_id`` and ``position``. The first place of a key is then reported too, and its document counts only once.
+    ``again`` tells whether that document has the key in further places.
     Blocks depend on ids alone, so any task may be run again.
     """
-    types = {"key": np.uint32, "n": np.int64} | ({"doc_id": np.int64, "position": np.int32} if with_places else {})
+    places = {"doc_id": np.int64, "position": np.int32, "again": np.bool_}
+    types = {"key": np.uint32, "n": np.int64} | (places if with_places else {})
     messages = "receiver int, sender int, " + ", ".join(f"{name} binary" for name in types)
     n_blocks = count_groups(texts.sparkSession, n_bytes, BLOCK_BYTES)
 
@@ -102,7 +104,11 @@ def _tally(found: Columns) -> tuple[Columns, np.ndarray]:
         tally["doc_id"] = _smallest(found["doc_id"], group, len(starts))
         in_first = np.flatnonzero(found["doc_id"] == tally["doc_id"][group])
         tally["position"] = _smallest(found["position"][in_first], group[in_first], len(starts))
-        tally["n"] -= np.bincount(group[in_first]) - 1
+        n_places = np.bincount(group[in_first])
+        tally["n"] -= n_places - 1
+        tally["again"] = n_places > 1
+        if "again" in found:
+            tally["again"][group[in_first[found["again"][in_first]]]] = True
     rows = np.empty_like(order)
     rows[order] = group
     return tally, rows

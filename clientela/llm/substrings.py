@@ -5,8 +5,10 @@
 2. A passage is paired with the first passage in the corpus that has the same signature. A passage found in
    a million documents thus makes a million pairs, not a million squared.
 3. Both passages meet in a join, which is salted by the signature's count, and their Jaccard similarity is
-   computed. The first holder of a signature may turn out to be too different. Passages for which that
-   can hide an exact repeat are then grouped by their whole content, so no exact repeat is ever missed.
+   computed.
+4. The first holder of a signature may turn out to be too different. All holders that are no exact copy of it are
+   regrouped by signature, and a passage not yet matched from end to end is searched for among all earlier ones.
+   A frequent signature's holders are split into blocks, and every two blocks meet in a tile.
 """
 
 from collections.abc import Iterator
@@ -31,12 +33,13 @@ from clientela.llm.arrays import (
     true_runs,
 )
 from clientela.llm.compact_windows import Windows, compact_windows, intersect
+from clientela.llm.passage_search import Holders, PassageSearch
 from clientela.llm.rows import id_and_text, identified, join_by_id, unpacked
 from clientela.llm.shared_keys import Columns, SharedKeys, visit_with_shared_keys
-from clientela.llm.tasks import use_small_batches
+from clientela.llm.tasks import count_groups, dealt_out, group_number, use_small_batches
 from clientela.llm.words import Words
-from clientela.operators.joins import join_lookup
-from clientela.workspace import checkpoint
+from clientela.operators.joins import Lookup
+from clientela.workspace import checkpoint, stage
 
 # Sources are sent to verification in chunks of this many shingles, plus a passage's width on each side.
 CHUNK = 256
@@ -44,10 +47,16 @@ CHUNK = 256
 # A source chunk is copied once for each so many passages that are compared with it.
 PASSAGES_PER_SALT = 256
 
+# A tile has two blocks of about this many holders of one signature at most.
+HOLDERS_PER_BLOCK = 4096
+
 _VERIFIED_BYTES = 1 << 20
+_SEARCHED_HOLDERS = 8192
+_WINDOW = np.dtype([("signature", np.int64), ("first", np.int32), ("last", np.int32), ("anchor", np.int32)])
 _EXCERPTS = """source_id long, chunk long, salt long,
-    doc_id long, start long, source_start long, tokens binary, doubtful binary"""
-_FINDINGS = "doc_id long, start long, end long, source_id long, content long"
+    doc_id long, start long, source_start long, tokens binary, windows binary"""
+_REPEATS = "doc_id long, start long, end long, source_id long"
+_FINDINGS = f"{_REPEATS}, signature long, anchor long, tokens binary, matched binary, similar binary"
 _CUT = "text string, removed_words long, spans array<struct<start_word:long,end_word:long,source_id:long>>"
 _SPAN_TYPE = pa.struct(dict.fromkeys(("start_word", "end_word", "source_id"), pa.int64()))
 _CUT_TYPE = pa.struct({"text": pa.string(), "removed_words": pa.int64(), "spans": pa.list_(_SPAN_TYPE)})
@@ -66,9 +75,10 @@ def remove_repeated_passages(
     A passage of ``min_words`` is repeated if its shingles have a Jaccard similarity of ``threshold`` or more
     with a passage of a document with a smaller ``doc_id``; the first occurrence stays. Exact repeats, up to
     white space and the case of A-Z, are always found. A lone passage of similarity ``s`` becomes a candidate with
-    probability ``1 - (1 - s ** hashes_per_band) ** bands``, which is 0.94 at the default threshold. Words at its ends
-    that the source lacks are spared, and it stays if fewer than ``min_words`` are then left. A span gives the words
-    removed, from ``start_word`` up to ``end_word``, and a ``source_id`` that has the first of them.
+    probability ``1 - (1 - s ** hashes_per_band) ** bands``, which is 0.94 at the default threshold, however many
+    other documents hold a part of it. Words at its ends that its sources lack are spared, and it stays if fewer than
+    ``min_words`` are then left. A span gives the words removed, from ``start_word`` up to ``end_word``, and a
+    ``source_id`` that has the first of them.
 
     Null, empty and short texts come back unchanged, as do repeats within one document, and a whole copy comes
     back empty. Texts count whole at any length. Null ids are left out, a repeated id gives one row, and an empty
@@ -122,7 +132,8 @@ class PassageFinder:
         """Both sides of the verification join: candidates, and source chunks, which have no ``doc_id``.
 
         A hit is a window whose signature is shared. Adding its ``to_source`` to a position in this block gives the
-        position in the source that lies equally far from the anchor.
+        position in the source that lies equally far from the anchor. It is ``crowded`` if its signature has more
+        than two holders.
         """
         tokens, bounds, windows = self._windows(docs)
         rows, tally = shared.find(windows.signature)
@@ -134,7 +145,10 @@ class PassageFinder:
             "doc_end": bounds[doc + 1],
             "first": first,
             "last": last,
-            "content": _content(tokens, first, last + self.width) + signature,
+            "anchor": anchor,
+            "signature": signature.view(np.int64),
+            "crowded": (tally["n"] > 2) | tally["again"],
+            "content": _content(tokens, first, last + self.width) + signature + (anchor - first).astype(np.uint64),
             "source_id": tally["doc_id"],
             "chunk": tally["position"].astype(np.int64) // CHUNK,
             "to_source": tally["position"] - anchor,
@@ -150,7 +164,8 @@ class PassageFinder:
         """Compare each passage of each candidate with the source's passage at the same distance from the anchor.
 
         Gives the verified stretches of words with their ``source_id``, trimmed to shingles that the source has.
-        A doubtful passage that fails, or differs from the source at an end, is given with its ``content``.
+        A crowded window that differs from the source is given with its ``signature``, for :meth:`search`, together
+        with which of its shingles are ``matched`` and which of its passages are ``similar``.
         """
         for batch in slices_of(pairs, "source_tokens", _VERIFIED_BYTES):
             own, bounds = from_binary(batch["tokens"], np.uint32)
@@ -177,11 +192,40 @@ class PassageFinder:
             start, end = first + to_word[at], last + to_word[at] + self.shingle_words
             yield _findings(doc_id[at], start, end, source_id=batch["source_id"].to_numpy()[at])
 
-            same = own == chunks.take(facing, mode="clip")
-            settled = similar & same & np.roll(same, 1 - self.width)
-            failed = np.flatnonzero(whole & ~settled & from_binary(batch["doubtful"], bool)[0])
-            start, content = failed + to_word[row[failed]], _content(own, failed, failed + self.width)
-            yield _findings(doc_id[row[failed]], start, start + self.min_words, content=content.view(np.int64))
+            windows, window_bounds = from_binary(batch["windows"], _WINDOW)
+            at = owners(np.diff(window_bounds))
+            first, end = bounds[at] + windows["first"], bounds[at] + windows["last"] + self.width
+            n_changed = bounds_of(~inside | (own != chunks.take(facing, mode="clip")))
+            differs = n_changed[end] > n_changed[first]
+            windows, at, first, length = windows[differs], at[differs], first[differs], (end - first)[differs]
+            start, held, n_passages = first + to_word[at], ranges(first, length), length - self.width + 1
+            yield _findings(
+                doc_id[at],
+                start,
+                start + length + self.shingle_words - 1,
+                signature=windows["signature"].copy(),
+                anchor=(windows["anchor"] - windows["first"]).astype(np.int64),
+                tokens=to_binary(own[held], bounds_of(length)),
+                matched=to_binary(np.bincount(matched, minlength=len(own))[held] > 0, bounds_of(length)),
+                similar=to_binary(similar[ranges(first, n_passages)], bounds_of(n_passages)),
+            )
+
+    def search(self, holders: pa.Table) -> pa.Table:
+        """The stretches that repeat an earlier holder in the same ``tile``, beyond what :meth:`verify` found."""
+        holders = holders.sort_by([(name, "ascending") for name in ("tile", "doc_id", "start")])
+        tile, doc_id, start, anchor = (holders[name].to_numpy() for name in ("tile", "doc_id", "start", "anchor"))
+        tokens, bounds = from_binary(holders["tokens"], np.uint32)
+        sizes = _distinct_per_passage(_placed(tokens, np.arange(len(tokens))), self.width, len(tokens))
+        windows = Holders(tile, doc_id, bounds[:-1] + anchor, bounds, tokens, sizes)
+        search = PassageSearch(windows, self.width, self.threshold)
+        passed = search.passages[from_binary(holders["similar"], bool)[0]]
+        matched = np.flatnonzero(from_binary(holders["matched"], bool)[0])
+        begin, end = np.searchsorted(matched, [passed, passed + self.width])
+        search.note(passed, matched[begin], matched[end - 1])
+        first, last, source = search.stretches()
+        at, to_word = search.window[first], start - bounds[:-1]
+        start, end = first + to_word[at], last + to_word[at] + self.shingle_words
+        return pa.table({"doc_id": doc_id[at], "start": start, "end": end, "source_id": doc_id[source]})
 
     def cut(self, text: bytes, found: np.ndarray) -> dict | None:
         """Remove every passage that lies in, or equals one in, the ``found`` rows of start, end and source."""
@@ -224,23 +268,17 @@ class PassageFinder:
         }
 
     def _candidates(self, tokens: np.ndarray, hits: np.recarray) -> dict:
-        """The stretches that face one source chunk at one distance.
-
-        A passage is ``doubtful`` against the latest of its sources if every band has seen it before. Only then can
-        it have an exact earlier copy, and that copy is either this source or has the very same sources.
-        """
-        by_source, _ = _grouped(hits, "source_id", "to_source")
-        latest, n_starts = np.zeros(len(tokens), np.int64), by_source.last - by_source.first + 1
-        np.maximum.at(latest, ranges(by_source.first, n_starts), owners(n_starts))
-        in_all_bands = coverage(hits.first, hits.last + 1, len(tokens)) == self.bands
-
+        """The stretches that face one source chunk at one distance, each with its crowded ``windows``."""
         # What a document says twice is verified once; `cut` removes both.
         hits, groups = _grouped(hits, "doc_id", "content")
-        hits, groups = _grouped(hits[groups], "doc_id", "source_id", "chunk", "to_source")
+        # Neighbouring windows overlap, so they compress well when stored side by side.
+        in_text_order, _ = _grouped(hits[groups], "first")
+        hits, groups = _grouped(in_text_order, "doc_id", "source_id", "chunk", "to_source")
         lead, start = hits[groups], np.minimum.reduceat(hits.first, groups)
         length = np.maximum.reduceat(hits.last, groups) + self.width - start
-        at, row = ranges(start, length), owners(length)
-        is_latest = np.all([by_source[key][latest[at]] == lead[key][row] for key in ("source_id", "to_source")], axis=0)
+        crowded, row = hits[hits.crowded], owners(np.diff(groups, append=len(hits)))[hits.crowded]
+        places = (crowded[name] - start[row] for name in ("first", "last", "anchor"))
+        windows = np.rec.fromarrays([crowded.signature, *places], dtype=_WINDOW)
         return {
             "source_id": lead.source_id,
             "chunk": lead.chunk,
@@ -248,8 +286,8 @@ class PassageFinder:
             "doc_id": lead.doc_id,
             "start": start - lead.doc_start,
             "source_start": start + lead.to_source,
-            "tokens": to_binary(tokens[at], bounds_of(length)),
-            "doubtful": to_binary(in_all_bands[at] & is_latest, bounds_of(length)),
+            "tokens": to_binary(tokens[ranges(start, length)], bounds_of(length)),
+            "windows": to_binary(windows, bounds_of(np.bincount(row, minlength=len(groups)))),
         }
 
     def _windows(self, docs: pa.Table) -> tuple[np.ndarray, np.ndarray, Windows]:
@@ -271,12 +309,28 @@ def _find_repeats(texts: DataFrame, n_bytes: int, finder: PassageFinder) -> Data
     )
     pairs = excerpts.where(F.isnotnull("doc_id")).join(sources.hint("merge"), keys)
     pairs = pairs.withColumn("shift", F.col("source_start") - F.col("chunk_start"))
-    findings = checkpoint(pairs.mapInArrow(lambda batches: finder.verify(batches), _FINDINGS))
+    findings = stage(pairs.mapInArrow(lambda batches: finder.verify(batches), _FINDINGS))
+
+    verified = findings.where("source_id < doc_id").select("doc_id", "start", "end", "source_id")
+    return verified.unionByName(_among_holders(findings.where(F.isnotnull("signature")), finder))
+
+
+def _among_holders(holders: DataFrame, finder: PassageFinder) -> DataFrame:
+    """What the ``holders`` of each signature repeat of one another. Any two of them share a tile."""
+    per_signature = holders.groupBy("signature").agg(
+        F.count("*").alias("n"), (F.min("doc_id") < F.max("doc_id")).alias("shared")
+    )
+    n_blocks = F.ceil(F.col("n") / HOLDERS_PER_BLOCK).alias("n_blocks")
+    crowds = Lookup.of(per_signature.where("shared").select("signature", "n", n_blocks))
+    n_copies = crowds.table.agg(F.sum(F.col("n") * F.col("n_blocks"))).first()[0] or 0
+    n_groups = count_groups(holders.sparkSession, n_copies, _SEARCHED_HOLDERS)
 
-    unsettled = findings.where(F.isnotnull("content")).drop("source_id")
-    holders = unsettled.groupBy("content").agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last_id"))
-    exact = join_lookup(unsettled, holders.where("source_id < last_id").drop("last_id"), ["content"])
-    return findings.unionByName(exact).where("source_id < doc_id").drop("content")
+    copies = crowds.join(holders, ["signature"]).withColumn("other", F.explode(F.sequence(F.lit(1), "n_blocks")))
+    block = F.pmod(F.xxhash64("doc_id", "start"), F.col("n_blocks")) + 1
+    tile = F.xxhash64("signature", F.least(block, "other"), F.greatest(block, "other"))
+    tiles = copies.select(tile.alias("tile"), "doc_id", "start", "anchor", "tokens", "matched", "similar")
+    groups = dealt_out(tiles.withColumn("group", group_number(n_groups, "tile")), "group", n_groups)
+    return groups.applyInArrow(lambda group: finder.search(group), _REPEATS)
 
 
 def _grouped(hits: np.recarray, *keys: str) -> tuple[np.recarray, np.ndarray]:
@@ -312,5 +366,6 @@ def _matched(ours: np.ndarray, theirs: np.ndarray, width: int) -> np.ndarray:
 
 
 def _findings(doc_id: np.ndarray, start: np.ndarray, end: np.ndarray, **known: np.ndarray) -> pa.RecordBatch:
-    unknown = dict.fromkeys(("source_id", "content"), pa.nulls(len(doc_id), pa.int64()))
+    unknown = dict.fromkeys(("source_id", "signature", "anchor"), pa.nulls(len(doc_id), pa.int64()))
+    unknown |= dict.fromkeys(("tokens", "matched", "similar"), pa.nulls(len(doc_id), pa.binary()))
     return pa.record_batch({"doc_id": doc_id, "start": start, "end": end} | unknown | known)

@@ -1,15 +1,18 @@
 import random
+from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from clientela.llm import shared_keys
+from clientela.llm import shared_keys, substrings
 from clientela.llm.arrays import bounds_of, mix
 from clientela.llm.compact_windows import compact_windows, intersect
 from clientela.llm.substrings import remove_repeated_passages
-from tests.llm.corpora import by_id, documents, shingle_set, table_of, with_clashing_columns, words
+from clientela.llm.words import Words
+from tests.llm.corpora import by_id, documents, edited, shingle_set, table_of, with_clashing_columns, words
 
 
 def removed_positions(row) -> set[int]:
@@ -27,6 +30,31 @@ def exactly_repeated(texts: list[list[str]], length: int) -> list[set[int]]:
     return repeated
 
 
+def nearly_repeated(texts: list[list[str]], by_signature: bool = False) -> list[set[int]]:
+    """Per text, what goes if each passage is compared with all earlier ones, or all that share a signature."""
+    earlier, repeated = defaultdict(set), []
+    for text in texts:
+        tokens, bounds = Words.of(pa.array([" ".join(text)])).shingles(5)
+        passages = [tokens[start : start + 46].tolist() for start in range(len(text) - 49)]
+        keys = [(start, None) for start in range(len(passages))]
+        if by_signature:
+            per_hash = [compact_windows(tokens, bounds, 46, seed) for seed in range(12)]
+            windows = [window for at in range(0, 12, 3) for window in zip(*intersect(per_hash[at : at + 3]))]
+            keys = [(at, (key, anchor - at)) for first, last, anchor, key in windows for at in range(first, last + 1)]
+        found = set()
+        for start, key in keys:
+            own = set(passages[start])
+            for other in earlier[key]:
+                if 9 * len(own & other) >= 4 * (len(own) + len(other)):
+                    matched = [at for at, token in enumerate(passages[start], start) if token in other]
+                    found.update(range(matched[0], matched[-1] + 5))
+        stretches = (range(start, start + 50) for start in found)
+        repeated.append({at for stretch in stretches if found.issuperset(stretch) for at in stretch})
+        for start, key in keys:
+            earlier[key].add(frozenset(passages[start]))
+    return repeated
+
+
 def patchwork(seed: int, n_texts: int) -> list[list[str]]:
     """Texts sewn from a few stock lines, so that many passages overlap in part and some in whole."""
     rng = random.Random(seed)
@@ -89,6 +117,40 @@ def test_near_repeats_go_and_their_surroundings_stay(spark):
     assert sum(result[50 + n].text == f"Before  it{n}:\nafter{n}." for n in range(50)) >= 45
 
 
+def test_near_repeats_that_hold_a_frequent_line_go(any_size, monkeypatch):
+    monkeypatch.setattr(substrings, "HOLDERS_PER_BLOCK", 50)
+    rng = random.Random(6)
+    lines = [words(rng, 40) for _ in range(5)]
+    originals = [line + words(rng, 10) for line in lines * 60]
+    texts = originals + [[*text[:44], "changed", *text[45:]] for text in originals[100:]]
+    result = by_id(remove_repeated_passages(documents(any_size, map(" ".join, texts))))
+    removed = [removed_positions(result[doc_id]) for doc_id in range(len(texts))]
+    assert nearly_repeated(texts) == [set()] * 300 + [set(range(50))] * 200
+    assert sum(map(bool, removed)) >= 0.9 * 200
+    assert removed == nearly_repeated(texts, by_signature=True)
+    assert all(span.source_id == doc_id - 200 for doc_id, row in result.items() for span in row.spans)
+
+
+def test_every_place_of_a_line_in_its_first_document_is_a_source(spark):
+    rng, texts = random.Random(7), []
+    for _ in range(100):
+        line, ending = words(rng, 40), words(rng, 10)
+        texts += [line + words(rng, 10) + line + ending, [*line, *ending[:4], "changed", *ending[5:]]]
+    result = by_id(remove_repeated_passages(documents(spark, map(" ".join, texts))))
+    for doc_id, (least, most) in enumerate(zip(nearly_repeated(texts, by_signature=True), nearly_repeated(texts))):
+        assert least <= removed_positions(result[doc_id]) <= most
+
+
+def test_no_earlier_holder_of_a_signature_is_passed_over(spark, monkeypatch):
+    monkeypatch.setattr(substrings, "HOLDERS_PER_BLOCK", 20)
+    rng = random.Random(8)
+    texts = [edited(rng, text, rng.randrange(4)) for text in patchwork(8, 500) if 50 < len(text) < 300]
+    texts += [[word for word in words(rng, 4, 5) for _ in range(rng.randrange(1, 45))] for _ in range(80)]
+    result = by_id(remove_repeated_passages(documents(spark, map(" ".join, texts))))
+    for doc_id, expected in enumerate(nearly_repeated(texts, by_signature=True)):
+        assert expected <= removed_positions(result[doc_id])
+
+
 def test_odd_rows_and_long_texts(spark):
     long, refrain = " ".join(words(random.Random(4), 150_000)), " ".join(words(random.Random(5), 60) * 3)
     rows = [(-1, long), (2, long), (2, long), (3, "ha " * 100_000), (4, "ha " * 100_000), (5, refrain)]
