@@ -17,7 +17,7 @@ from clientela.functions.binding import computed_once
 from clientela.functions.missing import is_floating
 from clientela.functions.names import quoted
 from clientela.operators.duplicates import repeated_keys
-from clientela.operators.joins import join_lookup
+from clientela.operators.joins import Lookup, join_lookup
 from clientela.workspace import checkpoint, shuffle_width
 
 PROFILES_PER_TILE = 1_000
@@ -68,7 +68,10 @@ def near_links(df: DataFrame, id_column: str, profile: Sequence[str]) -> DataFra
     of its families, so a group of any size needs only as many edges as it has members.
     """
     holders = checkpoint(_candidates(df, id_column, profile, [id_column]))
-    members = _family_members(checkpoint(_distinct_profiles(holders)), profile)
+    profiles = checkpoint(_distinct_profiles(holders))
+    # A half that only exact twins share leads to no family.
+    varied = profiles.groupBy("_hash").count().where("count > 1").select("_hash")
+    members = _family_members(join_lookup(profiles, varied, ["_hash"], "left_semi"), profile)
     whole_profiles = holders.where("_half = 0").select(
         F.lit(-1).alias("_left_out"), F.col("_profile").alias("_rest"), "_id"
     )
@@ -79,7 +82,7 @@ def near_links(df: DataFrame, id_column: str, profile: Sequence[str]) -> DataFra
         .where(F.col("id_a") < F.col("_last"))
         .drop("_last")
     )
-    links = join_lookup(filed, leaders, _FAMILY).select("id_a", F.col("_id").alias("id_b"))
+    links = Lookup.of(leaders).join_few(filed, _FAMILY).select("id_a", F.col("_id").alias("id_b"))
     return links.where(F.col("id_a") != F.col("id_b"))
 
 
@@ -90,8 +93,8 @@ def _candidates(df: DataFrame, id_column: str, profile: Sequence[str], differing
     """
     half_hashes = F.array(*(F.xxhash64(F.lit(half), *profile[half::2]) for half in (0, 1)))
     halves = df.select("*", F.posexplode(half_hashes).alias("_half", "_hash"))
-    shared = join_lookup(halves, repeated_keys(halves, "_hash", F.xxhash64(*differing)), ["_hash"], "left_semi")
-    return shared.select("_half", _as_text(df, profile).alias("_profile"), F.col(id_column).alias("_id"))
+    shared = Lookup.of(repeated_keys(halves, "_hash", F.xxhash64(*differing))).join_few(halves, ["_hash"], "left_semi")
+    return shared.select("_half", "_hash", _as_text(df, profile).alias("_profile"), F.col(id_column).alias("_id"))
 
 
 def _as_text(df: DataFrame, profile: Sequence[str]) -> Column:
@@ -107,7 +110,7 @@ def _as_text(df: DataFrame, profile: Sequence[str]) -> Column:
 
 
 def _distinct_profiles(candidates: DataFrame) -> DataFrame:
-    return candidates.groupBy("_half", "_profile").agg(F.min("_id").alias("_id"))
+    return candidates.groupBy("_half", "_hash", "_profile").agg(F.min("_id").alias("_id"))
 
 
 def _family_members(profiles: DataFrame, profile: Sequence[str]) -> DataFrame:

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from clientela.operators.columns import drop_incomplete, nan_as_null
 from clientela.operators.components import connected_components
-from clientela.operators.duplicates import repeated_keys
-from clientela.operators.joins import Lookup, join_lookup
+from clientela.operators.duplicates import set_singles_apart
+from clientela.operators.grouping import Slices
+from clientela.operators.joins import Lookup
 from clientela.operators.near_duplicates import near_links
 from clientela.schema import ANALYSED, PROFILE, UPDATE_ORDER
 from clientela.sinks.published import Published
@@ -21,7 +22,7 @@ _ATTRIBUTES = [name for name in ANALYSED if name != "id"]
 def with_person_ids(records: DataFrame) -> DataFrame:
     """Add the smallest id that chains of equal or nearly equal complete records lead to, as ``person_id``."""
     members = connected_components(near_links(drop_incomplete(records, ANALYSED), "id", PROFILE))
-    linked = join_lookup(records, members.toDF("id", "person_id"), ["id"], "left")
+    linked = Lookup.of(members.toDF("id", "person_id")).join_few(records, ["id"], "left")
     return linked.withColumn("person_id", F.coalesce("person_id", "id"))
 
 
@@ -30,16 +31,14 @@ def master_records(records: DataFrame) -> DataFrame:
 
     ``records`` have a ``person_id``, and those of the export have no ``update_id``.
     """
-    exported = records.where(F.isnull("update_id"))
-    repeated = Lookup.of(repeated_keys(exported, "person_id"))
-    candidates = (
-        records.where(F.isnotnull("update_id"))
-        .union(repeated.join(exported, ["person_id"], "left_anti"))
-        .unionByName(_usual_values(repeated.join(exported, ["person_id"], "left_semi")), allowMissingColumns=True)
-    )
-    latest = (_best_present(name, *UPDATE_ORDER) for name in _ATTRIBUTES)
-    chosen = candidates.groupBy("person_id").agg(F.max("changed_at").alias("last_changed_at"), *latest)
-    return records.groupBy("person_id").agg(F.count_distinct("id").alias("n_ids")).join(chosen, "person_id")
+    persons = Slices.of(records, ["person_id"])
+    votes = _votes(records.where(F.isnull("update_id")), persons)
+    sizes = records.groupBy("person_id").agg(F.count_distinct("id").alias("n_ids"))
+    candidates = records.unionByName(votes, allowMissingColumns=True).unionByName(sizes, allowMissingColumns=True)
+    # Nulls come first, so an update beats a vote, and a vote beats an exported row.
+    chosen = (_best_present(name, *UPDATE_ORDER, "votes", name) for name in _ATTRIBUTES)
+    totals = F.max("n_ids").alias("n_ids"), F.max("changed_at").alias("last_changed_at")
+    return persons.aggregate(candidates, *totals, *chosen)
 
 
 def build_customer_master(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -48,18 +47,29 @@ def build_customer_master(spark: SparkSession, data_dir: str, output: str | None
     updates = read_updates(spark, data_dir).select(*ANALYSED, *UPDATE_ORDER)
     everything = updates.unionByName(read_customers(spark, data_dir).select(*ANALYSED), allowMissingColumns=True)
     with staged(nan_as_null(with_person_ids(everything.where(F.isnotnull("id"))))) as records:
-        persons, ids = master_records(records), records.select("id", "person_id").distinct()
+        several, singles = set_singles_apart(records, ["person_id"])
+        persons = master_records(several).unionByName(_as_master_records(singles))
+        ids = several.select("id", "person_id").distinct().union(singles.select("id", "person_id"))
         master = Published(spark, f"{output}/master", persons.schema)
         person_ids = Published(spark, f"{output}/person_ids", ids.schema)
         run_together(spark, [partial(master.replace, persons), partial(person_ids.replace, ids)])
     return master.read()
 
 
-def _usual_values(exported: DataFrame) -> DataFrame:
-    """Per person and attribute, the value that most of their ids hold, and the greatest on a tie."""
-    per_attribute = exported.groupingSets([["person_id", name] for name in _ATTRIBUTES], "person_id", *_ATTRIBUTES)
-    votes = per_attribute.agg(F.count_distinct("id").alias("votes"))
-    return votes.groupBy("person_id").agg(*(_best_present(name, "votes", name) for name in _ATTRIBUTES))
+def _as_master_records(singles: DataFrame) -> DataFrame:
+    """A person's only record leaves nothing to choose."""
+    totals = F.lit(1).alias("n_ids"), F.col("changed_at").alias("last_changed_at")
+    return singles.select("person_id", *totals, *_ATTRIBUTES)
+
+
+def _votes(exported: DataFrame, persons: Slices) -> DataFrame:
+    """Where a person's rows disagree, a row per value with the ids that hold it as ``votes``. Other cells are null."""
+    differing = (F.when(F.min(name) != F.max(name), place) for place, name in enumerate(_ATTRIBUTES))
+    disputes = persons.aggregate(exported, F.array_compact(F.array(*differing)).alias("places"))
+    disputed = Lookup.of(disputes.select("person_id", F.explode("places").alias("place")))
+    cells = (F.when(F.col("place") == place, F.col(name)).alias(name) for place, name in enumerate(_ATTRIBUTES))
+    ballots = disputed.join_few(exported, ["person_id"]).select("person_id", "id", *cells)
+    return ballots.groupBy("person_id", *_ATTRIBUTES).agg(F.count_distinct("id").alias("votes"))
 
 
 def _best_present(name: str, *order: str) -> Column:
