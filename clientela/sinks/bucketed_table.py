@@ -1,6 +1,7 @@
 """A stored table split by a hash of its key, so that lookups and merges touch only the buckets they need."""
 
 import math
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
@@ -10,26 +11,30 @@ from pyspark.sql import functions as F
 from clientela.operators.changes import latest_per_key
 from clientela.operators.joins import Lookup
 from clientela.sinks.stored_table import StoredTable, partition_folders
-from clientela.workspace import staged
+from clientela.workspace import MAX_OPEN_FILES, staged
 
 ROWS_PER_BUCKET = 2_000_000
 MIN_BUCKETS = 8
 
+# Every merge adds files to a bucket. Beyond this many, the next merge gathers its rows again.
+MAX_FILES_PER_BUCKET = 100
+
 
 @dataclass(frozen=True)
 class BucketedTable:
     """Each write has folders like ``bucket=3of8``, and a bucket's rows are those of the last write that has it.
 
     Reading is therefore a plain scan. The number of buckets is chosen when the table is replaced.
+    The rows that a merge leaves alone are copied by the task that reads them, without a shuffle.
     """
 
     table: StoredTable
     keys: Sequence[str]
 
     def replace(self, df: DataFrame, expected_rows: int, label: str = "") -> None:
-        """Make ``df`` the whole content, in one step."""
+        """Make ``df`` the whole content, in one step. It is shuffled only if a task cannot write to all buckets."""
         n_buckets = max(MIN_BUCKETS, math.ceil(expected_rows / ROWS_PER_BUCKET))
-        self._writer().replace(self._in_buckets(df, n_buckets), label)
+        self._writer().replace(self._in_buckets(df, n_buckets, gather=n_buckets >= MAX_OPEN_FILES), label)
 
     def merge(self, rows: DataFrame, order: Sequence[str], label: str = "") -> None:
         """Give each key of ``rows`` one row, its last by ``order``, in one step. Other buckets keep their files.
@@ -41,11 +46,14 @@ class BucketedTable:
         (key,) = self.keys
         with staged(latest_per_key(rows.select(*self.table.schema.names), key, order)) as arrived:
             changed, stored = Lookup.of(arrived.select(key)), self.read_around(arrived)
-            rivals = changed.join(stored.dropna(subset=list(order)), [key], "left_semi", hot_keys=False)
+            rivals = changed.join_few(stored.dropna(subset=list(order)), [key], "left_semi", hot_keys=False)
             contest = rivals.withColumn("_is_new", F.lit(False)).union(arrived.withColumn("_is_new", F.lit(True)))
             winners = latest_per_key(contest, key, [*order, "_is_new"]).drop("_is_new")
-            merged = changed.join(stored, [key], "left_anti").union(winners)
-            self._writer().append(self._in_buckets(merged, _count_buckets(self._folders())), label)
+            doubtful, untouched = changed.screen(stored, [key])
+            n_buckets = _count_buckets(self._folders())
+            moved = self._in_buckets(changed.join(doubtful, [key], "left_anti").union(winners), n_buckets, gather=True)
+            kept = self._in_buckets(untouched, n_buckets, gather=_is_scattered(stored))
+            self._writer().append(kept.union(moved), label)
 
     def read(self) -> DataFrame:
         return self.table.read_parts(list(self._folders().values()))
@@ -64,9 +72,10 @@ class BucketedTable:
         keys = (F.col(key).cast(self.table.schema[key].dataType) for key in self.keys)
         return F.concat(F.pmod(F.xxhash64(*keys), F.lit(n_buckets)).cast("string"), F.lit(f"of{n_buckets}"))
 
-    def _in_buckets(self, df: DataFrame, n_buckets: int) -> DataFrame:
+    def _in_buckets(self, df: DataFrame, n_buckets: int, gather: bool) -> DataFrame:
         """Unlike a repartition, a rebalance lets several tasks write the bucket of a hot key."""
-        return df.withColumn("bucket", self._bucket(n_buckets)).hint("rebalance", "bucket")
+        placed = df.withColumn("bucket", self._bucket(n_buckets))
+        return placed.hint("rebalance", "bucket") if gather else placed
 
     def _writer(self) -> StoredTable:
         return replace(self.table, partition_by=["bucket"])
@@ -74,3 +83,8 @@ class BucketedTable:
 
 def _count_buckets(folders: dict[str, str]) -> int:
     return next((int(bucket.partition("of")[2]) for bucket in folders), MIN_BUCKETS)
+
+
+def _is_scattered(stored: DataFrame) -> bool:
+    files = Counter(file.rpartition("/")[0] for file in stored.inputFiles())
+    return files.total() > MAX_FILES_PER_BUCKET * len(files)

@@ -7,7 +7,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from clientela.workspace import as_pattern
+from clientela.workspace import as_pattern, writing_unsorted
 
 FINISHED_MARK = "_SUCCESS"
 
@@ -20,8 +20,9 @@ class Format:
 
     def write(self, df: DataFrame, folder: str, partition_by: Sequence[str] = (), mode: str = "error") -> None:
         """Write the files and then :data:`FINISHED_MARK`, even on a cluster that has the mark switched off."""
-        writer = df.write.options(**self.write_options).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.option("partitionOverwriteMode", "static").partitionBy(*partition_by).save(folder, self.name, mode)
+        with writing_unsorted(df, partition_by) as writer:
+            writer.options(**self.write_options).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+            writer.option("partitionOverwriteMode", "static").save(folder, self.name, mode)
 
     def read(self, spark: SparkSession, folders: Sequence[str], schema: StructType, **options: str) -> DataFrame:
         return spark.read.load(list(map(as_pattern, folders)), self.name, schema, **self.read_options, **options)

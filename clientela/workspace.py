@@ -10,10 +10,14 @@ from pathlib import Path
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 
 CONCURRENT_ACTIONS = 8
 
+# A task that meets more partition folders than this sorts the rest of its rows.
+MAX_OPEN_FILES = 100
+_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+
 T = TypeVar("T")
 
 
@@ -120,8 +124,26 @@ def spread(scanned: DataFrame) -> DataFrame:
     return scanned.repartition(cores) if scanned.rdd.getNumPartitions() < 2 * cores else scanned
 
 
+@contextmanager
+def writing_unsorted(df: DataFrame, partition_by: Sequence[str]) -> Iterator[DataFrameWriter]:
+    """A writer whose tasks keep a file open per partition folder, instead of sorting all their rows by folder.
+
+    The session is changed only for the block, and not at all if it has its own limit on open files.
+    """
+    settings = df.sparkSession.conf
+    is_needed = bool(partition_by) and settings.get(_OPEN_FILES_SETTING, None) is None
+    if is_needed:
+        settings.set(_OPEN_FILES_SETTING, MAX_OPEN_FILES)
+    try:
+        yield df.write.partitionBy(*partition_by)
+    finally:
+        if is_needed:
+            settings.unset(_OPEN_FILES_SETTING)
+
+
 def _write_and_read(df: DataFrame, folder: str, partition_by: Sequence[str]) -> DataFrame:
-    df.write.partitionBy(*partition_by).parquet(folder)
+    with writing_unsorted(df, partition_by) as writer:
+        writer.parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(as_pattern(folder))
 
 
