@@ -36,6 +36,19 @@ TEXT = Format("text")
 # One JSON document per line, which document stores import as it is. Nulls are written out.
 DOCUMENTS = Format("json", {"ignoreNullFields": "false"}, {"mode": "FAILFAST"})
 
+# The same lines in gzip files, since the field names that every document repeats are most of its bytes.
+# Such a file is read by one task, so files are kept small.
+COMPRESSED_DOCUMENTS = Format(
+    "json",
+    write_options={
+        **DOCUMENTS.write_options,
+        "compression": "gzip",
+        "zlib.compress.level": "THREE",
+        "maxRecordsPerFile": "1000000",
+    },
+    read_options=DOCUMENTS.read_options,
+)
+
 _CSV_DIALECT = {"header": "true", "escape": '"', "lineSep": "\n"}
 CSV = Format(
     "csv",

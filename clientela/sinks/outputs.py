@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.types import DateType, IntegerType, StringType, StructField, StructType
 
 from clientela.schema import CURATED, LINES, RAW, nullable
-from clientela.sinks.formats import CSV, DOCUMENTS
+from clientela.sinks.formats import COMPRESSED_DOCUMENTS, CSV, DOCUMENTS
 from clientela.sinks.published import Published
 
 _CURATED_DOCUMENT = nullable(
@@ -45,8 +45,8 @@ def raw_collection(spark: SparkSession, location: str) -> Published:
 
 
 def curated_collection(spark: SparkSession, location: str) -> Published:
-    """The curated rows as JSON documents, with the registration date as text."""
-    return Published(spark, location, _CURATED_DOCUMENT, DOCUMENTS)
+    """The curated rows as gzipped JSON documents, with the registration date as text."""
+    return Published(spark, location, _CURATED_DOCUMENT, COMPRESSED_DOCUMENTS)
 
 
 def curated_csv(spark: SparkSession, location: str) -> Published:

@@ -33,6 +33,11 @@ def texts(location: str) -> list[str]:
     return [file.read_text() for file in Path(location).rglob("part-*")]
 
 
+def unzipped_texts(location: str) -> list[str]:
+    """The same for an output whose files must all be gzipped."""
+    return [gzip.decompress(file.read_bytes()).decode() for file in Path(location).rglob("part-*")]
+
+
 @pytest.fixture(scope="module")
 def exports(tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("exports")
@@ -67,7 +72,7 @@ def test_a_half_written_output_is_never_read_and_a_restart_leaves_one_copy(spark
         control_totals(spark, delivered)
     assert_same_rows(deliver_campaign(spark, exports, delivered).collect(), TOTALS)
     assert "".join(texts(delivered.raw_collection)).count("\n") == 5
-    assert "".join(texts(delivered.curated_collection)).count("\n") == 4
+    assert "".join(unzipped_texts(delivered.curated_collection)).count("\n") == 4
     assert spark.read.csv(delivered.curated_csv, header=True).count() == 4
 
 
@@ -86,10 +91,10 @@ def test_the_csv_export_is_plain_csv_with_a_header_in_every_file(spark, delivere
 
 
 def test_documents_have_every_field_and_explicit_nulls(spark, delivered):
-    def by_id(location: str) -> dict[int, dict]:
-        return {row["ID"]: row for row in map(json.loads, "".join(texts(location)).splitlines())}
+    def by_id(files: list[str]) -> dict[int, dict]:
+        return {row["ID"]: row for row in map(json.loads, "".join(files).splitlines())}
 
-    raw, curated = by_id(delivered.raw_collection)[2], by_id(delivered.curated_collection)[3]
+    raw, curated = by_id(texts(delivered.raw_collection))[2], by_id(unzipped_texts(delivered.curated_collection))[3]
     assert list(raw) == schema.RAW.names and (raw["Income"], raw["Education"]) == (None, "Graduation")
     assert list(curated) == schema.CURATED.names
     assert (curated["AnoNascimento"], curated["Data_cadastro"], curated["FaixadeIdade"]) == ("85", "2013-04-25", None)
