@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from clientela.functions.categories import translated
 from clientela.operators.columns import nan_as_null
-from clientela.operators.duplicates import key_conflicts, twin_groups
+from clientela.operators.duplicates import key_conflicts, set_singles_apart, twin_groups
+from clientela.operators.grouping import aggregate_in_slices
 from clientela.plans.curation.customers import collapsed_status, complete_customers
 from clientela.schema import ANALYSED, CATEGORIES, CUSTOMERS, PROFILE
 from clientela.sources.tables import read_customers
@@ -35,7 +36,8 @@ def twin_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_twins(complete: DataFrame) -> DataFrame:
     """One row per distinct profile, with its smallest id, its greatest response and its number of rows."""
     merged = F.min("id").alias("id"), F.max("response").alias("response"), F.count("*").alias("n_rows")
-    return complete.groupBy(*PROFILE).agg(*merged).select(*ANALYSED, "n_rows")
+    repeats, singles = set_singles_apart(complete.select(*ANALYSED), PROFILE)
+    return singles.withColumn("n_rows", F.lit(1)).unionByName(aggregate_in_slices(repeats, PROFILE, *merged))
 
 
 def merge_twin_customers(spark: SparkSession, data_dir: str) -> DataFrame:
