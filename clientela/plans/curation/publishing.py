@@ -35,8 +35,8 @@ def export_curated_collection(
 def store_curated_by_year(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the curated table with a folder per registration year, and summarize each stored year.
 
-    Every scan task writes its own share of each year. A shuffle by year would leave a handful of
-    tasks to write everything.
+    Every scan task writes its own share of each year as it reads it, without sorting its rows first.
+    A shuffle by year would leave a handful of tasks to write everything.
     """
     table = outputs.curated_by_year(spark, output or new_folder(spark, "curated-by-year"))
     table.replace(curate_customers(spark, data_dir).withColumn("AnoCadastro", F.year("Data_cadastro")))
