@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 from clientela.operators.joins import Lookup
 from clientela.workspace import checkpoint, checkpoint_and_measure
 
+# The parents are joined twice in each of about eight steps, and every broadcast of them is collected anew.
+USUAL_JOINS = 16
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Each ``member`` of a component with its ``root``, the smallest id. Roots themselves get no row.
@@ -21,7 +24,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     high, low, parent, any_moved = F.col("high"), F.col("low"), F.col("parent"), F.max("moved")
     edges = checkpoint(_oriented(links, *links.columns))
     while True:
-        parents = Lookup.of(edges.groupBy("high").agg(F.min("low").alias("parent")))
+        parents = Lookup.of(edges.groupBy("high").agg(F.min("low").alias("parent")), USUAL_JOINS)
         low_parents = parents.renamed({"high": "low", "parent": "low_parent"})
         moved = low_parents.join(parents.join(edges, ["high"]), ["low"], "left").select(
             F.when(low == parent, high).otherwise(parent).alias("one_end"),

@@ -41,9 +41,10 @@ class Lookup:
     is_small: bool
 
     @classmethod
-    def of(cls, df: DataFrame) -> Self:
+    def of(cls, df: DataFrame, n_broadcasts: int = 1) -> Self:
+        """Tables that are joined again and again, as in a loop, share the limit among their ``n_broadcasts``."""
         table, size = checkpoint_and_measure(df, rows=F.count("*"), bytes=F.sum(_row_bytes(df)))
-        return cls(table, size["rows"], (size["bytes"] or 0) <= _broadcast_limit(df))
+        return cls(table, size["rows"], (size["bytes"] or 0) * n_broadcasts <= _broadcast_limit(df))
 
     def renamed(self, names: Mapping[str, str]) -> Self:
         return replace(self, table=self.table.toDF(*(names.get(name, name) for name in self.table.columns)))
