@@ -1,7 +1,5 @@
 """Watching the updates for missing incomes and for known customers under new ids."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -11,7 +9,9 @@ from clientela.functions.arithmetic import percent
 from clientela.functions.missing import is_missing
 from clientela.operators.changes import fingerprint
 from clientela.operators.columns import drop_incomplete
-from clientela.operators.joins import join_lookup
+from clientela.operators.duplicates import set_singles_apart
+from clientela.operators.grouping import aggregate_in_slices
+from clientela.operators.joins import Lookup, join_lookup
 from clientela.operators.summaries import sum_by
 from clientela.schema import ANALYSED, CUSTOMERS, PROFILE, nullable
 from clientela.sinks.bucketed_table import BucketedTable
@@ -19,7 +19,7 @@ from clientela.sinks.stored_table import StoredTable
 from clientela.sources.tables import read_customers
 from clientela.streaming.runner import first_arrivals, replay_updates, start_stream
 from clientela.vocabulary import TOLERATED_MISSING_PCT
-from clientela.workspace import checkpoint, checkpoint_and_measure, new_folder, run_together
+from clientela.workspace import checkpoint, checkpoint_and_measure, new_folder
 
 MAX_ALERT_PARTS = 16
 
@@ -91,22 +91,21 @@ class KnownCustomers:
     def build(self, customers: DataFrame) -> None:
         """Index ``customers``, unless the index is of the very same rows."""
         n_rows, label = customers.agg(F.count("*"), fingerprint(ANALYSED)).first()
-        twins = F.min("id").alias("twin_id"), F.count_distinct("id").alias("n_twins")
-        profiles = drop_incomplete(customers, ANALYSED).groupBy(*PROFILE).agg(*twins)
-        writes = [
-            partial(self._ids.replace, customers.select("id").dropna().distinct(), n_rows, label),
-            partial(self._profiles.replace, profiles, n_rows, label),
-        ]
-        run_together(customers.sparkSession, writes)
+        self._ids.replace(customers.select("id").dropna().distinct(), n_rows, label)
+        if not self._profiles.table.holds(label):
+            repeats, singles = set_singles_apart(drop_incomplete(customers, ANALYSED).select(*PROFILE, "id"), PROFILE)
+            twins = F.min("id").alias("twin_id"), F.count_distinct("id").alias("n_twins")
+            alone = singles.withColumnRenamed("id", "twin_id").withColumn("n_twins", F.lit(1))
+            self._profiles.replace(alone.unionByName(aggregate_in_slices(repeats, PROFILE, *twins)), n_rows, label)
 
     def find_twins(self, updates: DataFrame) -> DataFrame:
         """The alerts for a batch of updates."""
         arrived = checkpoint(drop_incomplete(updates, ANALYSED).select("update_id", "id", "changed_at", *PROFILE))
         ids = arrived.select("id").distinct()
-        known_ids = join_lookup(self._ids.read_around(arrived), ids, ["id"], "left_semi", hot_keys=False)
+        known_ids = Lookup.of(ids).join_few(self._ids.read_around(arrived), ["id"], "left_semi", hot_keys=False)
         newcomers = checkpoint(join_lookup(arrived, known_ids, ["id"], "left_anti"))
-        profiles = newcomers.select(*PROFILE).distinct()
-        twins = join_lookup(self._profiles.read_around(newcomers), profiles, PROFILE, "left_semi", hot_keys=False)
+        profiles = Lookup.of(newcomers.select(*PROFILE).distinct())
+        twins = profiles.join_few(self._profiles.read_around(newcomers), PROFILE, "left_semi", hot_keys=False)
         return join_lookup(newcomers, twins, PROFILE).select(*_TWIN_ALERTS.names).distinct()
 
 
