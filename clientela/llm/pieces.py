@@ -3,6 +3,7 @@
 import json
 from collections.abc import Iterator
 from itertools import chain
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +13,7 @@ from tokenizers import Tokenizer
 
 from clientela.llm.arrays import bounds_of, from_binary, owners, ranges, slices_of, to_binary
 from clientela.llm.rows import id_and_text, identified
-from clientela.llm.tasks import broadcast_model, use_small_batches
+from clientela.llm.tasks import broadcast_recipe, use_small_batches
 from clientela.llm.words import SPACE
 
 SLICE_BYTES = 6 * 1024 * 1024
@@ -34,8 +35,9 @@ def tokenize_into_pieces(docs: DataFrame, tokenizer_file: str, max_tokens: int,
     Null ids are left out, a repeated id counts once, and an empty table gives no rows.
     """
     use_small_batches(docs.sparkSession)
-    # Each worker unpacks a broadcast once. The library never frees all that a tokenizer has used.
-    encoder = broadcast_model(docs.sparkSession, WordEncoder(Tokenizer.from_file(tokenizer_file)))
+    # The library never frees all that a tokenizer has used, so only workers build one, and each of them once.
+    definition = Path(tokenizer_file).read_bytes()
+    encoder = broadcast_recipe(docs.sparkSession, lambda: WordEncoder(Tokenizer.from_buffer(definition)))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices_of(batches, "text", SLICE_BYTES):

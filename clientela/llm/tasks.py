@@ -1,8 +1,14 @@
 """Handing rows and models to Python tasks in portions of bounded size."""
 
+import io
 import math
+import operator
 import pickle
+import pkgutil
+from collections.abc import Callable
+from typing import TypeVar
 
+import pyarrow as pa
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +20,8 @@ SMALLEST_GROUP_SHARE = 1 / 32
 
 BATCH_BYTES_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 * 1024 * 1024
 
+T = TypeVar("T")
+
 
 def use_small_batches(spark: SparkSession) -> None:
     """Limit the batches sent to Python, unless the session has a limit of its own.
@@ -42,9 +50,41 @@ def dealt_out(df: DataFrame, group: str, n_groups: int) -> GroupedData:
 
 def broadcast_model(spark: SparkSession, model: object) -> Broadcast:
     """Broadcast an object whose size depends on no data. Unlike a plain broadcast, it takes its class along."""
+    return spark.sparkContext.broadcast(_CallOnArrival(pickle.loads, cloudpickle.dumps(model)))
+
+
+def broadcast_recipe(spark: SparkSession, build: Callable[[], object]) -> Broadcast:
+    """A broadcast whose value each worker makes once by calling ``build``, so that this process never holds it."""
+    with_code = _CallOnArrival(pickle.loads, cloudpickle.dumps(build))
+    return spark.sparkContext.broadcast(_CallOnArrival(operator.call, with_code))
+
+
+def fit_in_task(sample: DataFrame, fit: Callable[[pa.Table], T]) -> T | None:
+    """What ``fit`` makes of a sample of bounded size, or nothing without rows. Only the model leaves the executor."""
+
+    def fitted(rows: pa.Table) -> pa.Table:
+        model = io.BytesIO()
+        _WithoutCode(model).dump(fit(rows))
+        return pa.table({"model": [model.getvalue()]})
+
+    models = sample.groupBy().applyInArrow(fitted, "model binary").collect()
+    return pickle.loads(models[0].model) if models else None
+
+
+class _CallOnArrival:
+    """Is unpickled as the result of a call."""
+
+    def __init__(self, function: Callable, *arguments: object):
+        self._call = function, arguments
+
+    def __reduce__(self) -> tuple:
+        return self._call
+
 
-    class WithCode:
-        def __reduce__(self) -> tuple:
-            return pickle.loads, (cloudpickle.dumps(model),)
+class _WithoutCode(pickle.Pickler):
+    """Refers to this package's classes by name, also in a task that has only copies of them."""
 
-    return spark.sparkContext.broadcast(WithCode())
+    def reducer_override(self, value: object) -> tuple:
+        if isinstance(value, type) and value.__module__.startswith(f"{__package__}."):
+            return pkgutil.resolve_name, (f"{value.__module__}:{value.__name__}",)
+        return NotImplemented

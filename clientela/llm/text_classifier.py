@@ -10,6 +10,7 @@ import math
 import string
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import pairwise
 from typing import Self
 
@@ -89,15 +90,30 @@ class Lexicon:
         return np.append(self.indices, -1)[positions], bounds_of(n_windows)
 
 
+@dataclass(frozen=True)
+class Evidence:
+    """The few features that speak for label 1, and by how many log odds."""
+
+    features: np.ndarray
+    log_odds: np.ndarray
+
+    @cached_property
+    def table(self) -> np.ndarray:
+        """The log odds of every feature, 16 MB that are laid out only where texts are read."""
+        table = np.zeros(1 << FEATURE_BITS, np.float32)
+        table[self.features] = self.log_odds
+        return table
+
+
 @dataclass(frozen=True)
 class TextClassifier:
-    """A trained model. Its size, about 20 MB, depends on no data."""
+    """A trained model: 4 MB of embeddings, and evidence for some of a fixed number of features."""
 
     settings: Settings
     weights: recurrent.Weights
     word_embeddings: np.ndarray
     trigram_embeddings: np.ndarray
-    evidence: np.ndarray
+    evidence: Evidence
 
     @classmethod
     def fit(cls, texts: pa.Array, labels: np.ndarray, positive_share: float, settings: Settings) -> Self:
@@ -109,6 +125,7 @@ class TextClassifier:
         weights = recurrent.initial_weights(2 * EMBEDDING_SIZE + 1 + len(GRAM_SIZES), settings.hidden_size, rng)
         embeddings = np.zeros((2, EMBEDDING_ROWS, EMBEDDING_SIZE), np.float32)
         model, optimiser = cls(settings, weights, *embeddings, _evidence(counts, prior)), recurrent.Adam(weights)
+        del counts
         n_positive = round(settings.batch_texts * min(max(positive_share, 0.25), 0.75))
         draws = [(np.flatnonzero(labels == 0), settings.batch_texts - n_positive), (np.flatnonzero(labels), n_positive)]
         for step in range(settings.steps):
@@ -126,15 +143,15 @@ class TextClassifier:
             parts.append(recurrent.sigmoid(top.astype(np.float64)) * (np.diff(lexicon.bounds) > 0))
         return np.concatenate(parts)
 
-    def _inputs(self, lexicon: Lexicon, evidence: np.ndarray) -> np.ndarray:
+    def _inputs(self, lexicon: Lexicon, evidence: Evidence) -> np.ndarray:
         """The input vector of each distinct word, and a last row of zeros for padding."""
         firsts, n_grams = lexicon.gram_bounds[:-1], np.diff(lexicon.gram_bounds).astype(np.float32)
         trigrams = self.trigram_embeddings.take(lexicon.gram_features[0] % EMBEDDING_ROWS, axis=0)
         columns = [
             self.word_embeddings.take(lexicon.word_features % EMBEDDING_ROWS, axis=0),
             np.add.reduceat(trigrams, firsts) / n_grams[:, None],
-            evidence[lexicon.word_features, None],
-            np.maximum.reduceat(evidence.take(lexicon.gram_features), firsts, axis=1).T,
+            evidence.table[lexicon.word_features, None],
+            np.maximum.reduceat(evidence.table.take(lexicon.gram_features), firsts, axis=1).T,
         ]
         return np.pad(np.hstack(columns), ((0, 1), (0, 0)))
 
@@ -142,7 +159,7 @@ class TextClassifier:
         parts = np.array_split(windows, math.ceil(windows.shape[1] / _WINDOWS_AT_ONCE), axis=1)
         return np.concatenate([recurrent.logits(self.weights, inputs.take(part, axis=0)) for part in parts])
 
-    def _learn(self, batch: list[Lexicon], evidence: list[np.ndarray], optimiser: recurrent.Adam, decay: float) -> None:
+    def _learn(self, batch: list[Lexicon], evidence: list[Evidence], optimiser: recurrent.Adam, decay: float) -> None:
         """One step on the top window of each text. ``batch`` and ``evidence`` have one entry per label."""
         tops, top_inputs = [], []
         for lexicon, statistics in zip(batch, evidence):
@@ -174,23 +191,22 @@ def _lexicons(texts: pa.Array) -> Iterator[Lexicon]:
 
 def _label_counts(texts: pa.Array, labels: np.ndarray) -> np.ndarray:
     """Per label and feature, the number of texts that have the feature."""
-    counts = np.zeros((2, 1 << FEATURE_BITS), np.float32)
+    counts = np.zeros((2, 1 << FEATURE_BITS), np.min_scalar_type(len(labels)))
     by_text = (features for lexicon in _lexicons(texts) for features in lexicon.features_by_text())
     for label, features in zip(labels, by_text):
         counts[label][features] += 1
     return counts
 
 
-def _evidence(counts: np.ndarray, prior: float, own: tuple[int, int] = (0, 0)) -> np.ndarray:
-    """By how many log odds the Wilson lower bound of each feature's positive share exceeds the prior, or 0."""
+def _evidence(counts: np.ndarray, prior: float, own: tuple[int, int] = (0, 0)) -> Evidence:
+    """By how many log odds the Wilson lower bound of each feature's positive share exceeds the prior, if it does."""
     seen = np.flatnonzero(counts[1] > own[1])
-    positive = counts[1, seen] - own[1]
-    total = positive + np.maximum(counts[0, seen] - own[0], 0)
+    positive = counts[1, seen].astype(np.float32) - own[1]
+    total = positive + np.maximum(counts[0, seen].astype(np.float32) - own[0], 0)
     margin = CONFIDENCE * np.sqrt(positive * (1 - positive / total) + CONFIDENCE**2 / 4)
     lower_bound = (positive + CONFIDENCE**2 / 2 - margin) / (total + CONFIDENCE**2)
-    evidence = np.zeros(counts.shape[1], np.float32)
-    evidence[seen] = np.maximum(_logit(lower_bound) - _logit(prior), 0)
-    return evidence
+    excess = (_logit(lower_bound) - _logit(prior)).astype(np.float32)
+    return Evidence(seen[excess > 0].astype(np.int32), excess[excess > 0])
 
 
 def _logit(share: np.ndarray | float) -> np.ndarray:

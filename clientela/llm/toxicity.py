@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from clientela.functions.binding import computed_once
 from clientela.llm.rows import id_and_text
-from clientela.llm.tasks import broadcast_model, use_small_batches
+from clientela.llm.tasks import broadcast_model, fit_in_task, use_small_batches
 from clientela.llm.text_classifier import Settings, TextClassifier
 
 TOXIC_FROM = 0.5
@@ -23,7 +23,7 @@ def fit_toxicity(
     """Learn from the documents whose ``toxic`` in ``labels`` is 0 or 1. Gives no model unless both labels occur.
 
     The sample takes whole texts of up to ``max_text_bytes`` in hash order, at most ``max_rows`` and ``max_bytes``
-    for each label, and is all that reaches the fitting process. Null ids, null or empty texts, other label values
+    for each label, and is all that reaches the fitting task. Null ids, null or empty texts, other label values
     and ids or texts with both labels are not learned from. Repeated rows and copies of a text count once.
     """
     texts = id_and_text(docs)
@@ -35,12 +35,16 @@ def fit_toxicity(
     fitting = texts.join(F.broadcast(chosen), "doc_id").where(F.octet_length("text").between(1, max_text_bytes))
     bytes_so_far = F.sum(F.octet_length("text")).over(Window.partitionBy("toxic").orderBy(F.xxhash64("text")))
     bounded = _undisputed(fitting, "text").withColumn("bytes", bytes_so_far).where(F.col("bytes") <= max_bytes)
-    sample = bounded.withColumn("text", F.make_valid_utf8("text")).toArrow()
-    sample = sample.sort_by([("toxic", "ascending"), ("bytes", "ascending")])
-    if len(sample["toxic"].unique()) < 2:
-        return None
-    toxic_share = n_labelled[1] / sum(n_labelled.values())
-    return TextClassifier.fit(sample["text"].combine_chunks(), sample["toxic"].to_numpy(), toxic_share, settings)
+
+    def fit(sample: pa.Table) -> TextClassifier | None:
+        if len(sample["toxic"].unique()) < 2:
+            return None
+        (rows,) = sample.sort_by([("toxic", "ascending"), ("bytes", "ascending")]).combine_chunks().to_batches()
+        toxic_share = n_labelled[1] / sum(n_labelled.values())
+        return TextClassifier.fit(rows["text"], rows["toxic"].to_numpy(), toxic_share, settings)
+
+    use_small_batches(docs.sparkSession)
+    return fit_in_task(bounded.withColumn("text", F.make_valid_utf8("text")), fit)
 
 
 def score_toxicity(docs: DataFrame, model: TextClassifier | None) -> DataFrame:

@@ -1,4 +1,5 @@
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -82,6 +83,22 @@ def test_the_sample_keeps_to_its_bounds(spark, monkeypatch, max_rows, max_bytes,
     assert fit_toxicity(docs, docs.withColumn("toxic", F.col("doc_id") % 2), max_rows, max_bytes) == [expected] * 2
 
 
+def test_the_calling_process_holds_neither_the_sample_nor_tables_of_all_features(spark, model):
+    rng = random.Random(4)
+    docs = documents(spark, [invented_text(rng, number % 2) for number in range(60)])
+    scoring = TextClassifier.probabilities
+    tracemalloc.start()
+    try:
+        fitted = fit_toxicity(docs, docs.withColumn("toxic", F.col("doc_id") % 2), settings=Settings(steps=2))
+        scored = score_toxicity(docs, fitted)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 32 * 1024 * 1024
+    assert type(fitted) is type(model) is TextClassifier and TextClassifier.probabilities is scoring
+    assert [0 < row.score < 1 for row in scored.collect()] == [True] * 60
+
+
 def test_held_out_accuracy_on_the_generated_documents(spark, sample_dir):
     data_dir = sample_dir.replace("sf0.01", "sf0.1")
     scores = queries.toxicity_scores(spark, data_dir).where("held_out")
