@@ -29,7 +29,7 @@ def choose_audience(customers: DataFrame, model_location: str, revenue: int, cos
     model = LinearModel.from_terms(terms, response_features(), is_logistic=True)
     scored = model.predict(merge_twins(drop_incomplete(customers, ANALYSED)), "score")
     profit = F.col("score") * revenue - cost
-    best = scored.groupBy("id").agg(F.max("score").alias("score"))
+    best = stage(scored.groupBy("id").agg(F.max("score").alias("score")))
     return best.withColumns({"expected_profit": profit, "contact": profit > 0})
 
 
@@ -38,7 +38,7 @@ def build_campaign_audience(spark: SparkSession, data_dir: str, output: str | No
     output, export = output or new_folder(spark, "audience"), read_customers(spark, data_dir)
     store_response_model(export, f"{output}/model")
     current, prices = upsert_customer_updates(spark, data_dir, f"{output}/current"), usual_prices(export)
-    audience = stage(choose_audience(current, f"{output}/model", prices["z_revenue"], prices["z_costcontact"]))
+    audience = choose_audience(current, f"{output}/model", prices["z_revenue"], prices["z_costcontact"])
     contacts = audience.where("contact").drop("contact")
     Published(spark, f"{output}/contact_list", contacts.schema).copy_from(contacts)
     return audience

@@ -19,6 +19,7 @@ from clientela.operators.columns import nan_as_null
 from clientela.plans.curation.customers import curate, enrich, to_portuguese
 from clientela.schema import ANALYSED, CURATED, CUSTOMERS, UPDATE_ORDER, UPDATES
 from clientela.sinks.bucketed_table import BucketedTable
+from clientela.sinks.formats import COMPACT_PARQUET
 from clientela.sinks.latest_table import LatestTable
 from clientela.sinks.stored_table import StoredTable
 from clientela.sources.tables import read_customers, read_updates
@@ -43,7 +44,7 @@ class RawCustomers:
     def __init__(self, spark: SparkSession, location: str):
         self._spark = spark
         columns = StructType([*CUSTOMERS, *(UPDATES[name] for name in UPDATE_ORDER)])
-        self._rows = BucketedTable(StoredTable(spark, f"{location}/customers", columns), ["id"])
+        self._rows = BucketedTable(StoredTable(spark, f"{location}/customers", columns, COMPACT_PARQUET), ["id"])
         self.quarantine = LatestTable(
             StoredTable(spark, f"{location}/quarantine", UPDATES), "update_id", ["changed_at"]
         )

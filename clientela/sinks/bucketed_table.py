@@ -19,6 +19,9 @@ MIN_BUCKETS = 8
 # Every merge adds files to a bucket. Beyond this many, the next merge gathers its rows again.
 MAX_FILES_PER_BUCKET = 100
 
+# Rows that are not gathered leave a file per task in each bucket. So few tasks leave room for many merges.
+MAX_WRITING_TASKS = 36
+
 
 @dataclass(frozen=True)
 class BucketedTable:
@@ -34,7 +37,7 @@ class BucketedTable:
     def replace(self, df: DataFrame, expected_rows: int, label: str = "") -> None:
         """Make ``df`` the whole content, in one step. It is shuffled only if a task cannot write to all buckets."""
         n_buckets = max(MIN_BUCKETS, math.ceil(expected_rows / ROWS_PER_BUCKET))
-        self._writer().replace(self._in_buckets(df, n_buckets, gather=n_buckets >= MAX_OPEN_FILES), label)
+        self._writer().replace(self._newly_in_buckets(df, n_buckets), label)
 
     def merge(self, rows: DataFrame, order: Sequence[str], label: str = "") -> None:
         """Give each key of ``rows`` one row, its last by ``order``, in one step. Other buckets keep their files.
@@ -46,14 +49,17 @@ class BucketedTable:
         (key,) = self.keys
         with staged(latest_per_key(rows.select(*self.table.schema.names), key, order)) as arrived:
             changed, stored = Lookup.of(arrived.select(key)), self.read_around(arrived)
-            rivals = changed.join_few(stored.dropna(subset=list(order)), [key], "left_semi", hot_keys=False)
-            contest = rivals.withColumn("_is_new", F.lit(False)).union(arrived.withColumn("_is_new", F.lit(True)))
-            winners = latest_per_key(contest, key, [*order, "_is_new"]).drop("_is_new")
+            n_buckets, is_scattered = _count_buckets(self._folders()), _is_scattered(stored)
             doubtful, untouched = changed.screen(stored, [key])
-            n_buckets = _count_buckets(self._folders())
-            moved = self._in_buckets(changed.join(doubtful, [key], "left_anti").union(winners), n_buckets, gather=True)
-            kept = self._in_buckets(untouched, n_buckets, gather=_is_scattered(stored))
-            self._writer().append(kept.union(moved), label)
+            placed = self._in_buckets(untouched, n_buckets, gather=is_scattered)
+            moved, ranked = _few_unmatched(doubtful, changed, key), stored.dropna(subset=list(order))
+            if not is_scattered and ranked.isEmpty():
+                placed = placed.union(self._newly_in_buckets(arrived, n_buckets))
+            else:
+                rivals = changed.join_few(ranked, [key], "left_semi", hot_keys=False)
+                contest = rivals.withColumn("_is_new", F.lit(False)).union(arrived.withColumn("_is_new", F.lit(True)))
+                moved = moved.union(latest_per_key(contest, key, [*order, "_is_new"]).drop("_is_new"))
+            self._writer().append(placed.union(self._in_buckets(moved, n_buckets, gather=True)), label)
 
     def read(self) -> DataFrame:
         return self.table.read_parts(list(self._folders().values()))
@@ -77,6 +83,10 @@ class BucketedTable:
         placed = df.withColumn("bucket", self._bucket(n_buckets))
         return placed.hint("rebalance", "bucket") if gather else placed
 
+    def _newly_in_buckets(self, df: DataFrame, n_buckets: int) -> DataFrame:
+        gather = n_buckets >= MAX_OPEN_FILES
+        return self._in_buckets(df if gather else df.coalesce(MAX_WRITING_TASKS), n_buckets, gather)
+
     def _writer(self) -> StoredTable:
         return replace(self.table, partition_by=["bucket"])
 
@@ -85,6 +95,14 @@ def _count_buckets(folders: dict[str, str]) -> int:
     return next((int(bucket.partition("of")[2]) for bucket in folders), MIN_BUCKETS)
 
 
+def _few_unmatched(rows: DataFrame, changed: Lookup, key: str) -> DataFrame:
+    """The few ``rows`` whose key has not changed. Of nearly all others, only the key is shuffled."""
+    if changed.is_small:
+        return changed.join(rows, [key], "left_anti")
+    unchanged = changed.join(rows.select(key).distinct(), [key], "left_anti", hot_keys=False)
+    return Lookup.of(unchanged).join_few(rows, [key], "left_semi")
+
+
 def _is_scattered(stored: DataFrame) -> bool:
     files = Counter(file.rpartition("/")[0] for file in stored.inputFiles())
     return files.total() > MAX_FILES_PER_BUCKET * len(files)

@@ -30,6 +30,9 @@ class Format:
 
 PARQUET = Format("parquet")
 
+# For large tables that are rewritten again and again.
+COMPACT_PARQUET = Format("parquet", {"compression": "zstd"})
+
 # One line of text per row of a single string column.
 TEXT = Format("text")
 

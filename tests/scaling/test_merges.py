@@ -1,10 +1,16 @@
 """A merge shuffles what it changes, and the rest only now and then to keep files few."""
 
+from pyspark.sql import functions as F
+
+from clientela.operators.joins import BROADCAST_LIMIT_SETTING
 from clientela.plans.updates.stored_customers import RawCustomers, refresh_curated_customers
 from clientela.sinks import bucketed_table
+from clientela.sources.tables import read_customers, read_updates
+from clientela.workspace import checkpoint
 from tests.builders import customer, table_frame, update
 from tests.comparison import assert_matches_sql
-from tests.costs import with_shuffled_bytes
+from tests.costs import one_shuffle, with_shuffled_bytes
+from tests.sessions import session_with
 
 
 def test_deliveries_do_not_shuffle_the_customers_that_they_leave_alone(tight, market_dir, export_bytes):
@@ -22,3 +28,24 @@ def test_a_bucket_of_many_files_is_gathered_again(tight, tmp_path, monkeypatch):
     now = set(table.read().inputFiles())
     assert (len(files - now), len(now - files)) == (4, 1)
     assert dict(table.read().select("id", "update_id").collect()) == dict.fromkeys(range(400)) | {7: 1}
+
+
+def test_an_export_of_many_splits_is_not_shuffled_by_the_first_delivery(tight, market_dir, export_bytes, tmp_path):
+    table = RawCustomers(tight, str(tmp_path))
+    table.start(checkpoint(read_customers(tight, market_dir).repartition(bucketed_table.MAX_FILES_PER_BUCKET + 1)))
+    _, shuffled = with_shuffled_bytes(tight, lambda: table.apply(read_updates(tight, market_dir)))
+    assert_matches_sql(table.read(), market_dir, "upsert_customer_updates")
+    assert shuffled < export_bytes / 5
+
+
+def test_a_first_delivery_too_large_to_broadcast_is_shuffled_whole_only_once(tight, market_dir, tmp_path):
+    session = session_with(tight, {BROADCAST_LIMIT_SETTING: "100000", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    export, table = read_customers(session, market_dir), RawCustomers(session, str(tmp_path))
+    sent = read_updates(session, market_dir).select("changed_at", "received_at")
+    times = {name: F.lit("2014-10-01").cast(data_type) for name, data_type in sent.dtypes}
+    delivery = export.where("id % 2 = 0").withColumns({"update_id": F.col("id"), **times})
+    table.start(export)
+    _, shuffled = with_shuffled_bytes(session, lambda: table.apply(delivery))
+    expected = export.withColumn("update_id", F.when(F.col("id") % 2 == 0, F.col("id")))
+    assert table.read().select(*expected.columns).sort("id").collect() == expected.sort("id").collect()
+    assert shuffled < 2 * one_shuffle(delivery)
