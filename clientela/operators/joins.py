@@ -76,12 +76,15 @@ class Lookup:
         joined = self.join(possible, on, how, hot_keys)
         return joined.unionByName(unmatched, allowMissingColumns=True) if how in ("left", "left_anti") else joined
 
-    def screen(self, rows: DataFrame, on: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    def screen(self, rows: DataFrame, on: Sequence[str], exact_if_small: bool = False) -> tuple[DataFrame, DataFrame]:
         """Divide ``rows``, without shuffling them, into those that may have a match and those that have none.
 
         Rows with equal keys go the same way. The screen is a Bloom filter that stays within the broadcast limit,
-        so with very many keys it lets more strangers through.
+        so with very many keys it lets more strangers through. With ``exact_if_small``, a table under that limit
+        is its own screen and lets none through.
         """
+        if exact_if_small and self.is_small:
+            return self.join(rows, on, "left_semi"), self.join(rows, on, "left_anti")
         n_words = max(1, min(self.n_rows // KEYS_PER_SCREEN_WORD, _broadcast_limit(rows) // BYTES_PER_SCREEN_WORD))
         key_hash = F.xxhash64(*(F.col(key).try_cast(self.table.schema[key].dataType) for key in on))
         word = F.pmod(F.shiftright("_key_hash", 18), F.lit(n_words))

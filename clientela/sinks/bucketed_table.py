@@ -8,6 +8,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clientela.functions.missing import is_complete
 from clientela.operators.changes import latest_per_key
 from clientela.operators.joins import Lookup
 from clientela.sinks.stored_table import StoredTable, partition_folders
@@ -50,10 +51,16 @@ class BucketedTable:
         with staged(latest_per_key(rows.select(*self.table.schema.names), key, order)) as arrived:
             changed, stored = Lookup.of(arrived.select(key)), self.read_around(arrived)
             n_buckets, is_scattered = _count_buckets(self._folders()), _is_scattered(stored)
-            doubtful, untouched = changed.screen(stored, [key])
+            is_ranked = is_complete(stored, order)
+            ranked = stored.where(is_ranked)
+            is_uncontested = not is_scattered and len(self.table.parts()) <= 1 and ranked.isEmpty()
+            doubtful, untouched = changed.screen(stored, [key], exact_if_small=True)
+            if not (is_uncontested or is_scattered):
+                # Each kind gets files of its own, so that a scan for one skips the other by the files' statistics.
+                untouched = untouched.where(~is_ranked).union(untouched.where(is_ranked))
             placed = self._in_buckets(untouched, n_buckets, gather=is_scattered)
-            moved, ranked = _few_unmatched(doubtful, changed, key), stored.dropna(subset=list(order))
-            if not is_scattered and ranked.isEmpty():
+            moved = _few_unmatched(doubtful, changed, key)
+            if is_uncontested:
                 placed = placed.union(self._newly_in_buckets(arrived, n_buckets))
             else:
                 rivals = changed.join_few(ranked, [key], "left_semi", hot_keys=False)
@@ -96,9 +103,12 @@ def _count_buckets(folders: dict[str, str]) -> int:
 
 
 def _few_unmatched(rows: DataFrame, changed: Lookup, key: str) -> DataFrame:
-    """The few ``rows`` whose key has not changed. Of nearly all others, only the key is shuffled."""
+    """The few ``rows`` that passed the screen although their key has not changed; none if the screen was exact.
+
+    Of nearly all others, only the key is shuffled.
+    """
     if changed.is_small:
-        return changed.join(rows, [key], "left_anti")
+        return rows.limit(0)
     unchanged = changed.join(rows.select(key).distinct(), [key], "left_anti", hot_keys=False)
     return Lookup.of(unchanged).join_few(rows, [key], "left_semi")
 

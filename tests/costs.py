@@ -11,10 +11,12 @@ T = TypeVar("T")
 
 def with_shuffled_bytes(spark: SparkSession, action: Callable[[], T]) -> tuple[T, int]:
     """The result of an action, and the bytes that its tasks wrote to shuffles."""
-    executor = spark._jvm.org.apache.spark.SparkEnv.get().metricsSystem().getSourcesByName("executor").head()
-    written = executor.metricRegistry().counter("shuffleBytesWritten")
-    before = written.getCount()
-    return action(), written.getCount() - before
+    return _with_counter(spark, "shuffleBytesWritten", action)
+
+
+def with_rows_read(spark: SparkSession, action: Callable[[], T]) -> tuple[T, int]:
+    """The result of an action, and the rows that its tasks scanned in files."""
+    return _with_counter(spark, "recordsRead", action)
 
 
 def one_shuffle(df: DataFrame) -> int:
@@ -32,3 +34,10 @@ def peak_working_memory(spark: SparkSession, action: Callable[[], object]) -> in
             peak = max(peak, memory.executionMemoryUsed())
         running.result()
     return peak - before
+
+
+def _with_counter(spark: SparkSession, name: str, action: Callable[[], T]) -> tuple[T, int]:
+    executor = spark._jvm.org.apache.spark.SparkEnv.get().metricsSystem().getSourcesByName("executor").head()
+    counter = executor.metricRegistry().counter(name)
+    before = counter.getCount()
+    return action(), counter.getCount() - before

@@ -1,15 +1,17 @@
 """A merge shuffles what it changes, and the rest only now and then to keep files few."""
 
+from functools import partial
+
 from pyspark.sql import functions as F
 
 from clientela.operators.joins import BROADCAST_LIMIT_SETTING
-from clientela.plans.updates.stored_customers import RawCustomers, refresh_curated_customers
+from clientela.plans.updates.stored_customers import CuratedCustomers, RawCustomers, refresh_curated_customers
 from clientela.sinks import bucketed_table
 from clientela.sources.tables import read_customers, read_updates
 from clientela.workspace import checkpoint
-from tests.builders import customer, table_frame, update
+from tests.builders import customer, market, table_frame, update
 from tests.comparison import assert_matches_sql
-from tests.costs import one_shuffle, with_shuffled_bytes
+from tests.costs import one_shuffle, with_rows_read, with_shuffled_bytes
 from tests.sessions import session_with
 
 
@@ -19,6 +21,16 @@ def test_deliveries_do_not_shuffle_the_customers_that_they_leave_alone(tight, ma
     assert shuffled < export_bytes / 2
 
 
+def test_every_delivery_reads_the_stored_customers_about_once(spark, market_dir, tmp_path):
+    table, ids = CuratedCustomers(spark, str(tmp_path)), [person["id"] for person in market(200)]
+    table.start(read_customers(spark, market_dir))
+    n_stored = table.read().count()
+    for day in range(3):
+        updates = [update(day * 1000 + number, key, day) for number, key in enumerate(ids[day * 50 :][:100])]
+        _, n_read = with_rows_read(spark, partial(table.apply, table_frame(spark, "customer_updates", updates)))
+        assert n_stored <= n_read < 1.1 * n_stored
+
+
 def test_a_bucket_of_many_files_is_gathered_again(tight, tmp_path, monkeypatch):
     monkeypatch.setattr(bucketed_table, "MAX_FILES_PER_BUCKET", 3)
     table = RawCustomers(tight, str(tmp_path))

@@ -36,6 +36,22 @@ def test_deliveries_may_come_twice_and_in_any_order(spark, awkward_dir, tmp_path
     assert without_id and sorted(column_values(table.quarantine.read(), "update_id")) == sorted(without_id)
 
 
+def test_merges_settle_null_ids_repeats_ties_and_undated_updates(any_size, tmp_path):
+    undated = {"changed_at": None}
+    deliveries = [
+        [update(1, 1, day=5), update(2, 3, day=5), update(3, 4, day=5), update(9, 5) | undated, update(4, None)],
+        [],
+        [update(5, 1, day=4), update(2, 3, day=5, recency=1), update(6, 4) | undated, update(7, 5) | undated],
+    ]
+    table = RawCustomers(any_size, str(tmp_path))
+    table.start(table_frame(any_size, "campaign_customers", map(customer, [None, None, 0, 1, 1, 2, 2, 3, 4])))
+    for delivery in deliveries:
+        table.apply(table_frame(any_size, "customer_updates", delivery * 2))
+    left_alone = [(key, None, 30) for key in (None, None, 0, 2, 2)]
+    updated = [(1, 1, 30), (3, 2, 1), (4, 3, 30), (5, 7, 30)]
+    assert_same_rows(table.read().select("id", "update_id", "recency").collect(), left_alone + updated)
+
+
 def test_a_stopped_refresh_resumes_with_the_unfinished_delivery(spark, awkward_dir, tmp_path):
     with stopped_at("customers", "201412"):
         refresh_curated_customers(spark, awkward_dir, str(tmp_path))
