@@ -15,7 +15,7 @@ from clientela.sinks.formats import DOCUMENTS
 from clientela.sinks.published import Published
 from clientela.sources.documents import load_documents
 from clientela.sources.tables import read_collection_dump
-from clientela.workspace import checkpoint, new_folder, run_together, spread, stage
+from clientela.workspace import checkpoint, new_folder, run_together, spread, stage, stage_and_measure
 
 # The copies of one lacking row are made in portions of this size, which any task may take.
 COPIES_PER_TASK = 100_000
@@ -29,19 +29,19 @@ def synchronise(rows: DataFrame, collection: Collection, quarantine: Published)
     simply started again. It is an error if the collection differs from the rows afterwards.
     """
     found = load_documents(spread(collection.documents()), RAW)
-    contents = stage(_count_contents(rows, found.accepted))
-    rejected = found.rejected.select(F.lit("deleted").alias("action"), "doc_key", F.lit(None).cast("long").alias("ID"))
-    steps = [
-        partial(stage, _judge_documents(found.accepted, contents).union(rejected)),
-        partial(stage, _lacking_documents(contents)),
-        partial(_add_to_quarantine, found.rejected, quarantine),
-    ]
-    judged, inserted, _ = run_together(rows.sparkSession, steps)
+    documents, rejected = checkpoint(found.accepted.select(_content(), "doc_key", "ID")), checkpoint(found.rejected)
+    most_lacking = F.zeroifnull(F.max(F.col("wanted") - F.col("held")))
+    # With a folder per state, each later step reads only the contents that concern it.
+    contents, lacking = stage_and_measure(_count_contents(rows, documents), partition_by=["state"], most=most_lacking)
+    steps = [partial(_judge_documents, documents, contents), partial(_add_to_quarantine, rejected, quarantine)]
+    judged, _ = run_together(rows.sparkSession, steps)
+    judged = judged.union(rejected.select(F.lit("deleted"), "doc_key", F.lit(None)))
     deleted = judged.where("action = 'deleted'").select("doc_key")
-    if not (deleted.isEmpty() and inserted.isEmpty()):
+    inserted = _lacking_documents(contents, lacking["most"])
+    if lacking["most"] > 0 or not deleted.isEmpty():
         collection.change(deleted, inserted.select(*DUMP.names))
         after = load_documents(spread(collection.documents()), RAW)
-        if not (after.rejected.isEmpty() and _count_contents(rows, after.accepted).where("wanted != held").isEmpty()):
+        if not (after.rejected.isEmpty() and _are_as_wanted(after.accepted, contents)):
             raise RuntimeError("the collection still differs from the files; is something else writing to it?")
     return judged.union(inserted.select(F.lit("inserted"), F.lit(None), "ID"))
 
@@ -70,38 +70,51 @@ def _content() -> Column:
 
 
 def _count_contents(rows: DataFrame, documents: DataFrame) -> DataFrame:
-    """Per content, how often it is ``wanted`` and ``held``, and its ``ID`` and text as a new document."""
-    wanted = rows.select(_content(), "ID", _document().alias("doc_json"))
-    both = wanted.unionByName(documents.select(_content(), "ID"), allowMissingColumns=True)
+    """Per content, its ``ID``, how often it is ``wanted`` and ``held``, its ``state``, and its text if lacking."""
+    in_files = rows.select(_content(), "ID", _document().alias("doc_json"))
+    both = in_files.unionByName(documents.select("content", "ID"), allowMissingColumns=True)
+    wanted, held = F.count("doc_json"), F.count_if(F.isnull("doc_json"))
+    state = F.when(wanted > held, "lacking").when(wanted == held, "even").when(wanted > 0, "surplus").otherwise("gone")
     return both.groupBy("content", "ID").agg(
-        F.count("doc_json").alias("wanted"),
-        F.count_if(F.isnull("doc_json")).alias("held"),
-        F.max("doc_json").alias("doc_json"),
+        wanted.alias("wanted"),
+        held.alias("held"),
+        F.when(wanted > held, F.max("doc_json")).alias("doc_json"),
+        state.alias("state"),
     )
 
 
 def _judge_documents(documents: DataFrame, contents: DataFrame) -> DataFrame:
     """Keep as many documents of each content as are wanted. Those of one content may be numbered by many tasks."""
-    surplus = contents.where("held > wanted").select("content", "wanted")
-    keyed = stage(join_lookup(documents.select(_content(), "doc_key", "ID"), surplus, ["content"], "left"))
-    contested = keyed.where("wanted > 0").repartitionByRange("content", "doc_key")
+    surplus = contents.where("state IN ('surplus', 'gone')").select("content", "wanted")
+    by_content = F.when(F.isnull("wanted"), "kept").when(F.col("wanted") == 0, "deleted").otherwise("contested")
+    marked = join_lookup(documents, surplus, ["content"], "left").withColumn("action", by_content)
+    keyed = stage(marked, partition_by=["action"])
+    contested = keyed.where("action = 'contested'").drop("action").repartitionByRange("content", "doc_key")
     sliced = checkpoint(contested.withColumns({"slice": F.spark_partition_id(), "n": F.lit(1)}))
     numbered = running_totals(sliced, ["content"], F.col("slice"), ["n"], ties=["doc_key"])
-    everything = keyed.where("wanted IS NULL OR wanted = 0").withColumn("n_before", F.lit(0))
-    everything = everything.union(numbered.select(*everything.columns))
-    action = F.when(F.col("n_before") >= F.col("wanted"), "deleted").otherwise("kept")
-    return everything.select(action.alias("action"), "doc_key", "ID")
+    by_number = F.when(F.col("n_before") >= F.col("wanted"), "deleted").otherwise("kept")
+    settled = checkpoint(numbered.select(by_number.alias("action"), "doc_key", "ID"))
+    return keyed.where("action != 'contested'").select(*settled.columns).union(settled)
 
 
-def _lacking_documents(contents: DataFrame) -> DataFrame:
+def _lacking_documents(contents: DataFrame, most_copies: int) -> DataFrame:
     """The documents to insert. Their keys are new in each run, but the same if a task is run again."""
     first = F.explode(F.sequence(F.col("held") + 1, F.col("wanted"), F.lit(COPIES_PER_TASK)))
-    portions = contents.where("wanted > held").withColumn("first", first).repartition("content", "first")
+    portions = contents.where("state = 'lacking'").withColumn("first", first)
+    if most_copies > COPIES_PER_TASK:
+        portions = portions.repartition("content", "first")
     last = F.least(F.col("first") + COPIES_PER_TASK - 1, F.col("wanted"))
     key = F.substring(F.sha2(F.concat_ws(" ", F.lit(uuid.uuid4().hex), F.hex("content"), "copy"), 256), 1, 24)
     copies = portions.withColumn("copy", F.explode(F.sequence("first", last)))
     return copies.select(key.alias("doc_key"), "doc_json", "ID")
 
 
+def _are_as_wanted(documents: DataFrame, contents: DataFrame) -> bool:
+    """Whether the documents hold each content exactly as often as it was counted in the files."""
+    wanted = contents.where("state != 'gone'").select("content", "ID", F.col("wanted").alias("balance"))
+    both = wanted.union(documents.select(_content(), "ID", F.lit(-1)))
+    return both.groupBy("content", "ID").agg(F.sum("balance").alias("balance")).where("balance != 0").isEmpty()
+
+
 def _add_to_quarantine(rejected: DataFrame, quarantine: Published) -> None:
     quarantine.replace(rejected.union(quarantine.read()).distinct() if quarantine.is_finished() else rejected)

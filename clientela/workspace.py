@@ -67,6 +67,15 @@ def stage(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     return _write_and_read(df, f"{scratch_folder(df.sparkSession, 'staged')}/rows", partition_by)
 
 
+def stage_and_measure(
+    df: DataFrame, partition_by: Sequence[str] = (), **aggregates: Column
+) -> tuple[DataFrame, dict[str, Any]]:
+    """A :func:`stage`, and aggregates over its rows that are taken in the same pass."""
+    observation = Observation()
+    stored = stage(df.observe(observation, *(value.alias(name) for name, value in aggregates.items())), partition_by)
+    return stored, observation.get
+
+
 @contextmanager
 def staged(df: DataFrame, partition_by: Sequence[str] = ()) -> Iterator[DataFrame]:
     """A :func:`stage` that is needed only for a while: the folder made for it is removed after the block."""
