stream_twin_alerts: build the index in three scans, not seven

Symptom: Building the index of known customers scanned the export seven times and hashed every profile in six of them.
Evidence: For 3 million customers the job read 27,368,911 rows, 21 million of them from the export, at 739 CPU s/GB. Two of the wide scans served only to plan a grouping.
Fix: The first pass stores each row's id and profile hash, from which the label, the id index and the repeated hashes follow. The rows of repeated profiles are stored once before they are grouped. An existing index is rebuilt once, as its label differs.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1231 -> 1250 s, shuffle 0.83 -> 0.83 GB, spill 0.00 -> 0.00 GB, read 5.25 -> 3.14 GB, longest task 25 -> 29 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 10050 -> 8020 s, shuffle 8.86 -> 8.86 GB, spill 1.04 -> 1.04 GB, read 35.61 -> 18.88 GB, longest task 331 -> 286 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 1209 -> 1118 s, shuffle 0.74 -> 0.74 GB, spill 0.00 -> 0.00 GB, read 5.25 -> 3.14 GB, longest task 22 -> 30 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -6,10 +6,10 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import BooleanType, DateType, DoubleType, LongType, StructType, TimestampNTZType
 
 from clientela.functions.arithmetic import percent
-from clientela.functions.missing import is_missing
+from clientela.functions.missing import is_complete, is_missing
 from clientela.operators.changes import fingerprint
 from clientela.operators.columns import drop_incomplete
-from clientela.operators.duplicates import set_singles_apart
+from clientela.operators.duplicates import key_hash, set_singles_apart
 from clientela.operators.grouping import aggregate_in_slices
 from clientela.operators.joins import Lookup, join_lookup
 from clientela.operators.summaries import sum_by
@@ -89,14 +89,19 @@ class KnownCustomers:
         self._profiles = BucketedTable(StoredTable(spark, f"{output}/known_profiles", profiles), PROFILE)
 
     def build(self, customers: DataFrame) -> None:
-        """Index ``customers``, unless the index is of the very same rows."""
-        n_rows, label = customers.agg(F.count("*"), fingerprint(ANALYSED)).first()
-        self._ids.replace(customers.select("id").dropna().distinct(), n_rows, label)
+        """Index ``customers``, unless the index is of the very same ids and profiles."""
+        profile_hash = F.when(is_complete(customers, ANALYSED), key_hash(PROFILE))
+        hashed = customers.select("id", profile_hash.alias("hash"))
+        keys, export = checkpoint_and_measure(hashed, rows=F.count("*"), label=fingerprint(hashed.columns))
+        n_rows, label = export["rows"], export["label"]
+        self._ids.replace(keys.select("id").dropna().distinct(), n_rows, label)
         if not self._profiles.table.holds(label):
-            repeats, singles = set_singles_apart(drop_incomplete(customers, ANALYSED).select(*PROFILE, "id"), PROFILE)
+            complete = drop_incomplete(customers, ANALYSED).select(*PROFILE, "id")
+            repeats, singles = set_singles_apart(complete, PROFILE, keys.select("hash").dropna())
             twins = F.min("id").alias("twin_id"), F.count_distinct("id").alias("n_twins")
             alone = singles.withColumnRenamed("id", "twin_id").withColumn("n_twins", F.lit(1))
-            self._profiles.replace(alone.unionByName(aggregate_in_slices(repeats, PROFILE, *twins)), n_rows, label)
+            grouped = aggregate_in_slices(checkpoint(repeats), PROFILE, *twins)
+            self._profiles.replace(alone.unionByName(grouped), n_rows, label)
 
     def find_twins(self, updates: DataFrame) -> DataFrame:
         """The alerts for a batch of updates."""

@@ -1,8 +1,11 @@
 """Neither building the index of known customers nor searching it shuffles all profiles."""
 
-from clientela.streaming.alerts import stream_twin_alerts
+from functools import partial
+
+from clientela.sources.tables import read_customers
+from clientela.streaming.alerts import KnownCustomers, stream_twin_alerts
 from tests.comparison import assert_matches_sql
-from tests.costs import with_shuffled_bytes
+from tests.costs import with_rows_read, with_shuffled_bytes
 
 
 def test_twin_alerts_take_less_than_one_shuffle_of_the_export(tight, market_dir, export_bytes):
@@ -10,3 +13,9 @@ def test_twin_alerts_take_less_than_one_shuffle_of_the_export(tight, market_dir,
     assert alerts.count() == 100
     assert_matches_sql(alerts, market_dir, "stream_twin_alerts")
     assert shuffled < export_bytes
+
+
+def test_building_the_index_scans_the_export_three_times(tight, market_dir, tmp_path):
+    export = read_customers(tight, market_dir)
+    _, n_read = with_rows_read(tight, partial(KnownCustomers(tight, str(tmp_path)).build, export))
+    assert n_read <= 3 * export.count()

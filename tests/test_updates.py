@@ -1,5 +1,6 @@
 """Stored tables and streams reach the same result however the updates arrive and wherever a run stops."""
 
+import math
 import shutil
 from pathlib import Path
 
@@ -107,6 +108,25 @@ def test_twin_alerts_read_the_export_only_for_the_index_and_keep_few_folders(spa
     assert len(list(Path(output, "alerts").iterdir())) == 2
 
 
+def test_the_twin_index_copes_with_odd_rows_and_follows_its_export(spark, tmp_path):
+    index = alerts.KnownCustomers(spark, str(tmp_path))
+    updates = [update(1, 10), update(1, 10), update(2, None), update(3, 1), update(4, 11, education=None)]
+
+    def alerts_against(export: list[dict]) -> list:
+        index.build(table_frame(spark, "campaign_customers", export))
+        found = index.find_twins(table_frame(spark, "customer_updates", updates))
+        return found.select("update_id", "twin_id", "n_twins").collect()
+
+    twins = [customer(5), customer(5), customer(6, response=1)]
+    incomplete = [customer(None), customer(1, education=None), customer(2, income=math.nan)]
+    assert alerts_against([]) == []
+    assert alerts_against([*twins, *incomplete, customer(3, response=None)]) == [(1, 5, 2)]
+    assert alerts_against([*twins, *incomplete, customer(3)]) == [(1, 3, 3)]
+    written = set(tmp_path.glob("*/*"))
+    index.build(table_frame(spark, "campaign_customers", [customer(3), *incomplete, *twins]))
+    assert set(tmp_path.glob("*/*")) == written
+
+
 def test_streaming_an_archive_again_adds_only_its_new_files(spark, tmp_path):
     lines = []
     for name in ("first.csv", "second.csv"):
